@@ -48,11 +48,6 @@ def split_words(line: Column | str) -> Column:
     return F.when((line == "") | (F.rtrim(line) != ""), split_fields(line, " "))
 
 
-def through(text: Column, marker: str) -> Column:
-    """The start of ``text`` up to and including the first ``marker``; null if there is none."""
-    return F.when(text.contains(marker), F.concat(F.substring_index(text, marker, 1), F.lit(marker)))
-
-
 def sorted_join(item: Column | str, separator: str, by: Column | str | None = None) -> Column:
     """Aggregate: the group's non-null items as one text, sorted by themselves or by ``by``.
 

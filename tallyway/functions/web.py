@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,8 +29,8 @@ def ip_text(number: Column | str) -> Column:
     return F.concat_ws(".", *(F.shiftright(number, bits).bitwiseAND(255) for bits in _OCTET_SHIFTS))
 
 
-def query_parameters(query: Column | str) -> Column:
-    """A query string as a map from names to URL-decoded values.
+def query_parameters(query: Column | str, names: Sequence[str] | None = None) -> Column:
+    """A query string as a map from names to URL-decoded values: all of them, or just ``names``.
 
     Names are not decoded. A piece is skipped if it has no ``=``, a blank name, a blank value or a broken
     ``%`` escape. Of the remaining pieces with one name, the last wins.
@@ -42,9 +44,12 @@ def query_parameters(query: Column | str) -> Column:
     def without_repeats(pairs: Column) -> Column:
         return F.filter(pairs, lambda pair, i: F.array_position(pairs["name"], pair["name"]) == i + 1)
 
-    pieces = F.transform(F.reverse(F.split(query, "&")), lambda piece: F.split(piece, "=", 2))
+    if names is None:
+        pieces = F.split(query, "&")
+    else:
+        pieces = F.regexp_extract_all(query, F.lit(f"(?:^|&)((?:{'|'.join(map(re.escape, names))})=[^&]*)"), 1)
     usable = F.filter(
-        F.transform(pieces, decode),
+        F.transform(F.transform(F.reverse(pieces), lambda piece: F.split(piece, "=", 2)), decode),
         lambda pair: pair["name"].rlike(_NOT_BLANK) & pair["value"].rlike(_NOT_BLANK),
     )
     # The one-element array binds the decoded pairs to a variable, so that they are decoded only once.

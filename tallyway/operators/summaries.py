@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyway.functions.text import sorted_join
 
+T = TypeVar("T")
+
 
 def packed_histogram(key: str, count: str) -> Column:
     """Aggregate: text such as ``0001=20|0002=30`` from one row per key. Null keys are left out."""
@@ -45,9 +48,8 @@ def merge_averages(states: DataFrame, group: Sequence[str], value: str) -> DataF
     return merged.withColumn(f"avg_{value}", F.try_divide(total, count))
 
 
-def count_while(rows: DataFrame, action: Callable[[DataFrame], object], **conditions: Column) -> dict[str, int]:
-    """Run ``action`` on the rows and, in the same pass, count them all (``input``) and by condition."""
+def observe_during(rows: DataFrame, action: Callable[[DataFrame], T], **totals: str) -> tuple[T, dict[str, Any]]:
+    """Run ``action`` on the rows and compute SQL aggregates over them in the same pass. Returns both."""
     observation = Observation()
-    counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    action(rows.observe(observation, F.count("*").alias("input"), *counters))
-    return observation.get
+    result = action(rows.observe(observation, *(F.expr(f"{total} AS `{name}`") for name, total in totals.items())))
+    return result, observation.get

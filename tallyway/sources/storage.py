@@ -21,6 +21,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
+def rename_folder(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is not in use."""
+    file_system, folder = _open(spark, path)
+    _, target = _open(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(folder, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly inside ``path``; none if ``path`` does not exist."""
     file_system, folder = _open(spark, path)

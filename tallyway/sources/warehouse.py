@@ -97,18 +97,22 @@ class Table:
     root: str
     partition: str | None
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of the given partitions or of all."""
         rows = self.spark.table(self.name)
         if partitions is None:
             return rows
-        values = ", ".join(map(sql_literal, partitions))
+        values = ", ".join(sql_literal(str(value)) for value in partitions)
         return rows.where(f"CAST({self.partition} AS STRING) IN ({values})" if values else "false")
 
     def properties(self) -> dict[str, str]:
         """The settings that are stored with the table."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
+    def set_property(self, name: str, value: str) -> None:
+        """Store a setting with the table."""
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({sql_literal(name)} = {sql_literal(value)})")
+
     def partitions(self) -> list[str]:
         """The values of the partition column, as text, straight from the catalog."""
         return [_partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]

@@ -45,7 +45,7 @@ def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
