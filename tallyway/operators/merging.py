@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.functions.text import as_column
+
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Insert the new keys of ``updates`` and update the stored ones.
@@ -34,11 +36,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*(name if name in key else f"_latest.{name}" for name in rows.columns))
 
 
-def in_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+def in_batches(rows: DataFrame, column: Column | str, count: int) -> list[DataFrame]:
     """Cut a log into ``count`` batches that cover equal, ascending ranges of a non-null integer column."""
     least, greatest = rows.agg(F.min(column), F.max(column)).first()
     if least is None:
         return [rows] * count
     width = (greatest - least) // count + 1
     starts = [least + index * width for index in range(count)]
-    return [rows.where(F.col(column).between(start, min(start + width - 1, greatest))) for start in starts]
+    return [rows.where(as_column(column).between(start, min(start + width - 1, greatest))) for start in starts]

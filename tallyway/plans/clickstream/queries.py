@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import date
+from ipaddress import IPv4Network
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tallyway.plans.clickstream import behaviour, dimensions, etl, jobs, kpis, p
 from tallyway.plans.clickstream.agents import AGENT_COLUMNS, read_agent_rules, with_agent_columns
 from tallyway.plans.clickstream.events import ALL_DAYS, start_millis
 from tallyway.plans.clickstream.parsing import LINE_COUNTS, parse_lines
+from tallyway.sources.jdbc import Database
 from tallyway.sources.storage import checkpointed
 from tallyway.sources.tables import read_table, read_tables
 from tallyway.sources.textfiles import restore_daily_folders
@@ -86,6 +89,14 @@ def ip_range_search(spark: SparkSession, data_dir: str, text: str = "学院") ->
     return places.search_ranges(read_table(spark, data_dir, "ip_ranges"), text)
 
 
+def database_range_read(spark: SparkSession, data_dir: str, network: str = "10.0.0.0/8", readers: int = 4) -> DataFrame:
+    """Copy the IP ranges into a database, and read back in parallel those that start within a network."""
+    database, table = Database.of_session(spark), f"ip_ranges_{uuid.uuid4().hex}"
+    database.append(read_table(spark, data_dir, "ip_ranges"), table)
+    addresses = IPv4Network(network)
+    return database.read(spark, table, "ip_start", int(addresses[0]), int(addresses[-1]), readers)
+
+
 def eventlog_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all daily log folders, and return the stored events with their attributes as one text."""
     loader = _loader(spark, data_dir)

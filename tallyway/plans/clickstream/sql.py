@@ -201,6 +201,8 @@ SELECT concat_ws('.', ip_start // 16777216, ip_start // 65536 % 256, ip_start //
 FROM ip_ranges WHERE contains(place, '学院') OR contains(area, '学院')
 """
 
+DATABASE_RANGE_READ = "FROM ip_ranges WHERE ip_start BETWEEN 167772160 AND 184549375"
+
 EVENTLOG_ETL = f"WITH {_LOADED} FROM loaded"
 
 RAW_LOG_TO_KPIS = f"""

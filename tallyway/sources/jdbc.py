@@ -8,6 +8,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.session import is_single_process
+
+# Session setting: the JDBC URL of a database that every executor can reach.
+URL_SETTING = "spark.tallyway.jdbcUrl"
+_EMBEDDED_URL = "jdbc:derby:memory:tallyway;create=true"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -16,6 +22,14 @@ class Database:
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Database:
+        """The database that the session names. A local session may fall back on one inside its own process."""
+        url = spark.conf.get(URL_SETTING, None)
+        if not url and not is_single_process(spark):
+            raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+        return cls(url or _EMBEDDED_URL)
+
     def append(self, rows: DataFrame, table: str, writers: int = 8, batch_size: int = 5_000) -> None:
         """Add rows to a table, which is created if it is absent, over at most ``writers`` connections."""
         writer = rows.write.options(numPartitions=writers, batchsize=batch_size)

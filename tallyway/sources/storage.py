@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyway.session import is_single_process
+
 
 def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a URI, so that HDFS and object stores work alike."""
@@ -45,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+        if not shared and not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tallyway-"))
     return context.getCheckpointDir()
