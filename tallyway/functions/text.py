@@ -29,7 +29,10 @@ def parse_number(text: Column | str, pattern: str, data_type: str) -> Column:
 
 def trim_blanks(text: Column | str) -> Column:
     """Remove spaces and control characters from both ends."""
-    return F.btrim(text, F.lit(BLANKS))
+    text = as_column(text)
+    # Trimming walks the whole text, so it is skipped unless the first or last byte calls for it.
+    padded = (text < "!") | (F.substring(text.cast("binary"), -1, 1) < b"!")
+    return F.when(padded, F.btrim(text, F.lit(BLANKS))).otherwise(text)
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyway.functions.text import matches, null_if_empty
+from tallyway.functions.text import matches, null_if_empty, sql_literal
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _OCTET_SHIFTS = (24, 16, 8, 0)
@@ -29,31 +28,35 @@ def ip_text(number: Column | str) -> Column:
     return F.concat_ws(".", *(F.shiftright(number, bits).bitwiseAND(255) for bits in _OCTET_SHIFTS))
 
 
-def query_parameters(query: Column | str, names: Sequence[str] | None = None) -> Column:
-    """A query string as a map from names to URL-decoded values: all of them, or just ``names``.
+def query_parameters(query: str, names: Sequence[str] | None = None) -> Column:
+    """The query string in a column as a map from names to URL-decoded values: all of them, or just ``names``.
 
     Names are not decoded. A piece is skipped if it has no ``=``, a blank name, a blank value or a broken
     ``%`` escape. Of the remaining pieces with one name, the last wins.
-    """
 
-    def decode(parts: Column) -> Column:
-        value = F.get(parts, 1)
-        decoded = F.when(~value.rlike(_BROKEN_ESCAPE), F.try_url_decode(value))
-        return F.struct(parts[0].alias("name"), decoded.alias("value"))
-
-    def without_repeats(pairs: Column) -> Column:
-        return F.filter(pairs, lambda pair, i: F.array_position(pairs["name"], pair["name"]) == i + 1)
-
-    if names is None:
-        pieces = F.split(query, "&")
-    else:
-        pieces = F.regexp_extract_all(query, F.lit(f"(?:^|&)((?:{'|'.join(map(re.escape, names))})=[^&]*)"), 1)
-    usable = F.filter(
-        F.transform(F.transform(F.reverse(pieces), lambda piece: F.split(piece, "=", 2)), decode),
-        lambda pair: pair["name"].rlike(_NOT_BLANK) & pair["value"].rlike(_NOT_BLANK),
+    This is the hot spot of loading logs, so each slow step sits behind a quick test that most pieces pass.
+    """
+    pieces = f"split({query}, '&')"
+    if names is not None:
+        wanted = " OR ".join(f"startswith(piece, {sql_literal(name + '=')})" for name in names)
+        pieces = f"filter({pieces}, piece -> {wanted})"
+    decoded = (
+        "CASE WHEN NOT contains(get(parts, 1), '%') THEN replace(parts[1], '+', ' ') "
+        f"WHEN get(parts, 1) NOT RLIKE '{_BROKEN_ESCAPE}' THEN try_url_decode(parts[1]) END"
+    )
+    halves = f"transform({pieces}, piece -> split(piece, '=', 2))"
+    pairs = f"transform({halves}, parts -> named_struct('name', parts[0], 'value', {decoded}))"
+    usable = f"filter({pairs}, pair -> {_has_text('pair.name')} AND {_has_text('pair.value')})"
+    last_of_each = (
+        "if(size(array_distinct(pairs.name)) = size(pairs), pairs, "
+        "filter(pairs, (pair, i) -> array_position(reverse(pairs.name), pair.name) = size(pairs) - i))"
     )
-    # The one-element array binds the decoded pairs to a variable, so that they are decoded only once.
-    return F.map_from_entries(F.transform(F.array(usable), without_repeats)[0])
+    # The one-element array binds the usable pairs to a variable, so that they are decoded only once.
+    return F.expr(f"map_from_entries(transform(array({usable}), pairs -> {last_of_each})[0])")
+
+
+def _has_text(value: str) -> str:
+    return f"({value} >= '!' OR {value} RLIKE r'{_NOT_BLANK}')"
 
 
 def url_host(url: Column | str) -> Column:

@@ -18,9 +18,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def constant_array(values: Sequence[object], element_type: str) -> Column:
+    """An array literal that is sent to Spark in one call, where ``lit`` takes one per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def with_each(rows: DataFrame, settings: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """Repeat every row once for each of a few settings, whose fields become columns.
 
     The settings travel as one constant in the plan, so this needs neither a join nor a Python worker.
     """
-    return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(settings)), f"array<struct<{schema}>>")))
+    return rows.select("*", F.inline(constant_array(settings, f"struct<{schema}>")))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.operators.joins import lookup_join
+from tallyway.operators.projection import constant_array
 from tallyway.sources.storage import checkpointed
 
 _LOT_BITS = 8
@@ -43,7 +43,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     for part, first_place, size in parts:
         shifts[part] = next_number - first_place
         next_number += size
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_part")
+    shift = F.get(constant_array(shifts, "bigint"), "_part")
     return placed.withColumn(name, F.col("_place") + shift).drop("_part", "_place")
 
 

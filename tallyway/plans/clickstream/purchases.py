@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.web import url_host
+from tallyway.operators.projection import constant_array
 from tallyway.operators.summaries import observe_during
 from tallyway.plans.clickstream.events import CHARGE_REQUEST, PAGE_VIEW, of_type
 from tallyway.sources.storage import checkpointed
@@ -56,5 +56,11 @@ def score_sessions(training: DataFrame, sessions: DataFrame, penalty: float = 2.
         return sessions.withColumn("score", F.lit((seen["orders"] + 1) / (seen["sessions"] + 2)))
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 14)
     learner = LogisticRegression(weightCol="count", regParam=penalty / seen["sessions"], standardization=False, tol=1e-4)
-    scored = learner.fit(hasher.transform(examples)).transform(hasher.transform(sessions))
-    return scored.select(*sessions.columns, vector_to_array("probability")[1].alias("score"))
+    model = learner.fit(hasher.transform(examples))
+    # Spark 4.1 cannot send a freshly fitted model to tasks once the session has observed metrics, so the
+    # coefficients are applied as a plain expression.
+    weights = constant_array(model.coefficients.toArray().tolist(), "double")
+    vector = F.unwrap_udt("features")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda index, value: weights[index] * value)
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return hasher.transform(sessions).select(*sessions.columns, (1 / (1 + F.exp(-margin))).alias("score"))

@@ -69,7 +69,7 @@ def user_agent_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The browser and operating system of each accepted log line."""
     lines, rules = read_tables(spark, data_dir, "access_log", "ua_rules")
     accepted = parse_lines(lines, [etl.USER_AGENT]).where("reject_reason IS NULL")
-    classified = with_agent_columns(accepted, F.col("params")[etl.USER_AGENT], read_agent_rules(rules))
+    classified = with_agent_columns(accepted, f"params['{etl.USER_AGENT}']", read_agent_rules(rules))
     return classified.select("line_id", *AGENT_COLUMNS)
 
 
