@@ -79,5 +79,8 @@ def driving_styles(mixes: DataFrame, styles: int = 4, seed: int = 0) -> DataFram
         return mixes.withColumn("cluster_no", F.lit(0))
     assembler = VectorAssembler(inputCols=shares, outputCol="features")
     placed = points.repartition(point_count // _MIXES_PER_PARTITION + 1, *shares).sortWithinPartitions(shares)
-    k_means = KMeans(k=styles, seed=seed, weightCol="count", predictionCol="cluster_no", tol=1e-3)
+    # Starting from distinct points always gives k centres. The default start may find fewer, which fails.
+    k_means = KMeans(
+        k=min(styles, point_count), initMode="random", seed=seed, weightCol="count", predictionCol="cluster_no"
+    )
     return k_means.fit(assembler.transform(placed)).transform(assembler.transform(mixes)).drop("features")

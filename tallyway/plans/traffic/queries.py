@@ -102,12 +102,15 @@ def area_road_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_top_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each area's three busiest roads for every task, and return the published table."""
-    return jobs.run_area_top_roads(TrafficInputs.read(spark, data_dir), Warehouse.scratch(spark))
+    warehouse = Warehouse.scratch(spark)
+    jobs.run_area_top_roads(TrafficInputs.read(spark, data_dir), warehouse)
+    return jobs.top_roads_table(warehouse).read()
 
 
-def route_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How traffic converts from one monitor to the next along each task's route."""
-    return jobs.run_route_conversion(TrafficInputs.read(spark, data_dir))
+def route_conversion(spark: SparkSession, data_dir: str, task_id: int | None = None) -> DataFrame:
+    """How traffic converts from one monitor to the next along one task's route, by default every task's."""
+    requests, passages = read_tables(spark, data_dir, "tasks", "passages")
+    return routes.route_conversion(passages, tasks.runnable_tasks(requests, "route", task_id))
 
 
 def hourly_cars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tallyway.operators.sequences import SLICE_ROWS_SETTING
 from tallyway.session import build_session
 from tallyway.sources.warehouse import Warehouse
+from tests.odd_tables import write_odd_tables
 from tests.support import settings
 
 
@@ -40,6 +41,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder of small tables that are mostly edge cases."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
