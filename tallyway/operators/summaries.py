@@ -35,9 +35,14 @@ def merge_histograms(rows: DataFrame, group: Sequence[str], histogram: str) -> D
 
 
 def average_states(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The mergeable state of a mean: ``<value>_count`` and ``<value>_sum`` of the non-null values."""
+    """The mergeable state of a mean: ``<value>_count`` and ``<value>_sum`` of the non-null values.
+
+    ``row_count`` includes the rows without a value.
+    """
     return rows.groupBy(*group).agg(
-        F.count(value).alias(f"{value}_count"), F.coalesce(F.sum(value), F.lit(0)).alias(f"{value}_sum")
+        F.count(value).alias(f"{value}_count"),
+        F.coalesce(F.sum(value), F.lit(0)).alias(f"{value}_sum"),
+        F.count("*").alias("row_count"),
     )
 
 
@@ -49,7 +54,10 @@ def merge_averages(states: DataFrame, group: Sequence[str], value: str) -> DataF
 
 
 def observe_during(rows: DataFrame, action: Callable[[DataFrame], T], **totals: str) -> tuple[T, dict[str, Any]]:
-    """Run ``action`` on the rows and compute SQL aggregates over them in the same pass. Returns both."""
+    """Run ``action`` on the rows and compute SQL aggregates over them in the same pass. Returns both.
+
+    The action must not shuffle the rows: Spark discards the totals of a stage that turns out empty.
+    """
     observation = Observation()
     result = action(rows.observe(observation, *(F.expr(f"{total} AS `{name}`") for name, total in totals.items())))
     return result, observation.get

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from tallyway.operators.ranking import number_rows
 from tallyway.operators.summaries import observe_during
 from tallyway.plans.files import lines
-from tallyway.sources.textfiles import parse_delimited, read_delimited, read_lines, write_delimited, write_lines
+from tallyway.sources.textfiles import (
+    parse_delimited,
+    read_delimited,
+    read_lines,
+    read_ordered_lines,
+    write_delimited,
+    write_lines,
+)
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +69,8 @@ def run_phone_totals_by_prefix(
 
 def read_phone_totals_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Read the output of ``run_phone_totals_by_prefix``, with the ``bucket_no`` that held each row."""
-    return parse_delimited(spark.read.schema("line string, bucket_no int").text(folder), PHONE_TOTALS_SCHEMA)
+    placed = read_ordered_lines(spark, folder).selectExpr("line", "int(substring_index(folder, '=', -1)) AS bucket_no")
+    return parse_delimited(placed, PHONE_TOTALS_SCHEMA)
 
 
 def run_phone_ranking(spark: SparkSession, totals_folder: str, output_folder: str) -> DataFrame:
