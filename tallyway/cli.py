@@ -135,6 +135,7 @@ def build_parser() -> ArgumentParser:
     days.add_argument("--last-day", help="yyyy-MM-dd; by default the first day")
 
     parser = ArgumentParser(prog="tallyway")
+    parser.add_argument("--cores", type=int, help="run on this machine; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
@@ -204,5 +205,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyway").setLevel(logging.INFO)
     # Stored tables have to outlive the application, which Spark's default in-memory catalog does not.
     catalog = {"spark.sql.catalogImplementation": "hive"} if "database" in args else {}
-    args.run(SparkSession.getActiveSession() or build_session(f"tallyway {args.command}", settings=catalog), args)
+    args.run(SparkSession.getActiveSession() or build_session(f"tallyway {args.command}", args.cores, catalog), args)
     return 0

@@ -17,8 +17,9 @@ DAY_MS = 1_000 * DAY_SECONDS
 # Calendar grains from coarse to fine. A season is a quarter.
 GRAINS = ("year", "season", "month", "week", "day")
 
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+# These only check the shape. The cast that follows rejects a day or an hour that does not exist.
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"\d\d:\d\d:\d\d"
 
 
 def epoch_day(day: date) -> int:

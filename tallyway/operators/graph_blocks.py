@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def contract_edges(batches: Iterable[pa.RecordBatch], block_edges: int, seed: int) -> Iterator[pa.RecordBatch]:
+def local_roots(batches: Iterable[pa.RecordBatch], block_edges: int, seed: int) -> Iterator[pa.RecordBatch]:
     """Yield (node, root) pairs, where nodes that are connected within one block of edges share a root."""
     block, size = [], 0
     for batch in batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import count
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators import graph_blocks
 from tallyway.operators.joins import lookup_join
+from tallyway.operators.summaries import checkpoint_and_count, observe_during
 from tallyway.sources.storage import checkpointed, staged
 
 # The task-side code travels with the tasks, so executors need not have the library installed.
@@ -23,25 +25,27 @@ _STEPS_PER_CHECKPOINT = 5
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Give every ``node`` of an undirected graph a ``component``: one node of that component, any one.
 
-    Each task contracts its edges to local roots. Roots that share a node are the edges of the next, much
+    Each task reduces its edges to local roots. Roots that share a node are the edges of the next, much
     smaller graph, so long chains take a logarithmic number of passes. Sorting by range keeps a node's edges
     together but spreads a hub's over many tasks.
     """
     levels = []
     for level in count():
-        contract = partial(graph_blocks.contract_edges, block_edges=block_edges, seed=level)
+        find_roots = partial(graph_blocks.local_roots, block_edges=block_edges, seed=level)
         stars = checkpointed(
             edges.select("src", "dst")
             .repartitionByRange("src", "dst")
             .sortWithinPartitions("src")
-            .mapInArrow(contract, "node string, root string")
+            .mapInArrow(find_roots, "node string, root string")
         )
-        chosen = stars.groupBy("node").agg(F.min(F.struct(F.xxhash64("root", F.lit(level)), "root")).alias("choice"))
-        levels.append(chosen.selectExpr("node", "choice.root AS component"))
-        shared = stars.join(levels[-1], "node").where("root != component")
-        edges = shared.selectExpr("component AS src", "root AS dst").distinct()
-        if shared.isEmpty():
+        choice = F.expr(f"min_by(root, xxhash64(root, {level})) AS component")
+        chosen = stars.groupBy("node").agg(choice, F.expr("min(root) != max(root) AS shared"))
+        chosen, shared_nodes = checkpoint_and_count(chosen, "shared")
+        levels.append(chosen.drop("shared"))
+        if not shared_nodes:
             break
+        bridges = stars.join(chosen.where("shared"), "node").where("root != component")
+        edges = bridges.selectExpr("component AS src", "root AS dst").distinct()
 
     components = levels.pop()
     for finer in reversed(levels):
@@ -58,15 +62,16 @@ def shortest_paths(links: DataFrame, source: str, block_edges: int = BLOCK_EDGES
     are hashed by their source into blocks of about that size. In each pass every block extends routes as far
     as its own links go, and hands the routes that leave it to the next pass.
     """
-    links = checkpointed(links.selectExpr("src", "dst", "CAST(cost AS BIGINT) AS cost"))
-    blocks = links.count() // block_edges + 1
+    links, link_count = checkpoint_and_count(links.selectExpr("src", "dst", "bigint(cost) AS cost"))
+    blocks = link_count // block_edges + 1
 
     def block_of(node: str) -> Column:
         return F.pmod(F.xxhash64(node), blocks)
 
     link_blocks = links.withColumn("leaves_block", block_of("src") != block_of("dst")).groupBy(block_of("src"))
-    labels = links.sparkSession.sql("SELECT :source AS node, 0L AS cost, 0 AS hops, true AS pending", {"source": source})
-    while True:
+    labels = links.sparkSession.sql("SELECT ? AS node, 0L AS cost, 0 AS hops, true AS pending", [source])
+    pending = 1
+    while pending:
         offers = (
             labels.groupBy(block_of("node"))
             .cogroup(link_blocks)
@@ -74,9 +79,8 @@ def shortest_paths(links: DataFrame, source: str, block_edges: int = BLOCK_EDGES
         )
         candidates = labels.withColumn("pending", F.lit(False)).unionByName(offers)
         best = candidates.groupBy("node").agg(F.min(F.struct("cost", "hops", "pending")).alias("best"))
-        labels = checkpointed(best.select("node", "best.*"))
-        if labels.where("pending").isEmpty():
-            return labels.drop("pending")
+        labels, pending = checkpoint_and_count(best.select("node", "best.*"), "pending")
+    return labels.drop("pending")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -88,35 +92,37 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     is a weighted sum of walks, where walk k is a mass of 1 on every node passed along k times. Walks need no
     global sum between steps, which lets several steps share a job. The weights follow from their totals.
     """
-    edges = checkpointed(edges.select("src", "dst"))
-    out_degrees = edges.groupBy("src").count()
-    shares = staged(
-        lookup_join(edges, out_degrees, ["src"]).selectExpr("src AS node", "dst", f"{damping}D / count AS share"),
-        "edge-shares",
-    )
-    ends = edges.selectExpr("stack(2, src, 0, dst, 1) AS (node, incoming)")
-    nodes = checkpointed(ends.groupBy("node").agg(F.sum("incoming").alias("in_degree")))
-
-    stored = [nodes.selectExpr("node", "1D AS mass", "0 AS step")]
+    edges = checkpointed(edges.selectExpr("src AS node", "dst"))
+    ends = edges.selectExpr("stack(2, node, 0, 1, dst, 1, 0) AS (node, incoming, outgoing)")
+    degrees = ends.groupBy("node").agg(F.sum("incoming").alias("in_degree"), F.sum("outgoing").alias("out_degree"))
+    nodes, node_count = checkpoint_and_count(degrees)
+    along_edges = lookup_join(edges, nodes, ["node"]).selectExpr("node", "dst", f"{damping}D / out_degree", "0D")
+    # A loop on every node carries the walks so far through the next step, so that the plan stays a chain.
+    loops = nodes.selectExpr("node", "node AS dst", "0D AS passed", "1D AS kept")
+    moves = staged(loops.union(along_edges), "page-rank")
+
+    totals = [float(max(node_count, 1))]
+    stored = [nodes.selectExpr("node", "in_degree", "1D AS walk_0")]
     for done in range(0, iterations, _STEPS_PER_CHECKPOINT):
-        walk, steps = stored[-1].where(F.col("step") == done).drop("step"), []
+        walks, names = stored[-1], []
         for step in range(done + 1, min(done + _STEPS_PER_CHECKPOINT, iterations) + 1):
-            passed = lookup_join(shares, walk, ["node"]).selectExpr("dst AS node", "share * mass AS mass")
-            walk = passed.groupBy("node").agg(F.sum("mass").alias("mass"))
-            steps.append(walk.withColumn("step", F.lit(step)))
-        stored.append(checkpointed(reduce(DataFrame.unionByName, steps)))
-    walks = reduce(DataFrame.unionByName, stored)
+            sums = [f"sum(kept * {name}) AS {name}" for name in names]
+            sums.append(f"sum(passed * walk_{step - 1}) AS walk_{step}")
+            walks = lookup_join(moves, walks, ["node"]).groupBy(F.expr("dst AS node")).agg(*map(F.expr, sums))
+            names.append(f"walk_{step}")
+        walks, sums = observe_during(walks, checkpointed, **{name: f"coalesce(sum({name}), 0)" for name in names})
+        totals += [sums[name] for name in names]
+        stored.append(walks)
 
-    weights = _walk_weights(dict(walks.groupBy("step").sum("mass").collect()), iterations)
-    scores = walks.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(weights), "step")).alias("score"))
-    return nodes.join(scores, "node")
+    score = " + ".join(f"{weight}D * coalesce(walk_{step}, 0)" for step, weight in enumerate(_walk_weights(totals)))
+    every_walk = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), stored)
+    return every_walk.groupBy("node").agg(F.sum("in_degree").alias("in_degree"), F.expr(f"sum({score}) AS score"))
 
 
-def _walk_weights(totals: dict[int, float], iterations: int) -> list[float]:
+def _walk_weights(totals: Sequence[float]) -> list[float]:
     """The weight of each walk: every iteration lengthens all walks and tops the scores up to a sum of 1."""
-    node_count = totals.get(0, 1.0)
-    weights = [1 / node_count]
-    for _ in range(iterations):
-        passed_on = sum(weight * totals.get(step + 1, 0.0) for step, weight in enumerate(weights))
-        weights.insert(0, (1 - passed_on) / node_count)
+    weights = [1 / totals[0]]
+    while len(weights) < len(totals):
+        passed_on = sum(weight * total for weight, total in zip(weights, totals[1:]))
+        weights.insert(0, (1 - passed_on) / totals[0])
     return weights

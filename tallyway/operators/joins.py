@@ -23,5 +23,6 @@ def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     the first condition without a word, and a later aggregate the second. Joining on the key wrapped in a
     struct keeps both. A table that turns out small is still broadcast.
     """
-    key = F.struct(*on)
-    return facts.withColumn("_key", key).join(table.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
+    key = ", ".join(on)
+    keyed = table.selectExpr(f"struct({key}) AS _key", f"* EXCEPT ({key})")
+    return facts.join(keyed, F.expr(f"struct({key}) = _key"), how).drop("_key")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyway.functions.text import sorted_join
+from tallyway.sources.storage import checkpointed
 
 T = TypeVar("T")
 
@@ -61,3 +62,9 @@ def observe_during(rows: DataFrame, action: Callable[[DataFrame], T], **totals:
     observation = Observation()
     result = action(rows.observe(observation, *(F.expr(f"{total} AS `{name}`") for name, total in totals.items())))
     return result, observation.get
+
+
+def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Checkpoint the rows and, without a second job, count those that meet an SQL condition."""
+    stored, totals = observe_during(rows, checkpointed, count=f"count_if({condition})")
+    return stored, totals["count"]

@@ -45,7 +45,11 @@ def order_revenue(events: DataFrame) -> DataFrame:
         of_type(events, CHARGE_REQUEST, CHARGE_SUCCESS, REFUND)
         .where("oid IS NOT NULL")
         .groupBy("oid")
-        .agg(*map(F.expr, (first_request, f"any(en = '{CHARGE_SUCCESS}') AS paid", f"any(en = '{REFUND}') AS refunded")))
+        .agg(
+            F.expr(first_request),
+            F.expr(f"any(en = '{CHARGE_SUCCESS}') AS paid"),
+            F.expr(f"any(en = '{REFUND}') AS refunded"),
+        )
         .where("request IS NOT NULL")
         .withColumns({"stat_day": day_of_millis("request.s_time"), "amount": F.coalesce(amount, F.lit(0))})
     )

@@ -34,8 +34,8 @@ def with_calendar_numbers(periods: DataFrame) -> DataFrame:
 
 def with_periods(rows: DataFrame) -> DataFrame:
     """Repeat each row for every ``grain``, with the first day (``calendar``) of the period around ``stat_day``."""
-    periods = [F.struct(F.lit(name).alias("grain"), period_start("stat_day", name).alias("calendar")) for name in GRAINS]
-    return rows.select("*", F.inline(F.array(*periods)))
+    periods = (F.struct(F.lit(grain), period_start("stat_day", grain).alias("start")) for grain in GRAINS)
+    return rows.select("*", F.inline(F.array(*periods)).alias("grain", "calendar"))
 
 
 def calendar_periods(events: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def calendar_periods(events: DataFrame) -> DataFrame:
 
 
 def _describe_days(days: DataFrame) -> DataFrame:
-    return with_calendar_numbers(days.selectExpr("*", "'day' AS grain", "stat_day AS calendar")).drop("grain", "calendar")
+    periods = days.selectExpr("*", "'day' AS grain", "stat_day AS calendar")
+    return with_calendar_numbers(periods).drop("grain", "calendar")
 
 
 @dataclass(frozen=True)

@@ -188,12 +188,11 @@ def member_registry_merge(spark: SparkSession, data_dir: str, cut_day: date = CU
 def dimension_id_resolve(spark: SparkSession, data_dir: str, cut_day: date = CUT_DAY) -> DataFrame:
     """Resolve the history and then the newer events, and list each member with its id, first load and events."""
     warehouse = Warehouse.scratch(spark)
-    history, newer = (
-        dimensions.resolve_ids(
-            warehouse, dimensions.with_member_labels(events).groupBy(kpis.BY_BROWSER).count(), star.STATS_BROWSER.dimensions
-        ).withColumn("load", F.lit(load))
-        for load, events in enumerate(_cut_at(read_table(spark, data_dir, "eventlog"), cut_day), start=1)
-    )
+    loads = []
+    for load, events in enumerate(_cut_at(read_table(spark, data_dir, "eventlog"), cut_day), start=1):
+        counts = dimensions.with_member_labels(events).groupBy(kpis.BY_BROWSER).count().withColumn("load", F.lit(load))
+        loads.append(dimensions.resolve_ids(warehouse, counts, star.STATS_BROWSER.dimensions))
+    history, newer = loads
     member = ["dimension_name", "member_name", "member_version", "dimension_id"]
     members = (
         "stack(3, 'date', string(stat_day), '', date_id, 'platform', platform, '', platform_id, "

@@ -36,7 +36,8 @@ judged AS (
                    WHEN NOT regexp_full_match(seconds, '[0-9]{{1,10}}([.][0-9]+)?') THEN 'time'
                    WHEN coalesce(p['en'], '') NOT IN ('e_l', 'e_pv', 'e_crt', 'e_cs', 'e_cr', 'e_e') THEN 'event'
               END AS reject_reason
-    FROM fields LEFT JOIN (SELECT line_id, map_from_entries(list((param_name, param_value))) AS p FROM params GROUP BY ALL)
+    FROM fields
+    LEFT JOIN (SELECT line_id, map_from_entries(list((param_name, param_value))) AS p FROM params GROUP BY ALL)
     USING (line_id)
 ),
 accepted AS MATERIALIZED (
@@ -67,7 +68,8 @@ ruled AS (
     SELECT ip_start, trim(place, ' ') AS t, t[4:] AS rest, rest[:instr(rest, '区')] AS district,
            t[instr(t, '省') + 1:] AS after_province,
            CASE WHEN t = '局域网' THEN 1 WHEN instr(t, '省') > 1 THEN 2 WHEN t[:2] = '内蒙' THEN 3
-                WHEN t[:2] IN ('广西', '西藏', '宁夏', '新疆') THEN 4 WHEN t[:2] IN ('上海', '北京', '天津', '重庆') THEN 5
+                WHEN t[:2] IN ('广西', '西藏', '宁夏', '新疆') THEN 4
+                WHEN t[:2] IN ('上海', '北京', '天津', '重庆') THEN 5
                 WHEN t[:2] IN ('香港', '澳门') THEN 6 END AS rule
     FROM ip_ranges
 ),
@@ -93,7 +95,8 @@ def _ranges_of(table: str) -> str:
     ),
     hits AS (
         SELECT ip, max(ip_start) AS ip_start
-        FROM (SELECT ip, ((o[1] * 256 + o[2]) * 256 + o[3]) * 256 + o[4] AS number FROM addresses WHERE list_max(o) < 256)
+        FROM (SELECT ip, ((o[1] * 256 + o[2]) * 256 + o[3]) * 256 + o[4] AS number FROM addresses
+            WHERE list_max(o) < 256)
         JOIN ip_ranges ON number BETWEEN ip_start AND ip_end GROUP BY ip
     )"""
 
@@ -107,13 +110,14 @@ def _latest_parameters(names: str) -> str:
     return ", ".join(_latest(name, f"p['{name}']") for name in names.split())
 
 
+# DuckDB has no CRC-32, so the row key's checksum is worked out bit by bit.
 _LOADED = f"""{_PARSED}, {_AGENTS}, {_REGIONS}, {_ranges_of("accepted")},
 keyed AS MATERIALIZED (
     SELECT *, coalesce(p['u_mid'], p['u_id']) AS u_mid, hex(concat(p['u_ud'], u_mid, en)) AS digits,
            list_transform(range(4 * length(digits)),
                lambda bit: ('0x' || digits[bit // 8 * 2 + 1:bit // 8 * 2 + 2])::BIGINT >> (bit % 8) & 1) AS bits,
-           list_reduce(bits, lambda crc, bit: xor(crc >> 1, xor(crc & 1, bit) * 3988292384), 4294967295) AS inverted_crc,
-           s_time || '_' || xor(inverted_crc, 4294967295) % 100000000 AS row_key
+           list_reduce(bits, lambda crc, bit: xor(crc >> 1, xor(crc & 1, bit) * 3988292384), 4294967295) AS crc,
+           s_time || '_' || xor(crc, 4294967295) % 100000000 AS row_key
     FROM accepted JOIN agents USING (line_id) LEFT JOIN hits USING (ip) LEFT JOIN regions USING (ip_start)
 ),
 attributes AS (
@@ -189,7 +193,8 @@ USER_AGENT_CLASSIFY = f"WITH {_PARSED}, {_AGENTS} FROM agents"
 IP_GEOLOCATE = f"""
 WITH {_ranges_of("eventlog")}
 SELECT *, trim(concat(place, ' ', area), ' ') AS address
-FROM (SELECT row_key, ip, if(ip_start IS NULL, '未知国家', place) AS place, if(ip_start IS NULL, '未知地区', area) AS area
+FROM (SELECT row_key, ip, if(ip_start IS NULL, '未知国家', place) AS place,
+       if(ip_start IS NULL, '未知地区', area) AS area
       FROM eventlog LEFT JOIN hits USING (ip) LEFT JOIN ip_ranges USING (ip_start))
 """
 
@@ -197,7 +202,8 @@ IP_RANGE_REGIONS = f"WITH {_REGIONS} FROM regions"
 
 IP_RANGE_SEARCH = """
 SELECT concat_ws('.', ip_start // 16777216, ip_start // 65536 % 256, ip_start // 256 % 256, ip_start % 256) AS start_ip,
-       concat_ws('.', ip_end // 16777216, ip_end // 65536 % 256, ip_end // 256 % 256, ip_end % 256) AS end_ip, place, area
+       concat_ws('.', ip_end // 16777216, ip_end // 65536 % 256, ip_end // 256 % 256, ip_end % 256) AS end_ip,
+       place, area
 FROM ip_ranges WHERE contains(place, '学院') OR contains(area, '学院')
 """
 
@@ -303,8 +309,8 @@ FROM by_platform, {_PERIODS} WHERE en = 'e_pv' GROUP BY ALL
 
 EVENT_FIELD_AUDIT = """
 SELECT en, field_name, count(row_key) AS checked,
-       count(row_key) - count(CASE field_name WHEN 'oid' THEN oid WHEN 'cut' THEN cut WHEN 'pt' THEN pt WHEN 'ca' THEN ca
-           WHEN 'ac' THEN ac WHEN 'u_mid' THEN u_mid
+       count(row_key) - count(CASE field_name WHEN 'oid' THEN oid WHEN 'cut' THEN cut WHEN 'pt' THEN pt
+           WHEN 'ca' THEN ca WHEN 'ac' THEN ac WHEN 'u_mid' THEN u_mid
            ELSE if(regexp_full_match(cua, '-?[0-9]+([.][0-9]+)?'), cua, NULL) END) AS violations
 FROM (VALUES ('e_crt', 'oid'), ('e_crt', 'cut'), ('e_crt', 'pt'), ('e_crt', 'cua'), ('e_e', 'ca'), ('e_e', 'ac'),
              ('e_cs', 'oid'), ('e_cs', 'u_mid'), ('e_cr', 'oid'), ('e_cr', 'u_mid')) rules(en, field_name)
@@ -353,7 +359,8 @@ WITH cohorts AS (
 )
 SELECT cohort_day, (epoch_ms(s_time)::DATE - cohort_day)::INT AS day_offset, cohort_size,
        count(DISTINCT u_ud) AS retained, retained / cohort_size AS retention
-FROM eventlog JOIN cohorts USING (u_ud) WHERE en = 'e_pv' AND day_offset >= 0 GROUP BY cohort_day, day_offset, cohort_size
+FROM eventlog JOIN cohorts USING (u_ud) WHERE en = 'e_pv' AND day_offset >= 0
+GROUP BY cohort_day, day_offset, cohort_size
 """
 
 VISITOR_IDENTITY_GROUPS = """
@@ -362,6 +369,7 @@ reach(u_ud, other) AS (
     SELECT u_ud, u_ud FROM links
     UNION SELECT reach.u_ud, b.u_ud FROM reach JOIN links a ON a.u_ud = other JOIN links b ON a.u_mid = b.u_mid
 )
-SELECT reach.u_ud, min(other) AS group_id, count(DISTINCT other) AS group_visitors, count(DISTINCT u_mid) AS group_members
+SELECT reach.u_ud, min(other) AS group_id, count(DISTINCT other) AS group_visitors,
+       count(DISTINCT u_mid) AS group_members
 FROM reach JOIN links ON links.u_ud = other GROUP BY ALL
 """

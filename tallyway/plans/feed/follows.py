@@ -90,7 +90,8 @@ def _with_hub_paths(paths: DataFrame, follows: DataFrame, hubs: list[str], count
     )
     circles = members.select("circle", "hubs").distinct().selectExpr("circle", "explode(hubs) AS via")
     reached = checkpointed(circles.join(follows.toDF("via", "candidate"), "via").groupBy("circle", "candidate").count())
-    ranked = Sequences.of(reached, ["circle"], [F.desc("count"), "candidate"]).with_running_sum("place", F.lit(1)).rows()
+    best_first = Sequences.of(reached, ["circle"], [F.desc("count"), "candidate"])
+    ranked = best_first.with_running_sum("place", F.lit(1)).rows()
 
     # Places are grouped by their number of binary digits, which turns "place <= depth" into an equi-join.
     wanted = members.selectExpr("user_id", "circle", "explode(sequence(1, length(bin(depth)))) AS digits")

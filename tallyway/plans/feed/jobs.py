@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyway.functions.times import day_of_millis, period_start
@@ -13,7 +15,8 @@ from tallyway.sources.warehouse import Table, Warehouse
 
 def relation_table(warehouse: Warehouse) -> Table:
     """The last follow or unfollow of each pair of users."""
-    return warehouse.table("relation", "follower string, followee string, ts bigint, action_id bigint, following boolean")
+    schema = "follower string, followee string, ts bigint, action_id bigint, following boolean"
+    return warehouse.table("relation", schema)
 
 
 def content_table(warehouse: Warehouse) -> Table:
@@ -45,7 +48,7 @@ def apply_actions(warehouse: Warehouse, actions: DataFrame, per_author: int = po
     Only the authors who posted, or whose fans changed, are delivered again. That one rule covers new posts,
     the backfill after a follow and the clean-up after an unfollow.
     """
-    run_together(warehouse.spark, lambda: merge_relations(warehouse, actions), lambda: merge_content(warehouse, actions))
+    run_together(warehouse.spark, *(partial(merge, warehouse, actions) for merge in (merge_relations, merge_content)))
     changed = actions.selectExpr("if(verb = 'post', actor, followee) AS author").distinct()
     their_posts = lookup_join(content_table(warehouse).read(), changed, ["author"], "left_semi")
     delivered = posts.inbox(relation_table(warehouse).read().where("following"), their_posts, per_author)

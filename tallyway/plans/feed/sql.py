@@ -26,7 +26,8 @@ FEED_INBOX = f"WITH {_INBOX} SELECT * EXCLUDE (body) FROM inbox"
 
 HOME_TIMELINE = f"""
 WITH {_INBOX}
-SELECT reader, row_number() OVER (PARTITION BY reader ORDER BY ts DESC, author)::INT AS rank_no, author, ts, post_key, body
+SELECT reader, row_number() OVER (PARTITION BY reader ORDER BY ts DESC, author)::INT AS rank_no,
+       author, ts, post_key, body
 FROM inbox QUALIFY rank_no <= 10
 """
 

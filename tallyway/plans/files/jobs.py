@@ -64,7 +64,8 @@ def run_phone_totals_by_prefix(
 ) -> None:
     """Write the phones' totals to the subfolder ``bucket_no=N`` that their prefix selects."""
     totals = lines.phone_totals(read_lines(spark, input_folder))
-    write_delimited(totals.withColumn("bucket_no", lines.prefix_bucket("phone", prefixes)), output_folder, ["bucket_no"])
+    routed = totals.withColumn("bucket_no", lines.prefix_bucket("phone", prefixes))
+    write_delimited(routed, output_folder, partition_by=["bucket_no"])
 
 
 def read_phone_totals_by_prefix(spark: SparkSession, folder: str) -> DataFrame:

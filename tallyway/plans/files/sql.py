@@ -16,7 +16,8 @@ PHONE_FLOW_TOTALS = """
 SELECT f[2] AS phone, sum(f[-3]::BIGINT)::BIGINT AS up_bytes, sum(f[-2]::BIGINT)::BIGINT AS down_bytes,
        up_bytes + down_bytes AS total_bytes
 FROM (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM text_lines WHERE folder = 'phone')
-WHERE len(f) >= 5 AND f[2] <> '' AND regexp_full_match(f[-3], '-?[0-9]{1,12}') AND regexp_full_match(f[-2], '-?[0-9]{1,12}')
+WHERE len(f) >= 5 AND f[2] <> '' AND regexp_full_match(f[-3], '-?[0-9]{1,12}')
+    AND regexp_full_match(f[-2], '-?[0-9]{1,12}')
 GROUP BY phone
 """
 

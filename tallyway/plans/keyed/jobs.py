@@ -18,14 +18,19 @@ _MAX_VERSIONS_PROPERTY = "max_versions"
 
 
 def bulk_load(
-    warehouse: Warehouse, input_folder: str, table: str, family: str = "info", qualifiers: Sequence[str] = ("name", "color")
+    warehouse: Warehouse,
+    input_folder: str,
+    table: str,
+    family: str = "info",
+    qualifiers: Sequence[str] = ("name", "color"),
 ) -> Table:
     """Upsert tab-separated lines of a row key and ``qualifiers`` into a table of current cells.
 
     Short lines and lines without a key are skipped. When a key repeats, the last line wins.
     """
     lines = with_fields(read_ordered_lines(warehouse.spark, input_folder), "\t", least=len(qualifiers) + 1)
-    records = lines.select("position", *(F.get("fields", i).alias(name) for i, name in enumerate(["row_key", *qualifiers])))
+    columns = (F.get("fields", index).alias(name) for index, name in enumerate(["row_key", *qualifiers]))
+    records = lines.select("position", *columns)
     latest = latest_per_key(records.where("row_key != ''"), ["row_key"], ["position"])
     target = warehouse.table(table, f"{_CELL_SCHEMA}, cell_value string")
     target.upsert(cells.rows_to_cells(latest, "row_key", family, qualifiers), cells.CELL)
@@ -41,4 +46,8 @@ def versioned_table(warehouse: Warehouse, name: str, max_versions: int) -> Table
 def merge_puts(table: Table, calls: DataFrame) -> None:
     """Merge a batch of writes into a ``versioned_table``. Batches may come in any order and may repeat."""
     count = int(table.properties()[_MAX_VERSIONS_PROPERTY])
-    table.merge(cells.puts(calls), lambda stored, new: cells.newest_versions(stored.drop("version_no").unionByName(new), count))
+
+    def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return cells.newest_versions(stored.drop("version_no").unionByName(new), count)
+
+    table.merge(cells.puts(calls), keep_newest)

@@ -30,7 +30,8 @@ def cell_version_merge(spark: SparkSession, data_dir: str, batches: int = 2) ->
 
 def cell_deletes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the versions that are left after all logged writes and deletes."""
-    return Warehouse.scratch(spark).publish("cells", cells.apply_calls(read_table(spark, data_dir, "cell_calls"))).read()
+    surviving = cells.apply_calls(read_table(spark, data_dir, "cell_calls"))
+    return Warehouse.scratch(spark).publish("cells", surviving).read()
 
 
 def cell_version_lookup(spark: SparkSession, data_dir: str, versions: int = 5) -> DataFrame:
@@ -45,6 +46,8 @@ def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.cells_to_rows(current, EXPORTED_CELLS)
 
 
-def key_range_scan(spark: SparkSession, data_dir: str, start: str | None = "dev_", stop: str | None = "dev|") -> DataFrame:
+def key_range_scan(
+    spark: SparkSession, data_dir: str, start: str | None = "dev_", stop: str | None = "dev|"
+) -> DataFrame:
     """The current cells of a half-open range of row keys."""
     return cells.current_cells(cells.puts(read_table(spark, data_dir, "cell_calls")), start, stop)

@@ -10,7 +10,8 @@ versions AS (
 
 KEYED_BULK_LOAD = """
 WITH latest AS (
-    SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM text_lines WHERE folder = 'fruit' AND len(f) >= 3 AND f[1] <> ''
+    SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM text_lines
+    WHERE folder = 'fruit' AND len(f) >= 3 AND f[1] <> ''
     QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY line_id DESC) = 1
 )
 SELECT f[1] AS row_key, 'info' AS col_family, 'name' AS qualifier, f[2] AS cell_value FROM latest

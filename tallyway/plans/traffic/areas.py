@@ -119,5 +119,9 @@ def trip_matrix(passages: DataFrame, areas: DataFrame, gap_seconds: int = 1_800)
     return (
         trips(passages, areas, gap_seconds)
         .groupBy(hour_of_seconds("start_seconds").alias("start_hour"), "origin_area", "destination_area")
-        .agg(F.count("*").alias("trips"), F.count_distinct("car").alias("cars"), F.sum("duration").alias("total_seconds"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_distinct("car").alias("cars"),
+            F.sum("duration").alias("total_seconds"),
+        )
     )

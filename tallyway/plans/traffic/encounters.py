@@ -11,6 +11,7 @@ from tallyway.functions.times import HOUR_SECONDS, floor_div
 from tallyway.operators.graphs import connected_components
 from tallyway.operators.joins import broadcast_within, lookup_join
 from tallyway.operators.ranking import top_per_group
+from tallyway.operators.summaries import checkpoint_and_count
 from tallyway.plans.traffic.passages import SLOT_SECONDS, filter_cars, in_known_areas, timed, with_readable_plate
 from tallyway.plans.traffic.routes import moves
 from tallyway.sources.storage import checkpointed
@@ -35,8 +36,7 @@ def companion_cars(passages: DataFrame, cars: DataFrame, least_slots: int = 2, b
         return timed(with_readable_plate(rows)).select(*by, "monitor_id", slot, "car")
 
     slot = [*by, "monitor_id", "slot"]
-    listed = checkpointed(visits(filter_cars(passages, cars, by)).distinct())
-    listed = broadcast_within(listed, listed.count())
+    listed = broadcast_within(*checkpoint_and_count(visits(filter_cars(passages, cars, by)).distinct()))
     others = visits(passages).join(listed, slot, "left_semi").distinct().withColumnRenamed("car", "companion")
     return (
         others.join(listed, slot)
@@ -53,7 +53,8 @@ def cloned_plates(passages: DataFrame, areas: DataFrame, within_seconds: int = 1
     The pairs are counted, never formed: a sighting's partners are the car's sightings near in time, less
     those in the same area. Windows cover one hour of a car plus a margin, so a hot plate spreads over tasks.
     """
-    sightings = timed(in_known_areas(with_readable_plate(passages), areas)).select("car", "area_id", "seconds").distinct()
+    located = in_known_areas(with_readable_plate(passages), areas)
+    sightings = timed(located).select("car", "area_id", "seconds").distinct()
 
     def near(*group: str) -> Column:
         window = Window.partitionBy("car", "hour", *group).orderBy("seconds")
@@ -90,16 +91,19 @@ def convoy_links(passages: DataFrame, within_seconds: int = 5, least_roads: int
         for end in ("departed", "arrived"):
             seekers = seekers.withColumn(f"{end}_cell", _cells_within(end, within_seconds, width))
         together = f"greatest(abs(departed - other_departed), abs(arrived - other_arrived)) <= {within_seconds}"
-        return seekers.join(others, [*_CELL, *known]).where(f"car < other AND {together}").select("car", "other", *_ROAD)
+        # Both sides grow with the traffic, and a checkpoint's size is only a guess, so neither is broadcast.
+        met = seekers.join(others.hint("merge"), [*_CELL, *known])
+        return met.where(f"car < other AND {together}").select("car", "other", *_ROAD)
 
-    jams = checkpointed(placed.groupBy(_CELL).count().where(F.col("count") > crowd))
-    if jams.isEmpty():
+    jams, jam_count = checkpoint_and_count(placed.groupBy(_CELL).count().where(F.col("count") > crowd))
+    if not jam_count:
         shared = shared_roads(legs)
     else:
         jammed = lookup_join(placed, jams, _CELL).groupBy("car", *_ROAD).agg(F.sum("count").alias("crowd"))
         set_aside = checkpointed(top_per_group(jammed, ["car"], [F.desc("crowd"), *_ROAD], least_roads - 1))
         found = checkpointed(shared_roads(legs.join(set_aside, ["car", *_ROAD], "left_anti")).distinct())
-        unchecked = legs.join(set_aside, ["car", *_ROAD], "left_semi").join(found.select("car", "other").distinct(), "car")
+        candidates = found.select("car", "other").distinct()
+        unchecked = legs.join(set_aside, ["car", *_ROAD], "left_semi").join(candidates, "car")
         shared = found.unionByName(shared_roads(unchecked, "other"))
     counted = shared.groupBy("car", "other").agg(F.count_distinct(*_ROAD).alias("shared_roads"))
     return counted.where(F.col("shared_roads") >= least_roads)
@@ -108,7 +112,8 @@ def convoy_links(passages: DataFrame, within_seconds: int = 5, least_roads: int
 def convoy_groups(links: DataFrame) -> DataFrame:
     """The groups that chains of ``convoy_links`` form, named after their smallest plate."""
     edges = checkpointed(links.selectExpr("car AS src", "other AS dst"))
-    degrees = edges.selectExpr("explode(array(src, dst)) AS node").groupBy("node").agg(F.count("*").alias("linked_cars"))
+    ends = edges.selectExpr("explode(array(src, dst)) AS node")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("linked_cars"))
     members = connected_components(edges)
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return lookup_join(members.join(degrees, "node"), groups, ["component"]).selectExpr(

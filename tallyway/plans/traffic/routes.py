@@ -26,7 +26,12 @@ def moves(passages: DataFrame) -> DataFrame:
     """Each passage of a readable plate with the car's next one. At a track's end ``to_monitor`` is null."""
     ahead = _newest_first(with_readable_plate(passages)).with_previous(to_monitor="monitor_id", arrived="seconds")
     return ahead.rows().selectExpr(
-        "car", "monitor_id AS from_monitor", "to_monitor", "seconds AS departed", "arrived", "arrived - seconds AS duration"
+        "car",
+        "monitor_id AS from_monitor",
+        "to_monitor",
+        "seconds AS departed",
+        "arrived",
+        "arrived - seconds AS duration",
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.ranking import draw_per_group
 from tallyway.plans.traffic.passages import timed
+from tallyway.sources.storage import checkpointed
 
 
 def hourly_cars(passages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -36,5 +37,6 @@ def sample_quotas(hourly: DataFrame, size: int | Column, by: Sequence[str] = ())
 
 def sample_cars(hourly: DataFrame, size: int | Column, seed: int, by: Sequence[str] = ()) -> DataFrame:
     """Draw each hour's quota of ``hourly_cars`` without replacement. One seed always gives the same draw."""
+    hourly = checkpointed(hourly)
     draws = draw_per_group(hourly, sample_quotas(hourly, size, by), [*by, "date_hour"], "car", seed)
     return draws.selectExpr(*by, "date_hour", "int(draw_no) AS draw_no", "sample_day", "hour_cars", "quota", "car")

@@ -98,7 +98,8 @@ TASK_PARAMETERS = f"WITH {_PARAMETERS} SELECT * EXCLUDE (task_type) FROM paramet
 NORMALIZE_PASSAGES = f"""
 WITH {_TYPED}
 SELECT passage_id,
-       CASE WHEN regexp_full_match(pass_date, '\\d{{4}}-\\d\\d-\\d\\d') THEN try_cast(pass_date AS DATE) END AS pass_date,
+       CASE WHEN regexp_full_match(pass_date, '\\d{{4}}-\\d\\d-\\d\\d')
+            THEN try_cast(pass_date AS DATE) END AS pass_date,
        if(regexp_full_match(monitor_id, '[0-9]{{1,4}}'), lpad(monitor_id, 4, '0'), monitor_id) AS monitor_id,
        if(regexp_full_match(camera_id, '[0-9]{{1,5}}'), lpad(camera_id, 5, '0'), camera_id) AS camera_id,
        car, moment AS action_time, kmh AS speed, road_id,
@@ -110,7 +111,8 @@ MONITOR_FLOW_JOB = f"""
 WITH {_MONITOR_FLOW}, {_REGISTERED},
 checked AS (
     SELECT task_id, monitor_id, camera_id,
-           EXISTS (FROM in_range p WHERE (p.task_id, p.monitor_id, p.camera_id) = (t.task_id, r.monitor_id, r.camera_id))
+           EXISTS (FROM in_range p
+               WHERE (p.task_id, p.monitor_id, p.camera_id) = (t.task_id, r.monitor_id, r.camera_id))
                AS reported
     FROM runnable t, registered r
 ),
@@ -207,7 +209,8 @@ FROM counted
 
 HOURLY_CARS = f"""
 WITH {_TYPED}
-SELECT DISTINCT strftime(moment, '%Y-%m-%d_%H') AS date_hour, car FROM typed WHERE car IS NOT NULL AND moment IS NOT NULL
+SELECT DISTINCT strftime(moment, '%Y-%m-%d_%H') AS date_hour, car FROM typed
+WHERE car IS NOT NULL AND moment IS NOT NULL
 """
 
 SAMPLE_QUOTAS = f"""
@@ -251,13 +254,16 @@ WITH {_REGISTERED}
 SELECT monitor_id, count(seen) AS normal_cameras, count(*) - count(seen) AS abnormal_cameras,
        coalesce(string_agg(camera_id, ',' ORDER BY camera_id) FILTER (seen IS NULL), '') AS missing_ids,
        count(*) = count(seen) AS is_normal
-FROM registered LEFT JOIN (SELECT DISTINCT monitor_id, camera_id, true AS seen FROM passages) USING (monitor_id, camera_id)
+FROM registered LEFT JOIN (SELECT DISTINCT monitor_id, camera_id, true AS seen FROM passages)
+    USING (monitor_id, camera_id)
 GROUP BY ALL
 """
 
 CAMERA_OUTAGES = f"""
 WITH {_TYPED}, {_REGISTERED},
-calendar AS (SELECT unnest(generate_series(min(moment::DATE), max(moment::DATE), INTERVAL 1 DAY))::DATE AS day FROM typed),
+calendar AS (
+    SELECT unnest(generate_series(min(moment::DATE), max(moment::DATE), INTERVAL 1 DAY))::DATE AS day FROM typed
+),
 silent AS (SELECT * FROM registered, calendar EXCEPT SELECT monitor_id, camera_id, moment::DATE FROM typed),
 runs AS (SELECT *, day - row_number() OVER (PARTITION BY monitor_id, camera_id ORDER BY day)::INT AS run FROM silent)
 SELECT monitor_id, camera_id, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS silent_days
@@ -306,7 +312,9 @@ gaps AS (
     SELECT *, seconds - lag(seconds) OVER (PARTITION BY car ORDER BY seconds, passage_id) AS gap
     FROM typed WHERE car <> '无牌' AND seconds IS NOT NULL AND area_id IN (SELECT area_id FROM areas)
 ),
-numbered AS (SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY car ORDER BY seconds, passage_id) AS trip FROM gaps),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY car ORDER BY seconds, passage_id) AS trip FROM gaps
+),
 journeys AS (
     SELECT car, hour(min(moment))::INT AS start_hour, max(seconds) - min(seconds) AS duration,
            first(area_id ORDER BY seconds, passage_id) AS origin_area,
@@ -320,7 +328,8 @@ FROM journeys WHERE duration > 0 GROUP BY ALL
 
 MONITOR_TRANSITIONS = f"""
 WITH {_MOVES}
-SELECT from_monitor, to_monitor, count(*) AS moves, count(*) / any_value(passed) AS rate, {_LOWER_MEDIAN} AS median_seconds
+SELECT from_monitor, to_monitor, count(*) AS moves, count(*) / any_value(passed) AS rate,
+       {_LOWER_MEDIAN} AS median_seconds
 FROM (SELECT *, count(*) OVER (PARTITION BY from_monitor) AS passed FROM moves)
 WHERE to_monitor IS NOT NULL GROUP BY from_monitor, to_monitor
 """

@@ -5,13 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.functions.text import parse_number
 from tallyway.operators.projection import with_each
 from tallyway.plans.traffic.passages import filter_dates
 
+# Each parameter's key in a task's JSON object, and its type.
+PARAMETERS = {
+    "start_date": ("startDate", "string"),
+    "end_date": ("endDate", "string"),
+    "top_num": ("topNum", "int"),
+    "extract_num": ("extractNum", "int"),
+    "road_flow": ("roadFlow", "array<string>"),
+    "cars": ("cars", "array<string>"),
+}
 # What each type of task has to give besides its start and end date.
 REQUIRED_PARAMETERS = {
     "monitor_flow": ("top_num",),
@@ -22,14 +30,11 @@ REQUIRED_PARAMETERS = {
 }
 MOST_TASKS_PER_RUN = 10_000
 
-_TYPES = {
-    "task_id": "bigint",
-    "start_date": "string",
-    "end_date": "string",
-    "top_num": "int",
-    "extract_num": "int",
-    "road_flow": "array<string>",
-    "cars": "array<string>",
+# How the text of a parameter is read as each type.
+_READERS = {
+    "string": "nullif({0}, '')",
+    "int": r"if({0} RLIKE r'\A[0-9]{{1,9}}\z', int({0}), NULL)",
+    "array<string>": "split(nullif({0}, ''), ',')",
 }
 
 
@@ -48,22 +53,12 @@ class Task:
 
 def task_parameters(tasks: DataFrame) -> DataFrame:
     """Turn each task's JSON object of string arrays into typed columns, null where it gives nothing."""
-
-    def given(key: str) -> Column:
-        first = F.try_variant_get("document", f"$[0].{key}[0]", "variant")
-        return F.when(F.schema_of_variant(first) == "STRING", F.nullif(first.cast("string"), F.lit("")))
-
     # The parser stops after the first value. Inside brackets, junk that follows the object is an error.
     documents = tasks.selectExpr("task_id", "try_parse_json('[' || task_param || ']') AS document")
-    return documents.select(
-        "task_id",
-        given("startDate").alias("start_date"),
-        given("endDate").alias("end_date"),
-        parse_number(given("topNum"), "[0-9]{1,9}", "int").alias("top_num"),
-        parse_number(given("extractNum"), "[0-9]{1,9}", "int").alias("extract_num"),
-        F.split(given("roadFlow"), ",").alias("road_flow"),
-        F.split(given("cars"), ",").alias("cars"),
-    )
+    firsts = (f"try_variant_get(document, '$[0].{key}[0]') AS {name}" for name, (key, _) in PARAMETERS.items())
+    texts = (f"if(schema_of_variant({name}) = 'STRING', string({name}), NULL) AS {name}" for name in PARAMETERS)
+    typed = (f"{_READERS[data_type].format(name)} AS {name}" for name, (_, data_type) in PARAMETERS.items())
+    return documents.selectExpr("task_id", *firsts).selectExpr("task_id", *texts).selectExpr("task_id", *typed)
 
 
 def runnable_tasks(tasks: DataFrame, task_type: str, task_id: int | None = None) -> list[Task]:
@@ -83,9 +78,9 @@ def runnable_tasks(tasks: DataFrame, task_type: str, task_id: int | None = None)
 
 def with_each_task(rows: DataFrame, tasks: Sequence[Task], *parameters: str) -> DataFrame:
     """Repeat every row for each task, with its ``task_id`` and the named parameters."""
-    names = ["task_id", *parameters]
-    settings = [{name: getattr(task, name) for name in names} for task in tasks]
-    return with_each(rows, settings, ", ".join(f"{name}: {_TYPES[name]}" for name in names))
+    types = {"task_id": "bigint"} | {name: PARAMETERS[name][1] for name in parameters}
+    settings = [{name: getattr(task, name) for name in types} for task in tasks]
+    return with_each(rows, settings, ", ".join(f"{name}: {data_type}" for name, data_type in types.items()))
 
 
 def task_table(spark: SparkSession, tasks: Sequence[Task], *parameters: str) -> DataFrame:

@@ -9,26 +9,41 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings. They let Spark split every skewed join and merge small partitions.
+# No result depends on these settings; they are about speed and housekeeping.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Streams that accept any delay keep more state than an executor's heap should hold.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On one machine tasks are cheap, so even a few megabytes are worth spreading over the cores.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def build_session(
-    app_name: str = "tallyway", master: str | None = None, settings: Mapping[str, str] | None = None
+    app_name: str = "tallyway", local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the library's settings. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session with the library's settings: on ``local_cores``, or wherever ``spark-submit`` says."""
+    place = CLUSTER_SETTINGS
+    if local_cores:
+        place = LOCAL_SETTINGS | {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": local_cores}
+    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **place, **(settings or {})}).getOrCreate()
 
 
 def is_single_process(spark: SparkSession) -> bool:

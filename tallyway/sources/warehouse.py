@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyway.functions.text import sql_literal
 from tallyway.operators.merging import upsert
+from tallyway.operators.summaries import observe_during
 from tallyway.sources.storage import checkpointed, make_folder, scratch_folder, subfolders
 
 
@@ -168,10 +168,10 @@ class Table:
             self.replace(combine(self.read(), updates))
             return
         if touched is None and self.partitions():
-            updates = checkpointed(updates)
-            touched = [row[0] for row in updates.select(F.col(self.partition).cast("string")).distinct().collect()]
+            updates, found = observe_during(updates, checkpointed, values=f"collect_set(string({self.partition}))")
+            touched = found["values"]
         values = [str(value) for value in touched or ()]
-        self.replace_partitions(combine(self.read(values), updates).hint("rebalance", self.partition), values)
+        self.replace_partitions(combine(self.read(values), updates), values)
 
     def upsert(self, updates: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> None:
         """Insert new keys. For stored keys replace only the supplied columns, except those in ``keep``."""

@@ -40,7 +40,12 @@ class WindowedWordCount(LoggedStreamJob):
     schema = "window_start timestamp, window_end timestamp, word string, n bigint"
 
     def __init__(
-        self, warehouse: Warehouse, name: str, length: str = "3 seconds", slide: str | None = None, max_delay: str | None = None
+        self,
+        warehouse: Warehouse,
+        name: str,
+        length: str = "3 seconds",
+        slide: str | None = None,
+        max_delay: str | None = None,
     ) -> None:
         super().__init__(warehouse, name)
         self.window = F.window("arrived_at", length, slide or length)
@@ -59,7 +64,9 @@ class WindowedSum(LoggedStreamJob):
 
     schema = "window_start timestamp, window_end timestamp, record_count bigint, total bigint"
 
-    def __init__(self, warehouse: Warehouse, name: str, length: str = "5 seconds", max_delay: str | None = None) -> None:
+    def __init__(
+        self, warehouse: Warehouse, name: str, length: str = "5 seconds", max_delay: str | None = None
+    ) -> None:
         super().__init__(warehouse, name)
         self.window = F.window("arrived_at", length)
         self.max_delay = max_delay

@@ -105,6 +105,7 @@ def consume_from_offsets(spark: SparkSession, data_dir: str, group: str = "archi
 def publish_records(spark: SparkSession, data_dir: str, topic: str = "road_out") -> DataFrame:
     """Publish every passage, keyed by car, to a topic with three partitions, and return the receipts."""
     warehouse = Warehouse.scratch(spark)
-    messages = topics.to_messages(read_table(spark, data_dir, "passages"), "passage_id", FIELDS, partitions=3, key="car")
+    passages = read_table(spark, data_dir, "passages")
+    messages = topics.to_messages(passages, "passage_id", FIELDS, partitions=3, key="car")
     topics.send_to_table(messages, warehouse, topic)
     return topics.topic_table(warehouse, topic).read().withColumnRenamed("source_id", "passage_id")

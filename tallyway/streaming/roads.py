@@ -50,7 +50,8 @@ class MonitorSpeed(LoggedStreamJob):
             .groupBy("pane", "monitor_id")
             .agg(F.count("*").alias("car_count"), F.sum("speed").alias("speed_sum"))
             .selectExpr("*", f"explode(sequence(pane - {window - slide}, pane, {slide})) AS start")
-            .selectExpr("*", "timestamp_seconds(start) AS window_start", f"timestamp_seconds(start + {window}) AS window_end")
+            .selectExpr("*", "timestamp_seconds(start) AS window_start")
+            .selectExpr("*", f"timestamp_seconds(start + {window}) AS window_end")
         )
 
     def fold(self, log: DataFrame) -> DataFrame:
@@ -69,9 +70,14 @@ class Watchlist(LoggedStreamJob):
     of its interval of ``check_seconds`` against the list as it was then, so a replay gives the same alerts.
     """
 
-    schema = "partition_no bigint, record_offset bigint, arrived_at timestamp, car string, reason string, record_value string"
+    schema = (
+        "partition_no bigint, record_offset bigint, arrived_at timestamp, car string, reason string, "
+        "record_value string"
+    )
 
-    def __init__(self, warehouse: Warehouse, name: str, history: Callable[[], DataFrame], check_seconds: int = 5) -> None:
+    def __init__(
+        self, warehouse: Warehouse, name: str, history: Callable[[], DataFrame], check_seconds: int = 5
+    ) -> None:
         super().__init__(warehouse, name)
         self.history = history
         self.check_seconds = check_seconds
@@ -87,8 +93,9 @@ class Watchlist(LoggedStreamJob):
         timeline = suspects.unionByName(edits, allowMissingColumns=True).withColumns(
             {"check": floor_div(F.unix_seconds("arrived_at"), self.check_seconds), "is_passage": F.isnull("edit")}
         )
+        plates = batch.select("car").union(edits.select("car"))
         return (
-            Sequences.of(timeline, ["car"], ["check", "is_passage"], sized_by=batch.select("car").union(edits.select("car")))
+            Sequences.of(timeline, ["car"], ["check", "is_passage"], sized_by=plates)
             .with_running_max("last_edit", "edit")
             .rows()
             .where("is_passage AND last_edit.reason IS NOT NULL")

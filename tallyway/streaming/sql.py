@@ -21,7 +21,8 @@ FROM topic_records WHERE topic = 'road' AND monitor_id <> '' AND regexp_full_mat
 _NUMBERS = "FROM topic_records WHERE topic = 'numbers' AND regexp_full_match(record_value, '-?[0-9]{1,12}')"
 
 STREAM_MONITOR_SPEED = f"""
-SELECT window_start, window_end, monitor_id, count(*) AS car_count, (sum(speed::BIGINT) // count(*))::BIGINT AS avg_speed
+SELECT window_start, window_end, monitor_id, count(*) AS car_count,
+       (sum(speed::BIGINT) // count(*))::BIGINT AS avg_speed
 FROM {_windows(_SPEEDS, 300, 5)} GROUP BY ALL
 """
 
@@ -70,13 +71,15 @@ GROUP BY u_ud, session
 STREAM_ORDER_PAYMENTS = """
 SELECT row_key, oid, s_time AS requested_ms,
        (SELECT min(s_time) FROM eventlog payment
-        WHERE en = 'e_cs' AND payment.oid = request.oid AND payment.s_time - request.s_time BETWEEN 0 AND 3600000) AS paid_ms
+        WHERE en = 'e_cs' AND payment.oid = request.oid
+          AND payment.s_time - request.s_time BETWEEN 0 AND 3600000) AS paid_ms
 FROM eventlog request WHERE en = 'e_crt' AND oid IS NOT NULL
 """
 
 CONSUME_FROM_OFFSETS = """
 WITH commits AS (
-    SELECT record_key AS consumer, last(record_value ORDER BY arrived_at, partition_no, record_offset)::BIGINT AS committed
+    SELECT record_key AS consumer,
+           last(record_value ORDER BY arrived_at, partition_no, record_offset)::BIGINT AS committed
     FROM topic_records WHERE topic = 'offsets' AND regexp_full_match(record_value, '[0-9]{1,18}') GROUP BY record_key
 )
 SELECT partition_no, record_offset, record_key, record_value, coalesce(committed, 0) AS start_offset,

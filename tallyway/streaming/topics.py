@@ -54,7 +54,8 @@ def offset_table(warehouse: Warehouse) -> Table:
 def import_commits(offsets: Table, commits: DataFrame) -> None:
     """Store the last readable commit of each group and partition, even if it rewinds an earlier one."""
     order = ["arrived_at", "partition_no", "record_offset"]
-    numbered = commits.select("record_key", *order, parse_number("record_value", "[0-9]{1,18}", "bigint").alias("next_offset"))
+    next_offset = parse_number("record_value", "[0-9]{1,18}", "bigint")
+    numbered = commits.select("record_key", *order, next_offset.alias("next_offset"))
     latest = latest_per_key(numbered.dropna(), ["record_key"], order)
     group, topic, partition = (F.regexp_extract("record_key", _COMMIT_KEY, part) for part in (1, 2, 3))
     consumers = latest.select(group, topic, partition.try_cast("bigint"), "next_offset").toDF(*_CONSUMER, "next_offset")
@@ -80,7 +81,12 @@ def consume(records: DataFrame, offsets: Table, group: str, topic: str, deliver:
 
 
 def to_messages(
-    rows: DataFrame, source_id: str, fields: Sequence[str], partitions: int, key: str | None = None, partition: int | None = None
+    rows: DataFrame,
+    source_id: str,
+    fields: Sequence[str],
+    partitions: int,
+    key: str | None = None,
+    partition: int | None = None,
 ) -> DataFrame:
     """Turn rows into tab-separated messages and choose their partitions.
 
@@ -112,7 +118,10 @@ def send_to_kafka(messages: DataFrame, servers: str, topic: str, partitions: int
 
 def topic_table(warehouse: Warehouse, topic: str) -> Table:
     """A table that stands in for a broker's topic. Each row is also the receipt for its ``source_id``."""
-    schema = "source_id bigint, topic string, partition_no bigint, record_offset bigint, record_key string, record_value string"
+    schema = (
+        "source_id bigint, topic string, partition_no bigint, record_offset bigint, record_key string, "
+        "record_value string"
+    )
     return warehouse.table(f"topic_{topic}", schema)
 
 

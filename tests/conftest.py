@@ -21,9 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in a zone far from UTC, so that any dependence on the zone fails a test."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        master="local[*]",
+        local_cores=8,
         settings={
-            "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "6g",

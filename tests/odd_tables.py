@@ -22,17 +22,20 @@ NEW_YEAR = datetime(2024, 1, 1)
 NEW_YEAR_MS = int(NEW_YEAR.replace(tzinfo=UTC).timestamp()) * 1000
 
 # The last two sort one way by code point and the other way in UTF-16.
-CARS = ["A", "a", "A ", "B", "C", "D", "E", "", "无牌", None, "～", "\U0001f697"]
+CARS = ["A", "a", "A ", "B", "C", "D", "E", "", "无牌", None, "\uff5e", "\U0001f697"]
 MONITORS = ["0001", "0001", "0001", "0002", "0002", "0003", "0004", "1", "00011", "", None, "a=b", "0001,0002"]
 CAMERAS = ["00001", "00002", "1", "", None, "1234567"]
-NUMBERS = ["0", "59", "60", "89", "90", "119", "120", "007", "-1", "-0", "999999999", "72.5", " 5", "5\n", "+5", "٥", ""]
+NUMBERS = ["0", "59", "60", "89", "90", "119", "120", "007", "-1", "-0", "999999999"]
+NUMBERS += ["72.5", " 5", "5\n", "+5", "\u0665", ""]
 BAD_TIMES = [None, "", "2024-01-01 25:00:00", "2024-01-01 24:00:00", "2024-02-30 10:00:00", "2024-01-01 10:00"]
 BAD_TIMES += ["2024-01-01 10:00:00\n", "2024-01-01T10:00:00", "2024-1-01 10:00:00", "2024-01-01 10:00:60"]
-PLACES = ["局域网", " 局域网 ", "局域网x", "甲省乙市丙区", "甲省市", "甲省", "省乙市", "省甲省乙市", "内蒙古乙市", "内蒙古市", "内蒙"]
-PLACES += ["广西乙市", "广西市乙市", "北京市乙区", "北京市区乙县", "上海市乙校区", "重庆市小区丙县", "天津市县", "北京", "香港x", "甲国", ""]
+PLACES = ["局域网", " 局域网 ", "局域网x", "甲省乙市丙区", "甲省市", "甲省", "省乙市", "省甲省乙市"]
+PLACES += ["内蒙古乙市", "内蒙古市", "内蒙", "广西乙市", "广西市乙市", "北京市乙区", "北京市区乙县"]
+PLACES += ["上海市乙校区", "重庆市小区丙县", "天津市县", "北京", "香港x", "甲国", ""]
 IPS = ["10.0.0.1", "10.0.16.0", "10.0.15.255", "010.000.020.9", "10.0.40.77", "10.0.70.1", "255.255.255.255", "0.0.0.0"]
 IPS += ["10.0.0.256", "10.0.0", "::1", "10.0.0.1,10.0.0.2", " 10.0.33.1", ""]
-LINES_OF_WORDS = ["", " ", "   ", "a", "a  b ", " a", "A a\tb", "﻿a", '"q" \\N', "é é \U0001f697"]
+REFERRERS = ["http://A.example/x", "HTTPS://a.example:1", "http://É.example#", "http://", "ftp://a", "http\u017f://a"]
+LINES_OF_WORDS = ["", " ", "   ", "a", "a  b ", " a", "A a\tb", "\ufeffa", '"q" \\N', "é e\u0301 \U0001f697"]
 
 
 def write_odd_tables(folder: Path, seed: int) -> Path:
@@ -55,7 +58,8 @@ def _numbered(rows: list[dict], name: str) -> list[dict]:
 
 
 def _passages(random: Random) -> list[dict]:
-    seconds = [start + step for start in (0, 86_395, 90_000, 345_600) for step in (0, 3, 5, 10, 11, 299, 300, 2100, 3901)]
+    steps = (0, 3, 5, 10, 11, 299, 300, 2100, 3901)
+    seconds = [start + step for start in (0, 86_395, 90_000, 345_600) for step in steps]
     times = [str(NEW_YEAR + timedelta(seconds=offset)) for offset in seconds]
     rows = _rows(
         random,
@@ -97,8 +101,9 @@ def _tasks(random: Random) -> list[dict]:
 def _access_log(random: Random) -> list[dict]:
     pieces = ["en=e_pv", "en=e_l", "en=e%5Fe", "en=", "en=nope", "EN=e_l", "en", "", "=x", "%20=x", " =x", "a=b=c"]
     pieces += ["u_ud=1", "u_ud=1", "u_ud=%E7%94%B2", "u_mid=m", "u_id=m", "u_id=n", "pl=web", "pl=all", "pl=+", "on=o"]
-    pieces += ["o_name=x", "tt=a+b%2B", "tt=%ZZ", "tt=%", "tt=%+1", "tt=%0A", "tt=+x%0A", "tt=%FF%e7%94", "tt=%2541", "tt=?"]
-    pieces += ["kv_a=1", "kv_a=2", "kv_a1=%26", "kv_=3", "kv=4", "ip=1.1.1.1", "s_time=5", "os=x", "row_key=x", "city=x"]
+    pieces += ["o_name=x", "tt=a+b%2B", "tt=%ZZ", "tt=%", "tt=%+1", "tt=%0A", "tt=+x%0A", "tt=%FF%e7%94"]
+    pieces += ["tt=%2541", "tt=?", "kv_a=1", "kv_a=2", "kv_a1=%26", "kv_=3", "kv=4"]
+    pieces += ["ip=1.1.1.1", "s_time=5", "os=x", "row_key=x", "city=x"]
     pieces += ["b_iev=Fox/1.2+Win", "b_iev=Fox/+Cat+7", "b_iev=Ct", "b_iev=other", "b_iev=Tux"]
     times = ["1704153599.9999", "1704153600", " 1704153600.5 ", "1704240000.013", "0000000007.1"]
     times = 5 * times + ["", "-1", "1.", "1e9", "12345678901"]
@@ -126,7 +131,7 @@ def _eventlog(random: Random) -> list[dict]:
         u_ud=[*"aaaaaabcdefghij", None, None],
         u_mid=[*"abmnop", *[None] * 60],
         u_sd=[*"sssstuvwxyz", None],
-        p_ref=["http://A.example/x", "HTTPS://a.example:1", "http://É.example#", "http://", "ftp://a", "httpſ://a", None],
+        p_ref=[*REFERRERS, None],
         oid=[*"1111123456789", None],
         cua=["1", "0.005", "-0.005", "2.344999999999", "999999999.999", "1234567890", "1.", "NaN", "1,5", "1\n", None],
         du=[*NUMBERS[:-1], None],
@@ -140,9 +145,9 @@ def _ip_ranges(random: Random) -> list[dict]:
     starts = [(10 << 24) + offset for offset in [0, 4095, 4096, *random.sample(range(4097, 16_000), 40)]]
     bounds = [(start, start + random.choice([-1, 0, 1, 300, 2_000, 9_000])) for start in starts]
     bounds += [(0, 0), (2**32 - 1, 2**32 - 1), ((11 << 24) - 1, 11 << 24), (11 << 24, 11 << 24)]
-    places = [*PLACES, None]
+    places, carriers = [*PLACES, None], ["乙学院", " ", "", None]
     return [
-        {"ip_start": start, "ip_end": end, "place": places[i % len(places)], "area": random.choice(["乙学院", " ", "", None])}
+        {"ip_start": start, "ip_end": end, "place": places[i % len(places)], "area": random.choice(carriers)}
         for i, (start, end) in enumerate(bounds)
     ]
 
@@ -161,8 +166,8 @@ def _ua_rules(random: Random) -> list[dict]:
 
 
 def _text_lines(random: Random) -> list[dict]:
-    fields = ["", "", "a", "b", " ", '"', "\\N", "\\", "#", "﻿", "9", "10"]
-    amounts = ["1361", "137", "13", "139 ", "", "\\N", "-5", "999999999999", "1234567890123", "0", "0", "7", "﻿1"]
+    fields = ["", "", "a", "b", " ", '"', "\\N", "\\", "#", "\ufeff", "9", "10"]
+    amounts = ["1361", "137", "13", "139 ", "", "\\N", "-5", "999999999999", "1234567890123", "0", "0", "7", "\ufeff1"]
     entries = ["status=ok", "status=a b", "status=", "status=a=b", "xstatus=1", "=1", "", "monitorId=7", "firmware=$1"]
     folders = {
         "traffic": ("\t", fields, 11),
@@ -182,7 +187,7 @@ def _text_lines(random: Random) -> list[dict]:
 
 
 def _documents(random: Random) -> list[dict]:
-    parts = [*LINES_OF_WORDS, "\n", "\n", "\r", "\r", "\r\n", " "]
+    parts = [*LINES_OF_WORDS, "\n", "\n", "\r", "\r", "\r\n", "\u2028"]
     texts = ["".join(random.choices(parts, k=random.randrange(7))) for _ in range(100)]
     return _numbered([{"text": text} for text in [*texts, None, "\n", "a\r\r"]], "doc_id")
 
@@ -208,10 +213,11 @@ def _topic_records(random: Random) -> list[dict]:
 
 
 def _cell_calls(random: Random) -> list[dict]:
+    rare_ops = ["delete_column", "delete_family", "delete_row", "PUT"]
     rows = _rows(
         random,
         900,
-        op=60 * ["put"] + 25 * ["delete_version"] + 5 * ["get"] + ["delete_column", "delete_family", "delete_row", "PUT"],
+        op=60 * ["put"] + 25 * ["delete_version"] + 5 * ["get"] + rare_ops,
         row_key=["dev_", "dev_", "dev_", "dev|", "device", "Dev_1", ""],
         col_family=["info", "info", "info", "stat", "", None],
         qualifier=["name", "name", "name", "score", "", None],
@@ -223,9 +229,10 @@ def _cell_calls(random: Random) -> list[dict]:
 
 
 def _feed_actions(random: Random) -> list[dict]:
-    users = [*"aaabcdefghijk", "A", "", "a_1", "～", "\U0001f697"]
+    users = [*"aaabcdefghijk", "A", "", "a_1", "\uff5e", "\U0001f697"]
     verbs = ["post", "post", "follow", "follow", "follow", "unfollow", "like"]
-    rows = _rows(random, 500, ts=list(range(-1, 12)), verb=verbs, actor=users, followee=[*users, None], body=["x\ny", "", None])
+    times, bodies = list(range(-1, 12)), ["x\ny", "", None]
+    rows = _rows(random, 500, ts=times, verb=verbs, actor=users, followee=[*users, None], body=bodies)
     rows = _numbered(rows, "action_id")
     return rows + random.choices(rows, k=80)
 

@@ -50,7 +50,8 @@ def test_active_visitor_estimates(spark, tables):
 
 def test_area_overlap_estimates(spark, tables):
     exact = f"""
-        WITH seen AS (SELECT moment::DATE AS day, area_id, list(car) AS cars FROM ({TIMED}) WHERE car NOT NULL GROUP BY ALL)
+        WITH seen AS (
+            SELECT moment::DATE AS day, area_id, list(car) AS cars FROM ({TIMED}) WHERE car NOT NULL GROUP BY ALL)
         SELECT day, a.area_id, b.area_id, list_unique(a.cars || b.cars), len(list_intersect(a.cars, b.cars))
         FROM seen a JOIN seen b USING (day) WHERE a.area_id < b.area_id"""
     estimates = rows_of(traffic.approx_area_overlap(spark, tables))

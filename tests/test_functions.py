@@ -27,15 +27,18 @@ def check(evaluate, expression, cases):
 
 
 def test_words_keep_inner_but_not_trailing_empties(evaluate):
-    check(evaluate, text.split_words("x"), {"a  b ": ["a", "", "b"], " a\t": ["", "a\t"], "": [""], "  ": None, None: None})
+    cases = {"a  b ": ["a", "", "b"], " a\t": ["", "a\t"], "": [""], "  ": None, None: None}
+    check(evaluate, text.split_words("x"), cases)
 
 
 def test_numbers_must_match_as_a_whole(evaluate):
-    check(evaluate, text.parse_number("x", "-?[0-9]+", "int"), {"-07": -7, "7\n": None, " 7": None, "7.0": None, "": None})
+    cases = {"-07": -7, "7\n": None, " 7": None, "7.0": None, "": None}
+    check(evaluate, text.parse_number("x", "-?[0-9]+", "int"), cases)
 
 
 def test_blanks_are_trimmed_from_either_end(evaluate):
-    check(evaluate, text.trim_blanks("x"), {"\0 a b": "a b", "é\t": "é", "é": "é", "\xa0a": "\xa0a", " ": "", "": "", None: None})
+    cases = {"\0 a b": "a b", "é\t": "é", "é": "é", "\xa0a": "\xa0a", " ": "", "": "", None: None}
+    check(evaluate, text.trim_blanks("x"), cases)
 
 
 @pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${spark.app.name}", "a\nb%_", None])
@@ -76,7 +79,8 @@ def test_addresses_survive_a_conversion_to_numbers(evaluate):
 
 def test_query_parameters(evaluate):
     query = "a=1&a=2&a=&b&c=x%3Dy&d=%ZZ&e=p+q&%41=%2541&f=+"
-    check(evaluate, web.query_parameters("x"), {query: {"a": "2", "c": "x=y", "e": "p q", "%41": "%41"}, "": {}, None: None})
+    decoded = {"a": "2", "c": "x=y", "e": "p q", "%41": "%41"}
+    check(evaluate, web.query_parameters("x"), {query: decoded, "": {}, None: None})
     check(evaluate, web.query_parameters("x", ["a", "d"]), {query: {"a": "2"}})
 
 

@@ -20,7 +20,8 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def ordered_values(spark):
     """Sequences with one hot key, a hot null key and short ones, and the same values as lists."""
     random = Random(0)
-    rows = [(random.choice(["hot"] * 6 + [None, None, f"k{t % 7}"]), t, random.choice([None, -3, 1, t])) for t in range(80)]
+    keys = [random.choice(["hot"] * 6 + [None, None, f"k{time % 7}"]) for time in range(80)]
+    rows = [(key, time, random.choice([None, -3, 1, time])) for time, key in enumerate(keys)]
     by_key = defaultdict(list)
     for key, time, value in rows:
         by_key[key].append((time, value))
@@ -53,7 +54,8 @@ def test_sequences_accumulate_across_slices(either_plan, ordered_values):
 def test_sequences_concatenate_across_slices(either_plan, ordered_values):
     rows, by_key = ordered_values
     expected = [(key, "-".join(str(time) for time, _ in items), len(items)) for key, items in by_key.items()]
-    joined = Sequences.of(rows, ["key"], ["time"]).concatenate("all", F.expr("string(time)"), "-", {"n": (F.sum, F.lit(1))})
+    sequences = Sequences.of(rows, ["key"], ["time"])
+    joined = sequences.concatenate("all", F.expr("string(time)"), "-", {"n": (F.sum, F.lit(1))})
     assert rows_of(joined) == in_order(expected)
 
 

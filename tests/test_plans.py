@@ -81,5 +81,6 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
 
 def test_nothing_beyond_the_bound_is_broadcast(spark):
     with settings(spark, NO_BROADCAST):
-        plans = [plan_of(spark.range(9).join(broadcast_within(spark.range(5), BROADCAST_ROWS + n), "id")) for n in (0, 1)]
+        tables = [broadcast_within(spark.range(5), bound) for bound in (BROADCAST_ROWS, BROADCAST_ROWS + 1)]
+        plans = [plan_of(spark.range(9).join(table, "id")) for table in tables]
     assert ["Broadcast" in text for text in plans] == [True, False]

@@ -72,7 +72,7 @@ def test_names_cannot_carry_sql(spark):
 
 
 def test_delimited_text_comes_back_exactly(spark, tmp_path):
-    rows = [("﻿a", None, 1), ("", '"q', None), (" b ", "\\", -2)]
+    rows = [("\ufeffa", None, 1), ("", '"q', None), (" b ", "\\", -2)]
     schema, folder = "x string, y string, n int", str(tmp_path / "out")
     textfiles.write_delimited(frame(spark, schema, rows), folder)
     assert rows_of(textfiles.read_delimited(spark, folder, schema, textfiles.NULL_FIELD)) == in_order(rows)

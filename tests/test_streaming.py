@@ -81,7 +81,8 @@ def test_list_changes_reach_a_running_job_and_leave_old_alerts_alone(spark, ware
     query = job.start(sources.open_records(spark, str(tmp_path), "t"))
 
     def both_cars_pass(at):
-        records(spark, (at, None, "d\tm\tc\tA"), (at + 1, None, "d\tm\tc\tB")).write.mode("append").parquet(str(tmp_path))
+        passing = records(spark, (at, None, "d\tm\tc\tA"), (at + 1, None, "d\tm\tc\tB"))
+        passing.write.mode("append").parquet(str(tmp_path))
         query.processAllAvailable()
         return rows_of(job.result().select("record_offset", "car", "reason"))
 

@@ -42,7 +42,8 @@ def test_route_conversion(spark, track, route, expected):
 
 
 def test_speed_band_borders(spark):
-    seen = passages(spark, [{"monitor_id": "m", "speed": str(speed)} for speed in (-1, 0, 59, 60, 89, 90, 119, 120, "x")])
+    borders = (-1, 0, 59, 60, 89, 90, 119, 120, "x")
+    seen = passages(spark, [{"monitor_id": "m", "speed": str(speed)} for speed in borders])
     assert rows_of(speeds.speed_band_ranking(seen)) == [("m", 2, 2, 2, 1, 1)]
 
 
@@ -141,7 +142,10 @@ def test_the_draw_meets_its_quotas_and_all_three_tables_agree(spark, odd, wareho
     filed = rows_of(run_sql(odd, "SELECT passage_id, pass_date, car FROM passages WHERE pass_date IS NOT NULL"))
     drawn = {(d.task_id, d.car) for d in draws}
     details = in_order(
-        (task, number) for task, car in drawn for number, day, seen in filed if seen == car and ranges[task][0] <= day <= ranges[task][1]
+        (task, number)
+        for task, car in drawn
+        for number, day, seen in filed
+        if seen == car and ranges[task][0] <= day <= ranges[task][1]
     )
     assert rows_of(warehouse.read("random_extract_car_detail_info").select("task_id", "passage_id")) == details
     assert rows_of(queries.sampled_car_details(spark, str(odd)).select("task_id", "passage_id")) == details
