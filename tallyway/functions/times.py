@@ -50,6 +50,11 @@ def floor_div(number: Column | str, step: int) -> Column:
     return F.call_function("div", floor_to(number, step), F.lit(step))
 
 
+def periods_within(time: str, reach: int, length: int) -> Column:
+    """Generator: the numbers of the periods of ``length`` that lie within ``reach`` of an integer time."""
+    return F.explode(F.sequence(floor_div(F.col(time) - reach, length), floor_div(F.col(time) + reach, length)))
+
+
 def day_of_millis(millis: Column | str) -> Column:
     """The date of epoch milliseconds."""
     return F.date_from_unix_date(floor_div(millis, DAY_MS).cast("int"))

@@ -27,6 +27,7 @@ _PROBES_PER_SLICE = 100
 _SLICE = "_slice"
 
 Aggregate = Callable[[Column | str], Column]
+Totals = Mapping[str, tuple[Aggregate, Column]]
 
 
 def hot_key_filter(rows: DataFrame, key: Sequence[str], threshold: int) -> Column | None:
@@ -106,33 +107,34 @@ class Sequences:
         """Add the least ``value`` among the key's rows up to and including this one."""
         return self._accumulate(name, value, F.min, F.least)
 
-    def concatenate(
-        self,
-        name: str,
-        item: Column | str,
-        separator: str,
-        totals: Mapping[str, tuple[Aggregate, Column]] | None = None,
+    def fold(
+        self, name: str, item: Column | str, combine: Callable[[str], Column], totals: Totals | None = None
     ) -> DataFrame:
-        """One row per key with its items joined in ascending order.
+        """One row per key, in which ``combine`` has reduced the array of its items, in ascending order, to one.
 
-        ``totals`` adds columns as (``F.sum``, ``F.min`` or ``F.max``, value). A hot key's slices are joined
-        first, so one task handles only the finished text of a key, never all its rows.
+        ``combine`` gets the array column's name and must be associative: a hot key's slices are reduced first
+        and their results after that, so no task collects all its rows. ``totals`` adds columns as (``F.sum``,
+        ``F.min`` or ``F.max``, value).
         """
         totals = totals or {}
 
-        def join(rows: DataFrame, group: Sequence[str], entry: Column, values: Sequence[Column | str]) -> DataFrame:
-            text = F.array_join(F.sort_array(F.collect_list(entry))["_item"], separator).alias(name)
+        def reduce(rows: DataFrame, group: Sequence[str], entry: Column, values: Sequence[Column | str]) -> DataFrame:
+            items = F.sort_array(F.collect_list(entry))["_item"].alias(name)
             others = [how(value).alias(total) for (total, (how, _)), value in zip(totals.items(), values)]
             # Collecting shrinks nothing, so it is left until after the shuffle.
-            return rows.repartition(*group).groupBy(*group).agg(text, *others)
+            return rows.repartition(*group).groupBy(*group).agg(items, *others).withColumn(name, combine(name))
 
         entry = F.struct(*self.order, as_column(item).alias("_item"))
         inputs = [value for _, value in totals.values()]
-        joined = join(self.whole, self.key, entry, inputs)
+        folded = reduce(self.whole, self.key, entry, inputs)
         if self.sliced is None:
-            return joined
-        pieces = join(self.sliced, [*self.key, _SLICE], entry, inputs)
-        return joined.unionByName(join(pieces, self.key, F.struct(_SLICE, F.col(name).alias("_item")), list(totals)))
+            return folded
+        pieces = reduce(self.sliced, [*self.key, _SLICE], entry, inputs)
+        return folded.unionByName(reduce(pieces, self.key, F.struct(_SLICE, F.col(name).alias("_item")), list(totals)))
+
+    def concatenate(self, name: str, item: Column | str, separator: str, totals: Totals | None = None) -> DataFrame:
+        """A ``fold`` that joins each key's non-null texts."""
+        return self.fold(name, item, lambda items: F.array_join(items, separator), totals)
 
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.key, *finer).orderBy(*self.order)

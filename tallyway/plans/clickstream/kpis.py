@@ -56,7 +56,7 @@ def new_members(events: DataFrame, registry: DataFrame) -> DataFrame:
 def active_by_period(events: DataFrame) -> DataFrame:
     """Active visitors and members per platform at every calendar grain. ``calendar`` is the period's first day."""
     ids = _counted_ids("active_users", "active_members")
-    rows = with_periods(with_platforms(presences(of_type(events, PAGE_VIEW), ["pl"], ids)))
+    rows = with_periods(with_platforms(presences(of_type(events, PAGE_VIEW), ["pl"], ids, spread_by=())))
     return roll_up(rows, ["grain", "calendar", "platform"], **{metric: count_of(metric) for metric in ids})
 
 
@@ -115,5 +115,6 @@ def inbound_stats(events: DataFrame) -> DataFrame:
     )
     visits = views.groupBy(*session, "pl", "u_ud").agg(F.min("s_time").alias("s_time"))
     ids = {"active_users": "u_ud", "sessions": "u_sd", "bounce_sessions": "if(bounced, u_sd, NULL)"}
-    rows = with_platforms(presences(lookup_join(visits, sessions, session), ["pl", "source_host"], ids))
+    sourced = lookup_join(visits, sessions, session)
+    rows = with_platforms(presences(sourced, ["pl", "source_host"], ids, spread_by=["stat_day", "source_host"]))
     return roll_up(rows, [*BY_PLATFORM, "source_host"], **{metric: count_of(metric) for metric in ids})

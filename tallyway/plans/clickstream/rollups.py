@@ -45,11 +45,14 @@ def with_places(rows: DataFrame) -> DataFrame:
     return _with_labels(rows, names, [known[:depth] + ["'all'"] * (3 - depth) for depth in (1, 2, 3)])
 
 
-def presences(events: DataFrame, columns: Sequence[str], ids: Mapping[str, str]) -> DataFrame:
+def presences(
+    events: DataFrame, columns: Sequence[str], ids: Mapping[str, str], spread_by: Sequence[str] = ("stat_day",)
+) -> DataFrame:
     """One row per ``stat_day``, ``columns``, ``kind`` and ``id``, with ``events``, ``first_ms`` and ``last_ms``.
 
     ``ids`` maps each kind, such as visitor or session, to the SQL for its id. Rows with a null id stay, so
-    that their groups are reported with a count of 0.
+    that their groups are reported with a count of 0. ``spread_by`` names columns that no label rolls up, by
+    which the rows of one id may therefore go to different tasks.
     """
     stacked = ", ".join(f"'{kind}', {value}" for kind, value in ids.items())
     return (
@@ -57,7 +60,7 @@ def presences(events: DataFrame, columns: Sequence[str], ids: Mapping[str, str])
         .selectExpr("stat_day", *columns, "s_time", f"stack({len(ids)}, {stacked}) AS (kind, id)")
         .groupBy("stat_day", *columns, "kind", "id")
         .agg(F.expr("count(*) AS events"), F.expr("min(s_time) AS first_ms"), F.expr("max(s_time) AS last_ms"))
-        .repartition("id")
+        .repartition("id", *spread_by)
     )
 
 

@@ -7,22 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyway.functions.times import HOUR_SECONDS, floor_div
-from tallyway.operators.graphs import connected_components
-from tallyway.operators.joins import broadcast_within, lookup_join
-from tallyway.operators.ranking import top_per_group
+from tallyway.functions.times import HOUR_SECONDS, floor_div, periods_within
+from tallyway.operators.joins import broadcast_within
 from tallyway.operators.summaries import checkpoint_and_count
 from tallyway.plans.traffic.passages import SLOT_SECONDS, filter_cars, in_known_areas, timed, with_readable_plate
-from tallyway.plans.traffic.routes import moves
-from tallyway.sources.storage import checkpointed
-
-_ROAD = ["from_monitor", "to_monitor"]
-_CELL = [*_ROAD, "departed_cell", "arrived_cell"]
-
-
-def _cells_within(seconds: str, reach: int, width: int) -> Column:
-    """One row for each cell of ``width`` seconds that lies within ``reach`` of a time."""
-    return F.explode(F.sequence(floor_div(F.col(seconds) - reach, width), floor_div(F.col(seconds) + reach, width)))
 
 
 def companion_cars(passages: DataFrame, cars: DataFrame, least_slots: int = 2, by: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +49,7 @@ def cloned_plates(passages: DataFrame, areas: DataFrame, within_seconds: int = 1
         return F.count("*").over(window.rangeBetween(-within_seconds, within_seconds))
 
     return (
-        sightings.withColumn("hour", _cells_within("seconds", within_seconds, HOUR_SECONDS))
+        sightings.withColumn("hour", periods_within("seconds", within_seconds, HOUR_SECONDS))
         .repartition("car", "hour")
         .withColumn("partners", near() - near("area_id"))
         .where((F.col("partners") > 0) & (F.col("hour") == floor_div("seconds", HOUR_SECONDS)))
@@ -72,50 +60,3 @@ def cloned_plates(passages: DataFrame, areas: DataFrame, within_seconds: int = 1
             F.timestamp_seconds(F.max("seconds")).alias("last_time"),
         )
     )
-
-
-def convoy_links(passages: DataFrame, within_seconds: int = 5, least_roads: int = 3, crowd: int = 100) -> DataFrame:
-    """Pairs ``car`` < ``other`` that left and arrived within seconds of each other on ``least_roads`` roads.
-
-    Legs meet in a grid of road, departure and arrival. A jam can put any number of cars in one cell, but a
-    pair that shares three roads shares one that is not among a car's two most jammed. So each car sets aside
-    the roads where it was in the largest crowds, finds candidates on the others, and then checks only those
-    candidates on the roads it set aside. ``crowd`` affects the plan, not the result.
-    """
-    width = 3 * within_seconds + 1
-    legs = checkpointed(moves(passages).where("from_monitor != to_monitor").drop("duration").distinct())
-    placed = legs.withColumns({f"{end}_cell": floor_div(end, width) for end in ("departed", "arrived")})
-    others = placed.withColumnsRenamed({"car": "other", "departed": "other_departed", "arrived": "other_arrived"})
-
-    def shared_roads(seekers: DataFrame, *known: str) -> DataFrame:
-        for end in ("departed", "arrived"):
-            seekers = seekers.withColumn(f"{end}_cell", _cells_within(end, within_seconds, width))
-        together = f"greatest(abs(departed - other_departed), abs(arrived - other_arrived)) <= {within_seconds}"
-        # Both sides grow with the traffic, and a checkpoint's size is only a guess, so neither is broadcast.
-        met = seekers.join(others.hint("merge"), [*_CELL, *known])
-        return met.where(f"car < other AND {together}").select("car", "other", *_ROAD)
-
-    jams, jam_count = checkpoint_and_count(placed.groupBy(_CELL).count().where(F.col("count") > crowd))
-    if not jam_count:
-        shared = shared_roads(legs)
-    else:
-        jammed = lookup_join(placed, jams, _CELL).groupBy("car", *_ROAD).agg(F.sum("count").alias("crowd"))
-        set_aside = checkpointed(top_per_group(jammed, ["car"], [F.desc("crowd"), *_ROAD], least_roads - 1))
-        found = checkpointed(shared_roads(legs.join(set_aside, ["car", *_ROAD], "left_anti")).distinct())
-        candidates = found.select("car", "other").distinct()
-        unchecked = legs.join(set_aside, ["car", *_ROAD], "left_semi").join(candidates, "car")
-        shared = found.unionByName(shared_roads(unchecked, "other"))
-    counted = shared.groupBy("car", "other").agg(F.count_distinct(*_ROAD).alias("shared_roads"))
-    return counted.where(F.col("shared_roads") >= least_roads)
-
-
-def convoy_groups(links: DataFrame) -> DataFrame:
-    """The groups that chains of ``convoy_links`` form, named after their smallest plate."""
-    edges = checkpointed(links.selectExpr("car AS src", "other AS dst"))
-    ends = edges.selectExpr("explode(array(src, dst)) AS node")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("linked_cars"))
-    members = connected_components(edges)
-    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup_join(members.join(degrees, "node"), groups, ["component"]).selectExpr(
-        "node AS car", "group_id", "group_size", "linked_cars"
-    )

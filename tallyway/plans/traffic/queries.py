@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.summaries import merge_averages, merge_histograms
 from tallyway.plans.traffic import areas, encounters, jobs, models, monitors, routes, sampling, speeds, tasks, tracks
+from tallyway.plans.traffic.convoys import ConvoySearch
 from tallyway.plans.traffic.jobs import CarSample, ListedCars, MonitorFlow, TrafficInputs
 from tallyway.plans.traffic.passages import FIELDS, filter_area, normalize
 from tallyway.session import run_together
@@ -224,7 +225,7 @@ def cloned_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convoy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of cars that travel together, among all cars."""
-    return encounters.convoy_groups(encounters.convoy_links(read_table(spark, data_dir, "passages")))
+    return ConvoySearch().groups(read_table(spark, data_dir, "passages"))
 
 
 def traffic_volume_forecast(

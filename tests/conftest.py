@@ -41,8 +41,8 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def odd(tmp_path_factory: pytest.TempPathFactory) -> Path:
-    """A folder of small tables that are mostly edge cases."""
+def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder of small tables that are mostly edge cases. Parsing their schemas needs a session."""
     return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
 
 

@@ -57,7 +57,7 @@ def test_a_day_includes_its_start_but_not_its_end(spark):
 def test_late_lines_merge_into_their_day_and_reruns_change_nothing(loader, write_log):
     write_log(FIRST, line(FIRST, "en=e_pv&u_ud=v&tt=old&l=en&kv_a=1&x=y&b_iev=Fox/7"), line(FIRST, "en=e_l"), "junk")
     write_log(SECOND, line(FIRST, "en=e_pv&u_ud=v&tt=new&kv_b=2&ip=0", ip=""), line(SECOND, "en=e_cs&u_id=m"))
-    assert loader.load([FIRST]) == etl.EtlReport({"input": 3, "output": 2, "filtered": 1}, [FIRST])
+    assert loader.load([FIRST]).counts == {"input": 3, "output": 2, "filtered": 1}
     assert loader.load([SECOND]).event_days == [FIRST, SECOND]
 
     stored = loader.events.read().orderBy("en").collect()

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import combinations
+from itertools import permutations
 from random import Random
 
 import pytest
 
-from tallyway.plans.traffic import areas, encounters, jobs, monitors, queries, routes, sampling, speeds, sql
+from tallyway.plans.traffic import areas, jobs, monitors, queries, routes, sampling, speeds, sql
+from tallyway.plans.traffic.convoys import ConvoySearch
 from tallyway.plans.traffic.tasks import Task
 from tests.support import frame, in_order, rows_of, run_sql
 
@@ -65,16 +67,35 @@ def test_quota_remainders_are_not_handed_out(spark):
     assert [row[-1] for row in rows_of(sampling.sample_quotas(sampling.hourly_cars(seen), 10))] == [7, 2]
 
 
-@pytest.mark.parametrize("crowd", [1, 6, 1000])
-def test_convoy_links_are_exact_however_jams_are_handled(spark, crowd):
+@pytest.mark.parametrize("crowd", [0, 7, 1000])
+def test_convoys_are_exact_however_jams_are_handled(spark, crowd):
     random = Random(0)
-    times = {f"c{car:02}": [100 * stop + random.randrange(2 + 4 * stop) for stop in range(6)] for car in range(25)}
-    rows = [{"car": car, "monitor_id": str(stop), "at": at} for car in times for stop, at in enumerate(times[car])]
-    expected = []
-    for car, other in combinations(times, 2):
+    journeys = [[100 * stop + random.randrange(2 + 6 * stop) for stop in range(6)] for _ in range(30)]
+    journeys += [journeys[0][:stops] for stops in (3, 3, 4, 6, 6)] + [[5000, 5100, 5200, 5300]] * 9
+    times = {f"c{number:02}": journey for number, journey in enumerate(journeys)}
+    linked = defaultdict(set)
+    for car, other in permutations(times, 2):
         close = [abs(a - b) <= 5 for a, b in zip(times[car], times[other])]
-        expected.append((car, other, sum(map(all, zip(close, close[1:])))))
-    assert rows_of(encounters.convoy_links(passages(spark, rows), crowd=crowd)) == [e for e in expected if e[2] >= 3]
+        if sum(map(all, zip(close, close[1:]))) >= 3:
+            linked[car].add(other)
+    expected = []
+    for car in linked:
+        group = {car}
+        for _ in times:
+            group = group.union(*(linked[member] for member in group))
+        expected.append((car, min(group), len(group), len(linked[car])))
+    rows = [{"car": car, "monitor_id": str(stop), "at": at} for car in times for stop, at in enumerate(times[car])]
+    assert rows_of(ConvoySearch(crowd=crowd).groups(passages(spark, rows))) == expected
+
+
+def test_a_track_copied_to_thirty_thousand_plates_is_one_convoy(spark):
+    copies = spark.range(150_000).selectExpr(
+        "id AS passage_id",
+        "string(id div 5) AS car",
+        "string(id % 5) AS monitor_id",
+        f"'{DAY} 10:0' || id % 5 || ':00' AS action_time",
+    )
+    assert rows_of(ConvoySearch().groups(copies).drop("car").distinct()) == [("0", 30_000, 29_999)]
 
 
 @pytest.fixture
