@@ -99,7 +99,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     along_edges = lookup_join(edges, nodes, ["node"]).selectExpr("node", "dst", f"{damping}D / out_degree", "0D")
     # A loop on every node carries the walks so far through the next step, so that the plan stays a chain.
     loops = nodes.selectExpr("node", "node AS dst", "0D AS passed", "1D AS kept")
-    moves = staged(loops.union(along_edges), "page-rank")
+    moves = staged(loops.union(along_edges))
 
     totals = [float(max(node_count, 1))]
     stored = [nodes.selectExpr("node", "in_degree", "1D AS walk_0")]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from ipaddress import IPv4Network
 
@@ -16,10 +18,10 @@ from tallyway.plans.clickstream import behaviour, dimensions, etl, jobs, kpis, p
 from tallyway.plans.clickstream.agents import AGENT_COLUMNS, read_agent_rules, with_agent_columns
 from tallyway.plans.clickstream.events import ALL_DAYS, start_millis
 from tallyway.plans.clickstream.parsing import LINE_COUNTS, parse_lines
+from tallyway.sources.archives import restored_daily_folders
 from tallyway.sources.jdbc import Database
 from tallyway.sources.storage import checkpointed
 from tallyway.sources.tables import read_table, read_tables
-from tallyway.sources.textfiles import restore_daily_folders
 from tallyway.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,9 +30,11 @@ log = logging.getLogger(__name__)
 CUT_DAY = date(2024, 1, 1)
 
 
-def _loader(spark: SparkSession, data_dir: str) -> etl.EventLoader:
+@contextmanager
+def _loader(spark: SparkSession, data_dir: str) -> Iterator[etl.EventLoader]:
     archive, ip_ranges, ua_rules = read_tables(spark, data_dir, "access_log", "ip_ranges", "ua_rules")
-    return etl.EventLoader(Warehouse.scratch(spark), restore_daily_folders(archive), ip_ranges, ua_rules)
+    with restored_daily_folders(archive) as log_root:
+        yield etl.EventLoader(Warehouse.scratch(spark), log_root, ip_ranges, ua_rules)
 
 
 def _with_statistic(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
@@ -99,8 +103,8 @@ def database_range_read(spark: SparkSession, data_dir: str, network: str = "10.0
 
 def eventlog_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all daily log folders, and return the stored events with their attributes as one text."""
-    loader = _loader(spark, data_dir)
-    loader.load(etl.log_days(spark, loader.log_root))
+    with _loader(spark, data_dir) as loader:
+        loader.load(etl.log_days(spark, loader.log_root))
     attributes = "array_join(transform(kv, pair -> pair.k || '=' || pair.v), '&') AS kv"
     return loader.events.read().selectExpr(
         "row_key", "event_day", "s_time", "ip", *etl.PARAMETER_COLUMNS, attributes, *etl.DERIVED_COLUMNS
@@ -109,8 +113,8 @@ def eventlog_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_log_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly chain over all log folders, and return the daily user statistics that it leaves."""
-    loader = _loader(spark, data_dir)
-    jobs.run_nightly(loader)
+    with _loader(spark, data_dir) as loader:
+        jobs.run_nightly(loader)
     return star.STATS_USER.read(loader.warehouse, *kpis.USER_COUNTS)
 
 

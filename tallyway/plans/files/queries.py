@@ -6,19 +6,22 @@ the job on them, and returns what the job wrote.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.plans.files import jobs, lines
-from tallyway.sources.storage import scratch_folder
+from tallyway.sources.archives import restored_folder, restored_texts
+from tallyway.sources.storage import checkpointed, scratch_folder
 from tallyway.sources.tables import read_table
-from tallyway.sources.textfiles import read_lines, restore_folder, restore_texts
+from tallyway.sources.textfiles import read_lines
 
 # The columns that are taken from a camera's status record, and their keys in it.
 STATUS_KEYS = {"monitor_id": "monitorId", "camera_id": "cameraId", "status": "status", "firmware": "firmware"}
 
 
-def _input_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    return restore_folder(read_table(spark, data_dir, "text_lines"), name)
+def _input_folder(spark: SparkSession, data_dir: str, name: str) -> AbstractContextManager[str]:
+    return restored_folder(read_table(spark, data_dir, "text_lines"), name)
 
 
 def _output_folder(spark: SparkSession) -> str:
@@ -28,41 +31,47 @@ def _output_folder(spark: SparkSession) -> str:
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the documents and its number of occurrences."""
     output = _output_folder(spark)
-    jobs.run_word_count(spark, restore_texts(read_table(spark, data_dir, "documents")), output)
+    with restored_texts(read_table(spark, data_dir, "documents")) as folder:
+        jobs.run_word_count(spark, folder, output)
     return jobs.read_word_counts(spark, output)
 
 
 def web_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web server lines that are complete, unchanged."""
     output = _output_folder(spark)
-    jobs.run_web_log_clean(spark, _input_folder(spark, data_dir, "web"), output)
+    with _input_folder(spark, data_dir, "web") as folder:
+        jobs.run_web_log_clean(spark, folder, output)
     return read_lines(spark, output)
 
 
 def phone_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's uploaded, downloaded and total bytes."""
     output = _output_folder(spark)
-    jobs.run_phone_totals(spark, _input_folder(spark, data_dir, "phone"), output)
+    with _input_folder(spark, data_dir, "phone") as folder:
+        jobs.run_phone_totals(spark, folder, output)
     return jobs.read_phone_totals(spark, output)
 
 
 def phone_flow_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's byte totals, and which of five outputs its prefix sent them to."""
     output = _output_folder(spark)
-    jobs.run_phone_totals_by_prefix(spark, _input_folder(spark, data_dir, "phone"), output)
+    with _input_folder(spark, data_dir, "phone") as folder:
+        jobs.run_phone_totals_by_prefix(spark, folder, output)
     return jobs.read_phone_totals_by_prefix(spark, output)
 
 
 def phone_flow_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phones' byte totals in one ranking, heaviest user first."""
     totals = _output_folder(spark)
-    jobs.run_phone_totals(spark, _input_folder(spark, data_dir, "phone"), totals)
+    with _input_folder(spark, data_dir, "phone") as folder:
+        jobs.run_phone_totals(spark, folder, totals)
     return jobs.run_phone_ranking(spark, totals, _output_folder(spark))
 
 
 def province_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most clicked ads in each province."""
-    return lines.province_top_ads(read_lines(spark, _input_folder(spark, data_dir, "ads")))
+    with _input_folder(spark, data_dir, "ads") as folder:
+        return checkpointed(lines.province_top_ads(read_lines(spark, folder)))
 
 
 def unpack_records(spark: SparkSession, data_dir: str) -> DataFrame:

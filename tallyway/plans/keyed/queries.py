@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.operators.merging import in_batches
 from tallyway.plans.keyed import cells, jobs
+from tallyway.sources.archives import restored_folder
 from tallyway.sources.tables import read_table
-from tallyway.sources.textfiles import restore_folder
 from tallyway.sources.warehouse import Warehouse
 
 # The cells that the row export gives a column of their own.
@@ -16,8 +16,8 @@ EXPORTED_CELLS = (("info", "name"), ("info", "color"), ("info", "note"), ("stat"
 
 def keyed_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fruit files into a keyed table, and return its cells."""
-    folder = restore_folder(read_table(spark, data_dir, "text_lines"), "fruit", keep_order=True)
-    return jobs.bulk_load(Warehouse.scratch(spark), folder, "fruit").read()
+    with restored_folder(read_table(spark, data_dir, "text_lines"), "fruit", keep_order=True) as folder:
+        return jobs.bulk_load(Warehouse.scratch(spark), folder, "fruit").read()
 
 
 def cell_version_merge(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

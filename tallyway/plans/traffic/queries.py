@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,8 @@ from tallyway.plans.traffic import areas, encounters, jobs, models, monitors, ro
 from tallyway.plans.traffic.convoys import ConvoySearch
 from tallyway.plans.traffic.jobs import CarSample, ListedCars, MonitorFlow, TrafficInputs
 from tallyway.plans.traffic.passages import FIELDS, filter_area, normalize
-from tallyway.session import run_together
+from tallyway.sources.archives import restored_folder
 from tallyway.sources.tables import read_table, read_tables
-from tallyway.sources.textfiles import restore_folder
 from tallyway.sources.warehouse import Warehouse
 
 
@@ -26,9 +24,9 @@ def _stored_result(warehouse: Warehouse, name: str) -> DataFrame:
 def traffic_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the passage and camera files into two catalog tables, and return both as read back."""
     archive = read_table(spark, data_dir, "text_lines")
-    folders = run_together(spark, *(partial(restore_folder, archive, name) for name in ("traffic", "registry")))
     warehouse = Warehouse.scratch(spark)
-    jobs.load_traffic_files(warehouse, *folders)
+    with restored_folder(archive, "traffic") as passage_folder, restored_folder(archive, "registry") as camera_folder:
+        jobs.load_traffic_files(warehouse, passage_folder, camera_folder)
     passages, cameras = (
         warehouse.read(name).select(F.lit(name).alias("table_name"), "*")
         for name in ("monitor_flow_action", "monitor_camera_info")

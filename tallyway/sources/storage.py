@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,18 +64,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new ``scratch_folder`` for the length of a block, for copies too large to keep until the end."""
+    path = scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, folder = _open(spark, path)
+        file_system.delete(folder, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage in a way that survives the loss of executors."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once into a scratch Parquet table.
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once into a Parquet table inside ``folder``, by default a new scratch folder.
 
     Unlike a checkpoint, later scans read only the columns they need, and Spark knows the table's true
     size when it decides whether to broadcast it.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    path = f"{folder or scratch_folder(rows.sparkSession, 'staged')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

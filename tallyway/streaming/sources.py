@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyway.operators.merging import in_batches
-from tallyway.sources.storage import scratch_folder
+from tallyway.sources.storage import temporary_folder
 from tallyway.sources.tables import SCHEMAS
 
 # A backlog of files is worked off in batches of at most this size.
@@ -74,13 +74,13 @@ def open_records(spark: SparkSession, source: str, *topics: str, **options: str)
 def replay(
     archive: DataFrame, start: Callable[..., StreamingQuery], time: Column | str, instalments: int = 2
 ) -> None:
-    """Backfill a streaming job from archived rows, in ascending instalments of the integer ``time``.
+    """Run a streaming job over archived rows, in ascending instalments of the integer ``time``.
 
     ``start`` takes a stream and trigger options. The job stops once it has worked off an instalment and is
     started again from its checkpoint for the next, just as a scheduled incremental run would be.
     """
     spark = archive.sparkSession
-    landing = scratch_folder(spark, "landing")
-    for instalment in in_batches(archive, time, instalments):
-        instalment.write.mode("append").parquet(landing)
-        start(parquet_stream(spark, landing, archive.schema), availableNow=True).awaitTermination()
+    with temporary_folder(spark, "landing") as landing:
+        for instalment in in_batches(archive, time, instalments):
+            instalment.write.mode("append").parquet(landing)
+            start(parquet_stream(spark, landing, archive.schema), availableNow=True).awaitTermination()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -24,7 +25,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) ->
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples in a fixed order, with timestamps as zoneless UTC and floats cut to 11 digits."""
+    """The rows as tuples in a fixed order, with timestamps as zoneless UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return in_order(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
 
@@ -35,9 +36,16 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def _plain(value: object) -> object:
-    if isinstance(value, datetime):
-        return value.replace(tzinfo=None) - value.utcoffset() if value.tzinfo else value
-    return float(f"{value:.11g}") if isinstance(value, float) else value
+    if isinstance(value, datetime) and value.tzinfo:
+        return value.replace(tzinfo=None) - value.utcoffset()
+    return value
+
+
+def _same(ours: object, theirs: object) -> bool:
+    """Equal, or for floats as close as summing in another order allows."""
+    if isinstance(ours, float) and isinstance(theirs, float):
+        return math.isclose(ours, theirs, rel_tol=1e-12)
+    return ours == theirs
 
 
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
@@ -53,7 +61,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     table = actual.toArrow()
     assert _columns(table) == _columns(expected), f"{_columns(table)} != {_columns(expected)}"
     ours, theirs = rows_of(table), rows_of(expected)
-    difference = next(((a, b) for a, b in zip(ours, theirs) if a != b), None)
+    difference = next(((a, b) for a, b in zip(ours, theirs) if not all(map(_same, a, b))), None)
     assert difference is None and len(ours) == len(theirs), f"{len(ours)} and {len(theirs)} rows, first {difference}"
 
 

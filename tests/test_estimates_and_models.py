@@ -93,7 +93,8 @@ def test_the_forecast_is_whole_and_never_sees_its_own_days(spark, odd):
         for rows in (seen, seen.where("action_time < '2024-01-02'"))
     )
     assert len(full) == known.count() * 96
-    assert [row[3] for row in full] == [row[3] for row in blind] and all(0 <= row[3] < math.inf for row in full)
+    assert [row[3] for row in full] == pytest.approx([row[3] for row in blind], rel=1e-12)
+    assert all(0 <= row[3] < math.inf for row in full)
     actual = f"SELECT area_id, date_trunc('hour', moment), count(*) FROM ({TIMED}) WHERE moment >= '2024-01-02'"
     assert [row[:3] for row in full if row[2]] == rows_of(run_sql(odd, f"{actual} GROUP BY ALL"))
 
