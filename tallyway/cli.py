@@ -13,18 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyway.plans.clickstream import jobs as clickstream
 from tallyway.plans.clickstream.etl import EventLoader
 from tallyway.plans.clickstream.events import DayRange
+from tallyway.plans.feed.jobs import apply_actions
 from tallyway.plans.files import jobs as files
-from tallyway.plans.keyed.jobs import bulk_load
+from tallyway.plans.keyed import jobs as keyed
 from tallyway.plans.traffic import jobs as traffic
+from tallyway.plans.traffic.reports import TrafficInputs
 from tallyway.queries import all_queries
 from tallyway.session import build_session
+from tallyway.sources.jdbc import URL_SETTING, Database
 from tallyway.sources.tables import SCHEMAS, read_tables
 from tallyway.sources.warehouse import Warehouse
+from tallyway.streaming import topics
 from tallyway.streaming.counts import RunningWordCount, WindowedSum, WindowedWordCount
 from tallyway.streaming.events import HourlyActivity, OrderPayments, VisitorSessions
 from tallyway.streaming.roads import MonitorSpeed, Watchlist
 from tallyway.streaming.sources import open_records, parquet_stream
-from tallyway.streaming.topics import TopicArchive
 
 TEXT_JOBS = {
     "word-count": files.run_word_count,
@@ -34,7 +37,7 @@ TEXT_JOBS = {
     "phone-ranking": files.run_phone_ranking,
 }
 RECORD_STREAMS = {
-    "archive": TopicArchive,
+    "archive": topics.TopicArchive,
     "monitor-speed": MonitorSpeed,
     "word-count": WindowedWordCount,
     "sliding-word-count": partial(WindowedWordCount, length="6 seconds", slide="3 seconds"),
@@ -69,7 +72,7 @@ def _load_traffic(spark: SparkSession, args: Namespace) -> None:
 def _task(spark: SparkSession, args: Namespace) -> None:
     """Run one traffic task, or all tasks of a type, and store the reports."""
     warehouse = _warehouse(spark, args)
-    inputs = traffic.TrafficInputs.read(spark, args.data)
+    inputs = TrafficInputs.read(spark, args.data)
     if args.loaded:
         inputs = inputs.with_loaded_files(warehouse)
     options = {"seed": args.seed} if args.type == "extract" else {}
@@ -101,7 +104,35 @@ def _text(spark: SparkSession, args: Namespace) -> None:
 
 def _bulk_load(spark: SparkSession, args: Namespace) -> None:
     """Upsert tab-separated records into a keyed table."""
-    bulk_load(_warehouse(spark, args), args.input, args.table, args.family, args.qualifiers)
+    keyed.bulk_load(_warehouse(spark, args), args.input, args.table, args.family, args.qualifiers)
+
+
+def _merge_cells(spark: SparkSession, args: Namespace) -> None:
+    """Merge a batch of writes into a versioned keyed table."""
+    table = keyed.versioned_table(_warehouse(spark, args), args.table, args.max_versions)
+    keyed.merge_puts(table, _read(spark, "cell_calls", args.input))
+
+
+def _feed(spark: SparkSession, args: Namespace) -> None:
+    """Apply a batch of posts, follows and unfollows to the microblog's tables."""
+    apply_actions(_warehouse(spark, args), _read(spark, "feed_actions", args.input))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish Parquet rows as tab-separated records to a broker's topic, or to a table that stands in for it."""
+    rows = spark.read.parquet(args.input)
+    fields = [name for name in rows.columns if name != args.id]
+    messages = topics.to_messages(rows, args.id, fields, args.partitions, args.key, args.partition)
+    if args.kafka:
+        print(topics.send_to_kafka(messages, args.kafka, args.topic, args.partitions))
+    else:
+        print(topics.send_to_table(messages, _warehouse(spark, args), args.topic))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Append a stored table's rows to the table of the same name in a relational database."""
+    rows = _warehouse(spark, args).read(args.table)
+    Database(spark.conf.get(URL_SETTING)).append(rows.where(args.where), args.table)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -114,15 +145,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.name != "watchlist":
         job = (RECORD_STREAMS | EVENT_STREAMS)[args.name](warehouse, table)
     elif args.history:
-        job = Watchlist(warehouse, table, partial(_read_records, spark, args.history))
+        job = Watchlist(warehouse, table, partial(_read, spark, "topic_records", args.history))
     else:
         raise SystemExit("the watchlist job needs --history")
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
     job.start(stream, **trigger).awaitTermination()
 
 
-def _read_records(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["topic_records"]).parquet(folder)
+def _read(spark: SparkSession, schema: str, folder: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[schema]).parquet(folder)
 
 
 def build_parser() -> ArgumentParser:
@@ -177,6 +208,26 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--family", default="info")
     command.add_argument("--qualifiers", nargs="+", default=["name", "color"])
 
+    command = add(_merge_cells, store)
+    command.add_argument("input", help="Parquet calls")
+    command.add_argument("table")
+    command.add_argument("--max-versions", type=int, default=2, help="for a table that has to be created")
+
+    add(_feed, store).add_argument("input", help="Parquet actions")
+
+    command = add(_publish, store)
+    command.add_argument("input")
+    command.add_argument("topic")
+    command.add_argument("--id", required=True, help="a unique integer column; all others form the value")
+    command.add_argument("--key", help="the column that decides the partition")
+    command.add_argument("--partitions", type=int, default=3)
+    command.add_argument("--partition", type=int, help="send everything to this one")
+    command.add_argument("--kafka", metavar="SERVERS")
+
+    command = add(_export, store)
+    command.add_argument("table", help=f"goes to the database in the setting {URL_SETTING}")
+    command.add_argument("--where", default="true", help="an SQL condition, such as task_id = 7")
+
     command = add(_stream, store)
     command.add_argument("name", choices=[*RECORD_STREAMS, "watchlist", *EVENT_STREAMS])
     command.add_argument("source", help="kafka://servers, socket://host:port, text:folder or a folder of Parquet")

@@ -85,6 +85,14 @@ class Sequences:
         """Filter rows or add columns between two window steps. ``step`` must keep the existing columns."""
         return replace(self, whole=step(self.whole), sliced=None if self.sliced is None else step(self.sliced))
 
+    def subdivide(self, step: Callable[[DataFrame], DataFrame], finer_key: Sequence[str]) -> Sequences:
+        """Split each sequence by further key columns that ``step`` adds, possibly repeating rows.
+
+        The step runs after the shuffle, so a row that belongs to several subsequences is moved only once.
+        """
+        placed = replace(self, key=[*self.key, *finer_key], whole=self.whole.repartition(*self.key))
+        return placed.transform(step)
+
     def with_previous(self, **values: Column | str) -> Sequences:
         """Add columns that hold values of the key's previous row; null in its first row."""
         return self._look_back(1, lambda window: {name: F.lag(value).over(window) for name, value in values.items()})

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.text import sorted_join
 from tallyway.functions.times import day_of_seconds
-from tallyway.plans.traffic.passages import timed
+from tallyway.plans.traffic.passages import parse_speed, timed
+from tallyway.plans.traffic.speeds import band_counts
 from tallyway.sources.storage import checkpointed
 
 CAMERA = ["monitor_id", "camera_id"]
@@ -20,6 +21,19 @@ def registered_cameras(cameras: DataFrame) -> DataFrame:
     return cameras.select(CAMERA).dropna().distinct()
 
 
+def monitor_activity(passages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each monitor's passages: all (``car_count``), those with a speed (``measured``) and those in each band.
+
+    The counts add up, so one fine-grained scan can feed several reports. Counts that go unused cost nothing.
+    """
+    return (
+        passages.where("monitor_id IS NOT NULL")
+        .withColumn("speed", parse_speed())
+        .groupBy(*by, "monitor_id")
+        .agg(F.count("*").alias("car_count"), F.count("speed").alias("measured"), *band_counts())
+    )
+
+
 def monitor_summary(passages: DataFrame) -> DataFrame:
     """Each monitor's reporting cameras and its number of passages (``car_count``)."""
     per_camera = passages.where("monitor_id IS NOT NULL").groupBy(CAMERA).count()
@@ -61,12 +75,15 @@ def monitor_state(health: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def top_monitors(passages: DataFrame, cameras: DataFrame, count: int | Column, by: Sequence[str] = ()) -> DataFrame:
-    """The ``count`` registered monitors with the most passages. ``count`` may be one of the ``by`` columns."""
+def top_monitors(activity: DataFrame, cameras: DataFrame, count: int | Column, by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` registered monitors with the most passages in ``monitor_activity``.
+
+    ``count`` may be one of the ``by`` columns. Only registered monitors are ranked, which bounds the window.
+    """
     ranking = Window.partitionBy(*by).orderBy(F.desc("car_count"), "monitor_id")
     return (
-        passages.groupBy(*by, "monitor_id")
-        .agg(F.count("*").alias("car_count"))
+        activity.groupBy(*by, "monitor_id")
+        .agg(F.sum("car_count").alias("car_count"))
         .join(cameras, "monitor_id", "left_semi")
         .select(*by, "monitor_id", "car_count", F.row_number().over(ranking).alias("rank_no"))
         .where(F.col("rank_no") <= count)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyway.operators.summaries import merge_averages, merge_histograms
 from tallyway.plans.traffic import areas, encounters, jobs, models, monitors, routes, sampling, speeds, tasks, tracks
 from tallyway.plans.traffic.convoys import ConvoySearch
-from tallyway.plans.traffic.jobs import CarSample, ListedCars, MonitorFlow, TrafficInputs
 from tallyway.plans.traffic.passages import FIELDS, filter_area, normalize
+from tallyway.plans.traffic.reports import CarSample, ListedCars, MonitorFlow, TrafficInputs
 from tallyway.sources.archives import restored_folder
 from tallyway.sources.tables import read_table, read_tables
 from tallyway.sources.warehouse import Warehouse
@@ -59,8 +59,7 @@ def top_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_monitor_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage at each task's busiest monitors."""
-    flow = MonitorFlow(TrafficInputs.read(spark, data_dir))
-    return flow.top_monitor_details(flow.top_monitors())
+    return MonitorFlow(TrafficInputs.read(spark, data_dir)).top_monitor_details()
 
 
 def top_speed_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +164,7 @@ def camera_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_band_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitor's passages in four speed bands, with the monitors ranked by speeding."""
-    return speeds.speed_band_ranking(read_table(spark, data_dir, "passages"))
+    return speeds.speed_band_ranking(monitors.monitor_activity(read_table(spark, data_dir, "passages")))
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

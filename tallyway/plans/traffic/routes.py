@@ -12,14 +12,14 @@ from tallyway.operators.joins import broadcast_within
 from tallyway.operators.ranking import lower_medians
 from tallyway.operators.sequences import Sequences
 from tallyway.plans.traffic.passages import timed, with_readable_plate
-from tallyway.plans.traffic.tasks import Task, for_tasks, task_table
+from tallyway.plans.traffic.tasks import Task, tag_with_tasks, task_table, within_dates_of
 
 
-def _newest_first(passages: DataFrame, by: Sequence[str] = ()) -> Sequences:
+def _newest_first(passages: DataFrame, *columns: str) -> Sequences:
     """Each car's passages in reverse, so that looking back along the sequence looks ahead in time."""
     named = passages.where("car IS NOT NULL AND monitor_id IS NOT NULL")
-    rows = timed(named).select(*by, "car", "seconds", "passage_id", "monitor_id")
-    return Sequences.of(rows, [*by, "car"], [F.desc("seconds"), F.desc("passage_id")], sized_by=named)
+    rows = timed(named).select("car", "seconds", "passage_id", "monitor_id", *columns)
+    return Sequences.of(rows, ["car"], [F.desc("seconds"), F.desc("passage_id")], sized_by=named)
 
 
 def moves(passages: DataFrame) -> DataFrame:
@@ -43,7 +43,12 @@ def route_conversion(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """
     routes = task_table(passages.sparkSession, tasks, "road_flow")
     longest = max((len(task.road_flow) for task in tasks), default=1)
-    ahead = _newest_first(for_tasks(passages, tasks), ["task_id"]).with_trail("ahead", "monitor_id", longest).rows()
+    ahead = (
+        _newest_first(within_dates_of(passages, tasks), "pass_date")
+        .subdivide(lambda rows: tag_with_tasks(rows, tasks), ["task_id"])
+        .with_trail("ahead", "monitor_id", longest)
+        .rows()
+    )
     agrees = "transform(road_flow, (monitor, i) -> monitor <=> ahead[i])"
     stops = (
         ahead.join(broadcast_within(routes, len(tasks) * longest), "task_id")

@@ -32,15 +32,19 @@ def _measured(passages: DataFrame, signed: bool = True) -> DataFrame:
     return passages.withColumn("speed", parse_speed(signed=signed)).where("monitor_id IS NOT NULL")
 
 
-def speed_band_ranking(passages: DataFrame) -> DataFrame:
-    """Every monitor's passages per band, ranked by the high band, then the medium one and so on."""
-    bands = _measured(passages).groupBy("monitor_id").agg(*band_counts())
-    return number_rows(bands, _most_speeding_first(), "rank_no").withColumn("rank_no", F.col("rank_no").cast("int"))
+def _band_totals(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return activity.groupBy(*by, "monitor_id").agg(*(F.expr(f"sum({band}_count) AS {band}_count") for band in BANDS))
 
 
-def top_speed_monitors(passages: DataFrame, count: int = 5, by: Sequence[str] = ()) -> DataFrame:
-    """Among the monitors that measured a speed, the ``count`` with the most speeding, by ``monitor_rank``."""
-    bands = _measured(passages).where("speed IS NOT NULL").groupBy(*by, "monitor_id").agg(*band_counts())
+def speed_band_ranking(activity: DataFrame) -> DataFrame:
+    """The speed bands of ``monitor_activity``, ranked by the high band, then the medium one and so on."""
+    ranked = number_rows(_band_totals(activity), _most_speeding_first(), "rank_no")
+    return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
+
+
+def top_speed_monitors(activity: DataFrame, count: int = 5, by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` monitors of ``monitor_activity`` with the most speeding, among those that measured a speed."""
+    bands = _band_totals(activity.where("measured > 0"), by)
     return top_per_group(bands, by, _most_speeding_first(), count, "monitor_rank")
 
 

@@ -88,9 +88,19 @@ def task_table(spark: SparkSession, tasks: Sequence[Task], *parameters: str) ->
     return with_each_task(spark.range(1, numPartitions=1), tasks, *parameters).drop("id")
 
 
-def for_tasks(passages: DataFrame, tasks: Sequence[Task], *parameters: str) -> DataFrame:
-    """Each passage once for every task whose dates hold it, in a single scan of the dates in question."""
-    if tasks:
-        passages = filter_dates(passages, min(t.start_date for t in tasks), max(t.end_date for t in tasks))
+def within_dates_of(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """The passages from the tasks' earliest start to their latest end, as a filter that prunes the scan."""
+    if not tasks:
+        return passages.where("false")
+    return filter_dates(passages, min(task.start_date for task in tasks), max(task.end_date for task in tasks))
+
+
+def tag_with_tasks(passages: DataFrame, tasks: Sequence[Task], *parameters: str) -> DataFrame:
+    """Each passage once for every task whose dates hold it, with the ``task_id`` and the named parameters."""
     tagged = with_each_task(passages, tasks, "start_date", "end_date", *parameters)
     return tagged.where("pass_date BETWEEN start_date AND end_date").drop("start_date", "end_date")
+
+
+def for_tasks(passages: DataFrame, tasks: Sequence[Task], *parameters: str) -> DataFrame:
+    """The tagged passages of several tasks, from a single scan of the dates in question."""
+    return tag_with_tasks(within_dates_of(passages, tasks), tasks, *parameters)

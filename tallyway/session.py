@@ -9,41 +9,52 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they are about speed and housekeeping.
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+# No result depends on the settings below; they are about speed and housekeeping.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
-# Streams that accept any delay keep more state than an executor's heap should hold.
-CLUSTER_SETTINGS = {
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# Shuffles start wide and are merged to size. Streams that accept any delay keep more state than a heap should hold.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On one machine tasks are cheap, so even a few megabytes are worth spreading over the cores.
-LOCAL_SETTINGS = {
+# On one machine even a few megabytes are worth spreading over the cores, and a plain rename is atomic.
+LOCAL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
 def build_session(
     app_name: str = "tallyway", local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the library's settings: on ``local_cores``, or wherever ``spark-submit`` says."""
-    place = CLUSTER_SETTINGS
-    if local_cores:
-        place = LOCAL_SETTINGS | {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": local_cores}
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **place, **(settings or {})}).getOrCreate()
+    """Return a session on ``local_cores``, or wherever ``spark-submit`` says.
+
+    The library's defaults give way to ``settings`` and to anything that the cluster or the command line sets.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(f"local[{local_cores}]") if local_cores else builder).getOrCreate()
+    place = CLUSTER_DEFAULTS
+    if is_single_process(spark):
+        place = LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (DEFAULTS | place).items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:

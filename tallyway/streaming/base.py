@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from abc import ABC, abstractmethod
-from typing import Any, ClassVar
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +41,16 @@ class LoggedStreamJob(StreamJob):
     """A job that stores each batch's changes as one partition of a table, and folds them when it is read.
 
     A batch then costs what it changes, not the size of the result, and a repeated batch just replaces its own
-    partition. Every ``compact_every`` batches the log is folded into a snapshot. The snapshot of the batches
-    before number n has the ``batch_id`` -n, which hides them the moment it appears.
+    partition. A partition is named after the ``batches`` that it covers. Every ``fan_in`` partitions of one size
+    are folded into one, which hides them the moment it appears, so their number grows only logarithmically.
     """
 
     schema: ClassVar[str]
-    compact_every = 200
+    fan_in = 32
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         super().__init__(warehouse, name)
-        self.table = warehouse.table(name, f"{self.schema}, batch_id bigint", partition="batch_id")
+        self.table = warehouse.table(name, f"{self.schema}, batches string", partition="batches")
 
     def changes(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
         """The rows to log for a batch, given the log of all earlier batches."""
@@ -57,30 +58,44 @@ class LoggedStreamJob(StreamJob):
 
     @abstractmethod
     def fold(self, log: DataFrame) -> DataFrame:
-        """The fewest rows, without ``batch_id``, that say the same as a part of the log."""
+        """The fewest rows, without ``batches``, that say the same as a stretch of the log."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._batch_ids()
-        if max(map(abs, stored), default=0) > batch_id:
+        if any(span.last > batch_id for span in self._spans()):
             raise RuntimeError(f"{self.table.name} is ahead of its checkpoint {self.checkpoint}")
-        earlier = [number for number in _visible(stored) if number < batch_id]
-        if len(earlier) > self.compact_every:
-            snapshot = self.fold(self.table.read(earlier)).withColumn("batch_id", F.lit(-batch_id))
-            self.table.replace_partitions(snapshot, covering=stored)
-            earlier = [-batch_id]
-        changes = self.changes(batch, self.table.read(earlier))
-        self.table.replace_partitions(changes.withColumn("batch_id", F.lit(batch_id)), covering=[batch_id])
+        size = 1
+        while batch_id and batch_id % (size * self.fan_in) == 0:
+            size *= self.fan_in
+        if size > 1:
+            completed = _Span(batch_id - size, batch_id - 1)
+            self._store(self.fold(self._read(completed)), completed)
+        self._store(self.changes(batch, self._read(_Span(0, batch_id - 1))), _Span(batch_id, batch_id))
 
     def result(self) -> DataFrame:
-        return self.fold(self.table.read(_visible(self._batch_ids())))
+        return self.fold(self._read(_Span(0, sys.maxsize)))
 
-    def _batch_ids(self) -> list[int]:
-        return sorted(map(int, self.table.partitions()))
+    def _spans(self) -> list[_Span]:
+        return [_Span(*map(int, name.split("-"))) for name in self.table.partitions()]
 
+    def _read(self, wanted: _Span) -> DataFrame:
+        spans = list(filter(wanted.covers, self._spans()))
+        return self.table.read(span for span in spans if sum(other.covers(span) for other in spans) == 1)
 
-def _visible(batch_ids: list[int]) -> list[int]:
-    """Of ascending batch ids, the newest snapshot and the batches that came after it."""
-    return batch_ids[:1] + [number for number in batch_ids[1:] if number >= -batch_ids[0]]
+    def _store(self, rows: DataFrame, span: _Span) -> None:
+        self.table.replace_partitions(rows.withColumn("batches", F.lit(str(span))), filter(span.covers, self._spans()))
+
+
+class _Span(NamedTuple):
+    """The ids of consecutive batches. As text, spans sort in the order of their batches."""
+
+    first: int
+    last: int
+
+    def __str__(self) -> str:
+        return f"{self.first:012}-{self.last:012}"
+
+    def covers(self, other: _Span) -> bool:
+        return self.first <= other.first and other.last <= self.last
 
 
 def with_optional_watermark(stream: DataFrame, time: str, max_delay: str | None) -> DataFrame:

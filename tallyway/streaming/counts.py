@@ -19,7 +19,7 @@ def _words(records: DataFrame) -> DataFrame:
 
 
 def _last_update(log: DataFrame, *key: str) -> DataFrame:
-    return latest_per_key(log, key, ["batch_id"]).drop("batch_id")
+    return latest_per_key(log, key, ["batches"]).drop("batches")
 
 
 class RunningWordCount(LoggedStreamJob):

@@ -100,7 +100,7 @@ class VisitorSessions(LoggedStreamJob):
 
     def fold(self, log: DataFrame) -> DataFrame:
         sessions = log.groupBy("u_ud", "start_ms", "end_ms", "event_count", "page_views")
-        return sessions.agg(F.sum("weight").alias("weight")).where("weight > 0")
+        return sessions.agg(F.sum("weight").alias("weight")).where("weight != 0")
 
     def result(self) -> DataFrame:
         return super().result().drop("weight")

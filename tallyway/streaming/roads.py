@@ -103,4 +103,4 @@ class Watchlist(LoggedStreamJob):
         )
 
     def fold(self, log: DataFrame) -> DataFrame:
-        return log.drop("batch_id")
+        return log.drop("batches")

@@ -7,9 +7,12 @@ import logging
 import pytest
 
 from tallyway.cli import main
+from tallyway.plans.feed.sql import FEED_INBOX
 from tallyway.plans.files import jobs as files
+from tallyway.plans.keyed.sql import CELL_VERSION_MERGE
+from tallyway.sources.jdbc import URL_SETTING, Database
 from tallyway.streaming.counts import RunningWordCount
-from tests.support import rows_of, settings
+from tests.support import assert_same_table, rows_of, run_sql, settings
 
 
 def run(*arguments):
@@ -59,6 +62,23 @@ def test_a_stream_continues_where_the_last_run_stopped(warehouse, tmp_path):
     assert rows_of(totals) == [("hello", 2), ("monday", 1), ("tuesday", 1)]
 
 
+def test_batches_of_cells_and_actions_are_stored(odd, warehouse):
+    run("merge-cells", odd / "cell_calls.parquet", "cells", "--database", warehouse.database)
+    assert_same_table(warehouse.read("cells").drop("call_id"), run_sql(odd, CELL_VERSION_MERGE))
+    run("feed", odd / "feed_actions.parquet", "--database", warehouse.database)
+    assert_same_table(warehouse.read("inbox"), run_sql(odd, FEED_INBOX))
+
+
+def test_published_records_can_be_exported_to_a_database(spark, warehouse, tmp_path, capsys):
+    spark.range(3).selectExpr("id", "'a' || id AS text").write.parquet(str(tmp_path / "rows"))
+    run("publish", tmp_path / "rows", "news", "--id", "id", "--partition", 2, "--database", warehouse.database)
+    assert "{2: 3}" in capsys.readouterr().out
+    database = Database.of_session(spark)
+    with settings(spark, {URL_SETTING: database.url}):
+        run("export", "topic_news", "--where", "record_offset > 0", "--database", warehouse.database)
+    assert rows_of(database.read(spark, "topic_news").select("record_value")) == [("a1",), ("a2",)]
+
+
 def test_a_task_that_cannot_run_is_a_failure(odd, warehouse):
     with pytest.raises(SystemExit, match="nothing was written"):
         run("task", "route", "--task-id", 12345, "--data", odd, "--database", warehouse.database)

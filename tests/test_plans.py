@@ -10,7 +10,9 @@ import pytest
 from tallyway.operators.joins import BROADCAST_ROWS, broadcast_within, lookup_join
 from tallyway.plans.clickstream.etl import event_table
 from tallyway.plans.clickstream.events import DayRange, in_days
+from tallyway.plans.files.lines import province_top_ads
 from tallyway.queries import all_queries
+from tallyway.sources.tables import read_table
 from tests.support import plan_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -48,11 +50,21 @@ def test_a_day_range_prunes_the_event_table(warehouse):
     assert re.search(r"PartitionFilters: \[[^]]*event_day", plan_of(in_days(event_table(warehouse).read(), day)))
 
 
-@pytest.mark.parametrize("name", ["fastest_passages", "home_timeline", "cell_version_lookup", "province_top_ads"])
+@pytest.mark.parametrize("name", ["fastest_passages", "home_timeline", "cell_version_lookup"])
 def test_rankings_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(name))
 
 
+def test_the_ad_ranking_is_cut_before_the_shuffle(spark, odd):
+    clicks = read_table(spark, str(odd), "text_lines")
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(province_top_ads(clicks)))
+
+
+def test_route_tasks_share_one_shuffle_of_the_passages(plan):
+    assert len(re.findall(r"Exchange hashpartitioning\(car#\d+, \d+\)", plan("route_conversion"))) == 1
+    assert not re.search(r"Exchange hashpartitioning\(car#\d+, task_id", plan("route_conversion"))
+
+
 @pytest.mark.parametrize("name", ["ip_geolocate", "user_agent_classify", "listed_car_passages", "normalize_passages"])
 def test_enrichment_and_selection_shuffle_nothing(plan, name):
     assert not re.search(r"\bExchange ", plan(name))

@@ -65,7 +65,7 @@ def test_results_survive_disorder_a_crash_and_compaction(spark, odd, warehouse,
         archive = read_table(spark, str(odd), "eventlog")
     first, second, third = archive.randomSplit([1.0, 1.0, 1.0], seed=0)
     job = job_class(warehouse, "result")
-    job.compact_every = 1
+    job.fan_in = 2
     fail_after_writing(job, failing_batch=2)
     feed(spark, job, tmp_path, first)
     feed(spark, job, tmp_path, second)
@@ -75,6 +75,16 @@ def test_results_survive_disorder_a_crash_and_compaction(spark, odd, warehouse,
     assert_same_table(job.result(), run_sql(odd, statement))
 
 
+def test_the_log_is_folded_in_tiers_and_keeps_withdrawals_across_them(spark, warehouse):
+    job = VisitorSessions(warehouse, "sessions")
+    job.fan_in = 2
+    for batch_id in range(7):
+        event = frame(spark, "eventlog", [{"u_ud": "v", "s_time": batch_id, "en": "e_l"}])
+        job.write_batch(job.prepare(event), batch_id)
+    assert [tuple(map(int, name.split("-"))) for name in job.table.partitions()] == [(0, 3), (4, 5), (6, 6)]
+    assert rows_of(job.result()) == [("v", 0, 6, 7, 0)]
+
+
 def test_list_changes_reach_a_running_job_and_leave_old_alerts_alone(spark, warehouse, tmp_path):
     edits = [(0, "A", "stolen")]
     job = Watchlist(warehouse, "alerts", history=lambda: records(spark, *edits))

@@ -13,6 +13,7 @@ import pytest
 
 from tallyway.plans.traffic import areas, jobs, monitors, queries, routes, sampling, speeds, sql
 from tallyway.plans.traffic.convoys import ConvoySearch
+from tallyway.plans.traffic.reports import CarSample, MonitorFlow, TrafficInputs
 from tallyway.plans.traffic.tasks import Task
 from tests.support import frame, in_order, rows_of, run_sql
 
@@ -46,7 +47,7 @@ def test_route_conversion(spark, track, route, expected):
 def test_speed_band_borders(spark):
     borders = (-1, 0, 59, 60, 89, 90, 119, 120, "x")
     seen = passages(spark, [{"monitor_id": "m", "speed": str(speed)} for speed in borders])
-    assert rows_of(speeds.speed_band_ranking(seen)) == [("m", 2, 2, 2, 1, 1)]
+    assert rows_of(speeds.speed_band_ranking(monitors.monitor_activity(seen))) == [("m", 2, 2, 2, 1, 1)]
 
 
 def test_flow_level_borders(spark):
@@ -112,7 +113,7 @@ def inputs(spark):
         for car, n in ("A1", "A2", "B1", "B2", "C1")
     ]
     registry, known_areas = frame(spark, "cameras", [("0001", "c")]), frame(spark, "areas", [("01", "north")])
-    return jobs.TrafficInputs(frame(spark, "tasks", requests), passages(spark, rows), registry, known_areas)
+    return TrafficInputs(frame(spark, "tasks", requests), passages(spark, rows), registry, known_areas)
 
 
 @pytest.mark.parametrize("task_type", jobs.TASK_JOBS)
@@ -149,7 +150,7 @@ def test_routes_and_companions_are_stored(inputs, warehouse):
 
 
 def test_the_draw_meets_its_quotas_and_all_three_tables_agree(spark, odd, warehouse):
-    jobs.run_car_extract(jobs.TrafficInputs.read(spark, str(odd)), warehouse)
+    jobs.run_car_extract(TrafficInputs.read(spark, str(odd)), warehouse)
     draws = warehouse.read("random_extract_car").collect()
     quotas = rows_of(run_sql(odd, sql.SAMPLE_QUOTAS))
     assert any(0 < quota < cars for *_, cars, quota in quotas)
@@ -176,7 +177,7 @@ def test_the_draw_meets_its_quotas_and_all_three_tables_agree(spark, odd, wareho
 def test_the_seed_decides_the_draw(spark, odd):
     first, other = (rows_of(queries.random_car_extract(spark, str(odd), seed)) for seed in (0, 1))
     assert first != other
-    assert first == rows_of(jobs.CarSample(jobs.TrafficInputs.read(spark, str(odd)), seed=0).draws)
+    assert first == rows_of(CarSample(TrafficInputs.read(spark, str(odd)), seed=0).draws)
 
 
 def test_loading_twice_equals_loading_once_and_feeds_the_jobs(inputs, warehouse, tmp_path):
@@ -186,7 +187,7 @@ def test_loading_twice_equals_loading_once_and_feeds_the_jobs(inputs, warehouse,
         jobs.load_traffic_files(warehouse, str(tmp_path / "p"), str(tmp_path / "c"))
     loaded = inputs.with_loaded_files(warehouse)
     assert loaded.passages.select("passage_id").distinct().count() == 2
-    assert rows_of(jobs.MonitorFlow(loaded, 1).top_monitors()) == [(1, "0007", 2, 1)]
+    assert rows_of(MonitorFlow(loaded, 1).top_monitors()) == [(1, "0007", 2, 1)]
 
 
 def test_road_speeds_report_what_was_read_and_skipped(spark, warehouse):
