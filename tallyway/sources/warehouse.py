@@ -9,6 +9,7 @@ expects one writer at a time.
 
 from __future__ import annotations
 
+import atexit
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -42,7 +43,16 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty database whose files last as long as the application."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        database = f"scratch_{uuid.uuid4().hex}"
+
+        def leave_metastore() -> None:
+            if session := SparkSession.getActiveSession():
+                session.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+        warehouse = cls(spark, database, scratch_folder(spark, "warehouse"))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(leave_metastore)
+        return warehouse
 
     def has_table(self, name: str) -> bool:
         """Whether the database has this table."""
@@ -67,13 +77,13 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame) -> Table:
         """Make ``rows`` the whole content of an unpartitioned table."""
-        table = self.table(name, schema_of(rows))
+        table = self.table(name, rows.schema.toNullable().toDDL())
         table.replace(rows)
         return table
 
     def read(self, name: str) -> DataFrame:
         """The current rows of an existing table."""
-        return self.spark.table(self._qualified(name))
+        return _current_rows(self.spark, self._qualified(name))
 
     def drop_table(self, name: str) -> None:
         """Take a table out of the catalog. Its files stay."""
@@ -83,11 +93,6 @@ class Warehouse:
         return f"{_identifier(self.database)}.{_identifier(name)}"
 
 
-def schema_of(rows: DataFrame) -> str:
-    """The schema of a table that can hold these rows."""
-    return rows.schema.toNullable().toDDL()
-
-
 @dataclass(frozen=True)
 class Table:
     """A catalog table with at most one partition column. Get one from ``Warehouse.table``."""
@@ -99,11 +104,11 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of the given partitions or of all."""
-        rows = self.spark.table(self.name)
+        rows = _current_rows(self.spark, self.name)
         if partitions is None:
             return rows
         values = ", ".join(sql_literal(str(value)) for value in partitions)
-        return rows.where(f"CAST({self.partition} AS STRING) IN ({values})" if values else "false")
+        return rows.where(f"{self.partition} IN ({values})" if values else "false")
 
     def properties(self) -> dict[str, str]:
         """The settings that are stored with the table."""
@@ -134,18 +139,20 @@ class Table:
         self._conform(rows).write.parquet(folder)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_literal(folder)}")
 
-    def replace_partitions(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
-        """Replace the partitions that occur in ``rows``, and empty those in ``covering`` that do not."""
+    def replace_partitions(self, rows: DataFrame, covering: Iterable[object]) -> None:
+        """Make ``rows`` the content of the partitions in ``covering``. They may also start new partitions."""
         folder = self.new_folder()
         self._conform(rows).write.partitionBy(self.partition).parquet(folder)
         written = {_partition_value(name): sql_literal(f"{folder}/{name}") for name in subfolders(self.spark, folder)}
-        stored = set(self.partitions())
+        stored, covered = set(self.partitions()), set(map(str, covering))
+        if unexpected := sorted((stored - covered) & written.keys()):
+            raise ValueError(f"the rows would displace the partitions {unexpected} of {self.name}")
         added = [f"{self._spec(value)} LOCATION {place}" for value, place in written.items() if value not in stored]
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
         for value in stored & written.keys():
             self.spark.sql(f"ALTER TABLE {self.name} {self._spec(value)} SET LOCATION {written[value]}")
-        self.drop_partitions(stored.intersection(map(str, covering)) - written.keys())
+        self.drop_partitions((stored & covered) - written.keys())
 
     def drop_partitions(self, values: Iterable[object]) -> None:
         """Take partitions out of the catalog. Their files stay."""
@@ -196,11 +203,17 @@ class Table:
         return f"PARTITION ({self.partition} = {sql_literal(str(value))})"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        schema = self.read().schema
+        schema = self.spark.table(self.name).schema
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"{self.name} has the columns {schema.names}, but the rows have {rows.columns}")
         return rows.to(schema)
 
 
+def _current_rows(spark: SparkSession, table: str) -> DataFrame:
+    """A session remembers where a table was, and another application may have replaced it since."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def _partition_value(folder_name: str) -> str:
     return unquote(folder_name.partition("=")[2])

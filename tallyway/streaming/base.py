@@ -47,6 +47,8 @@ class LoggedStreamJob(StreamJob):
 
     schema: ClassVar[str]
     fan_in = 32
+    # Whether ``changes`` reads its batch more than once, which would otherwise fetch it from the source again.
+    caches_batch = False
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         super().__init__(warehouse, name)
@@ -69,7 +71,11 @@ class LoggedStreamJob(StreamJob):
         if size > 1:
             completed = _Span(batch_id - size, batch_id - 1)
             self._store(self.fold(self._read(completed)), completed)
-        self._store(self.changes(batch, self._read(_Span(0, batch_id - 1))), _Span(batch_id, batch_id))
+        try:
+            changes = self.changes(batch.persist() if self.caches_batch else batch, self._read(_Span(0, batch_id - 1)))
+            self._store(changes, _Span(batch_id, batch_id))
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.fold(self._read(_Span(0, sys.maxsize)))

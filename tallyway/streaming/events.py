@@ -66,6 +66,7 @@ class VisitorSessions(LoggedStreamJob):
     """
 
     schema = "u_ud string, start_ms bigint, end_ms bigint, event_count bigint, page_views bigint, weight bigint"
+    caches_batch = True
 
     def __init__(self, warehouse: Warehouse, name: str, gap_ms: int = SESSION_GAP_MS) -> None:
         super().__init__(warehouse, name)
@@ -114,6 +115,7 @@ class OrderPayments(LoggedStreamJob):
     """
 
     schema = "row_key string, oid string, s_time bigint, is_payment boolean, paid_ms bigint"
+    caches_batch = True
 
     def __init__(self, warehouse: Warehouse, name: str, within_ms: int = HOUR_MS) -> None:
         super().__init__(warehouse, name)

@@ -74,6 +74,7 @@ class Watchlist(LoggedStreamJob):
         "partition_no bigint, record_offset bigint, arrived_at timestamp, car string, reason string, "
         "record_value string"
     )
+    caches_batch = True
 
     def __init__(
         self, warehouse: Warehouse, name: str, history: Callable[[], DataFrame], check_seconds: int = 5

@@ -54,6 +54,22 @@ def test_old_files_stay_and_are_listed_as_superseded(spark, table):
     assert bool(before & current) == bool(table.partition), "only the touched partition should be rewritten"
 
 
+def test_a_merge_refuses_to_displace_a_partition_that_it_did_not_read(spark, warehouse):
+    table = warehouse.table("t", SCHEMA, partition="part")
+    table.append(frame(spark, SCHEMA, [("a", 1, 1)]))
+    with pytest.raises(ValueError, match="displace"):
+        table.merge(frame(spark, SCHEMA, [("b", 2, 1)]), lambda stored, new: stored.union(new), touched=[2])
+    assert rows_of(table.read()) == [("a", 1, 1)]
+
+
+def test_a_merge_sees_what_another_session_stored_meanwhile(spark, warehouse, table):
+    table.read()
+    other = Warehouse(spark.newSession(), warehouse.database)
+    other.table("t", SCHEMA, table.partition).replace(frame(other.spark, SCHEMA, [("x", 0, 1)]))
+    table.upsert(frame(spark, SCHEMA, [("y", 0, 1)]), ["k"])
+    assert rows_of(table.read().select("k")) == [("x",), ("y",)]
+
+
 def test_rows_with_other_columns_are_refused(spark, table):
     with pytest.raises(ValueError, match="columns"):
         table.replace(spark.range(1))
