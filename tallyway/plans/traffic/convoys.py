@@ -19,11 +19,13 @@ from tallyway.operators.joins import lookup_join
 from tallyway.operators.ranking import top_per_group
 from tallyway.operators.summaries import checkpoint_and_count
 from tallyway.plans.traffic.routes import moves
-from tallyway.sources.storage import checkpointed
+from tallyway.sources.storage import checkpointed, staged
 
 _ENDS = ("departed", "arrived")
 _CELL = ["road", "departed_cell", "arrived_cell"]
 _PAIR = ["car", "other"]
+# For two legs that met: a number that the jammed roads their cars have in common cannot exceed.
+_MOST_JAMMED_ROADS = "coalesce(bit_count(road_bits & other_road_bits) + least(lost_bits, other_lost_bits), 0)"
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,14 @@ class ConvoySearch:
         A group is named after its smallest plate.
         """
         legs = self._legs(passages)
-        jams, jam_count = checkpoint_and_count(legs.groupBy(_CELL).count().where(F.col("count") > self.crowd))
+        crowds = legs.groupBy(_CELL).agg(F.count("*").alias("crowd"))
+        jams, jam_count = checkpoint_and_count(crowds.where(F.col("crowd") > self.crowd))
         if not jam_count:
             return _groups(_both_ways(self._linked(self._meet(legs, legs).where("car < other"))))
-        legs = checkpointed(lookup_join(legs, jams, _CELL, "left"))
-        jammed, free = legs.where("count IS NOT NULL"), legs.where("count IS NULL")
-        return _groups(self._ties_in_jams(jammed).unionByName(_both_ways(self._other_links(free, jammed))))
+        cars = _jam_profiles(lookup_join(legs, jams, _CELL))
+        legs = staged(lookup_join(lookup_join(legs, jams, _CELL, "left"), cars.drop("digest"), ["car"], "left"))
+        jammed = legs.where("crowd IS NOT NULL")
+        return _groups(self._ties_in_jams(jammed, cars).unionByName(_both_ways(self._other_links(legs, jammed))))
 
     @property
     def _cell_seconds(self) -> int:
@@ -57,53 +61,72 @@ class ConvoySearch:
         return legs.withColumns({f"{end}_cell": floor_div(end, self._cell_seconds) for end in _ENDS})
 
     def _meet(self, seekers: DataFrame, legs: DataFrame) -> DataFrame:
-        """Each ``road`` that a seeker's ``car`` shares with an ``other``. Seekers that name one meet only that."""
-        others = legs.selectExpr(*_CELL, "car AS other", *(f"{end} AS other_{end}" for end in _ENDS))
+        """Pair each seeker with the legs, of any ``other`` car or of the one it names, that it travelled with."""
+        renamed = {name: f"other_{name}" for name in legs.columns if name not in _CELL} | {"car": "other"}
         for end in _ENDS:
             seekers = seekers.withColumn(f"{end}_cell", periods_within(end, self.within_seconds, self._cell_seconds))
         # Both sides grow with the traffic, and a checkpoint's size is only a guess, so neither is broadcast.
-        met = seekers.join(others.hint("merge"), [*_CELL, "other"] if "other" in seekers.columns else _CELL)
-        together = " AND ".join(f"abs({end} - other_{end}) <= {self.within_seconds}" for end in _ENDS)
-        return met.where(together).select(*_PAIR, "road")
+        others = legs.withColumnsRenamed(renamed).hint("merge")
+        met = seekers.join(others, [*_CELL, "other"] if "other" in seekers.columns else _CELL)
+        return met.where(" AND ".join(f"abs({end} - other_{end}) <= {self.within_seconds}" for end in _ENDS))
 
     def _linked(self, shared: DataFrame) -> DataFrame:
         roads = shared.groupBy(_PAIR).agg(F.count_distinct("road").alias("roads"))
         return roads.where(F.col("roads") >= self.least_roads).select(_PAIR)
 
-    def _ties_in_jams(self, jammed: DataFrame) -> DataFrame:
+    def _ties_in_jams(self, jammed: DataFrame, cars: DataFrame) -> DataFrame:
         """Ties for the cars that jammed legs alone link.
 
         Cars with the very same jammed legs form a pack, and one of them stands for all. Each car is tied to
         that one, and is linked to every car of the packs that it is linked to.
         """
-        digests = (F.expr(f"sum(CAST(xxhash64({n}, road, departed, arrived) AS DECIMAL(38)))") for n in (1, 2))
-        cars = checkpointed(jammed.groupBy("car").agg(F.array(*digests).alias("digest")))
         packs = checkpointed(cars.groupBy("digest").agg(F.min("car").alias("car"), F.count("*").alias("size")))
-        links = checkpointed(self._links_avoiding_crowds(jammed.join(packs, "car", "left_semi")))
-        sized = links.join(packs.selectExpr("car AS other", "size"), "other")
+        links = staged(self._links_avoiding_crowds(jammed.join(packs, "car", "left_semi")))
+        between_packs = links.where("car < other")
+        mutual = links.union(between_packs.select("other", "car"))
+        sized = mutual.join(packs.selectExpr("car AS other", "size"), "other")
         reach = sized.groupBy("car").agg(F.expr("sum(size - int(car = other)) AS linked")).where("linked > 0")
         linked_packs = packs.join(reach, "car").selectExpr("digest", "car AS other", "linked")
-        members = lookup_join(cars, linked_packs, ["digest"]).drop("digest")
-        return members.unionByName(links.where("car < other").withColumn("linked", F.lit(0)))
+        members = lookup_join(cars.select("car", "digest"), linked_packs, ["digest"]).drop("digest")
+        return members.unionByName(between_packs.withColumn("linked", F.lit(0)))
 
     def _links_avoiding_crowds(self, legs: DataFrame) -> DataFrame:
-        """All links among some jammed legs, in both directions and of a car with itself.
+        """The links ``car`` <= ``other`` among some jammed legs.
 
         A pair that shares three roads shares one that is not among a car's two most crowded. So each car sets
         those aside, finds candidates on its other roads, and checks only the candidates on the crowded ones.
         """
-        crowds = legs.groupBy("car", "road").agg(F.sum("count").alias("crowd"))
-        set_aside = checkpointed(top_per_group(crowds, ["car"], [F.desc("crowd"), "road"], self.least_roads - 1))
-        found = checkpointed(self._meet(legs.join(set_aside, ["car", "road"], "left_anti"), legs).distinct())
+        crowds = legs.groupBy("car", "road").agg(F.sum("crowd").alias("crowd"))
+        set_aside = staged(top_per_group(crowds, ["car"], [F.desc("crowd"), "road"], self.least_roads - 1))
+        met = self._meet(legs.join(set_aside, ["car", "road"], "left_anti"), legs)
+        found = staged(met.where(f"car <= other AND {_MOST_JAMMED_ROADS} >= {self.least_roads}").select(*_PAIR, "road"))
         unchecked = legs.join(set_aside, ["car", "road"], "left_semi").join(found.select(_PAIR).distinct(), "car")
-        return self._linked(found.unionByName(self._meet(unchecked, legs)))
-
-    def _other_links(self, free: DataFrame, jammed: DataFrame) -> DataFrame:
-        """The links that need a leg outside the jams. Only pairs that met there are looked up in the jams."""
-        met = self._meet(free, free.unionByName(jammed)).where("car != other")
-        found = checkpointed(met.select(F.least(*_PAIR), F.greatest(*_PAIR), "road").toDF(*_PAIR, "road").distinct())
-        in_jams = checkpointed(self._meet(jammed.join(found.select(_PAIR).distinct(), "car"), jammed))
-        return self._linked(found.unionByName(in_jams)).join(self._linked(in_jams), _PAIR, "left_anti")
+        return self._linked(found.unionByName(self._meet(unchecked, legs).select(found.columns)))
+
+    def _other_links(self, legs: DataFrame, jammed: DataFrame) -> DataFrame:
+        """The links that need a leg outside the jams. Jams are searched only for pairs that could get enough roads."""
+        met = self._meet(legs.where("crowd IS NULL"), legs).where("car < other OR car > other AND other_crowd > 0")
+        pair = ["least(car, other) AS car", "greatest(car, other) AS other"]
+        found = staged(met.selectExpr(*pair, "road", f"{_MOST_JAMMED_ROADS} AS most_jammed"))
+        most_roads = found.groupBy(_PAIR).agg(F.expr("count(*) + max(most_jammed) AS most"))
+        hopeful = staged(most_roads.where(F.col("most") >= self.least_roads).select(_PAIR))
+        in_jams = staged(self._meet(jammed.join(hopeful, "car"), jammed).select(*_PAIR, "road"))
+        shared = found.join(hopeful, _PAIR, "left_semi").select(in_jams.columns).unionByName(in_jams)
+        return self._linked(shared).join(self._linked(in_jams), _PAIR, "left_anti")
+
+
+def _jam_profiles(jammed: DataFrame) -> DataFrame:
+    """For each car a ``digest`` of its jammed legs, and its jammed roads as hashed bits.
+
+    ``lost_bits`` counts the roads that fell on a bit that was taken.
+    """
+    digests = (F.expr(f"sum(CAST(xxhash64({n}, road, departed, arrived) AS DECIMAL(38)))") for n in (1, 2))
+    profiles = jammed.groupBy("car").agg(
+        F.array(*digests).alias("digest"),
+        F.expr("bit_or(shiftleft(1L, hash(road) & 63)) AS road_bits"),
+        F.count_distinct("road").alias("roads"),
+    )
+    return staged(profiles.selectExpr("car", "digest", "road_bits", "roads - bit_count(road_bits) AS lost_bits"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -80,7 +80,6 @@ def driving_styles(mixes: DataFrame, styles: int = 4, seed: int = 0) -> DataFram
     assembler = VectorAssembler(inputCols=shares, outputCol="features")
     placed = points.repartition(point_count // _MIXES_PER_PARTITION + 1, *shares).sortWithinPartitions(shares)
     # Starting from distinct points always gives k centres. The default start may find fewer, which fails.
-    k_means = KMeans(
-        k=min(styles, point_count), initMode="random", seed=seed, weightCol="count", predictionCol="cluster_no"
-    )
-    return k_means.fit(assembler.transform(placed)).transform(assembler.transform(mixes)).drop("features")
+    k_means = KMeans(k=min(styles, point_count), initMode="random", seed=seed, weightCol="count", tol=0.002)
+    model = k_means.fit(assembler.transform(placed)).setPredictionCol("cluster_no")
+    return model.transform(assembler.transform(mixes)).drop("features")
