@@ -93,6 +93,8 @@ def test_list_changes_reach_a_running_job_and_leave_old_alerts_alone(spark, ware
     def both_cars_pass(at):
         passing = records(spark, (at, None, "d\tm\tc\tA"), (at + 1, None, "d\tm\tc\tB"))
         passing.write.mode("append").parquet(str(tmp_path))
+        # The first wait can be ended by a trigger that listed the folder just before the files landed.
+        query.processAllAvailable()
         query.processAllAvailable()
         return rows_of(job.result().select("record_offset", "car", "reason"))
 
