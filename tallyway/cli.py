@@ -150,6 +150,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("the watchlist job needs --history")
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
     job.start(stream, **trigger).awaitTermination()
+    if args.output:
+        job.result().write.parquet(args.output)
 
 
 def _read(spark: SparkSession, schema: str, folder: str) -> DataFrame:
@@ -236,6 +238,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--history", help="for watchlist: Parquet records of the changes to the list")
     command.add_argument("--every", default="5 seconds", help="time between batches")
     command.add_argument("--once", action="store_true", help="work off what has arrived, then stop")
+    command.add_argument("--output", help="with --once: new folder for the result so far")
     return parser
 
 

@@ -56,7 +56,7 @@ def score_sessions(training: DataFrame, sessions: DataFrame, penalty: float = 2.
         return sessions.withColumn("score", F.lit((seen["orders"] + 1) / (seen["sessions"] + 2)))
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 14)
     strength = penalty / seen["sessions"]
-    learner = LogisticRegression(weightCol="count", regParam=strength, standardization=False, tol=1e-4)
+    learner = LogisticRegression(weightCol="count", regParam=strength, standardization=False, maxIter=25)
     model = learner.fit(hasher.transform(examples))
     # Spark 4.1 cannot send a freshly fitted model to tasks once the session has observed metrics, so the
     # coefficients are applied as a plain expression.

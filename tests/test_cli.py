@@ -54,12 +54,16 @@ def test_the_phone_ranking_is_in_order_across_its_files(spark, tmp_path):
     assert lines_in(tmp_path / "ranking") == [f"p{n:03}\t{n // 2}\t0\t{n // 2}" for n in expected]
 
 
-def test_a_stream_continues_where_the_last_run_stopped(warehouse, tmp_path):
+def test_a_stream_continues_where_the_last_run_stopped(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
     for name in ("monday", "tuesday"):
-        (tmp_path / name).write_text(f"hello {name}")
-        run("stream", "running-word-count", f"text:{tmp_path}", "--database", warehouse.database, "--once")
+        (inbox / name).write_text(f"hello {name}")
+        options = ["--database", warehouse.database, "--once", "--output", tmp_path / name]
+        run("stream", "running-word-count", f"text:{inbox}", *options)
     totals = RunningWordCount(warehouse, "running_word_count").result()
     assert rows_of(totals) == [("hello", 2), ("monday", 1), ("tuesday", 1)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "tuesday"))) == rows_of(totals)
 
 
 def test_batches_of_cells_and_actions_are_stored(odd, warehouse):

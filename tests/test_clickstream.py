@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from tallyway.plans.clickstream import dimensions, etl, jobs, places, queries, star
+from tallyway.plans.clickstream import dimensions, etl, jobs, places, queries, star, visitors
 from tallyway.plans.clickstream.events import DayRange, in_days, start_millis
 from tests.support import frame, rows_of, run_sql
 
@@ -104,6 +104,16 @@ def test_jobs_share_rows_without_disturbing_each_other(spark, warehouse):
         assert rows_of(stored) == [(1, 2, None, FIRST)] * groups
 
 
+def test_a_rerun_drops_groups_that_lost_their_events_on_its_own_days_only(spark, warehouse):
+    before = events(spark, {"pl": None}, {"pl": None, "s_time": start_millis(SECOND)})
+    for name in ("active_users", "visitor_sketches"):
+        jobs.run_statistic(warehouse, name, before, DayRange(FIRST, SECOND))
+        jobs.run_statistic(warehouse, name, events(spark, {"pl": "app"}), DayRange(FIRST, FIRST))
+    expected = [(FIRST, "all", 1), (FIRST, "app", 1), (SECOND, "all", 1), (SECOND, "unknown", 1)]
+    assert rows_of(star.STATS_USER.read(warehouse, "active_users")) == expected
+    assert rows_of(visitors.rolling_visitors(jobs.sketch_table(warehouse).read(), daily=1)) == expected
+
+
 def test_members_are_new_only_on_their_first_day_even_when_rerun(spark, warehouse):
     later = {"s_time": start_millis(SECOND)}
     seen = events(spark, {"u_mid": "m"}, later | {"u_mid": "m"}, later | {"u_mid": "n"})
