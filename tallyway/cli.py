@@ -39,6 +39,7 @@ TEXT_JOBS = {
 RECORD_STREAMS = {
     "archive": topics.TopicArchive,
     "monitor-speed": MonitorSpeed,
+    "watchlist": Watchlist,
     "word-count": WindowedWordCount,
     "sliding-word-count": partial(WindowedWordCount, length="6 seconds", slide="3 seconds"),
     "running-word-count": RunningWordCount,
@@ -142,12 +143,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         stream = parquet_stream(spark, args.source, SCHEMAS["eventlog"])
     else:
         stream = open_records(spark, args.source, *args.topics)
-    if args.name != "watchlist":
-        job = (RECORD_STREAMS | EVENT_STREAMS)[args.name](warehouse, table)
-    elif args.history:
-        job = Watchlist(warehouse, table, partial(_read, spark, "topic_records", args.history))
-    else:
-        raise SystemExit("the watchlist job needs --history")
+    history = args.history and partial(_read, spark, "topic_records", args.history)
+    options = {"history": history, "max_delay": args.max_delay, "open_hours": args.open_hours}
+    given = {name: value for name, value in options.items() if value}
+    job_class = (RECORD_STREAMS | EVENT_STREAMS)[args.name]
+    try:
+        inspect.signature(job_class).bind(warehouse, table, **given)
+    except TypeError as error:
+        raise SystemExit(f"wrong options for {args.name}: {error}") from None
+    job = job_class(warehouse, table, **given)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
     job.start(stream, **trigger).awaitTermination()
     if args.output:
@@ -231,11 +235,13 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--where", default="true", help="an SQL condition, such as task_id = 7")
 
     command = add(_stream, store)
-    command.add_argument("name", choices=[*RECORD_STREAMS, "watchlist", *EVENT_STREAMS])
+    command.add_argument("name", choices=RECORD_STREAMS | EVENT_STREAMS)
     command.add_argument("source", help="kafka://servers, socket://host:port, text:folder or a folder of Parquet")
     command.add_argument("--topics", nargs="+", default=[])
     command.add_argument("--table", help="name of the result; by default the job's")
     command.add_argument("--history", help="for watchlist: Parquet records of the changes to the list")
+    command.add_argument("--max-delay", help="for windowed counts and sums: drop records that are later than this")
+    command.add_argument("--open-hours", type=int, help="for hourly-activity: how many hours accept late events")
     command.add_argument("--every", default="5 seconds", help="time between batches")
     command.add_argument("--once", action="store_true", help="work off what has arrived, then stop")
     command.add_argument("--output", help="with --once: new folder for the result so far")

@@ -42,7 +42,9 @@ def null_if_empty(text: Column | str) -> Column:
 
 def split_fields(line: Column | str, separator: str) -> Column:
     """Split at a one-character separator. Leading and inner empty fields stay; trailing ones go."""
-    return F.split(F.rtrim(line, F.lit(separator)), re.escape(separator))
+    line = as_column(line)
+    trimmed = F.when(line.endswith(separator), F.rtrim(line, F.lit(separator))).otherwise(line)
+    return F.split(trimmed, re.escape(separator))
 
 
 def split_words(line: Column | str) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.operators.projection import with_computed
 from tallyway.operators.ranking import number_rows, top_per_group
 from tallyway.plans.traffic.passages import parse_speed
 
@@ -28,10 +29,6 @@ def _most_speeding_first() -> list[Column | str]:
     return [*(F.desc(f"{band}_count") for band in reversed(BANDS)), "monitor_id"]
 
 
-def _measured(passages: DataFrame, signed: bool = True) -> DataFrame:
-    return passages.withColumn("speed", parse_speed(signed=signed)).where("monitor_id IS NOT NULL")
-
-
 def _band_totals(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return activity.groupBy(*by, "monitor_id").agg(*(F.expr(f"sum({band}_count) AS {band}_count") for band in BANDS))
 
@@ -51,7 +48,7 @@ def top_speed_monitors(activity: DataFrame, count: int = 5, by: Sequence[str] =
 def fastest_passages(passages: DataFrame, monitors: DataFrame, count: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The ``count`` fastest passages at each of ``monitors``, by ``speed_rank``, with a numeric speed."""
     key = [*by, "monitor_id"]
-    candidates = _measured(passages).where("speed IS NOT NULL").join(monitors, key)
+    candidates = with_computed(passages.join(monitors, key), "speed", parse_speed()).where("speed IS NOT NULL")
     return top_per_group(candidates, key, [F.desc("speed"), "passage_id"], count, "speed_rank")
 
 
@@ -59,7 +56,8 @@ def speed_percentiles(passages: DataFrame, rank_error: float = 0.001) -> DataFra
     """Each monitor's median, 85th and 99th percentile speed, from a mergeable sketch of bounded size."""
     percentiles = F.percentile_approx("speed", [0.5, 0.85, 0.99], round(1 / rank_error))
     return (
-        _measured(passages, signed=False)
+        passages.where("monitor_id IS NOT NULL")
+        .withColumn("speed", parse_speed(signed=False))
         .groupBy("monitor_id")
         .agg(F.count("speed").alias("n"), percentiles.alias("p"))
         .where("n > 0")

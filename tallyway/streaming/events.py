@@ -23,13 +23,16 @@ def _around(batch: DataFrame, margin_ms: int, start: str, end: str) -> str:
 
 
 class HourlyActivity(StreamJob):
-    """Page views and exact active visitors per hour and platform, upserted into a table after every batch."""
+    """Page views and exact active visitors per hour and platform, upserted into a table after every batch.
 
-    def __init__(self, warehouse: Warehouse, name: str, max_delay: str | None = None) -> None:
+    With ``open_hours``, only that many of the latest hours accept events, and older hours' visitors are forgotten.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, open_hours: int | None = None) -> None:
         super().__init__(warehouse, name)
         schema = "hour_start timestamp, platform string, pv bigint, active_users bigint, stat_month date"
         self.table = warehouse.table(name, schema, partition="stat_month")
-        self.max_delay = max_delay
+        self.max_delay = f"{open_hours} hours" if open_hours else None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         views = of_type(stream, PAGE_VIEW).select(

@@ -66,6 +66,12 @@ def test_a_stream_continues_where_the_last_run_stopped(spark, warehouse, tmp_pat
     assert rows_of(spark.read.parquet(str(tmp_path / "tuesday"))) == rows_of(totals)
 
 
+@pytest.mark.parametrize("job", [["watchlist"], ["running-word-count", "--max-delay", "1 hour"]])
+def test_missing_and_unsuitable_stream_options_are_refused(warehouse, tmp_path, job):
+    with pytest.raises(SystemExit, match="wrong options"):
+        run("stream", job[0], tmp_path, *job[1:], "--database", warehouse.database, "--once")
+
+
 def test_batches_of_cells_and_actions_are_stored(odd, warehouse):
     run("merge-cells", odd / "cell_calls.parquet", "cells", "--database", warehouse.database)
     assert_same_table(warehouse.read("cells").drop("call_id"), run_sql(odd, CELL_VERSION_MERGE))

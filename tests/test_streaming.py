@@ -113,6 +113,14 @@ def test_a_maximum_delay_drops_what_is_later(spark, warehouse, tmp_path):
     assert rows_of(job.result().select("total")) == [(1,), (22,)]
 
 
+def test_open_hours_accept_late_visitors_and_closed_hours_keep_their_counts(spark, warehouse, tmp_path):
+    job = HourlyActivity(warehouse, "hours", open_hours=2)
+    for views in ([(1, "a"), (2, "a"), (3, "a")], [(3, "a")], [(1, "a"), (1, "b"), (2, "a"), (2, "b")]):
+        rows = [{"en": "e_pv", "s_time": hour * 3_600_000 + 5, "u_ud": visitor} for hour, visitor in views]
+        feed(spark, job, tmp_path, frame(spark, "eventlog", rows))
+    assert [row[2:] for row in rows_of(job.result().where("platform = 'all'"))] == [(1, 1), (3, 2), (2, 1)]
+
+
 def test_a_lost_checkpoint_is_noticed_before_the_log_is_damaged(spark, warehouse):
     job = RunningWordCount(warehouse, "totals")
     totals = frame(spark, job.schema, [("a", 1)])
