@@ -52,10 +52,21 @@ class Task:
 
 
 def task_parameters(tasks: DataFrame) -> DataFrame:
-    """Turn each task's JSON object of string arrays into typed columns, null where it gives nothing."""
+    """Turn each task's JSON object of string arrays into typed columns, null where it gives nothing.
+
+    Only an array's first element counts, and only if it is text. Of a repeated key the last counts.
+    """
+    keys = ", ".join(f"{key}: variant" for key, _ in PARAMETERS.values())
     # The parser stops after the first value. Inside brackets, junk that follows the object is an error.
-    documents = tasks.selectExpr("task_id", "try_parse_json('[' || task_param || ']') AS document")
-    firsts = (f"try_variant_get(document, '$[0].{key}[0]') AS {name}" for name, (key, _) in PARAMETERS.items())
+    document = F.from_json(
+        F.expr("""'{"given": [' || task_param || ']}'"""),
+        f"given array<struct<{keys}>>, broken string",
+        {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"},
+    )
+    documents = tasks.select("task_id", document.alias("document")).selectExpr(
+        "task_id", "if(document.broken IS NULL AND size(document.given) = 1, document.given[0], NULL) AS given"
+    )
+    firsts = (f"try_variant_get(given.{key}, '$[0]') AS {name}" for name, (key, _) in PARAMETERS.items())
     texts = (f"if(schema_of_variant({name}) = 'STRING', string({name}), NULL) AS {name}" for name in PARAMETERS)
     typed = (f"{_READERS[data_type].format(name)} AS {name}" for name, (_, data_type) in PARAMETERS.items())
     return documents.selectExpr("task_id", *firsts).selectExpr("task_id", *texts).selectExpr("task_id", *typed)

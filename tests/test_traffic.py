@@ -14,7 +14,7 @@ import pytest
 from tallyway.plans.traffic import areas, jobs, monitors, queries, routes, sampling, speeds, sql
 from tallyway.plans.traffic.convoys import ConvoySearch
 from tallyway.plans.traffic.reports import CarSample, MonitorFlow, TrafficInputs
-from tallyway.plans.traffic.tasks import Task
+from tallyway.plans.traffic.tasks import Task, task_parameters
 from tests.support import frame, in_order, rows_of, run_sql
 
 DAY = "2024-01-01"
@@ -44,6 +44,14 @@ def test_route_conversion(spark, track, route, expected):
     assert [row[3:] for row in rows_of(result)] == expected
 
 
+def test_broken_json_gives_nothing_but_odd_json_gives_what_it_has(spark):
+    whole = '{"topNum": ["1"]}'
+    odd_json = ['{"topNum": ["7"], "topNum": ["1"]}', '{"x": 1, "x": {}, "cars": 5, "topNum": ["1", 2]}', f" {whole}\n"]
+    broken = [whole[:-1], whole + "}", whole + "x", f"{whole},{whole}", f"[{whole}]", '{"topNum": ["1"], "cars": [x]}']
+    requests = frame(spark, "task_id bigint, task_param string", enumerate(odd_json + broken))
+    assert [row[3] for row in rows_of(task_parameters(requests))] == [1] * len(odd_json) + [None] * len(broken)
+
+
 def test_speed_band_borders(spark):
     borders = (-1, 0, 59, 60, 89, 90, 119, 120, "x")
     seen = passages(spark, [{"monitor_id": "m", "speed": str(speed)} for speed in borders])
