@@ -2,43 +2,60 @@
 
 from __future__ import annotations
 
+import atexit
+import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import Any
+from contextlib import contextmanager, suppress
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyway.session import is_single_process
+from tallyway.session import is_single_process, overridden
 
+_URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
+# Spark's names for the storage systems that Arrow calls differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """Hadoop's file system and path objects for a URI, so that HDFS and object stores work alike."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+def _open(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that Spark would read ``path`` from, local, HDFS or an object store, and the path in it."""
+    uri = _URI.fullmatch(path)
+    place = uri or _URI.fullmatch(spark.sql("SET fs.defaultFS").first().value)
+    inner = uri["path"] if uri else path
+    if place["scheme"] == "file":
+        return fs.LocalFileSystem(), os.path.abspath(inner)
+    scheme = _ARROW_SCHEMES.get(place["scheme"], place["scheme"])
+    file_system, bucket = fs.FileSystem.from_uri(f"{scheme}://{place['authority'] or ''}/")
+    return file_system, f"{bucket.rstrip('/')}/{inner.lstrip('/')}"
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, folder = _open(spark, path)
-    file_system.mkdirs(folder)
+    file_system.create_dir(folder)
 
 
 def rename_folder(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a folder a path that is not in use."""
+    """Give a folder of files a path that is not in use. Object stores can only move one file at a time."""
     file_system, folder = _open(spark, path)
     _, target = _open(spark, new_path)
-    if file_system.exists(target) or not file_system.rename(folder, target):
-        raise OSError(f"cannot rename {path} to {new_path}")
+    if file_system.get_file_info(target).type != fs.FileType.NotFound:
+        raise FileExistsError(new_path)
+    if file_system.type_name in ("local", "hdfs"):
+        file_system.move(folder, target)
+        return
+    for entry in file_system.get_file_info(fs.FileSelector(folder)):
+        file_system.move(entry.path, f"{target}/{entry.base_name}")
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly inside ``path``; none if ``path`` does not exist."""
     file_system, folder = _open(spark, path)
-    if not file_system.exists(folder):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(folder) if entry.isDirectory())
+    entries = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -59,8 +76,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new, empty folder in shared storage. It is removed when the application ends."""
     path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
     file_system, folder = _open(spark, path)
-    file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
+    file_system.create_dir(folder)
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(FileNotFoundError):
+            file_system.delete_dir(folder)
+
     return path
 
 
@@ -72,7 +94,19 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield path
     finally:
         file_system, folder = _open(spark, path)
-        file_system.delete(folder, True)
+        file_system.delete_dir(folder)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``temporary_folder`` for a chain of ``staged`` steps that needs little disk.
+
+    Inside the block, the shuffle files of an action are dropped when it ends, not at some later garbage
+    collection. Nothing is lost with them, because the next step starts from a stored table.
+    """
+    prompt_cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with temporary_folder(spark, label) as folder, overridden(spark, prompt_cleanup):
+        yield folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -82,11 +116,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute the rows once into a Parquet table inside ``folder``, by default a new scratch folder.
+    """Compute the rows once into a new Parquet table inside ``folder``, by default a new scratch folder.
 
     Unlike a checkpoint, later scans read only the columns they need, and Spark knows the table's true
     size when it decides whether to broadcast it.
     """
-    path = f"{folder or scratch_folder(rows.sparkSession, 'staged')}/rows"
+    path = f"{folder or scratch_folder(rows.sparkSession, 'staged')}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

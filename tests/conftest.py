@@ -10,10 +10,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyway.operators.sequences import SLICE_ROWS_SETTING
-from tallyway.session import build_session
+from tallyway.session import build_session, overridden
 from tallyway.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -54,5 +53,5 @@ def warehouse(spark: SparkSession) -> Warehouse:
 @pytest.fixture(params=["whole keys", "sliced keys"])
 def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: with plain windows, and with slices so small that most keys count as hot."""
-    with settings(spark, {SLICE_ROWS_SETTING: "3"} if request.param == "sliced keys" else {}):
+    with overridden(spark, {SLICE_ROWS_SETTING: "3"} if request.param == "sliced keys" else {}):
         yield

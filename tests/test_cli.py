@@ -10,9 +10,10 @@ from tallyway.cli import main
 from tallyway.plans.feed.sql import FEED_INBOX
 from tallyway.plans.files import jobs as files
 from tallyway.plans.keyed.sql import CELL_VERSION_MERGE
+from tallyway.session import overridden
 from tallyway.sources.jdbc import URL_SETTING, Database
 from tallyway.streaming.counts import RunningWordCount
-from tests.support import assert_same_table, rows_of, run_sql, settings
+from tests.support import assert_same_table, rows_of, run_sql
 
 
 def run(*arguments):
@@ -47,7 +48,7 @@ def test_cleaning_reports_its_counts_and_is_stable(spark, tmp_path, caplog):
 def test_the_phone_ranking_is_in_order_across_its_files(spark, tmp_path):
     (tmp_path / "usage").write_text("".join(f"1\tp{n:03}\tip\t{n // 2}\t0\t200\n" for n in range(200)))
     run("text", "phone-totals", tmp_path / "usage", tmp_path / "totals")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         run("text", "phone-ranking", tmp_path / "totals", tmp_path / "ranking")
     assert len(list((tmp_path / "ranking").glob("part-*"))) > 1
     expected = sorted(range(200), key=lambda n: -(n // 2))
@@ -84,7 +85,7 @@ def test_published_records_can_be_exported_to_a_database(spark, warehouse, tmp_p
     run("publish", tmp_path / "rows", "news", "--id", "id", "--partition", 2, "--database", warehouse.database)
     assert "{2: 3}" in capsys.readouterr().out
     database = Database.of_session(spark)
-    with settings(spark, {URL_SETTING: database.url}):
+    with overridden(spark, {URL_SETTING: database.url}):
         run("export", "topic_news", "--where", "record_offset > 0", "--database", warehouse.database)
     assert rows_of(database.read(spark, "topic_news").select("record_value")) == [("a1",), ("a2",)]
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyway.operators import graphs, intervals, merging, ranking, summaries
 from tallyway.operators.sequences import SLICE_ROWS_SETTING, Sequences
-from tests.support import frame, in_order, rows_of, settings
+from tallyway.session import overridden
+from tests.support import frame, in_order, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -61,7 +62,7 @@ def test_sequences_concatenate_across_slices(either_plan, ordered_values):
 
 def test_only_hot_keys_are_sliced_and_slices_are_bounded(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id div 10) AS key", "0 AS time", "id")
-    with settings(spark, {SLICE_ROWS_SETTING: "1000"}):
+    with overridden(spark, {SLICE_ROWS_SETTING: "1000"}):
         sliced = Sequences.of(rows, ["key"], ["time", "id"]).sliced
     sizes = sliced.groupBy("key", "_slice").count().collect()
     assert {row.key for row in sizes} == {-1}
@@ -70,7 +71,7 @@ def test_only_hot_keys_are_sliced_and_slices_are_bounded(spark):
 
 def test_row_numbers_run_across_partitions(spark):
     values = Random(1).sample(range(1000), 300)
-    with settings(spark, MANY_PARTITIONS):
+    with overridden(spark, MANY_PARTITIONS):
         numbered = ranking.number_rows(frame(spark, "x int", zip(values)), [F.desc("x")], "n")
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     assert [(row.n, row.x) for row in numbered.collect()] == list(enumerate(sorted(values, reverse=True), start=1))
@@ -124,7 +125,7 @@ def test_components_of_a_long_chain_a_hub_and_small_islands(spark):
     chain = [f"c{n}" for n in random.sample(range(400), 400)]
     hub = ["hub", *(f"leaf{n}" for n in range(200))]
     edges = [*zip(chain, chain[1:]), *((leaf, "hub") for leaf in hub[1:]), ("", "x"), ("x", ""), ("self", "self")]
-    with settings(spark, MANY_PARTITIONS):
+    with overridden(spark, MANY_PARTITIONS):
         found = rows_of(graphs.connected_components(frame(spark, "src string, dst string", edges), block_edges=20))
     components = defaultdict(list)
     for node, component in found:

@@ -12,8 +12,9 @@ from tallyway.plans.clickstream.etl import event_table
 from tallyway.plans.clickstream.events import DayRange, in_days
 from tallyway.plans.files.lines import province_top_ads
 from tallyway.queries import all_queries
+from tallyway.session import overridden
 from tallyway.sources.tables import read_table
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -21,7 +22,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 @pytest.fixture
 def plan(spark, odd):
     def explain(name):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
             return plan_of(all_queries()[name](spark, str(odd)))
 
     return explain
@@ -74,7 +75,7 @@ def test_enrichment_and_selection_shuffle_nothing(plan, name):
     "name", ["ip_geolocate", "route_conversion", "camera_outages", "post_fanout", "traffic_volume_forecast"]
 )
 def test_no_nested_loops_single_partitions_or_python(spark, plan, name):
-    with settings(spark, NO_BROADCAST):
+    with overridden(spark, NO_BROADCAST):
         assert not re.search("NestedLoop|Cartesian|SinglePartition|Python", plan(name))
 
 
@@ -85,14 +86,14 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     facts = spark.range(100_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id) AS key", "id")
-    with settings(spark, NO_BROADCAST | tiny_limits):
+    with overridden(spark, NO_BROADCAST | tiny_limits):
         joined = lookup_join(facts, facts.groupBy("key").count(), ["key"]).groupBy("key").max("id", "count")
         joined.collect()
         assert "skew=true" in plan_of(joined)
 
 
 def test_nothing_beyond_the_bound_is_broadcast(spark):
-    with settings(spark, NO_BROADCAST):
+    with overridden(spark, NO_BROADCAST):
         tables = [broadcast_within(spark.range(5), bound) for bound in (BROADCAST_ROWS, BROADCAST_ROWS + 1)]
         plans = [plan_of(spark.range(9).join(table, "id")) for table in tables]
     assert ["Broadcast" in text for text in plans] == [True, False]

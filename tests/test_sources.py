@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallyway.session import overridden
 from tallyway.sources import storage, textfiles
 from tallyway.sources.jdbc import Database
 from tallyway.sources.warehouse import Warehouse
-from tests.support import frame, in_order, rows_of, settings
+from tests.support import frame, in_order, rows_of
 
 SCHEMA = "k string, v int, part int"
 
@@ -100,7 +101,7 @@ def test_positions_follow_the_files_even_when_they_are_split(spark, tmp_path):
     lines = [f"line {number}" for number in range(600)]
     (tmp_path / "a.log").write_text("\n".join(lines[:100]))
     (tmp_path / "b.log").write_text("\r\n".join(lines[100:]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         read = textfiles.read_ordered_lines(spark, str(tmp_path)).orderBy("position").collect()
     assert [row.line for row in read] == lines
 
