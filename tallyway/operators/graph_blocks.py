@@ -29,12 +29,17 @@ def _roots(edges: pa.Table, seed: int) -> pa.RecordBatch:
     # Numbering the nodes at random keeps the number of hooking passes logarithmic.
     number = np.random.default_rng(seed).permutation(len(ends.dictionary))
     src, dst = number[ends.indices.to_numpy()].reshape(2, -1)
-    root = np.arange(len(number))
+    root = join_roots(np.arange(len(number)), src, dst)
+    return pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(np.argsort(number)[root[number]])})
+
+
+def join_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Every numbered node's root once the edges have joined the trees in ``root``, which may be overwritten."""
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root[root] != root).any():
             root = root[root]
-    return pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(np.argsort(number)[root[number]])})
+    return root
 
 
 def extend_routes(labels: pa.Table, links: pa.Table) -> pa.Table:

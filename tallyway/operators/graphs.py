@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on a DataFrame of edges with the text columns ``src`` and ``dst``."""
+"""Iterative graph algorithms on a DataFrame of edges with the columns ``src`` and ``dst``."""
 
 from __future__ import annotations
 
@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     smaller graph, so long chains take a logarithmic number of passes. Sorting by range keeps a node's edges
     together but spreads a hub's over many tasks.
     """
+    node_type = edges.schema["src"].dataType.simpleString()
     levels = []
     for level in count():
         find_roots = partial(graph_blocks.local_roots, block_edges=block_edges, seed=level)
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
             edges.select("src", "dst")
             .repartitionByRange("src", "dst")
             .sortWithinPartitions("src")
-            .mapInArrow(find_roots, "node string, root string")
+            .mapInArrow(find_roots, f"node {node_type}, root {node_type}")
         )
         choice = F.expr(f"min_by(root, xxhash64(root, {level})) AS component")
         chosen = stars.groupBy("node").agg(choice, F.expr("min(root) != max(root) AS shared"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,27 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, F.col("_place") + shift).drop("_part", "_place")
 
 
+def running_totals(
+    rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Add, under each name in ``amounts``, the sum of its integer column over all earlier rows.
+
+    Also returns the sums over all rows. Each range of the order sums its own rows and is then shifted by
+    the ranges before it, so only one row per partition is collected.
+    """
+    placed = checkpointed(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    sums = placed.groupBy("_part").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    parts = {row["_part"]: row for row in sums.collect()}
+    earlier = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    columns, totals = {}, {}
+    for name, amount in amounts.items():
+        sizes = ((parts[part][name] or 0) if part in parts else 0 for part in range(max(parts, default=0) + 1))
+        *shifts, totals[name] = accumulate(sizes, initial=0)
+        within_part = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+        columns[name] = F.get(constant_array(shifts, "bigint"), "_part") + within_part
+    return placed.withColumns(columns).drop("_part"), totals
+
+
 def draw_per_group(
     rows: DataFrame, quotas: DataFrame, group: Sequence[str], item: str, seed: int, name: str = "draw_no"
 ) -> DataFrame:
