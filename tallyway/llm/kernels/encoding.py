@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
-import json
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tallyway.llm.kernels import arrays
+
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 650_000
 _REMEMBERED_WORD_CHARS = 40
-_WORDS_AT_ONCE = 2_048
-_PROBE = "It's  a\ttest:\n\n12 naïve  words, ́ <b> 字 !\r\n"
+_WORDS_AT_ONCE = 512
+_MARKS = '!"#$%&()*,.:;?'
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_PROBE = "It's  a\tTEST:\n\n12 naïve  words, \u0301 <b> 字 !\r\n" + "".join(f"Word{mark}{mark}" for mark in _MARKS)
+
+
+def _plain_words(texts: list[bytes]) -> pa.ListArray:
+    """Each text's words, with A to Z lower-cased and with marks parted from the ASCII letter before them."""
+    data = np.frombuffer(b"".join(texts).lower(), np.uint8)
+    marks = np.flatnonzero(_IS_MARK.take(data[1:]))
+    cuts = marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1
+    offsets = arrays.offsets_of([len(text) for text in texts])
+    spaced, offsets = np.insert(data, cuts, arrays.SPACE).tobytes(), offsets + np.searchsorted(cuts, offsets)
+    decoded = [spaced[start:end].decode(errors="replace") for start, end in pairwise(offsets)]
+    return pc.ascii_split_whitespace(pa.array(decoded, pa.string()))
 
 
 class Encoder:
-    """A tokenizer that closes every text with ``end_id``. One that ignores blanks sees each word only once."""
+    """A tokenizer that closes every text with ``end_id``. One that works ``by_word`` seldom sees a word twice."""
 
     def __init__(self, definition: str, end_id: int) -> None:
         self.definition = definition
@@ -36,10 +50,10 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def ignores_blanks(self) -> bool:
-        """Whether a text's ids are those of its words: the model marks word ends itself, and a probe agrees."""
-        marks_ends = bool(json.loads(self.definition)["model"].get("end_of_word_suffix"))
-        return marks_ends and self._whole(_PROBE) == b"".join(self._words(_PROBE.split()))
+    def by_word(self) -> bool:
+        """Whether a text's ids are those of its plain words: the model marks word ends, and a probe agrees."""
+        marks_ends = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
+        return marks_ends and self._whole(_PROBE) == b"".join(self._words(_plain_words([_PROBE.encode()])[0].as_py()))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -57,13 +71,16 @@ class Encoder:
                     self.remembered[word] = found[place]
         return found
 
-    def encode(self, texts: list[bytes]) -> pa.Array:
-        """The ids of every text, as one binary value each."""
-        decoded = [text.decode(errors="replace") for text in texts]
-        if not self.ignores_blanks:
-            return pa.array([self._whole(text) + self.ending for text in decoded], pa.binary())
-        split = pc.ascii_split_whitespace(pa.array(decoded, pa.string()))
+    def _word_by_word(self, texts: list[bytes]) -> list[bytes]:
+        split = _plain_words(texts)
         words = split.flatten().dictionary_encode()
         ids = pa.array(self._words(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
-        return pc.binary_join_element_wise(joined, self.ending, b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    def encode(self, texts: list[bytes]) -> pa.Array:
+        """The ids of every text, as one binary value each. A text that may spell a special token stays whole."""
+        special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        plain = [self.by_word and not any(token in text for token in special) for text in map(bytes.lower, texts)]
+        quick = iter(self._word_by_word(list(compress(texts, plain))))
+        ids = (next(quick) if own else self._whole(text.decode(errors="replace")) for text, own in zip(texts, plain))
+        return pa.array([own + self.ending for own in ids], pa.binary())

@@ -33,11 +33,12 @@ def is_gapless(pieces):
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_remembered_words_give_the_ids_of_whole_texts(name, by_word):
     random = Random(0)
-    parts = [*" \t\n\r\x0b\x0c\x00\x1c\x85\xa0 ́'sΣİe1.字😀", "<|endoftext|>", "n't", "word", "x" * 50]
+    parts = [*" \t\n\r\x0b\x0c\x00\x1c\x85\xa0\u2003\u0301\u0338'sSΣİeE1.!(字😀", "n't", "Word", "x" * 50] * 5
+    parts += ["<|endoftext|>", "<|EndOfText|>"]
     texts = ["", *("".join(random.choices(parts, k=random.randint(1, 30))) for _ in range(600))]
     file = Path(word_tokenizer_file()).with_name(name)
     encoder = Encoder(file.read_text(encoding="utf-8"), 1)
-    assert encoder.ignores_blanks == by_word
+    assert encoder.by_word == by_word
     for own in (texts[:1], texts[:300], texts):
         assert encoder.encode([text.encode() for text in own]).to_pylist() == ids_of(own, str(file))
 
