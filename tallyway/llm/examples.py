@@ -80,9 +80,8 @@ def planted_examples(
     """
     whole = text_or_empty(text)
     start = F.pmod(F.xxhash64(whole), F.greatest(F.length(whole) - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    sample = bounded_sample(documents.select(text), count)
-    excerpt = F.regexp_replace(F.substring(whole, start, _EXCERPT_CHARS), r"\S*[0-9]\S* ?", "")
-    excerpts = [row[0] for row in sample.select(excerpt).collect()]
+    sample = bounded_sample(documents.select(F.substring(whole, start, _EXCERPT_CHARS).alias("excerpt")), count)
+    excerpts = [re.sub(r"\S*[0-9]\S* ?", "", row.excerpt) for row in sample.collect()]
     backgrounds = [*excerpts, *_PLAIN_PROSE * (len(excerpts) // 50 + 1)]
     random = Random(0)
     random.shuffle(backgrounds)
