@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,20 @@ from tallyway.session import is_single_process
 # Session setting: the JDBC URL of a database that every executor can reach.
 URL_SETTING = "spark.tallyway.jdbcUrl"
 _EMBEDDED_URL = "jdbc:derby:memory:tallyway;create=true"
+_ROWS_PER_INSERT = 5_000
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL and its connection properties, such as ``user`` and ``password``."""
+    """A JDBC URL and its connection properties, such as ``user`` and ``password``.
+
+    ``prefix`` goes before every table name. ``upsert`` and ``replace_rows`` speak standard SQL, with names in
+    double quotes.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    prefix: str = ""
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
@@ -30,10 +38,60 @@ class Database:
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
         return cls(url or _EMBEDDED_URL)
 
-    def append(self, rows: DataFrame, table: str, writers: int = 8, batch_size: int = 5_000) -> None:
-        """Add rows to a table, which is created if it is absent, over at most ``writers`` connections."""
-        writer = rows.write.options(numPartitions=writers, batchsize=batch_size)
-        writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Database:
+        """The session's database under a new prefix, so that it starts without tables."""
+        return replace(cls.of_session(spark), prefix=f"s{uuid.uuid4().hex[:12]}_")
+
+    def append(self, rows: DataFrame, table: str, key: Sequence[str] = (), writers: int = 8) -> None:
+        """Add rows over at most ``writers`` connections. A new table gets comparable types for its ``key``."""
+        writer = rows.write.options(numPartitions=writers, batchsize=_ROWS_PER_INSERT)
+        if texts := [f"{name} VARCHAR(1000)" for name, kind in rows.dtypes if name in key and kind == "string"]:
+            writer = writer.option("createTableColumnTypes", ", ".join(texts))
+        writer.jdbc(self.url, self.prefix + table, mode="append", properties=dict(self.properties))
+
+    def upsert(self, rows: DataFrame, table: str, key: Sequence[str], keep: Sequence[str] = ()) -> None:
+        """Insert new keys and, for stored ones, take the supplied non-null values but those in ``keep``.
+
+        The rows are loaded in parallel beside the table and applied by one ``MERGE``: all of them or none.
+        """
+        replaced = [name for name in rows.columns if name not in (*key, *keep)]
+        changes = ", ".join(f'"{name}" = COALESCE(s."{name}", t."{name}")' for name in replaced)
+        with self._loaded(rows, table, key) as source:
+            self._execute(
+                rows.sparkSession,
+                f"MERGE INTO {self.prefix}{table} t USING {source} s ON {_matching(key, 't')} "
+                f"WHEN MATCHED THEN UPDATE SET {changes} "
+                f"WHEN NOT MATCHED THEN INSERT ({_listed(rows.columns)}) VALUES ({_listed(rows.columns, 's.')})",
+            )
+
+    def replace_rows(self, rows: DataFrame, table: str, key: Sequence[str] = ()) -> None:
+        """Put the rows in place of all with one of their non-null keys; without a ``key``, in place of all.
+
+        Repeating this changes nothing, and completes a run that failed between deleting and inserting.
+        """
+        target, columns = self.prefix + table, _listed(rows.columns)
+        with self._loaded(rows, table, key) as source:
+            chosen = f" WHERE EXISTS (SELECT 1 FROM {source} s WHERE {_matching(key, target)})" if key else ""
+            self._execute(rows.sparkSession, f"DELETE FROM {target}{chosen}")
+            self._execute(rows.sparkSession, f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}")
+
+    @contextmanager
+    def _loaded(self, rows: DataFrame, table: str, key: Sequence[str]) -> Iterator[str]:
+        """Create the table if it is absent, and hold the rows in a new one for the length of a block."""
+        self.append(rows.limit(0), table, key)
+        name = f"load_{uuid.uuid4().hex}"
+        self.append(rows.limit(0), name, key)
+        try:
+            self.append(rows, name)
+            yield self.prefix + name
+        finally:
+            self._execute(rows.sparkSession, f"DROP TABLE {self.prefix}{name}")
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement. Spark has no call for that, but it runs one on opening a connection to read."""
+        reader = spark.read.option("sessionInitStatement", statement)
+        reader.jdbc(self.url, "(VALUES (1)) AS one (n)", properties=dict(self.properties)).collect()
 
     def read(
         self,
@@ -48,7 +106,7 @@ class Database:
 
         An absent bound leaves that side open. The readers share the key range evenly.
         """
-        properties = dict(self.properties)
+        table, properties = self.prefix + table, dict(self.properties)
         rows = spark.read.jdbc(self.url, table, properties=properties)
         if key is None:
             if lower is not None or upper is not None or readers > 1:
@@ -66,6 +124,14 @@ class Database:
         return rows
 
 
+def _listed(columns: Sequence[str], qualifier: str = "") -> str:
+    return ", ".join(f'{qualifier}"{name}"' for name in columns)
+
+
+def _matching(key: Sequence[str], target: str) -> str:
+    return " AND ".join(f'{target}."{name}" = s."{name}"' for name in key)
+
+
 def _key_span(rows: DataFrame, key: str, lower: int | None, upper: int | None) -> tuple[int | None, int | None]:
     """The bounds, with the table's least and greatest key standing in for absent ones."""
     if lower is not None and upper is not None:

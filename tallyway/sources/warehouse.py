@@ -75,6 +75,12 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table.name} ({schema}) USING parquet {' '.join(clauses)}")
         return table
 
+    def existing_table(self, name: str) -> Table:
+        """Open a table whose schema and partitioning only the catalog knows."""
+        columns = self.spark.catalog.listColumns(self._qualified(name))
+        partition = next((column.name for column in columns if column.isPartition), None)
+        return Table(self.spark, self._qualified(name), f"{self.location}/{name}", partition)
+
     def publish(self, name: str, rows: DataFrame) -> Table:
         """Make ``rows`` the whole content of an unpartitioned table."""
         table = self.table(name, rows.schema.toNullable().toDDL())
