@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -40,31 +38,3 @@ def join_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray
         while (root[root] != root).any():
             root = root[root]
     return root
-
-
-def extend_routes(labels: pa.Table, links: pa.Table) -> pa.Table:
-    """Extend the pending labels over one block's links, cheapest first, and return the improved labels.
-
-    A label comes back ``pending`` if its node's own links lie in another block.
-    """
-    outgoing, foreign = defaultdict(list), set()
-    for link in links.to_pylist():
-        outgoing[link["src"]].append((link["dst"], link["cost"]))
-        if link["leaves_block"]:
-            foreign.add(link["dst"])
-    known = labels.to_pylist()
-    best = {label["node"]: (label["cost"], label["hops"]) for label in known}
-    queue = sorted((best[label["node"]], label["node"]) for label in known if label["pending"])
-    improved = {}
-    while queue:
-        (cost, hops), node = heapq.heappop(queue)
-        if (cost, hops) > best[node]:
-            continue
-        for target, link_cost in outgoing[node]:
-            offer = (cost + link_cost, hops + 1)
-            if target not in best or offer < best[target]:
-                best[target] = offer
-                improved[target] = {"node": target, "cost": offer[0], "hops": offer[1], "pending": target in foreign}
-                heapq.heappush(queue, (offer, target))
-    schema = pa.schema({"node": pa.string(), "cost": pa.int64(), "hops": pa.int32(), "pending": pa.bool_()})
-    return pa.Table.from_pylist(list(improved.values()), schema)

@@ -7,11 +7,11 @@ from functools import partial, reduce
 from itertools import count
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators import graph_blocks
-from tallyway.operators.joins import lookup_join
+from tallyway.operators.joins import broadcast_within, lookup_join
 from tallyway.operators.summaries import checkpoint_and_count, observe_during
 from tallyway.sources.storage import checkpointed, staged
 
@@ -56,32 +56,21 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     return components
 
 
-def shortest_paths(links: DataFrame, source: str, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def shortest_paths(links: DataFrame, source: str) -> DataFrame:
     """The least ``cost`` from ``source`` to every reachable ``node``, and the fewest ``hops`` at that cost.
 
-    Links have a non-negative integer ``cost``, and no node may have more than ``block_edges`` of them. They
-    are hashed by their source into blocks of about that size. In each pass every block extends routes as far
-    as its own links go, and hands the routes that leave it to the next pass.
+    Links have a non-negative integer ``cost``. Each pass joins the nodes that just improved to their links,
+    until none improves.
     """
-    links, link_count = checkpoint_and_count(links.selectExpr("src", "dst", "bigint(cost) AS cost"))
-    blocks = link_count // block_edges + 1
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), blocks)
-
-    link_blocks = links.withColumn("leaves_block", block_of("src") != block_of("dst")).groupBy(block_of("src"))
-    labels = links.sparkSession.sql("SELECT ? AS node, 0L AS cost, 0 AS hops, true AS pending", [source])
-    pending = 1
-    while pending:
-        offers = (
-            labels.groupBy(block_of("node"))
-            .cogroup(link_blocks)
-            .applyInArrow(graph_blocks.extend_routes, "node string, cost bigint, hops int, pending boolean")
-        )
-        candidates = labels.withColumn("pending", F.lit(False)).unionByName(offers)
-        best = candidates.groupBy("node").agg(F.min(F.struct("cost", "hops", "pending")).alias("best"))
-        labels, pending = checkpoint_and_count(best.select("node", "best.*"), "pending")
-    return labels.drop("pending")
+    links = broadcast_within(*checkpoint_and_count(links.selectExpr("src AS node", "dst", "bigint(cost) AS toll")))
+    labels = links.sparkSession.sql("SELECT ? AS node, 0L AS cost, 0 AS hops, true AS improved", [source])
+    improved = 1
+    while improved:
+        offers = labels.where("improved").join(links, "node").selectExpr("dst", "cost + toll", "hops + 1", "true")
+        candidates = labels.withColumn("improved", F.lit(False)).union(offers)
+        best = candidates.groupBy("node").agg(F.min(F.struct("cost", "hops", "improved")).alias("best"))
+        labels, improved = checkpoint_and_count(best.select("node", "best.*"), "improved")
+    return labels.drop("improved")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

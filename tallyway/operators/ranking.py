@@ -95,8 +95,10 @@ def draw_per_group(
     )
 
 
-def lower_medians(rows: DataFrame, group: Sequence[str], value: str, median: str, size: str) -> DataFrame:
-    """Each group's ``size`` and exact lower ``median``: the value at place ceil(size / 2).
+def exact_percentiles(
+    rows: DataFrame, group: Sequence[str], value: str, percent: int, name: str, size: str
+) -> DataFrame:
+    """Each group's ``size`` and, as ``name``, its value at place ceil(size * percent / 100).
 
     Works on a histogram, so a task sees each distinct value of a group once, however often it occurs.
     """
@@ -105,6 +107,11 @@ def lower_medians(rows: DataFrame, group: Sequence[str], value: str, median: str
         rows.groupBy(*group, value)
         .count()
         .withColumns({"_reached": F.sum("count").over(whole.orderBy(value)), size: F.sum("count").over(whole)})
-        .where(f"2 * _reached >= {size} AND 2 * (_reached - count) < {size}")
-        .select(*group, size, F.col(value).alias(median))
+        .where(f"100 * _reached >= {percent} * {size} AND 100 * (_reached - count) < {percent} * {size}")
+        .select(*group, size, F.col(value).alias(name))
     )
+
+
+def lower_medians(rows: DataFrame, group: Sequence[str], value: str, median: str, size: str) -> DataFrame:
+    """Each group's ``size`` and exact lower ``median``."""
+    return exact_percentiles(rows, group, value, 50, median, size)

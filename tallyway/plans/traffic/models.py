@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -35,7 +35,9 @@ def volume_forecast(
     first_hour = 24 * epoch_day(first_day)
     forecast_hour = first_hour + 24 * training_days
     last_hour = forecast_hour + 24 * forecast_days - 1
-    counts = timed(passages).groupBy("area_id", floor_div("seconds", HOUR_SECONDS).alias("hour")).count()
+    end_day = first_day + timedelta(days=training_days + forecast_days)
+    in_range = passages.where(f"action_time >= '{first_day}' AND action_time < '{end_day}'")
+    counts = timed(in_range).groupBy("area_id", floor_div("seconds", HOUR_SECONDS).alias("hour")).count()
     hours = (
         areas.selectExpr("area_id", f"explode(sequence({first_hour}L, {last_hour}L)) AS hour")
         .join(counts, ["area_id", "hour"], "left")

@@ -13,6 +13,7 @@ from tallyway.plans.traffic.convoys import ConvoySearch
 from tallyway.plans.traffic.passages import FIELDS, filter_area, normalize
 from tallyway.plans.traffic.reports import CarSample, ListedCars, MonitorFlow, TrafficInputs
 from tallyway.sources.archives import restored_folder
+from tallyway.sources.jdbc import Database
 from tallyway.sources.tables import read_table, read_tables
 from tallyway.sources.warehouse import Warehouse
 
@@ -105,6 +106,14 @@ def area_top_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.top_roads_table(warehouse).read()
 
 
+def database_area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy tasks and areas into a database, run its area tasks, and return their passages with its area names."""
+    inputs, database = TrafficInputs.read(spark, data_dir), Database.scratch(spark)
+    database.append(inputs.tasks, "task")
+    database.append(inputs.areas, "area_info")
+    return jobs.run_area_traffic(inputs, database, Warehouse.scratch(spark))
+
+
 def route_conversion(spark: SparkSession, data_dir: str, task_id: int | None = None) -> DataFrame:
     """How traffic converts from one monitor to the next along one task's route, by default every task's."""
     requests, passages = read_tables(spark, data_dir, "tasks", "passages")
@@ -119,9 +128,9 @@ def hourly_cars(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cars each sampling task may draw in each hour, including the hours that get none."""
     requests, passages = read_tables(spark, data_dir, "tasks", "passages")
-    in_range = tasks.for_tasks(passages, tasks.runnable_tasks(requests, "extract"), "extract_num")
-    by = ["task_id", "extract_num"]
-    return sampling.sample_quotas(sampling.hourly_cars(in_range, by), F.col("extract_num"), by).drop("extract_num")
+    chosen = tasks.runnable_tasks(requests, "extract")
+    hourly = sampling.hourly_cars_by_task(chosen.within_dates(passages), chosen.calendar(passages, "extract_num"))
+    return sampling.sample_quotas(hourly, F.col("extract_num"), ["task_id", "extract_num"]).drop("extract_num")
 
 
 def random_car_extract(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -172,6 +181,11 @@ def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return speeds.speed_percentiles(read_table(spark, data_dir, "passages"))
 
 
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long traffic at each monitor ran well below its own free-flow speed."""
+    return speeds.congestion_episodes(read_table(spark, data_dir, "passages"))
+
+
 def road_speed_average_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's mean speed, merged from stored daily sums and counts."""
     warehouse = Warehouse.scratch(spark)
@@ -184,6 +198,11 @@ def car_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.car_tracks(read_table(spark, data_dir, "passages"))
 
 
+def car_track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every car's track in segments of a thousand passages, for tracks too long to be one value."""
+    return tracks.track_segments(read_table(spark, data_dir, "passages"))
+
+
 def slot_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who passed each monitor in every five-minute slot."""
     return tracks.slot_roster(read_table(spark, data_dir, "passages"))
@@ -210,6 +229,11 @@ def monitor_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.monitor_transitions(read_table(spark, data_dir, "passages"))
 
 
+def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The much-travelled routes of any length."""
+    return routes.frequent_routes(read_table(spark, data_dir, "passages"))
+
+
 def quickest_routes(spark: SparkSession, data_dir: str, origin: str = "0001") -> DataFrame:
     """The quickest route from the main checkpoint to every other, by the travel times seen in tracks."""
     return routes.quickest_routes(routes.road_links(read_table(spark, data_dir, "passages")), origin)
@@ -233,6 +257,6 @@ def traffic_volume_forecast(
     return models.volume_forecast(passages, known_areas, first_day, training_days, forecast_days=3)
 
 
-def driving_style_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def driver_speed_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Cars grouped into four driving styles by their mix of speed bands."""
     return models.driving_styles(models.speed_mixes(read_table(spark, data_dir, "passages")), seed=seed)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyway.operators.joins import broadcast_within
 from tallyway.plans.traffic import areas, encounters, monitors, sampling, speeds, tracks
 from tallyway.plans.traffic.passages import FIELDS, filter_cars
-from tallyway.plans.traffic.tasks import for_tasks, runnable_tasks, task_table, with_each_task
-from tallyway.sources.storage import checkpointed
+from tallyway.plans.traffic.tasks import for_tasks, runnable_tasks
+from tallyway.sources.jdbc import Database
+from tallyway.sources.storage import checkpointed, staged
 from tallyway.sources.tables import read_tables
 from tallyway.sources.warehouse import Warehouse
 
@@ -37,6 +38,12 @@ class TrafficInputs:
         """The Parquet tables of these names in ``data_dir``."""
         return cls(*read_tables(spark, data_dir, "tasks", "passages", "cameras", "areas"))
 
+    def with_database(self, database: Database) -> TrafficInputs:
+        """These inputs with the tables ``task`` and ``area_info`` of a relational database, each read once."""
+        spark = self.passages.sparkSession
+        tasks, known_areas = (staged(database.read(spark, name)) for name in ("task", "area_info"))
+        return replace(self, tasks=tasks, areas=known_areas)
+
     def with_loaded_files(self, warehouse: Warehouse) -> TrafficInputs:
         """These inputs with the passages and cameras that ``load_traffic_files`` stored.
 
@@ -64,9 +71,11 @@ class MonitorFlow:
 
     def state(self) -> DataFrame:
         """Camera health totals: one row per task, even if it has no passages or the registry is empty."""
-        registered = with_each_task(monitors.registered_cameras(self.inputs.cameras), self.tasks)
+        every_task = self.tasks.rows.select(_TASK)
+        # Each task reports on every registered camera, so these pairs are the size of the result.
+        registry = monitors.registered_cameras(self.inputs.cameras)
+        registered = registry.crossJoin(broadcast_within(every_task, len(self.tasks)))
         totals = monitors.monitor_state(monitors.monitor_health(self.cameras_seen, registered, _TASK), _TASK)
-        every_task = task_table(self.passages.sparkSession, self.tasks)
         return every_task.join(totals, _TASK, "left").fillna(0).fillna("")
 
     def top_monitors(self) -> DataFrame:
@@ -76,7 +85,7 @@ class MonitorFlow:
 
     def top_monitor_details(self) -> DataFrame:
         """All passages at the ``top_monitors``."""
-        top = broadcast_within(self.top_monitors(), sum(task.top_num for task in self.tasks))
+        top = broadcast_within(self.top_monitors(), self.tasks.sizes["top_num"])
         return self.passages.join(top, [*_TASK, "monitor_id"], "left_semi").select(_DETAILS)
 
     def top_speed_monitors(self, count: int = 5) -> DataFrame:
@@ -109,12 +118,13 @@ class CarSample:
 
     def __init__(self, inputs: TrafficInputs, task_id: int | None = None, seed: int = 0) -> None:
         self.tasks = runnable_tasks(inputs.tasks, "extract", task_id)
-        passages = for_tasks(inputs.passages, self.tasks, "extract_num")
+        in_range = self.tasks.within_dates(inputs.passages)
+        calendar = self.tasks.calendar(inputs.passages, "extract_num")
         by = [*_TASK, "extract_num"]
-        draws = sampling.sample_cars(sampling.hourly_cars(passages, by), F.col("extract_num"), seed, by)
+        draws = sampling.sample_cars(sampling.hourly_cars_by_task(in_range, calendar), F.col("extract_num"), seed, by)
         self.draws = checkpointed(draws.drop("extract_num"))
-        drawn = broadcast_within(self.draws, sum(task.extract_num for task in self.tasks))
-        self.passages = filter_cars(passages, drawn, _TASK)
+        drawn = broadcast_within(self.draws, self.tasks.sizes["extract_num"])
+        self.passages = filter_cars(in_range.join(calendar, "pass_date"), drawn, _TASK)
 
     def details(self) -> DataFrame:
         """The drawn cars' passages over the whole date range, once each."""
@@ -127,9 +137,8 @@ class ListedCars:
     def __init__(self, inputs: TrafficInputs, task_id: int | None = None) -> None:
         self.tasks = runnable_tasks(inputs.tasks, "companion", task_id)
         self.in_range = for_tasks(inputs.passages, self.tasks)
-        lists = task_table(self.in_range.sparkSession, self.tasks, "cars")
-        plates = lists.selectExpr("task_id", "explode(cars) AS car")
-        self.cars = broadcast_within(plates, sum(len(task.cars) for task in self.tasks))
+        plates = self.tasks.rows.selectExpr("task_id", "explode(cars) AS car")
+        self.cars = broadcast_within(plates, self.tasks.sizes["cars"])
 
     def passages(self) -> DataFrame:
         """The listed cars' passages."""

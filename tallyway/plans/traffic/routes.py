@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +11,12 @@ from tallyway.operators.graphs import shortest_paths
 from tallyway.operators.joins import broadcast_within
 from tallyway.operators.ranking import lower_medians
 from tallyway.operators.sequences import Sequences
-from tallyway.plans.traffic.passages import timed, with_readable_plate
-from tallyway.plans.traffic.tasks import Task, tag_with_tasks, task_table, within_dates_of
+from tallyway.operators.summaries import checkpoint_and_count
+from tallyway.plans.traffic.passages import by_car, timed, with_readable_plate
+from tallyway.plans.traffic.tasks import Tasks
+from tallyway.sources.storage import checkpointed
+
+_STOPS_PER_PASS = 6
 
 
 def _newest_first(passages: DataFrame, *columns: str) -> Sequences:
@@ -35,17 +39,18 @@ def moves(passages: DataFrame) -> DataFrame:
     )
 
 
-def route_conversion(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+def route_conversion(passages: DataFrame, tasks: Tasks) -> DataFrame:
     """For each step of each task's route, how often tracks run through the route up to that step.
 
     Occurrences are consecutive and may overlap. ``rate`` is their share of the previous step's; it is null
     at the first step and once nothing is left.
     """
-    routes = task_table(passages.sparkSession, tasks, "road_flow")
-    longest = max((len(task.road_flow) for task in tasks), default=1)
+    routes = tasks.rows.select("task_id", "road_flow")
+    longest = max(tasks.sizes["longest_route"], 1)
+    calendar = tasks.calendar(passages)
     ahead = (
-        _newest_first(within_dates_of(passages, tasks), "pass_date")
-        .subdivide(lambda rows: tag_with_tasks(rows, tasks), ["task_id"])
+        _newest_first(tasks.within_dates(passages), "pass_date")
+        .subdivide(lambda rows: rows.join(calendar, "pass_date"), ["task_id"])
         .with_trail("ahead", "monitor_id", longest)
         .rows()
     )
@@ -82,6 +87,47 @@ def monitor_transitions(passages: DataFrame) -> DataFrame:
     return rated.where("to_monitor IS NOT NULL")
 
 
+def frequent_routes(passages: DataFrame, gap_seconds: int = 1_800, one_trip_in: int = 1_000) -> DataFrame:
+    """The routes of any length that at least two trips take, and at least one trip in ``one_trip_in``.
+
+    A pause over the gap starts a trip, and consecutive passages at one monitor are one stop. Routes grow
+    backwards by a few stops a pass, and only the occurrences of frequent ones grow further.
+    """
+    usable = with_readable_plate(passages).where(~F.col("monitor_id").contains(","))
+    opens = F.expr(f"coalesce(seconds - before > {gap_seconds}, true)")
+    stops, trip_count = checkpoint_and_count(
+        by_car(usable, ["monitor_id"])
+        .with_previous(before="seconds", came_from="monitor_id")
+        .transform(lambda rows: rows.withColumn("opens", opens).where("opens OR monitor_id != came_from"))
+        .with_running_sum("trip", F.expr("int(opens)"))
+        .with_running_sum("place", F.lit(1))
+        .with_trail("trail", F.struct("trip", "monitor_id"), _STOPS_PER_PASS)
+        .rows()
+        .selectExpr("car", "trip", "place", "opens", "filter(trail, stop -> stop.trip = trip).monitor_id AS trail"),
+        "opens",
+    )
+    found, growing, known = [], stops, 1
+    while True:
+        longest = _STOPS_PER_PASS * (len(found) + 1)
+        taken = (
+            growing.where(F.size("trail") > known)
+            .selectExpr("*", f"explode(sequence({known + 1}, size(trail))) AS stops")
+            .selectExpr("*", "array_join(reverse(slice(trail, 1, stops)), ',') AS route")
+        )
+        per_car = taken.groupBy("route", "stops", "car").agg(F.count_distinct("trip").alias("trips"))
+        counts = per_car.groupBy("route", "stops").agg(F.sum("trips").alias("trips"), F.count("*").alias("cars"))
+        frequent = counts.where(f"trips >= 2 AND trips * {one_trip_in} >= {trip_count}")
+        frequent, unfinished = checkpoint_and_count(frequent, f"stops = {longest}")
+        found.append(frequent)
+        if not unfinished:
+            return reduce(DataFrame.union, found)
+        open_ended = broadcast_within(frequent.where(f"stops = {longest}").select("route"), unfinished)
+        ends = taken.where(f"stops = {longest}").join(open_ended, "route", "left_semi")
+        earlier = ends.selectExpr("car", "trip", f"place - {_STOPS_PER_PASS} AS place", "trail AS later")
+        extended = earlier.join(stops, ["car", "trip", "place"]).withColumn("trail", F.concat("later", "trail"))
+        growing, known = checkpointed(extended.drop("later")), longest
+
+
 def road_links(passages: DataFrame, longest_seconds: int = 1_800, least_percent: int = 1) -> DataFrame:
     """The road network as tracks reveal it, with each link's median travel time.
 

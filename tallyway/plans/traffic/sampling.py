@@ -11,11 +11,19 @@ from tallyway.operators.ranking import draw_per_group
 from tallyway.plans.traffic.passages import timed
 from tallyway.sources.storage import checkpointed
 
+_DATE_HOUR = "left(action_time, 10) || '_' || substr(action_time, 12, 2) AS date_hour"
 
-def hourly_cars(passages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+
+def hourly_cars(passages: DataFrame) -> DataFrame:
     """The distinct cars of each ``date_hour`` (``yyyy-MM-dd_HH``), by the time of the passage."""
-    date_hour = "left(action_time, 10) || '_' || substr(action_time, 12, 2) AS date_hour"
-    return timed(passages.where("car IS NOT NULL")).selectExpr(*by, date_hour, "car").distinct()
+    return timed(passages.where("car IS NOT NULL")).selectExpr(_DATE_HOUR, "car").distinct()
+
+
+def hourly_cars_by_task(passages: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``hourly_cars`` for each task of a calendar. Passages are parsed and shuffled once, before tasks come in."""
+    hours = timed(passages.where("car IS NOT NULL")).groupBy(F.expr(_DATE_HOUR), "car")
+    filed = hours.agg(F.explode(F.collect_set("pass_date")).alias("pass_date"))
+    return filed.join(calendar, "pass_date").drop("pass_date").distinct()
 
 
 def sample_quotas(hourly: DataFrame, size: int | Column, by: Sequence[str] = ()) -> DataFrame:

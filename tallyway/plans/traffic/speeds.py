@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyway.functions.times import floor_div
+from tallyway.operators.joins import lookup_join
 from tallyway.operators.projection import with_computed
-from tallyway.operators.ranking import number_rows, top_per_group
-from tallyway.plans.traffic.passages import parse_speed
+from tallyway.operators.ranking import exact_percentiles, number_rows, top_per_group
+from tallyway.plans.traffic.passages import SLOT_SECONDS, parse_speed, timed
 
 # The speed bands in km/h, slowest first. A negative speed is in none.
 BANDS = {
@@ -63,3 +65,30 @@ def speed_percentiles(passages: DataFrame, rank_error: float = 0.001) -> DataFra
         .where("n > 0")
         .selectExpr("monitor_id", "n", "p[0] AS p50", "p[1] AS p85", "p[2] AS p99")
     )
+
+
+def congestion_episodes(passages: DataFrame, below_percent: int = 70, least_passages: int = 3) -> DataFrame:
+    """The runs of five-minute slots in which a monitor's mean speed is below a share of its ``free_speed``.
+
+    That is the monitor's exact 85th percentile. Windows see only histograms and slots, never passages.
+    """
+    located = timed(passages.where("monitor_id IS NOT NULL"))
+    measured = with_computed(located, "speed", parse_speed(signed=False)).where("speed IS NOT NULL")
+    free = exact_percentiles(measured, ["monitor_id"], "speed", 85, "free_speed", "measured")
+    slots = measured.groupBy("monitor_id", floor_div("seconds", SLOT_SECONDS).alias("slot")).agg(
+        F.count("*").alias("n"), F.sum("speed").alias("total")
+    )
+    return (
+        lookup_join(slots.where(F.col("n") >= least_passages), free, ["monitor_id"])
+        .where(f"100 * total < {below_percent} * n * free_speed")
+        .withColumn("run", F.col("slot") - F.row_number().over(Window.partitionBy("monitor_id").orderBy("slot")))
+        .groupBy("monitor_id", "run")
+        .agg(
+            F.timestamp_seconds(F.min("slot") * SLOT_SECONDS).alias("start_time"),
+            F.timestamp_seconds((F.max("slot") + 1) * SLOT_SECONDS).alias("end_time"),
+            F.max("free_speed").alias("free_speed"),
+            F.sum("n").alias("passage_count"),
+            (F.sum("total") / F.sum("n")).alias("avg_speed"),
+        )
+        .drop("run")
+    )

@@ -377,3 +377,52 @@ SELECT car, min(other) AS group_id, count(*) AS group_size,
        (SELECT count(*) FROM links WHERE links.car = reach.car) AS linked_cars
 FROM reach GROUP BY car
 """
+
+DATABASE_AREA_TRAFFIC = f"""
+WITH {_in_range("area_roads", "task_id")}
+SELECT task_id, passage_id, area_id, area_name, road_id, monitor_id, car FROM in_range JOIN areas USING (area_id)
+"""
+
+CAR_TRACK_SEGMENTS = f"""
+WITH {_TYPED},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY car ORDER BY seconds, passage_id) AS place
+    FROM typed WHERE car IS NOT NULL AND monitor_id IS NOT NULL AND seconds IS NOT NULL
+)
+SELECT car, (place + 999) // 1000 AS segment_no, string_agg(monitor_id, ',' ORDER BY place) AS track,
+       count(*) AS passage_count
+FROM numbered GROUP BY ALL
+"""
+
+CONGESTION_EPISODES = f"""
+WITH {_TYPED},
+measured AS (FROM typed WHERE monitor_id IS NOT NULL AND seconds IS NOT NULL AND kmh IS NOT NULL AND speed[1] <> '-'),
+free AS (SELECT monitor_id, list_sort(list(kmh))[(85 * count(*) + 99) // 100] AS free_speed FROM measured GROUP BY 1),
+jammed AS (
+    SELECT monitor_id, free_speed, time_bucket(INTERVAL 5 MINUTE, moment) AS slot, count(*) AS n, sum(kmh) AS total
+    FROM measured JOIN free USING (monitor_id) GROUP BY ALL HAVING n >= 3 AND 10 * total < 7 * n * free_speed
+),
+runs AS (SELECT *, epoch(slot) - 300 * row_number() OVER (PARTITION BY monitor_id ORDER BY slot) AS run FROM jammed)
+SELECT monitor_id, min(slot) AS start_time, max(slot) + INTERVAL 5 MINUTE AS end_time, free_speed,
+       sum(n)::BIGINT AS passage_count, sum(total) / sum(n) AS avg_speed
+FROM runs GROUP BY monitor_id, free_speed, run
+"""
+
+FREQUENT_ROUTES = f"""
+WITH {_TYPED},
+marked AS (
+    SELECT *, coalesce(seconds - lag(seconds) OVER track > 1800, true) AS opens, lag(monitor_id) OVER track AS before
+    FROM typed WHERE car <> '无牌' AND NOT contains(monitor_id, ',') AND seconds IS NOT NULL
+    WINDOW track AS (PARTITION BY car ORDER BY seconds, passage_id)
+),
+halts AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY car ORDER BY seconds, passage_id) AS trip
+    FROM marked WHERE opens OR monitor_id <> before
+),
+journeys AS (SELECT car, trip, list(monitor_id ORDER BY seconds, passage_id) AS way FROM halts GROUP BY ALL),
+starts AS (SELECT *, unnest(range(1, len(way))) AS head FROM journeys),
+taken AS (SELECT *, unnest(range(head + 1, len(way) + 1)) AS tail FROM starts)
+SELECT array_to_string(way[head:tail], ',') AS route, (tail - head + 1)::INT AS stops,
+       count(DISTINCT (car, trip)) AS trips, count(DISTINCT car) AS cars
+FROM taken GROUP BY 1, 2 HAVING trips >= 2 AND 1000 * trips >= (SELECT count(*) FROM journeys)
+"""

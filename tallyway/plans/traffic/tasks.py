@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.operators.projection import with_each
-from tallyway.plans.traffic.passages import filter_dates
+from tallyway.functions.text import sql_literal
+from tallyway.operators.joins import broadcast_within
+from tallyway.operators.projection import with_computed
+from tallyway.operators.summaries import checkpoint_and_count
 
 # Each parameter's key in a task's JSON object, and its type.
 PARAMETERS = {
@@ -28,7 +30,18 @@ REQUIRED_PARAMETERS = {
     "extract": ("extract_num",),
     "companion": ("cars",),
 }
-MOST_TASKS_PER_RUN = 10_000
+
+_DATE_SPANS = 64
+_SPAN_ENDS = (("min", "start"), ("max", "end"))
+_IDS_PER_PAGE = 1_000
+# Measures of a set of tasks, which bound what is derived from it: how each is aggregated, and of what.
+_MEASURES = {
+    "tasks": (sum, "1"),
+    "top_num": (sum, "top_num"),
+    "extract_num": (sum, "extract_num"),
+    "cars": (sum, "array_size(cars)"),
+    "longest_route": (max, "array_size(road_flow)"),
+}
 
 # How the text of a parameter is read as each type.
 _READERS = {
@@ -38,33 +51,24 @@ _READERS = {
 }
 
 
-@dataclass(frozen=True)
-class Task:
-    """The parameters of one request. Both dates are included, and they are compared as text."""
-
-    task_id: int
-    start_date: str
-    end_date: str
-    top_num: int | None = None
-    extract_num: int | None = None
-    road_flow: Sequence[str] | None = None
-    cars: Sequence[str] | None = None
-
-
 def task_parameters(tasks: DataFrame) -> DataFrame:
     """Turn each task's JSON object of string arrays into typed columns, null where it gives nothing.
 
     Only an array's first element counts, and only if it is text. Of a repeated key the last counts.
     """
     keys = ", ".join(f"{key}: variant" for key, _ in PARAMETERS.values())
-    # The parser stops after the first value. Inside brackets, junk that follows the object is an error.
+    # The parser ignores what follows a value. So the text has to parse between two seals that hold its own
+    # hash, which it cannot supply itself.
+    seal = """'{"seal": "' || sha2(task_param, 256) || '"}'"""
     document = F.from_json(
-        F.expr("""'{"given": [' || task_param || ']}'"""),
-        f"given array<struct<{keys}>>, broken string",
-        {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"},
+        F.expr(f"""'{{"given": [' || {seal} || ',' || task_param || ',' || {seal} || ']}}'"""),
+        f"given array<struct<{keys}, seal: variant>>, broken string",
+        {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    documents = tasks.select("task_id", document.alias("document")).selectExpr(
-        "task_id", "if(document.broken IS NULL AND size(document.given) = 1, document.given[0], NULL) AS given"
+    sealed = " AND ".join(f"string(get(document.given, {end}).seal) = sha2(task_param, 256)" for end in (0, 2))
+    whole = f"document.broken IS NULL AND size(document.given) = 3 AND {sealed}"
+    documents = with_computed(tasks, "document", document).selectExpr(
+        "task_id", f"if({whole}, document.given[1], NULL) AS given"
     )
     firsts = (f"try_variant_get(given.{key}, '$[0]') AS {name}" for name, (key, _) in PARAMETERS.items())
     texts = (f"if(schema_of_variant({name}) = 'STRING', string({name}), NULL) AS {name}" for name in PARAMETERS)
@@ -72,46 +76,63 @@ def task_parameters(tasks: DataFrame) -> DataFrame:
     return documents.selectExpr("task_id", *firsts).selectExpr("task_id", *texts).selectExpr("task_id", *typed)
 
 
-def runnable_tasks(tasks: DataFrame, task_type: str, task_id: int | None = None) -> list[Task]:
-    """The tasks of one type that give all their parameters: all of them, or only the one with ``task_id``.
+@dataclass(frozen=True)
+class Tasks:
+    """Any number of requests, as ``rows`` of ``task_parameters``. Dates are compared as text, both included.
 
-    Parameters are read before the plan is built, so that their date ranges can prune the scan.
+    ``spans`` are a few date ranges that cover those of all tasks, and ``sizes`` has their measures.
     """
-    chosen = tasks.where(F.col("task_type") == task_type)
-    if task_id is not None:
-        chosen = chosen.where(F.col("task_id") == task_id)
-    complete = task_parameters(chosen).dropna(subset=["start_date", "end_date", *REQUIRED_PARAMETERS[task_type]])
-    rows = complete.take(MOST_TASKS_PER_RUN + 1)
-    if len(rows) > MOST_TASKS_PER_RUN:
-        raise ValueError(f"more than {MOST_TASKS_PER_RUN} {task_type} tasks: run them in groups or by id")
-    return [Task(**row.asDict()) for row in sorted(rows, key=lambda row: row.task_id)]
 
+    rows: DataFrame
+    spans: Sequence[tuple[str, str]]
+    sizes: Mapping[str, int]
 
-def with_each_task(rows: DataFrame, tasks: Sequence[Task], *parameters: str) -> DataFrame:
-    """Repeat every row for each task, with its ``task_id`` and the named parameters."""
-    types = {"task_id": "bigint"} | {name: PARAMETERS[name][1] for name in parameters}
-    settings = [{name: getattr(task, name) for name in types} for task in tasks]
-    return with_each(rows, settings, ", ".join(f"{name}: {data_type}" for name, data_type in types.items()))
+    def __len__(self) -> int:
+        return self.sizes["tasks"]
 
+    def id_pages(self) -> Iterator[list[int]]:
+        """The ids in ascending order, a bounded number at a time."""
+        remaining = self.rows.select("task_id")
+        for _ in range(0, len(self), _IDS_PER_PAGE):
+            ids = [row.task_id for row in remaining.orderBy("task_id").take(_IDS_PER_PAGE)]
+            yield ids
+            remaining = self.rows.select("task_id").where(F.col("task_id") > ids[-1])
 
-def task_table(spark: SparkSession, tasks: Sequence[Task], *parameters: str) -> DataFrame:
-    """One row per task, with its ``task_id`` and the named parameters."""
-    return with_each_task(spark.range(1, numPartitions=1), tasks, *parameters).drop("id")
+    def within_dates(self, passages: DataFrame) -> DataFrame:
+        """The passages in the ``spans``, as a filter that prunes the scan."""
+        ranges = (f"pass_date BETWEEN {sql_literal(start)} AND {sql_literal(end)}" for start, end in self.spans)
+        return passages.where(" OR ".join(ranges) or "false")
 
+    def calendar(self, passages: DataFrame, *parameters: str) -> DataFrame:
+        """Each ``pass_date`` of the passages with every ``task_id`` whose dates hold it, and the named parameters.
 
-def within_dates_of(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """The passages from the tasks' earliest start to their latest end, as a filter that prunes the scan."""
-    if not tasks:
-        return passages.where("false")
-    return filter_dates(passages, min(task.start_date for task in tasks), max(task.end_date for task in tasks))
+        A date between two others starts with all that those have in common, which makes this an equi-join.
+        """
+        dates = self.within_dates(passages).select("pass_date").distinct()
+        stems = "explode(array_distinct(transform(sequence(0, 10), n -> left(pass_date, n)))) AS stem"
+        shared = "array_max(filter(sequence(0, 10), n -> left(start_date, n) = left(end_date, n)))"
+        ranges = broadcast_within(self.rows.selectExpr("*", f"left(start_date, {shared}) AS stem"), len(self))
+        held = dates.selectExpr("*", stems).join(ranges, "stem").where("pass_date BETWEEN start_date AND end_date")
+        return broadcast_within(*checkpoint_and_count(held.select("pass_date", "task_id", *parameters)))
 
 
-def tag_with_tasks(passages: DataFrame, tasks: Sequence[Task], *parameters: str) -> DataFrame:
-    """Each passage once for every task whose dates hold it, with the ``task_id`` and the named parameters."""
-    tagged = with_each_task(passages, tasks, "start_date", "end_date", *parameters)
-    return tagged.where("pass_date BETWEEN start_date AND end_date").drop("start_date", "end_date")
+def runnable_tasks(tasks: DataFrame, task_type: str, task_id: int | None = None) -> Tasks:
+    """The tasks of one type that give all their parameters: all of them, or only the one with ``task_id``.
+
+    They are summed up by the month that they start in, so that their dates can prune the scan.
+    """
+    chosen = tasks.where(F.col("task_type") == task_type)
+    if task_id is not None:
+        chosen = chosen.where(F.col("task_id") == task_id)
+    complete = task_parameters(chosen).dropna(subset=["start_date", "end_date", *REQUIRED_PARAMETERS[task_type]])
+    dates = [f"{how}(if(start_date <= end_date, {end}_date, NULL)) AS {end}" for how, end in _SPAN_ENDS]
+    measures = [f"coalesce({how.__name__}({value}), 0) AS {name}" for name, (how, value) in _MEASURES.items()]
+    by_month = complete.groupBy(F.expr(f"pmod(hash(left(start_date, 7)), {_DATE_SPANS})"))
+    groups = by_month.agg(*map(F.expr, dates + measures)).collect()
+    sizes = {name: how([0, *(group[name] for group in groups)]) for name, (how, _) in _MEASURES.items()}
+    return Tasks(complete, sorted((group.start, group.end) for group in groups if group.start), sizes)
 
 
-def for_tasks(passages: DataFrame, tasks: Sequence[Task], *parameters: str) -> DataFrame:
-    """The tagged passages of several tasks, from a single scan of the dates in question."""
-    return tag_with_tasks(within_dates_of(passages, tasks), tasks, *parameters)
+def for_tasks(passages: DataFrame, tasks: Tasks, *parameters: str) -> DataFrame:
+    """Each passage once for every task whose dates hold it. Other tasks cost a passage nothing."""
+    return tasks.within_dates(passages).join(tasks.calendar(passages, *parameters), "pass_date")

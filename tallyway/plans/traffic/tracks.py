@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.functions.text import sorted_join
 from tallyway.functions.times import floor_to, format_seconds, parse_seconds
 from tallyway.operators.ranking import top_per_group
 from tallyway.operators.sequences import Sequences
@@ -18,7 +19,7 @@ _SLOT_PATTERN = "yyyy-MM-dd HH:mm"
 def car_tracks(passages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each car's monitors in time order as comma-separated text, with the ``pass_date`` of its last passage.
 
-    A track is one value, and Spark limits a value to 2 GB. Put a day column in ``by`` if a plate can have
+    A track is one value, and Spark limits a value to 2 GB. Use ``track_segments`` if a plate can have
     hundreds of millions of passages.
     """
     totals = {"last": (F.max, F.struct("seconds", "passage_id", "pass_date")), "passage_count": (F.sum, F.lit(1))}
@@ -28,6 +29,14 @@ def car_tracks(passages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def track_segments(passages: DataFrame, segment_passages: int = 1_000) -> DataFrame:
+    """``car_tracks`` in segments of bounded length, numbered from 1. No task or value holds a whole long track."""
+    numbered = by_car(passages.where("monitor_id IS NOT NULL"), ["monitor_id"]).with_running_sum("place", F.lit(1))
+    segment = F.expr(f"(place - 1) div {segment_passages} + 1 AS segment_no")
+    track = sorted_join("monitor_id", ",", by="place")
+    return numbered.rows().groupBy("car", segment).agg(track.alias("track"), F.count("*").alias("passage_count"))
+
+
 def monitor_cohort(passages: DataFrame, monitor_id: str, size: int = 20, by: Sequence[str] = ()) -> DataFrame:
     """The ``size`` smallest plates with a timed passage at the monitor."""
     at_monitor = passages.where((F.col("monitor_id") == monitor_id) & F.col("car").isNotNull())

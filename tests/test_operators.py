@@ -133,8 +133,7 @@ def test_components_of_a_long_chain_a_hub_and_small_islands(spark):
     assert sorted(components.values()) == sorted([sorted(chain), sorted(hub), ["", "x"], ["self"]])
 
 
-@pytest.mark.parametrize("block_edges", [25, 1000])
-def test_shortest_paths_equal_repeated_relaxation(spark, block_edges):
+def test_shortest_paths_equal_repeated_relaxation(spark):
     random = Random(4)
     links = [(str(random.randrange(25)), str(random.randrange(30)), random.randrange(4)) for _ in range(80)]
     best = {"0": (0, 0)}
@@ -142,7 +141,7 @@ def test_shortest_paths_equal_repeated_relaxation(spark, block_edges):
         if src in best:
             offer = (best[src][0] + cost, best[src][1] + 1)
             best[dst] = min(best.get(dst, offer), offer)
-    found = graphs.shortest_paths(frame(spark, "src string, dst string, cost int", links), "0", block_edges)
+    found = graphs.shortest_paths(frame(spark, "src string, dst string, cost int", links), "0")
     assert len(best) > 15
     assert rows_of(found) == sorted((node, *label) for node, label in best.items())
 

@@ -33,6 +33,7 @@ def plan(spark, odd):
     [
         ("top_monitors", "GreaterThanOrEqual(pass_date"),
         ("cars_in_both_areas", "In(area_id"),
+        ("traffic_volume_forecast", "LessThan(action_time,2024-01-15)"),
         ("key_range_scan", "LessThan(row_key,dev|)"),
         ("active_users_by_period", "EqualTo(en,e_pv)"),
         ("database_range_read", "*LessThanOrEqual(ip_start"),

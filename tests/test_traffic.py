@@ -14,8 +14,9 @@ import pytest
 from tallyway.plans.traffic import areas, jobs, monitors, queries, routes, sampling, speeds, sql
 from tallyway.plans.traffic.convoys import ConvoySearch
 from tallyway.plans.traffic.reports import CarSample, MonitorFlow, TrafficInputs
-from tallyway.plans.traffic.tasks import Task, task_parameters
-from tests.support import frame, in_order, rows_of, run_sql
+from tallyway.plans.traffic.tasks import for_tasks, runnable_tasks, task_parameters
+from tallyway.sources.jdbc import Database
+from tests.support import frame, in_order, plan_of, rows_of, run_sql
 
 DAY = "2024-01-01"
 
@@ -40,7 +41,9 @@ def passages(spark, rows):
 )
 def test_route_conversion(spark, track, route, expected):
     seen = passages(spark, [{"monitor_id": monitor} for monitor in track])
-    result = routes.route_conversion(seen, [Task(1, DAY, DAY, road_flow=list(route))])
+    given = json.dumps({"startDate": [DAY], "endDate": [DAY], "roadFlow": [",".join(route)]})
+    requests = frame(spark, "tasks", [{"task_id": 1, "task_type": "route", "task_param": given}])
+    result = routes.route_conversion(seen, runnable_tasks(requests, "route"))
     assert [row[3:] for row in rows_of(result)] == expected
 
 
@@ -48,6 +51,7 @@ def test_broken_json_gives_nothing_but_odd_json_gives_what_it_has(spark):
     whole = '{"topNum": ["1"]}'
     odd_json = ['{"topNum": ["7"], "topNum": ["1"]}', '{"x": 1, "x": {}, "cars": 5, "topNum": ["1", 2]}', f" {whole}\n"]
     broken = [whole[:-1], whole + "}", whole + "x", f"{whole},{whole}", f"[{whole}]", '{"topNum": ["1"], "cars": [x]}']
+    broken += [whole + "]}", whole + '],"x":[1', f'{whole}],"given":[{{}},{whole}', '{"topNum":["1"],"x":NaN}']
     requests = frame(spark, "task_id bigint, task_param string", enumerate(odd_json + broken))
     assert [row[3] for row in rows_of(task_parameters(requests))] == [1] * len(odd_json) + [None] * len(broken)
 
@@ -126,12 +130,12 @@ def inputs(spark):
 
 @pytest.mark.parametrize("task_type", jobs.TASK_JOBS)
 def test_unknown_and_incomplete_tasks_write_nothing(spark, inputs, warehouse, task_type):
-    assert [jobs.TASK_JOBS[task_type](inputs, warehouse, task_id) for task_id in (3, 99)] == [[], []]
+    assert [jobs.TASK_JOBS[task_type](inputs, warehouse, task_id) for task_id in (3, 99)] == [0, 0]
     assert spark.sql(f"SHOW TABLES IN {warehouse.database}").where("NOT isTemporary").isEmpty()
 
 
 def test_monitor_flow_stores_each_task_once(inputs, warehouse):
-    assert [jobs.run_monitor_flow(inputs, warehouse, task_id) for task_id in (None, 2)] == [[1, 2], [2]]
+    assert [jobs.run_monitor_flow(inputs, warehouse, task_id) for task_id in (None, 2)] == [2, 1]
     sizes = {
         "monitor_state": 1,
         "topn_monitor_car_count": 1,
@@ -202,3 +206,41 @@ def test_road_speeds_report_what_was_read_and_skipped(spark, warehouse):
     seen = passages(spark, [{"road_id": "r", "speed": "5"}, {"road_id": "r", "speed": "x"}, {"speed": "7"}])
     assert jobs.store_daily_road_speeds(seen, warehouse) == {"input": 3, "skipped": 1}
     assert rows_of(warehouse.read("road_speed_daily")) == [("r", DAY, 1, 5)]
+
+
+def test_any_number_of_tasks_runs_and_idle_ones_meet_no_passage(spark):
+    day = "string(date_add(DATE '2024-01-01', int(id)))"
+    given = f"to_json(map('startDate', array({day}), 'endDate', array({day}))) AS task_param"
+    tasks = runnable_tasks(spark.range(10_001).selectExpr("id task_id", "'area_roads' task_type", given), "area_roads")
+    seen = passages(spark, [{}, {"pass_date": "2051-05-19"}, {"pass_date": "2024-01-01x"}]).coalesce(1)
+    tagged = for_tasks(seen, tasks).select("task_id", "passage_id")
+    assert rows_of(tagged) == [(0, 0), (10_000, 1)]
+    assert "Generate" not in plan_of(tagged)
+    assert [task_id for page in tasks.id_pages() for task_id in page] == list(range(10_001))
+
+
+def test_the_months_between_two_tasks_are_not_scanned(spark):
+    days = ["2023-01-01", "2023-06-01", DAY]
+    given = [json.dumps({"startDate": [day], "endDate": [day]}) for day in days[::2]]
+    requests = frame(spark, "task_id bigint, task_param string", enumerate(given))
+    tasks = runnable_tasks(requests.selectExpr("*", "'area_roads' AS task_type"), "area_roads")
+    scanned = tasks.within_dates(passages(spark, [{"pass_date": day} for day in days]))
+    assert rows_of(scanned.select("pass_date")) == list(zip(days[::2]))
+
+
+def test_tasks_and_area_names_come_from_the_database(spark, inputs, warehouse):
+    database = Database.scratch(spark)
+    database.append(inputs.tasks, "task")
+    database.append(frame(spark, "areas", [("02", " 南 ")]), "area_info")
+    assert jobs.run_area_traffic(inputs, database, warehouse, 3).isEmpty()
+    assert not warehouse.has_table("area_top_roads")
+    jobs.run_area_traffic(inputs, database, warehouse, 1)
+    assert rows_of(spark.sql("SELECT area_name, car FROM area_traffic")) == [(" 南 ", "A"), (" 南 ", "B")]
+    assert rows_of(warehouse.read("area_top_roads")) == [(1, " 南 ", "r", 2, "0002=2", "D LEVEL")]
+
+
+def test_frequent_routes_grow_to_any_length(spark):
+    way = "abcdefghijklmno"
+    rows = [{"car": car, "monitor_id": monitor} for car in "AB" for monitor in way for _ in range(2)]
+    expected = [(",".join(way[a:b]), b - a, 2, 2) for a in range(15) for b in range(a + 2, 16)]
+    assert rows_of(routes.frequent_routes(passages(spark, rows))) == expected
