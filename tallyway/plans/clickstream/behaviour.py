@@ -33,15 +33,15 @@ def audit_fields(events: DataFrame) -> DataFrame:
     return totals.select(F.inline("rules")).toDF("en", "field_name", "checked", "violations")
 
 
-def order_revenue(events: DataFrame) -> DataFrame:
-    """Orders, paid orders and refunded orders with their amounts, per day, currency and payment type.
+def orders(events: DataFrame) -> DataFrame:
+    """Each ``oid``'s first ``request``, its ``stat_day`` and ``amount``, and whether it is ``paid`` or ``refunded``.
 
     An order's first charge request describes it, and an unreadable amount is 0. One aggregate by order id
     replaces the joins between requests, payments and refunds, so repeats cannot multiply rows.
     """
-    first_request = f"min(if(en = '{CHARGE_REQUEST}', struct(s_time, row_key, cut, pt, cua), NULL)) AS request"
+    first_request = f"min(if(en = '{CHARGE_REQUEST}', struct(s_time, row_key, cut, pt, cua, u_ud), NULL)) AS request"
     amount = parse_number("request.cua", "-?[0-9]{1,9}([.][0-9]+)?", "decimal(18, 2)")
-    orders = (
+    return (
         of_type(events, CHARGE_REQUEST, CHARGE_SUCCESS, REFUND)
         .where("oid IS NOT NULL")
         .groupBy("oid")
@@ -53,12 +53,16 @@ def order_revenue(events: DataFrame) -> DataFrame:
         .where("request IS NOT NULL")
         .withColumns({"stat_day": day_of_millis("request.s_time"), "amount": F.coalesce(amount, F.lit(0))})
     )
+
+
+def order_revenue(events: DataFrame) -> DataFrame:
+    """Orders, paid orders and refunded orders with their amounts, per day, currency and payment type."""
     totals = []
     for name, condition in {"order": "true", "paid": "paid", "refund": "refunded"}.items():
         totals.append(F.expr(f"count_if({condition}) AS {name}_count"))
         totals.append(F.expr(f"CAST(sum(if({condition}, amount, 0)) AS DECIMAL(18, 2)) AS {name}_amount"))
     labels = ("coalesce(request.cut, 'unknown') AS currency", "coalesce(request.pt, 'unknown') AS payment_type")
-    return orders.groupBy("stat_day", *map(F.expr, labels)).agg(*totals)
+    return orders(events).groupBy("stat_day", *map(F.expr, labels)).agg(*totals)
 
 
 def custom_event_stats(events: DataFrame) -> DataFrame:

@@ -63,6 +63,11 @@ class Dimension:
         """The name of the surrogate id, in the dimension and on the facts."""
         return f"{self.name}_id"
 
+    @property
+    def new_id(self) -> str:
+        """SQL for the positive id that a new member gets."""
+        return f"(xxhash64({', '.join(self.key)}) & {2**63 - 1}) | 1"
+
     def table(self, warehouse: Warehouse) -> Table:
         """The stored members."""
         return warehouse.table(f"dimension_{self.name}", f"{self.id_column} bigint, {self.schema}")
@@ -105,12 +110,11 @@ def resolve_ids(warehouse: Warehouse, facts: DataFrame, dimensions: Sequence[Dim
     The facts are computed once. Dimensions without new members are not written to.
     """
     for dimension in dimensions:
-        hashed = f"(xxhash64({', '.join(dimension.key)}) & {2**63 - 1}) | 1"
         stored = dimension.table(warehouse).read().select(*dimension.key, dimension.id_column)
         facts = facts.join(stored, list(dimension.key), "left").selectExpr(
             f"* EXCEPT ({dimension.id_column})",
             f"{dimension.id_column} IS NULL AS _new_{dimension.name}",
-            f"coalesce({dimension.id_column}, {hashed}) AS {dimension.id_column}",
+            f"coalesce({dimension.id_column}, {dimension.new_id}) AS {dimension.id_column}",
         )
     flags = {dimension.name: f"_new_{dimension.name}" for dimension in dimensions}
     facts, new = observe_during(facts, checkpointed, **{name: f"count_if({flag})" for name, flag in flags.items()})

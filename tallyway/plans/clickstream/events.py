@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -70,6 +70,11 @@ def in_days(events: DataFrame, days: DayRange) -> DataFrame:
     return events.where(F.col("s_time").between(start_millis(days.first), start_millis(days.last) + DAY_MS - 1))
 
 
+def on_days(events: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The events of some days that need not follow each other."""
+    return in_days(events, DayRange(min(days), max(days))).where(day_of_millis("s_time").isin(*days))
+
+
 def of_type(events: DataFrame, *event_types: str) -> DataFrame:
     """The events of some types."""
     return events.where(F.col("en").isin(*event_types))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -14,13 +13,25 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.times import DAY_MS
 from tallyway.operators.summaries import observe_during
-from tallyway.plans.clickstream import behaviour, dimensions, etl, jobs, kpis, places, purchases, star, visitors
-from tallyway.plans.clickstream.agents import AGENT_COLUMNS, read_agent_rules, with_agent_columns
+from tallyway.plans.clickstream import (
+    behaviour,
+    dimensions,
+    etl,
+    jobs,
+    journeys,
+    kpis,
+    places,
+    purchases,
+    star,
+    visitors,
+)
+from tallyway.plans.clickstream.agents import AGENT_COLUMNS, with_agent_columns
 from tallyway.plans.clickstream.events import ALL_DAYS, start_millis
+from tallyway.plans.clickstream.exports import ReportingDatabase
 from tallyway.plans.clickstream.parsing import LINE_COUNTS, parse_lines
 from tallyway.sources.archives import restored_daily_folders
 from tallyway.sources.jdbc import Database
-from tallyway.sources.storage import checkpointed
+from tallyway.sources.storage import checkpointed, staged
 from tallyway.sources.tables import read_table, read_tables
 from tallyway.sources.warehouse import Warehouse
 
@@ -73,8 +84,8 @@ def user_agent_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The browser and operating system of each accepted log line."""
     lines, rules = read_tables(spark, data_dir, "access_log", "ua_rules")
     accepted = parse_lines(lines, [etl.USER_AGENT]).where("reject_reason IS NULL")
-    classified = with_agent_columns(accepted, f"params['{etl.USER_AGENT}']", read_agent_rules(rules))
-    return classified.select("line_id", *AGENT_COLUMNS)
+    agents = staged(accepted.selectExpr("line_id", f"params['{etl.USER_AGENT}'] AS agent"))
+    return with_agent_columns(agents, rules).select("line_id", *AGENT_COLUMNS)
 
 
 def ip_geolocate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +106,7 @@ def ip_range_search(spark: SparkSession, data_dir: str, text: str = "学院") ->
 
 def database_range_read(spark: SparkSession, data_dir: str, network: str = "10.0.0.0/8", readers: int = 4) -> DataFrame:
     """Copy the IP ranges into a database, and read back in parallel those that start within a network."""
-    database, table = Database.of_session(spark), f"ip_ranges_{uuid.uuid4().hex}"
+    database, table = Database.scratch(spark), "ip_ranges"
     database.append(read_table(spark, data_dir, "ip_ranges"), table)
     addresses = IPv4Network(network)
     return database.read(spark, table, "ip_start", int(addresses[0]), int(addresses[-1]), readers)
@@ -114,10 +125,28 @@ def eventlog_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_log_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly chain over all log folders, and return the daily user statistics that it leaves."""
     with _loader(spark, data_dir) as loader:
-        jobs.run_nightly(loader)
+        jobs.run_nightly(loader, jobs.refresh_user_counts)
     return star.STATS_USER.read(loader.warehouse, *kpis.USER_COUNTS)
 
 
+def nightly_statistics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every positive metric of the five statistics tables, after nightly runs that get the earliest folder last."""
+    with _loader(spark, data_dir) as loader:
+        jobs.finish_folders(loader, etl.log_days(spark, loader.log_root)[1:])
+        jobs.run_nightly(loader)
+    return star.read_positive_metrics(loader.warehouse)
+
+
+def database_stats_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reporting database after three exports: a preview of active visitors at noon and two nightly ones."""
+    events = read_table(spark, data_dir, "eventlog")
+    reporting = ReportingDatabase(spark, Database.scratch(spark))
+    reporting.export(events.where(F.pmod("s_time", DAY_MS) < DAY_MS // 2), ALL_DAYS, ["active_users"])
+    reporting.export(events, ALL_DAYS, ["new_install_users", "active_members", "new_members"])
+    reporting.export(events, ALL_DAYS, ["active_users"])
+    return reporting.read()
+
+
 def new_install_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the new visitors per day, platform and browser."""
     return star.read_device_counts(_with_statistic(spark, data_dir, "new_install_users"), "new_install_users")
@@ -226,6 +255,21 @@ def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.order_revenue(read_table(spark, data_dir, "eventlog"))
 
 
+def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid orders credited to the outside sources that brought the buyer in during the week before."""
+    return journeys.revenue_attribution(read_table(spark, data_dir, "eventlog"))
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How new visitors convert from launch to page view, order and payment."""
+    return journeys.purchase_funnel(read_table(spark, data_dir, "eventlog"))
+
+
+def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's daily views, visitors, entrances, exits, bounces and time spent on it."""
+    return journeys.page_stats(read_table(spark, data_dir, "eventlog"))
+
+
 def custom_event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Custom events by category, action and their free-form attributes."""
     return behaviour.custom_event_stats(read_table(spark, data_dir, "eventlog"))

@@ -373,3 +373,88 @@ SELECT reach.u_ud, min(other) AS group_id, count(DISTINCT other) AS group_visito
        count(DISTINCT u_mid) AS group_members
 FROM reach JOIN links ON links.u_ud = other GROUP BY ALL
 """
+
+_DEVICE_KEY = "stat_day, platform, browser, browser_v"
+
+DATABASE_STATS_EXPORT = f"""
+SELECT *, stat_day AS created
+FROM ({NEW_INSTALL_USER_JOB}) FULL JOIN ({ACTIVE_USER_JOB}) USING ({_DEVICE_KEY})
+FULL JOIN ({ACTIVE_MEMBER_JOB}) USING ({_DEVICE_KEY}) FULL JOIN ({NEW_MEMBER_JOB}) USING ({_DEVICE_KEY})
+"""
+
+
+def _positive_metrics(statement: str, table: str, *labels: str) -> str:
+    numbered = ", ".join(f"{label} AS label_{n}" for n, label in enumerate([*labels, "''", "''"][:3], start=1))
+    return f"""
+    SELECT {table} AS table_name, stat_day, platform, {numbered}, metric, metric_value
+    FROM (UNPIVOT ({statement}) ON COLUMNS(* EXCLUDE (stat_day, platform, {", ".join(labels)}))
+          INTO NAME metric VALUE metric_value)
+    WHERE metric_value > 0"""
+
+
+_BY_DEVICE = NEW_INSTALL_USER_JOB, ACTIVE_USER_JOB, ACTIVE_MEMBER_JOB, NEW_MEMBER_JOB, SESSION_STATS, BROWSER_PAGEVIEWS
+_DEVICE_TABLE = "if(browser = '', 'stats_user', 'stats_device_browser')"
+
+NIGHTLY_STATISTICS_REFRESH = f"WITH {_LOADED}, eventlog AS MATERIALIZED (FROM loaded)" + " UNION ALL ".join(
+    [
+        *(_positive_metrics(statement, _DEVICE_TABLE, "browser", "browser_v") for statement in _BY_DEVICE),
+        _positive_metrics(HOURLY_STATS, "'stats_hourly'", "kpi"),
+        _positive_metrics(LOCATION_STATS, "'stats_device_location'", "country", "province", "city"),
+        _positive_metrics(INBOUND_STATS, "'stats_inbound'", "source_host"),
+    ]
+)
+
+PAGE_STATS = """
+WITH views AS (
+    SELECT *, u_sd IS NOT NULL AND row_number() OVER visit = 1 AS opens,
+           if(u_sd IS NULL, NULL, lead(s_time) OVER visit - s_time) AS dwell
+    FROM eventlog WHERE en = 'e_pv' AND p_url IS NOT NULL WINDOW visit AS (PARTITION BY u_sd ORDER BY s_time, row_key)
+)
+SELECT epoch_ms(s_time)::DATE AS stat_day, p_url, count(*) AS pv, count(DISTINCT u_ud) AS visitors,
+       count(*) FILTER (opens) AS entrances, count(u_sd) FILTER (dwell IS NULL) AS exits,
+       count(*) FILTER (opens AND dwell IS NULL) AS bounces, avg(dwell) AS avg_dwell_ms
+FROM views GROUP BY ALL
+"""
+
+PURCHASE_FUNNEL = """
+WITH launches AS (
+    FROM eventlog WHERE en = 'e_l' AND u_ud IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY u_ud ORDER BY s_time, row_key) = 1
+),
+progress AS (
+    SELECT l.u_ud, epoch_ms(l.s_time)::DATE AS cohort_day, coalesce(l.pl, 'unknown') AS platform,
+           max(list_count([l.en, v.en, r.en, p.en])) AS reached
+    FROM launches l
+    LEFT JOIN eventlog v ON v.en = 'e_pv' AND v.u_ud = l.u_ud AND v.s_time >= l.s_time
+    LEFT JOIN eventlog r ON r.en = 'e_crt' AND r.u_ud = l.u_ud AND r.oid IS NOT NULL AND r.s_time >= v.s_time
+    LEFT JOIN eventlog p ON p.en = 'e_cs' AND p.oid = r.oid AND p.s_time >= r.s_time
+    GROUP BY ALL
+)
+SELECT cohort_day, platform, step, count(*) FILTER (reached >= step) AS visitors,
+       visitors / nullif(lag(visitors) OVER (PARTITION BY cohort_day, platform ORDER BY step), 0) AS rate
+FROM progress, unnest([1, 2, 3, 4]) steps(step) GROUP BY cohort_day, platform, step
+"""
+
+_HOST = """translate(regexp_extract(coalesce({}, ''), '^[Hh][Tt][Tt][Pp][Ss]?://([^/:?#]*)', 1),
+    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+
+REVENUE_ATTRIBUTION = f"""
+WITH paid AS (
+    SELECT oid, u_ud, s_time, epoch_ms(s_time)::DATE AS stat_day, coalesce(cut, 'unknown') AS currency,
+           if(regexp_full_match(cua, '-?[0-9]{{1,9}}([.][0-9]+)?'), try_cast(cua AS DECIMAL(18, 2)), 0) AS amount
+    FROM eventlog WHERE en = 'e_crt' AND oid IN (SELECT oid FROM eventlog WHERE en = 'e_cs')
+    QUALIFY row_number() OVER (PARTITION BY oid ORDER BY s_time, row_key) = 1
+),
+touches AS (
+    SELECT u_ud, s_time, row_key, {_HOST.format("p_ref")} AS host FROM eventlog
+    WHERE en = 'e_pv' AND host NOT IN ('', 'direct', {_HOST.format("p_url")})
+),
+credited AS (
+    SELECT stat_day, currency, coalesce(host, 'direct') AS source_host, amount, count(*) OVER (PARTITION BY oid) AS n,
+           row_number() OVER (PARTITION BY oid ORDER BY t.s_time, row_key) AS place
+    FROM paid o LEFT JOIN touches t ON t.u_ud = o.u_ud AND o.s_time - t.s_time BETWEEN 0 AND 604800000
+)
+SELECT stat_day, currency, source_host, sum(if(place = 1, amount, 0))::DECIMAL(18, 2) AS first_amount,
+       sum(if(place = n, amount, 0))::DECIMAL(18, 2) AS last_amount, sum(amount::DOUBLE / n) AS shared_amount
+FROM credited GROUP BY ALL
+"""

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import zlib
 from datetime import UTC, date, datetime, timedelta
+from itertools import permutations
 
 import pytest
 
-from tallyway.plans.clickstream import dimensions, etl, jobs, places, queries, star, visitors
+from tallyway.plans.clickstream import agents, dimensions, etl, jobs, places, queries, star, visitors
 from tallyway.plans.clickstream.events import DayRange, in_days, start_millis
 from tests.support import frame, rows_of, run_sql
 
@@ -87,11 +88,31 @@ def test_the_nightly_chain_resumes_and_corrects_earlier_days(loader, write_log,
 
     write_log(SECOND, line(FIRST, "en=e_pv&u_ud=v&pl=app"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(star.FactTable, "upsert", stop)
+        patch.setattr(star.FactTable, "upsert_resolved", stop)
         jobs.run_nightly(loader)
     write_log(THIRD, "only junk")
     assert [jobs.run_nightly(loader), jobs.run_nightly(loader)] == [[SECOND, THIRD], []]
     assert active_users() == [(FIRST, "all", 1), (FIRST, "app", 1)]
+    by_browser = star.STATS_BROWSER.read(loader.warehouse, "active_users", "pv").where("browser_v = 'all'")
+    assert rows_of(by_browser.select("platform", "active_users", "pv")) == [("all", 1, 1), ("app", 1, 1)]
+
+
+@pytest.mark.parametrize("order", list(permutations(range(3))))
+def test_folders_may_land_in_any_order(loader, write_log, order):
+    folders = [(FIRST, "tt=one&pl=web&kv_a=1"), (SECOND, "tt=two&pl=app&kv_a=2"), (THIRD, "l=en")]
+    for day, fields in (folders[number] for number in order):
+        write_log(day, line(FIRST, f"en=e_pv&u_ud=v&{fields}"))
+        assert jobs.run_nightly(loader, jobs.refresh_user_counts) == [day]
+    (event,) = loader.events.read().collect()
+    assert (event.tt, event.l, event.kv, event.log_day) == ("two", "en", [("kv_a", "2")], THIRD)
+    assert rows_of(star.STATS_USER.read(loader.warehouse, "active_users")) == [(FIRST, "all", 1), (FIRST, "app", 1)]
+
+
+def test_any_number_of_agent_rules_applies_in_order(spark):
+    rules = frame(spark, "ua_rules", [(n, "os", -n, f"<{n}>", f"os{n}", None, None) for n in range(5_001)])
+    seen = frame(spark, "n int, agent string", enumerate(["<0>", "<0><4999>", "other", None]))
+    classified = agents.with_agent_columns(seen, rules).select("n", "os")
+    assert rows_of(classified) == [(0, "os0"), (1, "os4999"), (2, "unknown"), (3, None)]
 
 
 def test_jobs_share_rows_without_disturbing_each_other(spark, warehouse):
@@ -114,10 +135,11 @@ def test_a_rerun_drops_groups_that_lost_their_events_on_its_own_days_only(spark,
     assert rows_of(visitors.rolling_visitors(jobs.sketch_table(warehouse).read(), daily=1)) == expected
 
 
-def test_members_are_new_only_on_their_first_day_even_when_rerun(spark, warehouse):
+@pytest.mark.parametrize("days", [(FIRST, SECOND, SECOND), (SECOND, FIRST)], ids=["rerun", "backfill"])
+def test_members_are_new_only_on_their_first_day(spark, warehouse, days):
     later = {"s_time": start_millis(SECOND)}
     seen = events(spark, {"u_mid": "m"}, later | {"u_mid": "m"}, later | {"u_mid": "n"})
-    for day in (FIRST, SECOND, SECOND):
+    for day in days:
         jobs.run_statistic(warehouse, "new_members", seen, DayRange(day, day))
     totals = star.STATS_USER.read(warehouse, "new_members").where("platform = 'all'")
     assert rows_of(totals) == [(FIRST, "all", 1), (SECOND, "all", 1)]
