@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.graphs import page_rank
-from tallyway.operators.joins import lookup_join
+from tallyway.operators.joins import broadcast_within, lookup_join
 from tallyway.operators.merging import latest_per_key
 from tallyway.operators.ranking import top_per_group
 from tallyway.operators.sequences import Sequences
+from tallyway.operators.summaries import checkpoint_and_count
 from tallyway.sources.storage import checkpointed
 
 PAIR = ["follower", "followee"]
 
 _SUGGESTION = ["user_id", "candidate"]
-_MOST_HUBS = 1_000
 
 
 def follow_changes(actions: DataFrame) -> DataFrame:
@@ -46,33 +46,32 @@ def influence(follows: DataFrame, iterations: int = 20) -> DataFrame:
     return page_rank(edges, iterations).selectExpr("node AS user_id", "in_degree AS fans", "score")
 
 
-def suggestions(follows: DataFrame, count: int = 5, hub_degree: int = 200) -> DataFrame:
+def suggestions(follows: DataFrame, count: int = 5, hub_paths: int = 1_000_000) -> DataFrame:
     """For each user, the ``count`` accounts that most of their followees follow and that they do not.
 
-    The paths through an account number its fans times its followees, which explodes for a hub with more than
-    ``hub_degree`` of both. Paths through hubs are therefore not listed but counted by ``_with_hub_paths``.
-    The result is exact either way.
+    The paths through an account number its fans times its followees. For a hub, with more than ``hub_paths``,
+    they are not listed but counted by ``_with_hub_paths``. The result is exact either way.
     """
     follows = checkpointed(follows.where("follower != followee").select(PAIR))
-    hubs = _hubs(follows, hub_degree)
-    ordinary = follows.where(~F.col("followee").isin(hubs)).toDF("user_id", "via")
+    hubs, hub_count = checkpoint_and_count(_hubs(follows, hub_paths))
+    marked = follows.join(broadcast_within(hubs, hub_count), "followee", "left")
+    ordinary = marked.where("hub IS NULL").selectExpr("follower AS user_id", "followee AS via")
     paths = ordinary.join(follows.toDF("via", "candidate"), "via").groupBy(_SUGGESTION).agg(F.count("*").alias("paths"))
-    if hubs:
-        paths = _with_hub_paths(paths, follows, hubs, count)
+    if hub_count:
+        paths = _with_hub_paths(paths, follows, marked, count)
     eligible = paths.where("user_id != candidate").join(follows.toDF(*_SUGGESTION), _SUGGESTION, "left_anti")
     best = top_per_group(eligible, ["user_id"], [F.desc("paths"), "candidate"], count)
     return best.select(*_SUGGESTION, F.col("paths").alias("shared_followees"), "rank_no")
 
 
-def _hubs(follows: DataFrame, hub_degree: int) -> list[str]:
-    """The accounts with the most paths through them, among those with many fans and many followees."""
+def _hubs(follows: DataFrame, hub_paths: int) -> DataFrame:
+    """The accounts with more than ``hub_paths`` through them, as ``followee`` and again as ``hub``."""
     ends = follows.selectExpr("stack(2, followee, 1, 0, follower, 0, 1) AS (account, fan, followed)")
-    degrees = ends.groupBy("account").agg(F.sum("fan").alias("fans"), F.sum("followed").alias("followees"))
-    large = degrees.where(F.least("fans", "followees") > hub_degree)
-    return [row.account for row in large.orderBy(F.expr("-double(fans) * followees")).take(_MOST_HUBS)]
+    degrees = ends.groupBy("account").agg(F.expr("double(sum(fan)) * sum(followed) AS paths"))
+    return degrees.where(F.col("paths") > hub_paths).selectExpr("account AS followee", "account AS hub")
 
 
-def _with_hub_paths(paths: DataFrame, follows: DataFrame, hubs: list[str], count: int) -> DataFrame:
+def _with_hub_paths(paths: DataFrame, follows: DataFrame, marked: DataFrame, count: int) -> DataFrame:
     """Add the paths through hubs for every candidate that can still be among a user's first ``count``.
 
     Users who follow the same hubs form a circle, whose candidates are counted and ranked once. A candidate
@@ -80,9 +79,9 @@ def _with_hub_paths(paths: DataFrame, follows: DataFrame, hubs: list[str], count
     that ranking: within ``count`` places, plus one for the user and for each account they already follow.
     """
     members = checkpointed(
-        follows.groupBy(F.col("follower").alias("user_id"))
+        marked.groupBy(F.col("follower").alias("user_id"))
         .agg(
-            F.sort_array(F.collect_list(F.when(F.col("followee").isin(hubs), F.col("followee")))).alias("hubs"),
+            F.sort_array(F.collect_list("hub")).alias("hubs"),
             (F.count("*") + count + 1).alias("depth"),
         )
         .where("size(hubs) > 0")

@@ -5,53 +5,68 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyway.functions.times import day_of_millis, period_start
-from tallyway.operators.joins import lookup_join
+from tallyway.operators.joins import broadcast_within, lookup_join
+from tallyway.operators.merging import latest_per_key
+from tallyway.operators.summaries import checkpoint_and_count
 from tallyway.plans.feed import follows, posts
 from tallyway.session import run_together
-from tallyway.sources.warehouse import Table, Warehouse
+from tallyway.sources.changelog import ChangeLog
+from tallyway.sources.warehouse import Warehouse
 
+_MAILBOX = ["reader", "author"]
 
-def relation_table(warehouse: Warehouse) -> Table:
+
+def relation_table(warehouse: Warehouse) -> ChangeLog:
     """The last follow or unfollow of each pair of users."""
     schema = "follower string, followee string, ts bigint, action_id bigint, following boolean"
-    return warehouse.table("relation", schema)
+    return ChangeLog.open(warehouse, "relation", schema, follows.last_changes)
 
 
-def content_table(warehouse: Warehouse) -> Table:
-    """Every post's body under its key, partitioned by week so that a batch rewrites only recent posts."""
-    schema = "post_key string, author string, ts bigint, action_id bigint, body string, post_week date"
-    return warehouse.table("content", schema, partition="post_week")
+def content_table(warehouse: Warehouse) -> ChangeLog:
+    """Every post's body under its key."""
+    schema = "post_key string, author string, ts bigint, action_id bigint, body string"
+    return ChangeLog.open(warehouse, "content", schema, posts.distinct_posts)
 
 
-def inbox_table(warehouse: Warehouse) -> Table:
-    """The keys of the posts in each reader's inbox."""
-    return warehouse.table("inbox", "reader string, author string, ts bigint, post_key string")
+def inbox_table(warehouse: Warehouse) -> ChangeLog:
+    """For each reader and author, the ``times`` of the posts in the inbox; null after an unfollow."""
+    schema = "reader string, author string, times array<bigint>"
+    return ChangeLog.open(warehouse, "inbox", schema, lambda log: latest_per_key(log, _MAILBOX, ["batches"]))
 
 
-def merge_relations(warehouse: Warehouse, actions: DataFrame) -> None:
-    """Apply a batch's follows and unfollows to the relation table."""
-    changes = follows.follow_changes(actions)
-    relation_table(warehouse).merge(changes, lambda stored, new: follows.last_changes(stored.unionByName(new)))
+def read_inbox(warehouse: Warehouse) -> DataFrame:
+    """One row per post in a reader's inbox."""
+    entries = inbox_table(warehouse).read().selectExpr(*_MAILBOX, "explode(times) AS ts")
+    return entries.selectExpr("*", posts.POST_KEY)
 
 
-def merge_content(warehouse: Warehouse, actions: DataFrame) -> None:
-    """Add a batch's posts to the content table."""
-    posted = posts.post_actions(actions).withColumn("post_week", period_start(day_of_millis("ts"), "week"))
-    content_table(warehouse).merge(posted, lambda stored, new: posts.distinct_posts(stored.unionByName(new)))
+def merge_relations(warehouse: Warehouse, actions: DataFrame) -> None:
+    """Apply a batch's follows and unfollows to the relation table."""
+    relation_table(warehouse).append(follows.follow_changes(actions))
 
 
 def apply_actions(warehouse: Warehouse, actions: DataFrame, per_author: int = posts.POSTS_PER_AUTHOR) -> None:
     """Apply a batch of posts, follows and unfollows to the content, relation and inbox tables.
 
-    Only the authors who posted, or whose fans changed, are delivered again. That one rule covers new posts,
-    the backfill after a follow and the clean-up after an unfollow.
+    Only the pairs whose author posted, or whose relation changed, are delivered again. That one rule covers new
+    posts, the backfill after a follow and the clean-up after an unfollow. Each author's newest posts are kept
+    in a table of their own, so the content is never scanned.
     """
-    run_together(warehouse.spark, *(partial(merge, warehouse, actions) for merge in (merge_relations, merge_content)))
-    changed = actions.selectExpr("if(verb = 'post', actor, followee) AS author").distinct()
-    their_posts = lookup_join(content_table(warehouse).read(), changed, ["author"], "left_semi")
-    delivered = posts.inbox(relation_table(warehouse).read().where("following"), their_posts, per_author)
-    inbox_table(warehouse).merge(
-        delivered, lambda stored, new: lookup_join(stored, changed, ["author"], "left_anti").unionByName(new)
+    posted, changed = posts.post_actions(actions), follows.follow_changes(actions).select(follows.PAIR).distinct()
+    newest = ChangeLog.open(warehouse, "newest", "author string, ts bigint", partial(posts.newest, count=per_author))
+    run_together(
+        warehouse.spark,
+        partial(merge_relations, warehouse, actions),
+        partial(content_table(warehouse).append, posted),
+        partial(newest.append, posted.select(posts.POST)),
     )
+    by_author = actions.groupBy(F.expr("if(verb = 'post', actor, followee) AS followee"))
+    authors = broadcast_within(*checkpoint_and_count(by_author.agg(F.expr("any(verb = 'post') AS posted"))))
+    relations = lookup_join(relation_table(warehouse).read(authors.select("followee")), authors, ["followee"])
+    due = relations.join(changed.withColumn("changed", F.lit(True)), follows.PAIR, "left")
+    due = due.where("changed OR posted AND following").withColumnsRenamed(dict(zip(follows.PAIR, _MAILBOX)))
+    their_posts = newest.read(authors.selectExpr("followee AS author")).groupBy("author")
+    delivered = lookup_join(due, their_posts.agg(F.collect_list("ts").alias("times")), ["author"], "left")
+    inbox_table(warehouse).append(delivered.selectExpr(*_MAILBOX, "if(following, times, NULL) AS times"))

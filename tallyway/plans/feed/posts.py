@@ -13,15 +13,15 @@ from tallyway.plans.feed.follows import PAIR, follow_changes
 
 POST = ["author", "ts"]
 POSTS_PER_AUTHOR = 2
+POST_KEY = "author || '_' || ts AS post_key"
 
-_POST_KEY = "author || '_' || ts AS post_key"
 _IN_ORDER = ["ts", "action_id"]
 
 
 def post_actions(actions: DataFrame) -> DataFrame:
     """The posts among some actions, each with its ``post_key``."""
     posted = actions.where("verb = 'post'").withColumnRenamed("actor", "author")
-    return posted.selectExpr(_POST_KEY, *POST, "action_id", "body")
+    return posted.selectExpr(POST_KEY, *POST, "action_id", "body")
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -29,11 +29,15 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     return latest_per_key(posts, POST, ["action_id"])
 
 
+def newest(posts: DataFrame, count: int) -> DataFrame:
+    """The ``author`` and ``ts`` of each author's newest posts."""
+    return top_per_group(posts.select(POST).distinct(), ["author"], [F.desc("ts")], count).select(POST)
+
+
 def inbox(follows: DataFrame, posts: DataFrame, per_author: int = POSTS_PER_AUTHOR) -> DataFrame:
     """The newest posts of each author that a reader follows. Posts are cut down before they are fanned out."""
-    newest = top_per_group(posts.select(POST).distinct(), ["author"], [F.desc("ts")], per_author)
     readers = follows.selectExpr("follower AS reader", "followee AS author")
-    return lookup_join(readers, newest, ["author"]).selectExpr("reader", *POST, _POST_KEY)
+    return lookup_join(readers, newest(posts, per_author), ["author"]).selectExpr("reader", *POST, POST_KEY)
 
 
 def home_timeline(entries: DataFrame, posts: DataFrame, length: int = 10) -> DataFrame:
@@ -63,5 +67,5 @@ def post_deliveries(actions: DataFrame) -> DataFrame:
         .with_running_sum("deliveries", "gain")
         .rows()
         .where("gain = 0")
-        .selectExpr("action_id", "author", _POST_KEY, "deliveries")
+        .selectExpr("action_id", "author", POST_KEY, "deliveries")
     )

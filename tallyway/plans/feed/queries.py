@@ -23,7 +23,7 @@ def feed_inbox(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFram
     warehouse = Warehouse.scratch(spark)
     for actions in in_batches(read_table(spark, data_dir, "feed_actions"), "action_id", batches):
         jobs.apply_actions(warehouse, actions)
-    return jobs.inbox_table(warehouse).read()
+    return jobs.read_inbox(warehouse)
 
 
 def post_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,21 @@ def answer_gets(table: DataFrame, gets: DataFrame) -> DataFrame:
     return lookup_join(offered, requests, asked).select("call_id", *VERSION, "version_no")
 
 
+def _unwiped_changes(calls: DataFrame) -> DataFrame:
+    """The puts and version deletes that follow the last wipe of their cell's row, family and column."""
+    live = calls.where("op IN ('put', 'delete_version') AND col_family IS NOT NULL AND qualifier IS NOT NULL")
+    for op, scope in WIPES.items():
+        wiped = calls.where(F.col("op") == op).groupBy(scope).agg(F.max(F.struct("ts", "call_id")).alias("wiped"))
+        live = lookup_join(live, wiped, scope, "left").where("wiped IS NULL OR (ts, call_id) > wiped").drop("wiped")
+    return live
+
+
+def effective_calls(calls: DataFrame) -> DataFrame:
+    """The calls that can still matter, however late others arrive: the last wipes and what follows them."""
+    wipes = latest_per_key(calls.where(F.col("op").isin(*WIPES)), ["op", *CELL], ["ts", "call_id"])
+    return latest_per_key(_unwiped_changes(calls), ["call_id"], ["ts"]).unionByName(wipes)
+
+
 def apply_calls(calls: DataFrame) -> DataFrame:
     """The versions left after applying all puts and deletes in order of ``ts``, then ``call_id``.
 
@@ -86,19 +101,13 @@ def apply_calls(calls: DataFrame) -> DataFrame:
     counting puts up and deletes down, a put survives exactly if it lifts the count to a new height, and that
     height is its ``version_no``.
     """
-    changes = calls.where("op IN ('put', 'delete_version') AND col_family IS NOT NULL AND qualifier IS NOT NULL")
-    live = changes
-    for op, scope in WIPES.items():
-        wiped = calls.where(F.col("op") == op).groupBy(scope).agg(F.max(F.struct("ts", "call_id")).alias("wiped"))
-        live = lookup_join(live, wiped, scope, "left").where("wiped IS NULL OR (ts, call_id) > wiped").drop("wiped")
-
     # A copy of a call does nothing, nor does a put that the very next call overwrites.
     step = (
         "CASE WHEN next.call_id = call_id THEN 0 WHEN op != 'put' THEN -1 "
         "WHEN next.op = 'put' AND next.ts = ts THEN 0 ELSE 1 END"
     )
     return (
-        Sequences.of(live, CELL, [F.desc("ts"), F.desc("call_id")], sized_by=changes)
+        Sequences.of(_unwiped_changes(calls), CELL, [F.desc("ts"), F.desc("call_id")], sized_by=calls)
         .with_previous(next=F.struct("call_id", "op", "ts"))
         .transform(lambda rows: rows.withColumn("step", F.expr(step)).where("step != 0"))
         .with_running_sum("height", "step")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tallyway.operators.merging import latest_per_key
 from tallyway.plans.files.lines import with_fields
 from tallyway.plans.keyed import cells
+from tallyway.sources.changelog import ChangeLog
+from tallyway.sources.tables import SCHEMAS
 from tallyway.sources.textfiles import read_ordered_lines
-from tallyway.sources.warehouse import Table, Warehouse
+from tallyway.sources.warehouse import Warehouse
 
 _CELL_SCHEMA = "row_key string, col_family string, qualifier string"
 _MAX_VERSIONS_PROPERTY = "max_versions"
@@ -23,7 +25,7 @@ def bulk_load(
     table: str,
     family: str = "info",
     qualifiers: Sequence[str] = ("name", "color"),
-) -> Table:
+) -> ChangeLog:
     """Upsert tab-separated lines of a row key and ``qualifiers`` into a table of current cells.
 
     Short lines and lines without a key are skipped. When a key repeats, the last line wins.
@@ -32,22 +34,46 @@ def bulk_load(
     columns = (F.get("fields", index).alias(name) for index, name in enumerate(["row_key", *qualifiers]))
     records = lines.select("position", *columns)
     latest = latest_per_key(records.where("row_key != ''"), ["row_key"], ["position"])
-    target = warehouse.table(table, f"{_CELL_SCHEMA}, cell_value string")
-    target.upsert(cells.rows_to_cells(latest, "row_key", family, qualifiers), cells.CELL)
+    schema = f"{_CELL_SCHEMA}, cell_value string"
+    target = ChangeLog.open(warehouse, table, schema, lambda loads: latest_per_key(loads, cells.CELL, ["batches"]))
+    target.append(cells.rows_to_cells(latest, "row_key", family, qualifiers))
     return target
 
 
-def versioned_table(warehouse: Warehouse, name: str, max_versions: int) -> Table:
-    """Open a table of versions. ``max_versions`` is stored with it, and applies only if it is created now."""
-    schema = f"{_CELL_SCHEMA}, ts bigint, cell_value string, version_no int, call_id bigint"
-    return warehouse.table(name, schema, properties={_MAX_VERSIONS_PROPERTY: str(max_versions)})
+class VersionedTable:
+    """A table that keeps each cell's newest versions. Batches may come in any order and may repeat.
 
+    ``max_versions`` is stored with the table, and applies only if it is created now.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, max_versions: int) -> None:
+        schema = f"{_CELL_SCHEMA}, ts bigint, cell_value string, call_id bigint"
+        settings = {_MAX_VERSIONS_PROPERTY: str(max_versions)}
+        self.log = ChangeLog.open(warehouse, name, schema, lambda puts: self._newest(puts).drop("version_no"), settings)
+        self.max_versions = int(self.log.table.properties()[_MAX_VERSIONS_PROPERTY])
+
+    def merge(self, calls: DataFrame) -> None:
+        """Take the writes of a batch of calls."""
+        self.log.append(cells.puts(calls))
+
+    def read(self) -> DataFrame:
+        """The kept versions, with ``version_no`` 1 for a cell's newest."""
+        return self._newest(self.log.changes()).select(*cells.VERSION, "version_no")
+
+    def _newest(self, puts: DataFrame) -> DataFrame:
+        return cells.newest_versions(puts.drop("batches"), self.max_versions)
+
+
+class SyncedTable:
+    """A table of all versions that takes deletes too. Calls apply in time order, whichever batch brings them."""
 
-def merge_puts(table: Table, calls: DataFrame) -> None:
-    """Merge a batch of writes into a ``versioned_table``. Batches may come in any order and may repeat."""
-    count = int(table.properties()[_MAX_VERSIONS_PROPERTY])
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self.log = ChangeLog.open(warehouse, name, SCHEMAS["cell_calls"], cells.effective_calls)
 
-    def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return cells.newest_versions(stored.drop("version_no").unionByName(new), count)
+    def merge(self, calls: DataFrame) -> None:
+        """Take the writes and deletes of a batch of calls. Taking a batch again changes nothing."""
+        self.log.append(calls.where(F.col("op").isin("put", "delete_version", *cells.WIPES)))
 
-    table.merge(cells.puts(calls), keep_newest)
+    def read(self) -> DataFrame:
+        """The surviving versions, with ``version_no`` 1 for a cell's newest."""
+        return cells.apply_calls(self.log.changes())

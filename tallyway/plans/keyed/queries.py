@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyway.operators.merging import in_batches
 from tallyway.plans.keyed import cells, jobs
@@ -22,10 +23,19 @@ def keyed_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_version_merge(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Merge the logged writes, batch by batch, into a table that keeps two versions per cell."""
-    table = jobs.versioned_table(Warehouse.scratch(spark), "cells", max_versions=2)
+    table = jobs.VersionedTable(Warehouse.scratch(spark), "cells", max_versions=2)
     for calls in in_batches(read_table(spark, data_dir, "cell_calls"), "call_id", batches):
-        jobs.merge_puts(table, calls)
-    return table.read().drop("call_id")
+        table.merge(calls)
+    return table.read()
+
+
+def keyed_table_sync(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Merge the logged writes and deletes, batch by batch, and return each cell's newest surviving version."""
+    table = jobs.SyncedTable(Warehouse.scratch(spark), "cells")
+    for calls in in_batches(read_table(spark, data_dir, "cell_calls"), "call_id", batches):
+        table.merge(calls)
+    newest = ("max(ts) AS ts", "max_by(cell_value, ts) AS cell_value", "count(*) AS version_count")
+    return table.read().groupBy(cells.CELL).agg(*map(F.expr, newest))
 
 
 def cell_deletes_apply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,8 @@ KEY_RANGE_SCAN = f"""
 WITH {_VERSIONS}
 SELECT * EXCLUDE (version_no) FROM versions WHERE version_no = 1 AND row_key >= 'dev_' AND row_key < 'dev|'
 """
+
+KEYED_TABLE_SYNC = f"""
+SELECT * EXCLUDE (version_no), count(*) OVER (PARTITION BY row_key, col_family, qualifier) AS version_count
+FROM ({CELL_DELETES_APPLY}) QUALIFY version_no = 1
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from tallyway.operators.merging import in_batches
@@ -33,11 +35,11 @@ def test_adjacent_key_ranges_share_nothing_and_miss_nothing(spark, odd):
 
 
 def test_versions_merge_in_any_order_under_the_stored_limit(spark, odd, warehouse):
-    keyed_jobs.versioned_table(warehouse, "cells", max_versions=2)
-    table = keyed_jobs.versioned_table(warehouse, "cells", max_versions=9)
+    keyed_jobs.VersionedTable(warehouse, "cells", max_versions=2)
+    table = keyed_jobs.VersionedTable(warehouse, "cells", max_versions=9)
     for calls in out_of_order_with_a_repeat(read_table(spark, str(odd), "cell_calls"), "call_id"):
-        keyed_jobs.merge_puts(table, calls)
-    assert_same_table(table.read().drop("call_id"), run_sql(odd, keyed_sql.CELL_VERSION_MERGE))
+        table.merge(calls)
+    assert_same_table(table.read(), run_sql(odd, keyed_sql.CELL_VERSION_MERGE))
 
 
 def test_a_bulk_load_leaves_other_keys_alone(warehouse, tmp_path):
@@ -51,29 +53,30 @@ def test_a_bulk_load_leaves_other_keys_alone(warehouse, tmp_path):
 def test_feed_tables_take_batches_in_any_order(spark, odd, warehouse):
     for actions in out_of_order_with_a_repeat(read_table(spark, str(odd), "feed_actions"), "ts"):
         feed_jobs.apply_actions(warehouse, actions)
-    assert_same_table(warehouse.read("inbox"), run_sql(odd, feed_sql.FEED_INBOX))
-    assert_same_table(follows.both_directions(warehouse.read("relation")), run_sql(odd, feed_sql.FOLLOW_RELATIONS))
+    assert_same_table(feed_jobs.read_inbox(warehouse), run_sql(odd, feed_sql.FEED_INBOX))
+    relations, content = feed_jobs.relation_table(warehouse).read(), feed_jobs.content_table(warehouse).read()
+    assert_same_table(follows.both_directions(relations), run_sql(odd, feed_sql.FOLLOW_RELATIONS))
     bodies = "SELECT actor || '_' || ts, last(body ORDER BY action_id) FROM feed_actions WHERE verb = 'post' GROUP BY 1"
-    assert rows_of(warehouse.read("content").select("post_key", "body")) == rows_of(run_sql(odd, bodies))
+    assert rows_of(content.select("post_key", "body")) == rows_of(run_sql(odd, bodies))
 
 
 def test_an_unfollow_clears_one_author_from_the_inbox_and_keeps_the_posts(spark, warehouse):
     def apply(*actions):
         rows = [(ts, ts, verb, actor, followee, None) for ts, verb, actor, followee in actions]
         feed_jobs.apply_actions(warehouse, frame(spark, "feed_actions", rows))
-        return [key for (key,) in rows_of(warehouse.read("inbox").select("post_key"))]
+        return [key for (key,) in rows_of(feed_jobs.read_inbox(warehouse).select("post_key"))]
 
     posts = [(ts, "post", author, None) for ts, author in enumerate("aaab")]
     assert apply(*posts, (4, "follow", "r", "a"), (5, "follow", "r", "b")) == ["a_1", "a_2", "b_3"]
     assert apply((6, "unfollow", "r", "a")) == ["b_3"]
-    assert warehouse.read("content").count() == 4
+    assert feed_jobs.content_table(warehouse).read().count() == 4
 
 
-@pytest.mark.parametrize("hub_degree", [0, 4])
-def test_suggestions_are_exact_when_hubs_are_counted_not_listed(spark, data_root, hub_degree):
+@pytest.mark.parametrize("hub_paths", [0, 25])
+def test_suggestions_are_exact_when_hubs_are_counted_not_listed(spark, data_root, hub_paths):
     folder = data_root / "sf0.01"
     graph = follows.current_follows(read_table(spark, str(folder), "feed_actions"))
-    assert_same_table(follows.suggestions(graph, hub_degree=hub_degree), run_sql(folder, feed_sql.FOLLOW_SUGGESTIONS))
+    assert_same_table(follows.suggestions(graph, hub_paths=hub_paths), run_sql(folder, feed_sql.FOLLOW_SUGGESTIONS))
 
 
 def test_a_hub_with_a_billion_paths_through_it(spark):
@@ -81,3 +84,29 @@ def test_a_hub_with_a_billion_paths_through_it(spark):
     suggested = follows.suggestions(fans.union(fans.select("followee", "follower")), count=2)
     expected = [("100000", 39_999), ("100001", 39_999), ("100002", 2)]
     assert rows_of(suggested.groupBy("candidate").count()) == expected
+
+
+def test_any_number_of_hubs_is_counted(spark):
+    ring = spark.range(1_001).selectExpr("string(id) AS follower", "string((id + 1) % 1001) AS followee")
+    expected = sorted((str(user), str((user + 2) % 1_001), 1, 1) for user in range(1_001))
+    assert rows_of(follows.suggestions(ring, hub_paths=0)) == expected
+
+
+def test_deletes_reach_stored_versions_in_any_order_and_survive_compaction(spark, odd, warehouse):
+    table = keyed_jobs.SyncedTable(warehouse, "cells")
+    table.log = replace(table.log, fan_in=2)
+    first, second, third = read_table(spark, str(odd), "cell_calls").randomSplit([1.0, 1.0, 1.0], seed=0)
+    for calls in (first, second, third, first):
+        table.merge(calls)
+    assert len(table.log.table.partitions()) == 3
+    assert_same_table(table.read(), run_sql(odd, keyed_sql.CELL_DELETES_APPLY))
+
+
+def test_a_small_batch_leaves_all_stored_files_in_place(spark, odd, warehouse):
+    feed_jobs.apply_actions(warehouse, read_table(spark, str(odd), "feed_actions"))
+    logs = [feed_jobs.relation_table(warehouse), feed_jobs.inbox_table(warehouse)]
+    before = [set(log.table.read().inputFiles()) for log in logs]
+    feed_jobs.apply_actions(warehouse, frame(spark, "feed_actions", [(-1, 5, "follow", "new", "other", None)]))
+    for log, files in zip(logs, before):
+        assert files and files < set(log.table.read().inputFiles())
+        assert log.changes(first=1).count() == 1
