@@ -2,47 +2,22 @@
 
 from __future__ import annotations
 
-import sys
 from abc import ABC, abstractmethod
-from typing import Any, ClassVar, NamedTuple
+from dataclasses import replace
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyway.sources.changelog import ChangeLog
 from tallyway.sources.warehouse import Warehouse
 
 
 class StreamJob(ABC):
-    """A streaming job whose output and progress live in a warehouse under its ``name``."""
+    """A streaming job whose output and progress live in a warehouse under its ``name``.
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self.checkpoint = f"{warehouse.location}/_checkpoints/{name}"
-
-    @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan. Aggregates in it emit the rows that a batch updated."""
-
-    @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of ``prepare``. After a failure Spark sends the same batch again."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The result so far. It can be read while the stream runs, also from another application."""
-
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start the job, or continue from its checkpoint. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
-        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self.checkpoint)
-
-
-class LoggedStreamJob(StreamJob):
-    """A job that stores each batch's changes as one partition of a table, and folds them when it is read.
-
-    A batch then costs what it changes, not the size of the result, and a repeated batch just replaces its own
-    partition. A partition is named after the ``batches`` that it covers. Every ``fan_in`` partitions of one size
-    are folded into one, which hides them the moment it appears, so their number grows only logarithmically.
+    Each batch's changes go to a ``ChangeLog``, where a repeated batch just replaces its own partition. Whatever
+    a late record may need is looked up there, so nothing is dropped and no state has to be kept for it.
     """
 
     schema: ClassVar[str]
@@ -51,59 +26,36 @@ class LoggedStreamJob(StreamJob):
     caches_batch = False
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        super().__init__(warehouse, name)
-        self.table = warehouse.table(name, f"{self.schema}, batches string", partition="batches")
+        self.checkpoint = f"{warehouse.location}/_checkpoints/{name}"
+        self.log = ChangeLog.open(warehouse, name, self.schema, self.fold)
+
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the plan. Aggregates in it emit the rows that a batch updated."""
 
-    def changes(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The rows to log for a batch, given the log of all earlier batches."""
-        return batch
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows to log for a batch of ``prepare``."""
+        return self.fold(batch)
 
     @abstractmethod
     def fold(self, log: DataFrame) -> DataFrame:
-        """The fewest rows, without ``batches``, that say the same as a stretch of the log."""
+        """The fewest rows that say the same as a stretch of the log."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if any(span.last > batch_id for span in self._spans()):
-            raise RuntimeError(f"{self.table.name} is ahead of its checkpoint {self.checkpoint}")
-        size = 1
-        while batch_id and batch_id % (size * self.fan_in) == 0:
-            size *= self.fan_in
-        if size > 1:
-            completed = _Span(batch_id - size, batch_id - 1)
-            self._store(self.fold(self._read(completed)), completed)
+        """Store one batch. After a failure Spark sends the same batch again."""
+        if self.log.next_batch() > batch_id + 1:
+            raise RuntimeError(f"{self.log.table.name} is ahead of its checkpoint {self.checkpoint}")
         try:
-            changes = self.changes(batch.persist() if self.caches_batch else batch, self._read(_Span(0, batch_id - 1)))
-            self._store(changes, _Span(batch_id, batch_id))
+            changes = self.changes(batch.persist() if self.caches_batch else batch, batch_id)
+            replace(self.log, fan_in=self.fan_in).write(changes, batch_id)
         finally:
             batch.unpersist()
 
     def result(self) -> DataFrame:
-        return self.fold(self._read(_Span(0, sys.maxsize)))
-
-    def _spans(self) -> list[_Span]:
-        return [_Span(*map(int, name.split("-"))) for name in self.table.partitions()]
-
-    def _read(self, wanted: _Span) -> DataFrame:
-        spans = list(filter(wanted.covers, self._spans()))
-        return self.table.read(span for span in spans if sum(other.covers(span) for other in spans) == 1)
-
-    def _store(self, rows: DataFrame, span: _Span) -> None:
-        self.table.replace_partitions(rows.withColumn("batches", F.lit(str(span))), filter(span.covers, self._spans()))
-
-
-class _Span(NamedTuple):
-    """The ids of consecutive batches. As text, spans sort in the order of their batches."""
-
-    first: int
-    last: int
-
-    def __str__(self) -> str:
-        return f"{self.first:012}-{self.last:012}"
-
-    def covers(self, other: _Span) -> bool:
-        return self.first <= other.first and other.last <= self.last
-
+        """The result so far. It can be read while the stream runs, also from another application."""
+        return self.log.read()
 
-def with_optional_watermark(stream: DataFrame, time: str, max_delay: str | None) -> DataFrame:
-    """With a ``max_delay`` such as ``1 hour``, later records are dropped, which lets Spark free old state."""
-    return stream.withWatermark(time, max_delay) if max_delay else stream
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Start the job, or continue from its checkpoint. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self.checkpoint)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyway.functions.text import parse_number, split_words
 from tallyway.operators.merging import latest_per_key
 from tallyway.sources.warehouse import Warehouse
-from tallyway.streaming.base import LoggedStreamJob, with_optional_watermark
+from tallyway.streaming.base import StreamJob
 
 _WINDOW = ["window_start", "window_end"]
 _WINDOW_BOUNDS = ["window.start AS window_start", "window.end AS window_end"]
@@ -18,11 +18,7 @@ def _words(records: DataFrame) -> DataFrame:
     return records.select("arrived_at", F.explode(split_words("record_value")).alias("word"))
 
 
-def _last_update(log: DataFrame, *key: str) -> DataFrame:
-    return latest_per_key(log, key, ["batches"]).drop("batches")
-
-
-class RunningWordCount(LoggedStreamJob):
+class RunningWordCount(StreamJob):
     """Every word's occurrences since the stream began. Words never expire, so the state is the vocabulary."""
 
     schema = "word string, n bigint"
@@ -30,56 +26,44 @@ class RunningWordCount(LoggedStreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _words(stream).groupBy("word").agg(F.count("*").alias("n"))
 
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch
+
     def fold(self, log: DataFrame) -> DataFrame:
-        return _last_update(log, "word")
+        return latest_per_key(log, ["word"], ["batches"])
+
 
+class WindowedWordCount(StreamJob):
+    """Words per window of arrival time. Windows follow each other, or overlap if they ``slide`` by less.
 
-class WindowedWordCount(LoggedStreamJob):
-    """Words per window of arrival time. Windows follow each other, or overlap if they ``slide`` by less."""
+    Counts add up, so each batch logs its own and the stream keeps no state.
+    """
 
     schema = "window_start timestamp, window_end timestamp, word string, n bigint"
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        length: str = "3 seconds",
-        slide: str | None = None,
-        max_delay: str | None = None,
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, length: str = "3 seconds", slide: str | None = None) -> None:
         super().__init__(warehouse, name)
         self.window = F.window("arrived_at", length, slide or length)
-        self.max_delay = max_delay
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        words = _words(with_optional_watermark(stream, "arrived_at", self.max_delay))
-        return words.groupBy(self.window, "word").count().selectExpr(*_WINDOW_BOUNDS, "word", "count AS n")
+        return _words(stream).select(self.window, "word").selectExpr(*_WINDOW_BOUNDS, "word", "1L AS n")
 
     def fold(self, log: DataFrame) -> DataFrame:
-        return _last_update(log, *_WINDOW, "word")
+        return log.groupBy(*_WINDOW, "word").agg(F.sum("n").alias("n"))
 
 
-class WindowedSum(LoggedStreamJob):
-    """The count and sum of the integers that arrive in each window. Other records are skipped."""
+class WindowedSum(StreamJob):
+    """The count and sum of the integers that arrive in each window, without state. Other records are skipped."""
 
     schema = "window_start timestamp, window_end timestamp, record_count bigint, total bigint"
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, length: str = "5 seconds", max_delay: str | None = None
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, length: str = "5 seconds") -> None:
         super().__init__(warehouse, name)
         self.window = F.window("arrived_at", length)
-        self.max_delay = max_delay
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_optional_watermark(stream, "arrived_at", self.max_delay)
-            .withColumn("number", parse_number("record_value", "-?[0-9]{1,12}", "bigint"))
-            .where("number IS NOT NULL")
-            .groupBy(self.window)
-            .agg(F.count("*").alias("record_count"), F.sum("number").alias("total"))
-            .selectExpr(*_WINDOW_BOUNDS, "record_count", "total")
-        )
+        numbers = stream.select(self.window, parse_number("record_value", "-?[0-9]{1,12}", "bigint").alias("total"))
+        return numbers.where("total IS NOT NULL").selectExpr(*_WINDOW_BOUNDS, "1L AS record_count", "total")
 
     def fold(self, log: DataFrame) -> DataFrame:
-        return _last_update(log, *_WINDOW)
+        return log.groupBy(_WINDOW).agg(F.sum("record_count").alias("record_count"), F.sum("total").alias("total"))

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyway.functions.times import HOUR_MS, day_of_millis, floor_div, floor_to
+from tallyway.functions.times import HOUR_MS, floor_div, floor_to
 from tallyway.operators.joins import lookup_join
 from tallyway.operators.sequences import Sequences
 from tallyway.plans.clickstream.events import CHARGE_REQUEST, CHARGE_SUCCESS, PAGE_VIEW, SESSION_GAP_MS, of_type
 from tallyway.plans.clickstream.rollups import with_platforms
+from tallyway.sources.changelog import ChangeLog
 from tallyway.sources.warehouse import Warehouse
-from tallyway.streaming.base import LoggedStreamJob, StreamJob, with_optional_watermark
-
-_VISITOR_SALTS = 64
+from tallyway.streaming.base import StreamJob
 
 
 def _around(batch: DataFrame, margin_ms: int, start: str, end: str) -> str:
@@ -23,45 +22,40 @@ def _around(batch: DataFrame, margin_ms: int, start: str, end: str) -> str:
 
 
 class HourlyActivity(StreamJob):
-    """Page views and exact active visitors per hour and platform, upserted into a table after every batch.
+    """Page views and exact active visitors per hour and platform.
 
-    With ``open_hours``, only that many of the latest hours accept events, and older hours' visitors are forgotten.
+    Each hour's visitors are stored once, in a table of their own. A batch looks only at the hours that it
+    touches, and logs what it adds to their counts.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, open_hours: int | None = None) -> None:
+    schema = "hour_ms bigint, platform string, pv bigint, active_users bigint"
+    caches_batch = True
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
         super().__init__(warehouse, name)
-        schema = "hour_start timestamp, platform string, pv bigint, active_users bigint, stat_month date"
-        self.table = warehouse.table(name, schema, partition="stat_month")
-        self.max_delay = f"{open_hours} hours" if open_hours else None
+        schema = "hour_ms bigint, platform string, u_ud string"
+        self.visitors = ChangeLog.open(warehouse, f"{name}_visitors", schema, lambda rows: rows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        views = of_type(stream, PAGE_VIEW).select(
-            F.timestamp_millis(floor_to("s_time", HOUR_MS)).alias("hour_start"),
-            "pl",
-            "u_ud",
-            F.pmod(F.spark_partition_id(), _VISITOR_SALTS).alias("salt"),
-        )
-        views = with_optional_watermark(views, "hour_start", self.max_delay)
-        # Dropping duplicates from a stream has no map-side step, so a salted pass thins out crawlers first.
-        thinned = views.where("u_ud IS NOT NULL").dropDuplicates()
-        arrivals = with_platforms(thinned).select("hour_start", "platform", "u_ud").dropDuplicates()
-        return (
-            with_platforms(views)
-            .selectExpr("hour_start", "platform", "string(NULL) AS u_ud")
-            .unionByName(arrivals)
-            .groupBy("hour_start", "platform")
-            .agg(F.expr("count_if(u_ud IS NULL) AS pv"), F.count("u_ud").alias("active_users"))
-        )
+        views = of_type(stream, PAGE_VIEW).withColumn("hour_ms", floor_to("s_time", HOUR_MS))
+        return with_platforms(views).select("hour_ms", "platform", "u_ud", "s_time")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        month = F.trunc(day_of_millis(F.unix_millis("hour_start")), "month")
-        self.table.upsert(batch.withColumn("stat_month", month), ["hour_start", "platform"])
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        known = self.visitors.changes(last=batch_id - 1).where(_around(batch, HOUR_MS, "hour_ms", "hour_ms"))
+        touched = known.join(batch.select("hour_ms").distinct(), "hour_ms", "left_semi")
+        seen = batch.where("u_ud IS NOT NULL").drop("s_time").distinct()
+        self.visitors.write(seen.join(touched, seen.columns, "left_anti"), batch_id)
+        views = batch.selectExpr("hour_ms", "platform", "1L AS pv", "0L AS active_users")
+        return self.fold(views.union(self.visitors.changes(batch_id).selectExpr("hour_ms", "platform", "0L", "1L")))
+
+    def fold(self, log: DataFrame) -> DataFrame:
+        return log.groupBy("hour_ms", "platform").agg(*(F.sum(name).alias(name) for name in ("pv", "active_users")))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("stat_month")
+        return super().result().selectExpr("timestamp_millis(hour_ms) AS hour_start", "* EXCEPT (hour_ms)")
 
 
-class VisitorSessions(LoggedStreamJob):
+class VisitorSessions(StreamJob):
     """Each visitor's sessions: runs of events with no pause longer than the gap.
 
     A late event may extend a session or fuse two, however old they are, which a watermarked session window
@@ -78,7 +72,7 @@ class VisitorSessions(LoggedStreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("u_ud IS NOT NULL").select("u_ud", "s_time", "en")
 
-    def changes(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         # Events within one gap share a session, so even a crawler shrinks to one row per gap before the window.
         pieces = batch.groupBy("u_ud", floor_div("s_time", self.gap_ms).alias("slot")).agg(
             F.min("s_time").alias("start_ms"),
@@ -86,7 +80,7 @@ class VisitorSessions(LoggedStreamJob):
             F.count("*").alias("event_count"),
             F.expr(f"count_if(en = '{PAGE_VIEW}') AS page_views"),
         )
-        nearby = earlier.where(_around(batch, self.gap_ms, "start_ms", "end_ms"))
+        nearby = self.log.changes(last=batch_id - 1).where(_around(batch, self.gap_ms, "start_ms", "end_ms"))
         known = self.fold(nearby.join(batch.select("u_ud").distinct(), "u_ud", "left_semi"))
         in_order = Window.partitionBy("u_ud").orderBy("start_ms", "end_ms", "weight")
         pause = F.col("start_ms") - F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -110,7 +104,7 @@ class VisitorSessions(LoggedStreamJob):
         return super().result().drop("weight")
 
 
-class OrderPayments(LoggedStreamJob):
+class OrderPayments(StreamJob):
     """Each charge request with the first payment of its order that follows within the time limit, if any.
 
     Either side may arrive first, and by any margin. Requests and payments share one timeline per order, where
@@ -128,8 +122,8 @@ class OrderPayments(LoggedStreamJob):
         orders = of_type(stream, CHARGE_REQUEST, CHARGE_SUCCESS).where("oid IS NOT NULL")
         return orders.selectExpr("row_key", "oid", "s_time", f"en = '{CHARGE_SUCCESS}' AS is_payment")
 
-    def changes(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
-        nearby = earlier.where(_around(batch, self.within_ms, "s_time", "s_time"))
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        nearby = self.log.changes(last=batch_id - 1).where(_around(batch, self.within_ms, "s_time", "s_time"))
         known = self.fold(lookup_join(nearby, batch.select("oid").distinct(), ["oid"], "left_semi"))
         timeline = batch.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
         backwards = [F.desc("s_time"), F.desc("is_payment")]

@@ -41,8 +41,8 @@ def stream_monitor_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each live passage of a listed car, while the list keeps changing."""
-    job = Watchlist(Warehouse.scratch(spark), "alerts", history=lambda: _topic(spark, data_dir, "watchlist"))
-    return _replay_records(_topic(spark, data_dir, "road"), job)
+    both_topics = read_table(spark, data_dir, "topic_records").where("topic IN ('road', 'watchlist')")
+    return _replay_records(both_topics, Watchlist(Warehouse.scratch(spark), "alerts"))
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.times import floor_div, floor_to
 from tallyway.operators.joins import lookup_join
+from tallyway.operators.merging import latest_per_key
 from tallyway.operators.sequences import Sequences
 from tallyway.plans.traffic.passages import FIELDS, parse_speed
+from tallyway.sources.changelog import ChangeLog
+from tallyway.sources.storage import checkpointed
 from tallyway.sources.warehouse import Warehouse
-from tallyway.streaming.base import LoggedStreamJob
+from tallyway.streaming.base import StreamJob
 
 
 def _field(name: str) -> Column:
     return F.get(F.split("record_value", "\t"), FIELDS.index(name))
 
 
-class MonitorSpeed(LoggedStreamJob):
+class MonitorSpeed(StreamJob):
     """Passages and mean speed per monitor over a sliding window of arrival time.
 
-    Spark's own sliding window would copy each record 60 times before aggregating. Here a batch is first summed
-    into panes of one slide, and only the panes are copied. The log holds what each batch added to each window,
-    so there is no state to expire.
+    Spark's own sliding window would copy each record 60 times before aggregating. Here a batch is summed into
+    panes of one slide, which are copied into their windows only when the result is read. There is no state.
     """
 
-    schema = "window_start timestamp, window_end timestamp, monitor_id string, car_count bigint, speed_sum bigint"
+    schema = "pane bigint, monitor_id string, car_count bigint, speed_sum bigint"
 
     def __init__(self, warehouse: Warehouse, name: str, window_seconds: int = 300, slide_seconds: int = 5) -> None:
         if window_seconds % slide_seconds:
@@ -40,34 +40,35 @@ class MonitorSpeed(LoggedStreamJob):
         return stream.select(
             floor_to(F.unix_seconds("arrived_at"), self.slide_seconds).alias("pane"),
             _field("monitor_id").alias("monitor_id"),
-            parse_speed(_field("speed")).alias("speed"),
+            F.lit(1).alias("car_count"),
+            parse_speed(_field("speed")).alias("speed_sum"),
         )
 
-    def changes(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
-        window, slide = self.window_seconds, self.slide_seconds
-        return self.fold(
-            batch.where("monitor_id != '' AND speed IS NOT NULL")
-            .groupBy("pane", "monitor_id")
-            .agg(F.count("*").alias("car_count"), F.sum("speed").alias("speed_sum"))
-            .selectExpr("*", f"explode(sequence(pane - {window - slide}, pane, {slide})) AS start")
-            .selectExpr("*", "timestamp_seconds(start) AS window_start")
-            .selectExpr("*", f"timestamp_seconds(start + {window}) AS window_end")
-        )
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self.fold(batch.where("monitor_id != '' AND speed_sum IS NOT NULL"))
 
     def fold(self, log: DataFrame) -> DataFrame:
-        windows = log.groupBy("window_start", "window_end", "monitor_id")
-        return windows.agg(F.sum("car_count").alias("car_count"), F.sum("speed_sum").alias("speed_sum"))
+        panes = log.groupBy("pane", "monitor_id")
+        return panes.agg(F.sum("car_count").alias("car_count"), F.sum("speed_sum").alias("speed_sum"))
 
     def result(self) -> DataFrame:
-        return super().result().selectExpr("* EXCEPT (speed_sum)", "speed_sum div car_count AS avg_speed")
+        window, slide = self.window_seconds, self.slide_seconds
+        starts = F.expr(f"explode(sequence(pane - {window - slide}, pane, {slide}))")
+        return self.fold(self.log.changes().withColumn("pane", starts)).selectExpr(
+            "timestamp_seconds(pane) AS window_start",
+            f"timestamp_seconds(pane + {window}) AS window_end",
+            "monitor_id",
+            "car_count",
+            "speed_sum div car_count AS avg_speed",
+        )
 
 
-class Watchlist(LoggedStreamJob):
+class Watchlist(StreamJob):
     """An alert for each passage of a car that is listed when the passage is checked.
 
-    ``history`` returns the list's changes as records, with the plate as key and the reason as value, or null to
-    take the plate off. It is called for every batch, so changes need no restart. A passage is checked at the end
-    of its interval of ``check_seconds`` against the list as it was then, so a replay gives the same alerts.
+    The stream carries both topics. A record of ``list_topic`` has a plate as key and the reason as value, or null
+    to take the plate off. A passage is checked at the end of its interval of ``check_seconds``. If a change from
+    before that moment lands after the passage, the passage is decided again.
     """
 
     schema = (
@@ -77,31 +78,59 @@ class Watchlist(LoggedStreamJob):
     caches_batch = True
 
     def __init__(
-        self, warehouse: Warehouse, name: str, history: Callable[[], DataFrame], check_seconds: int = 5
+        self,
+        warehouse: Warehouse,
+        name: str,
+        road_topic: str = "road",
+        list_topic: str = "watchlist",
+        check_seconds: int = 5,
     ) -> None:
         super().__init__(warehouse, name)
-        self.history = history
+        self.road_topic = road_topic
+        self.list_topic = list_topic
         self.check_seconds = check_seconds
+        schema = self.schema.replace("reason string", "check_no bigint")
+        self.passages, self.edits = (
+            ChangeLog.open(warehouse, f"{name}_{part}", schema, lambda rows: rows) for part in ("passages", "edits")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("partition_no", "record_offset", "arrived_at", _field("car").alias("car"), "record_value")
+        is_passage = F.col("topic") == self.road_topic
+        return stream.where(F.col("topic").isin(self.road_topic, self.list_topic)).select(
+            *("partition_no", "record_offset", "arrived_at", "record_value"),
+            F.when(is_passage, _field("car")).otherwise(F.col("record_key")).alias("car"),
+            floor_div(F.unix_seconds("arrived_at"), self.check_seconds).alias("check_no"),
+            is_passage.alias("is_passage"),
+        )
 
-    def changes(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
-        edits = self.history().where("record_key IS NOT NULL")
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        plated = batch.where("car IS NOT NULL")
+        passages, edits = (plated.where(kind).drop("is_passage") for kind in ("is_passage", "NOT is_passage"))
+        self.passages.write(passages, batch_id)
+        self.edits.write(edits, batch_id)
+        undecided = passages.unionByName(self._overtaken(edits, batch_id), allowMissingColumns=True)
         edit = "struct(arrived_at, partition_no, record_offset, record_value AS reason) AS edit"
-        edits = edits.selectExpr("record_key AS car", "arrived_at", edit)
-        suspects = lookup_join(batch, edits.select("car").distinct(), ["car"], "left_semi")
-        timeline = suspects.unionByName(edits, allowMissingColumns=True).withColumns(
-            {"check": floor_div(F.unix_seconds("arrived_at"), self.check_seconds), "is_passage": F.isnull("edit")}
-        )
-        plates = batch.select("car").union(edits.select("car"))
+        history = self.edits.changes().selectExpr("car", "check_no", edit)
+        suspects = lookup_join(undecided, history.select("car").distinct(), ["car"], "left_semi")
+        their_edits = lookup_join(history, undecided.select("car").distinct(), ["car"], "left_semi")
+        timeline = checkpointed(suspects.unionByName(their_edits, allowMissingColumns=True))
         return (
-            Sequences.of(timeline, ["car"], ["check", "is_passage"], sized_by=plates)
+            Sequences.of(timeline.withColumn("is_passage", F.isnull("edit")), ["car"], ["check_no", "is_passage"])
             .with_running_max("last_edit", "edit")
             .rows()
-            .where("is_passage AND last_edit.reason IS NOT NULL")
+            .where("is_passage AND (last_edit.reason IS NOT NULL OR batches IS NOT NULL)")
             .select("partition_no", "record_offset", "arrived_at", "car", "last_edit.reason", "record_value")
         )
 
+    def _overtaken(self, edits: DataFrame, batch_id: int) -> DataFrame:
+        """The passages of earlier batches that were checked after one of the edits of their plate."""
+        earliest = F.lit(edits.agg(F.min("check_no")).first()[0])
+        recent = self.passages.changes(last=batch_id - 1).where(F.col("check_no") >= earliest)
+        edited = edits.groupBy("car").agg(F.min("check_no").alias("edited"))
+        return lookup_join(recent, edited, ["car"]).where("check_no >= edited").drop("edited")
+
     def fold(self, log: DataFrame) -> DataFrame:
-        return log.drop("batches")
+        return latest_per_key(log, ["partition_no", "record_offset"], ["batches"])
+
+    def result(self) -> DataFrame:
+        return super().result().where("reason IS NOT NULL")

@@ -6,15 +6,14 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyway.functions.text import parse_number
 from tallyway.operators.joins import broadcast_within
 from tallyway.operators.merging import latest_per_key
-from tallyway.operators.ranking import number_rows
-from tallyway.operators.summaries import observe_during
+from tallyway.operators.summaries import checkpoint_and_count, observe_during
 from tallyway.sources.storage import checkpointed, make_folder
 from tallyway.sources.tables import SCHEMAS
 from tallyway.sources.textfiles import join_fields
@@ -23,6 +22,7 @@ from tallyway.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 _CONSUMER = ["group_id", "topic", "partition_no"]
+_PUSHED_OFFSETS = 256
 # The key of a commit record: group, topic and partition.
 _COMMIT_KEY = r"\A(.*):([^:]*):(0|-?[1-9][0-9]*)\z"
 
@@ -62,13 +62,24 @@ def import_commits(offsets: Table, commits: DataFrame) -> None:
     offsets.upsert(consumers.where("partition_no IS NOT NULL"), _CONSUMER)
 
 
+def skip_consumed(records: DataFrame, offsets: Table, group: str, topic: str) -> DataFrame:
+    """A topic's records, with the group's greatest offsets as a filter that reaches the scan.
+
+    It only saves work: in further partitions, consumed records are still there.
+    """
+    own = offsets.read().where((F.col("group_id") == group) & (F.col("topic") == topic))
+    greatest = own.orderBy(F.desc("next_offset")).take(_PUSHED_OFFSETS)
+    unread = (f"(partition_no != {row.partition_no} OR record_offset >= {row.next_offset})" for row in greatest)
+    return records.where(F.col("topic") == topic).where(" AND ".join(unread) or "true")
+
+
 def consume(records: DataFrame, offsets: Table, group: str, topic: str, deliver: Callable[[DataFrame], None]) -> None:
     """Hand a group its unread records of a topic, and only then store its new offsets.
 
     The records carry their partition's ``start_offset`` and ``next_offset``. Both are fixed beforehand, so what
     arrives meanwhile is left for the next run. If delivery fails, the next run delivers the records again.
     """
-    records = records.where(F.col("topic") == topic)
+    records = skip_consumed(records, offsets, group, topic)
     ends = records.groupBy(F.lit(group).alias("group_id"), "topic", "partition_no").agg(
         F.expr("max(record_offset) + 1 AS next_offset")
     )
@@ -128,22 +139,23 @@ def topic_table(warehouse: Warehouse, topic: str) -> Table:
 def send_to_table(messages: DataFrame, warehouse: Warehouse, topic: str) -> dict[int, int]:
     """Append ``to_messages`` to a ``topic_table``. Returns the count per partition.
 
-    Offsets continue without gaps, in the order of ``source_id``. A topic has few partitions, so they are not
-    numbered by one task each: all messages are numbered in one distributed sort and then shifted.
+    Offsets continue without gaps. Messages are not shuffled: each task numbers its own, in the order of
+    ``source_id``, and they are then shifted by what the tasks before it send to the same partition.
     """
     table = topic_table(warehouse, topic)
-    numbered = number_rows(messages, ["partition_no", "source_id"], "number")
-    spans = (
-        numbered.unionByName(table.read(), allowMissingColumns=True)
-        .groupBy("partition_no")
-        .agg(F.count("number").alias("sent"), F.expr("coalesce(max(record_offset) + 1, 0) - min(number) AS shift"))
-        .where("sent > 0")
-        .collect()
+    run = ["partition_no", "split"]
+    in_order = messages.sortWithinPartitions("partition_no", "source_id")
+    placed = checkpointed(in_order.selectExpr("*", "spark_partition_id() split", "monotonically_increasing_id() place"))
+    ends = table.read().groupBy("partition_no").agg(F.expr("max(record_offset) + 1 AS stored"))
+    earlier = F.sum("sent").over(Window.partitionBy("partition_no").orderBy("split")) - F.col("sent")
+    runs, run_count = checkpoint_and_count(
+        placed.groupBy(run)
+        .agg(F.count("*").alias("sent"), F.min("place").alias("first"))
+        .join(ends, "partition_no", "left")
+        .select(*run, "sent", (earlier + F.expr("coalesce(stored, 0) - first")).alias("shift"))
     )
-    if spans:
-        shifts = ", ".join(f"{span.partition_no}L, {span.shift}L" for span in spans)
-        offset = F.expr(f"number + map({shifts})[partition_no]")
-        table.append(numbered.withColumns({"topic": F.lit(topic), "record_offset": offset}).drop("number"))
-    counts = {span.partition_no: span.sent for span in sorted(spans)}
+    shifted = placed.join(broadcast_within(runs, run_count), run).withColumn("topic", F.lit(topic))
+    table.append(shifted.selectExpr(*messages.columns, "topic", "place + shift AS record_offset"))
+    counts = dict(sorted(runs.groupBy("partition_no").sum("sent").collect()))
     log.info("sent to %s: %s", topic, counts)
     return counts

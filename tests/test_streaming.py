@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyway.plans.traffic.passages import FIELDS
+from tallyway.session import overridden
 from tallyway.sources.tables import read_table
 from tallyway.streaming import queries, sources, sql, topics
 from tallyway.streaming.counts import RunningWordCount, WindowedSum, WindowedWordCount
 from tallyway.streaming.events import HourlyActivity, OrderPayments, VisitorSessions
 from tallyway.streaming.roads import MonitorSpeed, Watchlist
-from tests.support import assert_same_table, frame, rows_of, run_sql
+from tests.support import assert_same_table, frame, plan_of, rows_of, run_sql
 
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 
@@ -49,6 +50,7 @@ def fail_after_writing(job, failing_batch):
     ("job_class", "topic", "statement"),
     [
         (MonitorSpeed, "road", sql.STREAM_MONITOR_SPEED),
+        (Watchlist, "road watchlist", sql.STREAM_WATCHLIST),
         (WindowedWordCount, "words", sql.STREAM_WORD_COUNT),
         (RunningWordCount, "words", sql.STREAM_RUNNING_WORD_COUNT),
         (WindowedSum, "numbers", sql.STREAM_BATCH_SUM),
@@ -60,7 +62,7 @@ def fail_after_writing(job, failing_batch):
 )
 def test_results_survive_disorder_a_crash_and_compaction(spark, odd, warehouse, tmp_path, job_class, topic, statement):
     if topic:
-        archive = read_table(spark, str(odd), "topic_records").where(F.col("topic") == topic)
+        archive = read_table(spark, str(odd), "topic_records").where(F.col("topic").isin(topic.split()))
     else:
         archive = read_table(spark, str(odd), "eventlog")
     first, second, third = archive.randomSplit([1.0, 1.0, 1.0], seed=0)
@@ -81,44 +83,39 @@ def test_the_log_is_folded_in_tiers_and_keeps_withdrawals_across_them(spark, war
     for batch_id in range(7):
         event = frame(spark, "eventlog", [{"u_ud": "v", "s_time": batch_id, "en": "e_l"}])
         job.write_batch(job.prepare(event), batch_id)
-    assert [tuple(map(int, name.split("-"))) for name in job.table.partitions()] == [(0, 3), (4, 5), (6, 6)]
+    assert [tuple(map(int, name.split("-"))) for name in job.log.table.partitions()] == [(0, 3), (4, 5), (6, 6)]
     assert rows_of(job.result()) == [("v", 0, 6, 7, 0)]
 
 
-def test_list_changes_reach_a_running_job_and_leave_old_alerts_alone(spark, warehouse, tmp_path):
-    edits = [(0, "A", "stolen")]
-    job = Watchlist(warehouse, "alerts", history=lambda: records(spark, *edits))
-    query = job.start(sources.open_records(spark, str(tmp_path), "t"))
+def test_list_changes_reach_a_running_job_and_count_until_the_check(spark, warehouse, tmp_path):
+    job = Watchlist(warehouse, "alerts")
+    query = job.start(sources.open_records(spark, str(tmp_path)))
 
-    def both_cars_pass(at):
-        passing = records(spark, (at, None, "d\tm\tc\tA"), (at + 1, None, "d\tm\tc\tB"))
-        passing.write.mode("append").parquet(str(tmp_path))
+    def land(topic, *rows):
+        records(spark, *rows, topic=topic).coalesce(1).write.mode("append").parquet(str(tmp_path))
         # The first wait can be ended by a trigger that listed the folder just before the files landed.
         query.processAllAvailable()
         query.processAllAvailable()
         return rows_of(job.result().select("record_offset", "car", "reason"))
 
     try:
-        assert both_cars_pass(1) == [(1, "A", "stolen")]
-        edits += [(5, "A", None), (14, "B", "fines")]
-        assert both_cars_pass(10) == [(1, "A", "stolen"), (11, "B", "fines")]
+        land("watchlist", (0, "B", "fines"), (1, "C", "fines"))
+        passing = [(at, None, f"d\tm\tc\t{car}") for at, car in enumerate("ABC")]
+        assert land("road", *passing) == [(1, "B", "fines"), (2, "C", "fines")]
+        before_and_at_the_check = [(3, "A", "stolen"), (4, "B", None), (5, "C", None)]
+        assert land("watchlist", *before_and_at_the_check) == [(0, "A", "stolen"), (2, "C", "fines")]
     finally:
         query.stop()
 
 
-def test_a_maximum_delay_drops_what_is_later(spark, warehouse, tmp_path):
-    job = WindowedSum(warehouse, "sums", max_delay="10 seconds")
-    for rows in ([(0, None, "1"), (100, None, "2")], [(101, None, "4")], [(1, None, "8"), (102, None, "16")]):
-        feed(spark, job, tmp_path, records(spark, *rows))
-    assert rows_of(job.result().select("total")) == [(1,), (22,)]
-
-
-def test_open_hours_accept_late_visitors_and_closed_hours_keep_their_counts(spark, warehouse, tmp_path):
-    job = HourlyActivity(warehouse, "hours", open_hours=2)
-    for views in ([(1, "a"), (2, "a"), (3, "a")], [(3, "a")], [(1, "a"), (1, "b"), (2, "a"), (2, "b")]):
-        rows = [{"en": "e_pv", "s_time": hour * 3_600_000 + 5, "u_ud": visitor} for hour, visitor in views]
-        feed(spark, job, tmp_path, frame(spark, "eventlog", rows))
-    assert [row[2:] for row in rows_of(job.result().where("platform = 'all'"))] == [(1, 1), (3, 2), (2, 1)]
+@pytest.mark.parametrize("job_class", [WindowedWordCount, WindowedSum, HourlyActivity])
+def test_windowed_jobs_keep_no_state(spark, odd, warehouse, tmp_path, job_class):
+    archive = read_table(spark, str(odd), "eventlog" if job_class is HourlyActivity else "topic_records")
+    archive.write.mode("append").parquet(str(tmp_path))
+    stream = sources.parquet_stream(spark, str(tmp_path), archive.schema)
+    query = job_class(warehouse, "result").start(stream, availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows and not query.lastProgress.stateOperators
 
 
 def test_a_lost_checkpoint_is_noticed_before_the_log_is_damaged(spark, warehouse):
@@ -170,6 +167,14 @@ def test_offsets_move_only_after_delivery_and_only_for_the_group(spark, warehous
     assert rows_of(offsets.read()) == [("g", "t", 0, 8), *before[1:]]
 
 
+def test_stored_offsets_reach_the_scan(spark, odd, warehouse):
+    offsets = topics.offset_table(warehouse)
+    offsets.append(frame(spark, offsets.read().schema.toDDL(), [("g", "road", 0, 17)]))
+    unread = topics.skip_consumed(read_table(spark, str(odd), "topic_records"), offsets, "g", "road")
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "GreaterThanOrEqual(record_offset,17)" in plan_of(unread)
+
+
 def test_published_passages_come_back_exactly_with_gapless_offsets(spark, odd):
     receipts = queries.publish_records(spark, str(odd)).orderBy("passage_id").collect()
     passages = read_table(spark, str(odd), "passages").orderBy("passage_id").collect()
@@ -178,7 +183,7 @@ def test_published_passages_come_back_exactly_with_gapless_offsets(spark, odd):
     ]
     for partition in range(3):
         offsets = [r.record_offset for r in receipts if r.partition_no == partition]
-        assert offsets and offsets == list(range(len(offsets)))
+        assert offsets and sorted(offsets) == list(range(len(offsets)))
     placed = {(r.record_key, r.partition_no) for r in receipts if r.record_key is not None}
     assert len(placed) == len(dict(placed))
 
