@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyway.plans.clickstream import jobs as clickstream
 from tallyway.plans.clickstream.etl import EventLoader
 from tallyway.plans.clickstream.events import DayRange
+from tallyway.plans.clickstream.exports import EXPORTED_METRICS, ReportingDatabase
 from tallyway.plans.feed.jobs import apply_actions
 from tallyway.plans.files import jobs as files
 from tallyway.plans.keyed import jobs as keyed
@@ -52,6 +53,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.location)
 
 
+def _database(spark: SparkSession) -> Database:
+    return Database(spark.conf.get(URL_SETTING))
+
+
 def _loader(spark: SparkSession, args: Namespace) -> EventLoader:
     return EventLoader(_warehouse(spark, args), args.logs, *read_tables(spark, args.data, "ip_ranges", "ua_rules"))
 
@@ -76,6 +81,8 @@ def _task(spark: SparkSession, args: Namespace) -> None:
     inputs = TrafficInputs.read(spark, args.data)
     if args.loaded:
         inputs = inputs.with_loaded_files(warehouse)
+    if args.from_database:
+        inputs = inputs.with_database(_database(spark))
     options = {"seed": args.seed} if args.type == "extract" else {}
     if not traffic.TASK_JOBS[args.type](inputs, warehouse, args.task_id, **options):
         raise SystemExit(f"nothing was written: no such {args.type} task gives all its parameters")
@@ -87,7 +94,7 @@ def _etl(spark: SparkSession, args: Namespace) -> None:
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
-    """Load the log folders that are not finished yet, and recount the days they touch."""
+    """Load the log folders that are not finished yet, and refresh all statistics of the days they touch."""
     clickstream.run_nightly(_loader(spark, args))
 
 
@@ -110,8 +117,13 @@ def _bulk_load(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_cells(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of writes into a versioned keyed table."""
-    table = keyed.versioned_table(_warehouse(spark, args), args.table, args.max_versions)
-    keyed.merge_puts(table, _read(spark, "cell_calls", args.input))
+    table = keyed.VersionedTable(_warehouse(spark, args), args.table, args.max_versions)
+    table.merge(_read(spark, "cell_calls", args.input))
+
+
+def _sync_cells(spark: SparkSession, args: Namespace) -> None:
+    """Merge a batch of writes and deletes into a keyed table that keeps all versions."""
+    keyed.SyncedTable(_warehouse(spark, args), args.table).merge(_read(spark, "cell_calls", args.input))
 
 
 def _feed(spark: SparkSession, args: Namespace) -> None:
@@ -131,9 +143,21 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Append a stored table's rows to the table of the same name in a relational database."""
+    """Copy a stored table's rows to a relational database, in place of those exported before."""
     rows = _warehouse(spark, args).read(args.table)
-    Database(spark.conf.get(URL_SETTING)).append(rows.where(args.where), args.table)
+    _database(spark).replace_rows(rows.where(args.where), args.table, args.key)
+
+
+def _export_stats(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the user and browser statistics of some days into a relational database."""
+    events = _warehouse(spark, args).read("eventlog")
+    ReportingDatabase(spark, _database(spark)).export(events, args.days, args.metrics)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a stored table that housekeeping may remove while no writer is running."""
+    for folder in _warehouse(spark, args).existing_table(args.table).superseded_folders():
+        print(folder)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -143,15 +167,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         stream = parquet_stream(spark, args.source, SCHEMAS["eventlog"])
     else:
         stream = open_records(spark, args.source, *args.topics)
-    history = args.history and partial(_read, spark, "topic_records", args.history)
-    options = {"history": history, "max_delay": args.max_delay, "open_hours": args.open_hours}
-    given = {name: value for name, value in options.items() if value}
-    job_class = (RECORD_STREAMS | EVENT_STREAMS)[args.name]
-    try:
-        inspect.signature(job_class).bind(warehouse, table, **given)
-    except TypeError as error:
-        raise SystemExit(f"wrong options for {args.name}: {error}") from None
-    job = job_class(warehouse, table, **given)
+    job = (RECORD_STREAMS | EVENT_STREAMS)[args.name](warehouse, table)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
     job.start(stream, **trigger).awaitTermination()
     if args.output:
@@ -195,6 +211,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--task-id", type=int)
     command.add_argument("--seed", type=int, default=0, help="of the draw in extract tasks")
     command.add_argument("--loaded", action="store_true", help="use the passages and cameras of load-traffic")
+    command.add_argument("--from-database", action="store_true", help=f"take tasks and areas from {URL_SETTING}")
 
     add(_etl, data, store, days).add_argument("logs", help="folder of the daily log folders")
     add(_nightly, data, store).add_argument("logs", help="folder of the daily log folders")
@@ -219,6 +236,10 @@ def build_parser() -> ArgumentParser:
     command.add_argument("table")
     command.add_argument("--max-versions", type=int, default=2, help="for a table that has to be created")
 
+    command = add(_sync_cells, store)
+    command.add_argument("input", help="Parquet calls")
+    command.add_argument("table")
+
     add(_feed, store).add_argument("input", help="Parquet actions")
 
     command = add(_publish, store)
@@ -232,16 +253,19 @@ def build_parser() -> ArgumentParser:
 
     command = add(_export, store)
     command.add_argument("table", help=f"goes to the database in the setting {URL_SETTING}")
-    command.add_argument("--where", default="true", help="an SQL condition, such as task_id = 7")
+    command.add_argument("--where", default="true", help="an SQL condition, such as task_id = 7; needs --key")
+    command.add_argument("--key", nargs="+", default=[], help="replace only rows with the same values in these")
+
+    command = add(_export_stats, store, days)
+    command.add_argument("--metrics", nargs="+", choices=EXPORTED_METRICS, default=EXPORTED_METRICS)
+
+    add(_superseded, store).add_argument("table")
 
     command = add(_stream, store)
     command.add_argument("name", choices=RECORD_STREAMS | EVENT_STREAMS)
     command.add_argument("source", help="kafka://servers, socket://host:port, text:folder or a folder of Parquet")
     command.add_argument("--topics", nargs="+", default=[])
     command.add_argument("--table", help="name of the result; by default the job's")
-    command.add_argument("--history", help="for watchlist: Parquet records of the changes to the list")
-    command.add_argument("--max-delay", help="for windowed counts and sums: drop records that are later than this")
-    command.add_argument("--open-hours", type=int, help="for hourly-activity: how many hours accept late events")
     command.add_argument("--every", default="5 seconds", help="time between batches")
     command.add_argument("--once", action="store_true", help="work off what has arrived, then stop")
     command.add_argument("--output", help="with --once: new folder for the result so far")
@@ -256,6 +280,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
         return 0
+    if args.command == "export" and args.where != "true" and not args.key:
+        parser.error("--where needs --key, or the export would replace the whole table")
     if "first_day" in args:
         try:
             args.days = DayRange.of(args.first_day, args.last_day)

@@ -7,8 +7,10 @@ import logging
 import pytest
 
 from tallyway.cli import main
+from tallyway.plans.feed.jobs import read_inbox
 from tallyway.plans.feed.sql import FEED_INBOX
 from tallyway.plans.files import jobs as files
+from tallyway.plans.keyed.jobs import VersionedTable
 from tallyway.plans.keyed.sql import CELL_VERSION_MERGE
 from tallyway.session import overridden
 from tallyway.sources.jdbc import URL_SETTING, Database
@@ -67,27 +69,28 @@ def test_a_stream_continues_where_the_last_run_stopped(spark, warehouse, tmp_pat
     assert rows_of(spark.read.parquet(str(tmp_path / "tuesday"))) == rows_of(totals)
 
 
-@pytest.mark.parametrize("job", [["watchlist"], ["running-word-count", "--max-delay", "1 hour"]])
-def test_missing_and_unsuitable_stream_options_are_refused(warehouse, tmp_path, job):
-    with pytest.raises(SystemExit, match="wrong options"):
-        run("stream", job[0], tmp_path, *job[1:], "--database", warehouse.database, "--once")
-
-
 def test_batches_of_cells_and_actions_are_stored(odd, warehouse):
     run("merge-cells", odd / "cell_calls.parquet", "cells", "--database", warehouse.database)
-    assert_same_table(warehouse.read("cells").drop("call_id"), run_sql(odd, CELL_VERSION_MERGE))
+    assert_same_table(VersionedTable(warehouse, "cells", 2).read(), run_sql(odd, CELL_VERSION_MERGE))
     run("feed", odd / "feed_actions.parquet", "--database", warehouse.database)
-    assert_same_table(warehouse.read("inbox"), run_sql(odd, FEED_INBOX))
+    assert_same_table(read_inbox(warehouse), run_sql(odd, FEED_INBOX))
 
 
-def test_published_records_can_be_exported_to_a_database(spark, warehouse, tmp_path, capsys):
+def test_published_records_can_be_exported_again_and_again(spark, warehouse, tmp_path, capsys):
     spark.range(3).selectExpr("id", "'a' || id AS text").write.parquet(str(tmp_path / "rows"))
     run("publish", tmp_path / "rows", "news", "--id", "id", "--partition", 2, "--database", warehouse.database)
     assert "{2: 3}" in capsys.readouterr().out
     database = Database.of_session(spark)
     with overridden(spark, {URL_SETTING: database.url}):
-        run("export", "topic_news", "--where", "record_offset > 0", "--database", warehouse.database)
-    assert rows_of(database.read(spark, "topic_news").select("record_value")) == [("a1",), ("a2",)]
+        for options in ([], [], ["--where", "record_offset > 0", "--key", "source_id"]):
+            run("export", "topic_news", *options, "--database", warehouse.database)
+            assert rows_of(database.read(spark, "topic_news").select("record_value")) == [("a0",), ("a1",), ("a2",)]
+
+
+def test_superseded_folders_are_listed(spark, warehouse, capsys):
+    table = warehouse.publish("numbers", spark.range(3))
+    run("superseded", "numbers", "--database", warehouse.database)
+    assert capsys.readouterr().out.split() == table.superseded_folders() != []
 
 
 def test_a_task_that_cannot_run_is_a_failure(odd, warehouse):

@@ -103,7 +103,7 @@ def test_driving_styles_explain_most_of_the_spread(spark, tables):
     bands = ("speed < 60", "speed BETWEEN 60 AND 89", "speed BETWEEN 90 AND 119", "speed >= 120")
     shares = ", ".join(f"avg(({band})::INT)" for band in bands)
     exact = f"SELECT car, {shares} FROM ({MEASURED}) WHERE car <> '无牌' GROUP BY car HAVING count(*) >= 10"
-    rows = rows_of(traffic.driving_style_clusters(spark, tables))
+    rows = rows_of(traffic.driver_speed_clusters(spark, tables))
     assert [row[:5] for row in rows] == rows_of(run_sql(tables, exact))
     points, labels = np.array([row[1:5] for row in rows]), np.array([row[5] for row in rows])
     assert set(labels) == {0, 1, 2, 3}
