@@ -16,6 +16,8 @@ from pyspark.sql.types import DataType
 from tallyway.llm.kernels.arrays import text_chunks
 from tallyway.operators.projection import with_computed
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(text: Column | str) -> Column:
     """The text, with empty text for null."""
@@ -63,8 +65,14 @@ def one_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
     return numbered.where(F.col(place) == 1).drop(place)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size, hand Python 2 MB at a time: each batch is copied outside the heap."""
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "2m"))
+
+
 def scan_texts(text: Column, kernel: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
     """Run ``kernel`` on the UTF-8 bytes of whole, non-null texts, about a megabyte of them at a time."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

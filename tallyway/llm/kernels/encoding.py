@@ -14,7 +14,7 @@ from tallyway.llm.kernels import arrays
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 650_000
+_REMEMBERED_WORDS = 340_000
 _REMEMBERED_WORD_CHARS = 40
 _WORDS_AT_ONCE = 512
 _MARKS = '!"#$%&()*,.:;?'

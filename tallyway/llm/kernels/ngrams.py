@@ -14,6 +14,7 @@ from tallyway.llm.kernels import arrays
 UNDETERMINED = "und"
 
 _POINT_BITS = 21
+_HELD_COUNTS = 1 << 18
 
 
 class Counts(NamedTuple):
@@ -70,17 +71,25 @@ def count_grams(texts: list[bytes], owners: np.ndarray) -> Counts:
 
 def count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows of ``lang`` and ``text`` into partial counts: ``lang``, ``gram`` and ``count``."""
+    parts = []
     for batch in batches:
-        parts, done = [], 0
+        done = 0
         for texts in arrays.text_chunks(batch["text"]):
             languages = batch["lang"][done : done + len(texts)].dictionary_encode()
             owners, codes, counts = count_grams(texts, languages.indices.to_numpy())
             parts.append(pa.table({"lang": languages.dictionary.take(owners), "code": codes, "count": counts}))
             done += len(texts)
-        if parts:
-            sums = pa.concat_tables(parts).group_by(["lang", "code"], use_threads=False).aggregate([("count", "sum")])
-            grams = pa.array(_grams(sums["code"].to_numpy()), pa.string())
-            yield from pa.table({"lang": sums["lang"], "gram": grams, "count": sums["count_sum"]}).to_batches()
+            if sum(map(len, parts)) > _HELD_COUNTS:
+                yield from _summed(parts)
+                parts = []
+    if parts:
+        yield from _summed(parts)
+
+
+def _summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+    sums = pa.concat_tables(parts).group_by(["lang", "code"], use_threads=False).aggregate([("count", "sum")])
+    grams = pa.array(_grams(sums["code"].to_numpy()), pa.string())
+    return pa.table({"lang": sums["lang"], "gram": grams, "count": sums["count_sum"]}).to_batches()
 
 
 class Profiles:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.frames import scan_texts, shared, text_or_empty, with_fields
+from tallyway.llm.frames import scan_texts, shared, text_or_empty, use_small_batches, with_fields
 from tallyway.llm.kernels import ngrams
 from tallyway.operators.ranking import top_per_group
 
@@ -27,6 +27,7 @@ def learn_profiles(
     Equal counts are ranked by the n-gram's text. Rows without a label or a letter teach nothing, and repeated
     rows count again. Tasks sum their own counts first, so the shuffle does not grow with a dominant language.
     """
+    use_small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(label).cast("string").alias("lang"), text_or_empty(text).cast("binary").alias("text"))
     sums = rows.where("lang IS NOT NULL").mapInArrow(ngrams.count_by_language, "lang string, gram string, count long")
     counts = sums.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
