@@ -20,6 +20,7 @@ from tallyway.sources.storage import staged, workspace
 BLOCK_FINGERPRINTS = 4_096
 
 _PROBES_PER_BLOCK = 32
+_FINGERPRINTS_PER_TASK = 500_000
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -46,8 +47,9 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, block: int = BLOCK
     one_in = max(block // _PROBES_PER_BLOCK, 1)
     probed = keyed(distinct.where(f"pmod(xxhash64(fingerprint, 1), {one_in}) = 0")).groupBy("key").count()
     crowded = staged(probed.selectExpr("key", f"ceil(count * {one_in} / {block}) AS blocks").where("blocks > 1"))
-    # Every row becomes some fifty, so even a small table is worth spreading over all cores.
-    members = keyed(distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    # Every row becomes some fifty, so tasks are sized by rows rather than by bytes.
+    tasks = max(distinct.count() // _FINGERPRINTS_PER_TASK, distinct.sparkSession.sparkContext.defaultParallelism)
+    members = keyed(distinct.repartition(tasks))
     if not crowded.isEmpty():
         members = (
             members.join(crowded, "key", "left")
