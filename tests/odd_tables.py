@@ -131,6 +131,7 @@ def _eventlog(random: Random) -> list[dict]:
         u_ud=[*"aaaaaabcdefghij", None, None],
         u_mid=[*"abmnop", *[None] * 60],
         u_sd=[*"sssstuvwxyz", None],
+        p_url=[*REFERRERS[:3], None],
         p_ref=[*REFERRERS, None],
         oid=[*"1111123456789", None],
         cua=["1", "0.005", "-0.005", "2.344999999999", "999999999.999", "1234567890", "1.", "NaN", "1,5", "1\n", None],
