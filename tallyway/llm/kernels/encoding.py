@@ -14,7 +14,7 @@ from tallyway.llm.kernels import arrays
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 340_000
+_REMEMBERED_WORDS = 170_000
 _REMEMBERED_WORD_CHARS = 40
 _WORDS_AT_ONCE = 512
 _MARKS = '!"#$%&()*,.:;?'
@@ -58,17 +58,26 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _lettered(self, words: list[str]) -> list[bytes]:
+        """Words of a to z need no normalising or splitting, so they go straight to the model."""
+        tokenize = self.tokenizer.model.tokenize
+        return [b"".join([token.id.to_bytes(ID_BYTES, "little") for token in tokenize(word)]) for word in words]
+
+    def _mixed(self, words: list[str]) -> list[bytes]:
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_BYTES
+        return [ids[start:end] for start, end in pairwise(cuts.tolist())]
+
     def _words(self, words: list[str]) -> list[bytes]:
         found = list(map(self.remembered.get, words))
         for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_AT_ONCE):
-            unknown = [words[place] for place in places]
-            encoding = self.tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1)) * ID_BYTES
-            for place, word, (start, end) in zip(places, unknown, pairwise(cuts.tolist())):
-                found[place] = ids[start:end]
-                if len(word) <= _REMEMBERED_WORD_CHARS and len(self.remembered) < _REMEMBERED_WORDS:
-                    self.remembered[word] = found[place]
+            lettered = [place for place in places if words[place].isascii() and words[place].isalpha()]
+            for own, encode in ((lettered, self._lettered), (list({*places} - {*lettered}), self._mixed)):
+                for place, ids in zip(own, encode([words[place] for place in own])):
+                    found[place] = ids
+            if len(self.remembered) < _REMEMBERED_WORDS:
+                self.remembered |= {words[at]: found[at] for at in places if len(words[at]) <= _REMEMBERED_WORD_CHARS}
         return found
 
     def _word_by_word(self, texts: list[bytes]) -> list[bytes]:
