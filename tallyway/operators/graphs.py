@@ -27,18 +27,16 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 
     Each task reduces its edges to local roots. Roots that share a node are the edges of the next, much
     smaller graph, so long chains take a logarithmic number of passes. Sorting by range keeps a node's edges
-    together but spreads a hub's over many tasks.
+    together but spreads a hub's over many tasks. A graph that has shrunk to one block is not spread out again.
     """
     node_type = edges.schema["src"].dataType.simpleString()
-    levels = []
+    levels, fits_one_block = [], False
     for level in count():
         find_roots = partial(graph_blocks.local_roots, block_edges=block_edges, seed=level)
-        stars = checkpointed(
-            edges.select("src", "dst")
-            .repartitionByRange("src", "dst")
-            .sortWithinPartitions("src")
-            .mapInArrow(find_roots, f"node {node_type}, root {node_type}")
-        )
+        edges = edges.select("src", "dst")
+        dealt = edges.coalesce(1) if fits_one_block else edges.repartitionByRange("src", "dst")
+        schema = f"node {node_type}, root {node_type}"
+        stars = checkpointed(dealt.sortWithinPartitions("src").mapInArrow(find_roots, schema))
         choice = F.expr(f"min_by(root, xxhash64(root, {level})) AS component")
         chosen = stars.groupBy("node").agg(choice, F.expr("min(root) != max(root) AS shared"))
         chosen, shared_nodes = checkpoint_and_count(chosen, "shared")
@@ -46,7 +44,8 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         if not shared_nodes:
             break
         bridges = stars.join(chosen.where("shared"), "node").where("root != component")
-        edges = bridges.selectExpr("component AS src", "root AS dst").distinct()
+        edges, edge_count = checkpoint_and_count(bridges.selectExpr("component AS src", "root AS dst").distinct())
+        fits_one_block = edge_count <= block_edges
 
     components = levels.pop()
     for finer in reversed(levels):
