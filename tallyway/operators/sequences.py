@@ -43,6 +43,18 @@ def hot_key_filter(rows: DataFrame, key: Sequence[str], threshold: int) -> Colum
     return F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in hot)})") if hot else None
 
 
+def split_hot_keys(
+    rows: DataFrame, key: Sequence[str], sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys that exceed a slice; None if there are no such keys."""
+    is_hot = hot_key_filter(rows if sized_by is None else sized_by, key, _slice_rows(rows))
+    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
+
+
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The rows of a table, in order within each key. Build one with ``Sequences.of``.
@@ -64,18 +76,21 @@ class Sequences:
         ``sized_by`` is a cheaper table to look for hot keys in, such as ``rows`` before parsing or joining.
         Rows of a key that tie in ``order`` must be interchangeable.
         """
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        is_hot = hot_key_filter(rows if sized_by is None else sized_by, key, slice_rows)
-        if is_hot is None:
-            return cls(key, order, rows, None)
+        ordinary, hot = split_hot_keys(rows, key, sized_by)
+        if hot is None:
+            return cls.unsliced(ordinary, key, order)
         # The checkpoint pins the cuts, which would otherwise move whenever the sort is run again.
         sliced = checkpointed(
-            rows.where(is_hot)
-            .repartitionByRange(*key, *order)
+            hot.repartitionByRange(*key, *order)
             .sortWithinPartitions(*key, *order)
-            .withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {slice_rows}"))
+            .withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {_slice_rows(rows)}"))
         )
-        return cls(key, order, rows.where(~is_hot), sliced)
+        return cls(key, order, ordinary, sliced)
+
+    @classmethod
+    def unsliced(cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> Sequences:
+        """Sequences of rows that are known to have no hot key. No job is run."""
+        return cls(key, order, rows, None)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that the steps added."""
