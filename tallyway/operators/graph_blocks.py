@@ -9,7 +9,10 @@ import pyarrow as pa
 
 
 def local_roots(batches: Iterable[pa.RecordBatch], block_edges: int, seed: int) -> Iterator[pa.RecordBatch]:
-    """Yield (node, root) pairs, where nodes that are connected within one block of edges share a root."""
+    """Yield (node, root) pairs, where nodes that are connected within one block of edges share a root.
+
+    Any further column of the edges is summed for each node over the block's edges that start there.
+    """
     block, size = [], 0
     for batch in batches:
         for offset in range(0, batch.num_rows, block_edges):
@@ -28,7 +31,12 @@ def _roots(edges: pa.Table, seed: int) -> pa.RecordBatch:
     number = np.random.default_rng(seed).permutation(len(ends.dictionary))
     src, dst = number[ends.indices.to_numpy()].reshape(2, -1)
     root = join_roots(np.arange(len(number)), src, dst)
-    return pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(np.argsort(number)[root[number]])})
+    stars = {"node": ends.dictionary, "root": ends.dictionary.take(np.argsort(number)[root[number]])}
+    for name in edges.drop_columns(["src", "dst"]).column_names:
+        totals = np.zeros(len(number), np.int64)
+        np.add.at(totals, src, edges[name].to_numpy())
+        stars[name] = totals[number]
+    return pa.record_batch(stars)
 
 
 def join_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:

@@ -25,18 +25,32 @@ _STEPS_PER_CHECKPOINT = 5
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Give every ``node`` of an undirected graph a ``component``: one node of that component, any one.
 
-    Each task reduces its edges to local roots. Roots that share a node are the edges of the next, much
-    smaller graph, so long chains take a logarithmic number of passes. Sorting by range keeps a node's edges
-    together but spreads a hub's over many tasks. A graph that has shrunk to one block is not spread out again.
+    Sorting by range keeps a node's edges together but spreads a hub's over many tasks.
+    """
+    dealt = edges.select("src", "dst").repartitionByRange("src", "dst").sortWithinPartitions("src")
+    return merge_stars(local_stars(dealt, block_edges), block_edges)
+
+
+def local_stars(edges: DataFrame, block_edges: int = BLOCK_EDGES, seed: int = 0) -> DataFrame:
+    """Reduce edges, in the tasks that make them, to stored rows of ``node`` and ``root`` that connect the same nodes.
+
+    A block of edges leaves one row per node, however dense it is. Further columns must hold integers, and
+    are summed over the edges that start at the node.
     """
     node_type = edges.schema["src"].dataType.simpleString()
-    levels, fits_one_block = [], False
+    sums = [f"{name} bigint" for name in edges.drop("src", "dst").columns]
+    find_roots = partial(graph_blocks.local_roots, block_edges=block_edges, seed=seed)
+    return checkpointed(edges.mapInArrow(find_roots, ", ".join([f"node {node_type}", f"root {node_type}", *sums])))
+
+
+def merge_stars(stars: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """Every ``node`` of some ``local_stars`` with its ``component``.
+
+    Roots that share a node are the edges of the next, much smaller graph, so long chains take a logarithmic
+    number of passes. A graph that has shrunk to one block is not spread out again.
+    """
+    levels = []
     for level in count():
-        find_roots = partial(graph_blocks.local_roots, block_edges=block_edges, seed=level)
-        edges = edges.select("src", "dst")
-        dealt = edges.coalesce(1) if fits_one_block else edges.repartitionByRange("src", "dst")
-        schema = f"node {node_type}, root {node_type}"
-        stars = checkpointed(dealt.sortWithinPartitions("src").mapInArrow(find_roots, schema))
         choice = F.expr(f"min_by(root, xxhash64(root, {level})) AS component")
         chosen = stars.groupBy("node").agg(choice, F.expr("min(root) != max(root) AS shared"))
         chosen, shared_nodes = checkpoint_and_count(chosen, "shared")
@@ -45,7 +59,8 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
             break
         bridges = stars.join(chosen.where("shared"), "node").where("root != component")
         edges, edge_count = checkpoint_and_count(bridges.selectExpr("component AS src", "root AS dst").distinct())
-        fits_one_block = edge_count <= block_edges
+        dealt = edges.coalesce(1) if edge_count <= block_edges else edges.repartitionByRange("src", "dst")
+        stars = local_stars(dealt.sortWithinPartitions("src"), block_edges, seed=level + 1)
 
     components = levels.pop()
     for finer in reversed(levels):

@@ -4,6 +4,8 @@ A leg is a car's move between two different monitors. Two cars share a road if t
 end within seconds of each other, and they are linked if they share enough roads. Legs meet in a grid of road,
 departure and arrival, which is cheap as long as cells are small. A jam, or one track copied to many plates, can
 put any number of cars in one cell, so jammed legs take a detour that is exact but does not pair them all.
+
+Links are never stored: the task that finds them merges them into stars and counts them for each car.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.times import floor_div, periods_within
-from tallyway.operators.graphs import connected_components
+from tallyway.operators.graphs import local_stars, merge_stars
 from tallyway.operators.joins import lookup_join
 from tallyway.operators.ranking import top_per_group
 from tallyway.operators.summaries import checkpoint_and_count
@@ -45,11 +47,11 @@ class ConvoySearch:
         crowds = legs.groupBy(_CELL).agg(F.count("*").alias("crowd"))
         jams, jam_count = checkpoint_and_count(crowds.where(F.col("crowd") > self.crowd))
         if not jam_count:
-            return _groups(_both_ways(self._linked(self._meet(legs, legs).where("car < other"))))
+            return _groups(_stars(self._linked(self._meet(legs, legs).where("car < other"))))
         cars = _jam_profiles(lookup_join(legs, jams, _CELL))
         legs = staged(lookup_join(lookup_join(legs, jams, _CELL, "left"), cars.drop("digest"), ["car"], "left"))
         jammed = legs.where("crowd IS NOT NULL")
-        return _groups(self._ties_in_jams(jammed, cars).unionByName(_both_ways(self._other_links(legs, jammed))))
+        return _groups(self._stars_in_jams(jammed, cars).unionByName(_stars(self._other_links(legs, jammed))))
 
     @property
     def _cell_seconds(self) -> int:
@@ -74,21 +76,20 @@ class ConvoySearch:
         roads = shared.groupBy(_PAIR).agg(F.count_distinct("road").alias("roads"))
         return roads.where(F.col("roads") >= self.least_roads).select(_PAIR)
 
-    def _ties_in_jams(self, jammed: DataFrame, cars: DataFrame) -> DataFrame:
-        """Ties for the cars that jammed legs alone link.
+    def _stars_in_jams(self, jammed: DataFrame, cars: DataFrame) -> DataFrame:
+        """Stars of the cars that jammed legs alone link.
 
         Cars with the very same jammed legs form a pack, and one of them stands for all. Each car is tied to
         that one, and is linked to every car of the packs that it is linked to.
         """
         packs = checkpointed(cars.groupBy("digest").agg(F.min("car").alias("car"), F.count("*").alias("size")))
-        links = staged(self._links_avoiding_crowds(jammed.join(packs, "car", "left_semi")))
-        between_packs = links.where("car < other")
-        mutual = links.union(between_packs.select("other", "car"))
-        sized = mutual.join(packs.selectExpr("car AS other", "size"), "other")
-        reach = sized.groupBy("car").agg(F.expr("sum(size - int(car = other)) AS linked")).where("linked > 0")
-        linked_packs = packs.join(reach, "car").selectExpr("digest", "car AS other", "linked")
-        members = lookup_join(cars.select("car", "digest"), linked_packs, ["digest"]).drop("digest")
-        return members.unionByName(between_packs.withColumn("linked", F.lit(0)))
+        links = self._links_avoiding_crowds(jammed.join(packs, "car", "left_semi"))
+        sized = lookup_join(_both_ways(links), packs.selectExpr("car AS dst", "size"), ["dst"])
+        of_packs = local_stars(sized.selectExpr("src", "dst", "size - int(src = dst) AS linked").where("linked > 0"))
+        reach = of_packs.groupBy(F.expr("node AS car")).agg(F.sum("linked").alias("linked"))
+        linked_packs = packs.join(reach, "car").selectExpr("digest", "car AS root", "linked")
+        members = lookup_join(cars.selectExpr("car AS node", "digest"), linked_packs, ["digest"]).drop("digest")
+        return checkpointed(members).unionByName(of_packs.withColumn("linked", F.lit(0)))
 
     def _links_avoiding_crowds(self, legs: DataFrame) -> DataFrame:
         """The links ``car`` <= ``other`` among some jammed legs.
@@ -130,13 +131,19 @@ def _jam_profiles(jammed: DataFrame) -> DataFrame:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, car, other, other, car) AS (car, other)", "1L AS linked")
+    """An edge from either end of each link. A link of a car to itself is one edge."""
+    edges = "array(struct(car AS src, other AS dst), struct(other AS src, car AS dst))"
+    return links.selectExpr(f"inline(slice({edges}, 1, if(car = other, 1, 2)))")
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    return local_stars(_both_ways(links).withColumn("linked", F.lit(1)))
 
 
-def _groups(ties: DataFrame) -> DataFrame:
-    """Groups from ties, each of which connects ``car`` to ``other`` and adds ``linked`` to the car's links."""
-    ties = checkpointed(ties)
-    members = connected_components(ties.selectExpr("other AS src", "car AS dst")).withColumnRenamed("node", "car")
-    groups = members.groupBy("component").agg(F.min("car").alias("group_id"), F.count("*").alias("group_size"))
-    degrees = ties.groupBy("car").agg(F.sum("linked").alias("linked_cars"))
-    return lookup_join(members, groups, ["component"]).drop("component").join(degrees, "car")
+def _groups(stars: DataFrame) -> DataFrame:
+    """Groups from stars, whose rows tie a car (``node``) to a ``root`` and add ``linked`` to the car's links."""
+    members = merge_stars(stars)
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    degrees = stars.groupBy("node").agg(F.sum("linked").alias("linked_cars"))
+    grouped = lookup_join(members, groups, ["component"]).drop("component")
+    return grouped.join(degrees, "node").withColumnRenamed("node", "car")

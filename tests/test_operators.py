@@ -157,3 +157,11 @@ def test_page_rank_equals_the_textbook_iteration(spark, iterations):
         score = {node: base + 0.85 * sum(score[s] / degree[s] for s, d in edges if d == node) for node in nodes}
     found = graphs.page_rank(frame(spark, "src string, dst string", edges), iterations)
     assert dict(found.select("node", "score").collect()) == pytest.approx(score, rel=1e-12)
+
+
+def test_a_dense_graph_is_stored_as_one_row_per_node_and_block(spark):
+    clique = spark.range(90_000, numPartitions=3).selectExpr("id % 300 AS src", "id div 300 AS dst", "id % 300 AS toll")
+    stars = graphs.local_stars(clique)
+    assert stars.count() == 3 * 300
+    assert rows_of(stars.groupBy("node").sum("toll")) == [(node, 300 * node) for node in range(300)]
+    assert [size for _, size in rows_of(graphs.merge_stars(stars).groupBy("component").count())] == [300]
