@@ -7,6 +7,7 @@ lacks a parameter has no rows.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tallyway.operators.joins import broadcast_within
 from tallyway.plans.traffic import areas, encounters, monitors, sampling, speeds, tracks
 from tallyway.plans.traffic.passages import FIELDS, filter_cars
 from tallyway.plans.traffic.tasks import for_tasks, runnable_tasks
+from tallyway.session import run_together
 from tallyway.sources.jdbc import Database
 from tallyway.sources.storage import checkpointed, staged
 from tallyway.sources.tables import read_tables
@@ -55,19 +57,62 @@ class TrafficInputs:
 
 
 class MonitorFlow:
-    """The reports of ``monitor_flow`` tasks."""
-
-    def __init__(self, inputs: TrafficInputs, task_id: int | None = None) -> None:
+    """The reports of ``monitor_flow`` tasks.
+
+    Each task ranks ``speed_monitors`` monitors by speeding, and follows ``cohort_size`` cars that passed
+    ``cohort_monitor``.
+    """
+
+    def __init__(
+        self,
+        inputs: TrafficInputs,
+        task_id: int | None = None,
+        speed_monitors: int = 5,
+        cohort_monitor: str = "0001",
+        cohort_size: int = 20,
+    ) -> None:
         self.inputs = inputs
+        self.speed_monitors, self.cohort_monitor, self.cohort_size = speed_monitors, cohort_monitor, cohort_size
         self.tasks = runnable_tasks(inputs.tasks, "monitor_flow", task_id)
-        self.passages = for_tasks(inputs.passages, self.tasks, "top_num")
-        self.cameras_seen = self.passages
-        self.activity = monitors.monitor_activity(self.passages, [*_TASK, "top_num"])
+        self.calendar = self.tasks.calendar(inputs.passages, "top_num")
+        self.passages = self.tasks.within_dates(inputs.passages).join(self.calendar, "pass_date")
+        self.cameras_seen = self.details = self.passages
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        """Each task's ``monitor_activity``."""
+        return monitors.monitor_activity(self.passages, [*_TASK, "top_num"])
+
+    @cached_property
+    def _busiest(self) -> DataFrame:
+        top = monitors.top_monitors(self.activity, self.inputs.cameras, F.col("top_num"), [*_TASK, "top_num"])
+        return top.drop("top_num")
 
-    def count_once(self) -> None:
-        """Count the passages now, per camera, so that the health totals and both rankings share one scan."""
+    @cached_property
+    def _speeding(self) -> DataFrame:
+        return speeds.top_speed_monitors(self.activity, self.speed_monitors, _TASK)
+
+    @cached_property
+    def _cohort(self) -> DataFrame:
+        return tracks.monitor_cohort(self.passages, self.cohort_monitor, self.cohort_size, _TASK)
+
+    def share_scans(self) -> None:
+        """Do now, and once, what several reports need.
+
+        One count per camera serves the health totals and both rankings. One more scan sets aside the passages
+        of the ranked monitors and of the cohort, each once however many tasks want it, for the three reports
+        that list passages.
+        """
         per_camera = monitors.monitor_activity(self.passages, [*_TASK, "top_num", "camera_id"])
         self.activity = self.cameras_seen = checkpointed(per_camera)
+        choices = (partial(checkpointed, rows) for rows in (self._busiest, self._speeding, self._cohort))
+        self._busiest, self._speeding, self._cohort = run_together(self.passages.sparkSession, *choices)
+        ranked = self._busiest.select("monitor_id").union(self._speeding.select("monitor_id"))
+        ranked = broadcast_within(ranked, self.tasks.sizes["top_num"] + self.speed_monitors * len(self.tasks))
+        followed = broadcast_within(self._cohort.select("car"), self.cohort_size * len(self.tasks))
+        wanted = F.col("monitor_id").isin(ranked) | F.col("car").isin(followed)
+        set_aside = staged(self.tasks.within_dates(self.inputs.passages).where(wanted).select(_DETAILS[1:]))
+        self.details = set_aside.join(self.calendar, "pass_date")
 
     def state(self) -> DataFrame:
         """Camera health totals: one row per task, even if it has no passages or the registry is empty."""
@@ -80,36 +125,35 @@ class MonitorFlow:
 
     def top_monitors(self) -> DataFrame:
         """Each task's ``top_num`` busiest registered monitors."""
-        top = monitors.top_monitors(self.activity, self.inputs.cameras, F.col("top_num"), [*_TASK, "top_num"])
-        return top.drop("top_num")
+        return self._busiest
 
     def top_monitor_details(self) -> DataFrame:
         """All passages at the ``top_monitors``."""
-        top = broadcast_within(self.top_monitors(), self.tasks.sizes["top_num"])
-        return self.passages.join(top, [*_TASK, "monitor_id"], "left_semi").select(_DETAILS)
+        top = broadcast_within(self._busiest, self.tasks.sizes["top_num"])
+        return self.details.join(top, [*_TASK, "monitor_id"], "left_semi").select(_DETAILS)
 
-    def top_speed_monitors(self, count: int = 5) -> DataFrame:
+    def top_speed_monitors(self) -> DataFrame:
         """The monitors where cars most often speed."""
-        return speeds.top_speed_monitors(self.activity, count, _TASK)
+        return self._speeding
 
-    def fastest_passages(self, monitor_count: int = 5, passage_count: int = 10) -> DataFrame:
-        """The fastest passages at each of the ``top_speed_monitors``."""
-        top = broadcast_within(self.top_speed_monitors(monitor_count), monitor_count * len(self.tasks))
-        fastest = speeds.fastest_passages(self.passages, top, passage_count, _TASK)
+    def fastest_passages(self, count: int = 10) -> DataFrame:
+        """The ``count`` fastest passages at each of the ``top_speed_monitors``."""
+        top = broadcast_within(self._speeding, self.speed_monitors * len(self.tasks))
+        fastest = speeds.fastest_passages(self.details, top, count, _TASK)
         return fastest.select(*_DETAILS[:2], "monitor_rank", "speed_rank", *_DETAILS[2:])
 
     def cars_in_both_areas(self, first: str = "01", second: str = "02") -> DataFrame:
         """The cars seen in both areas."""
         return areas.cars_in_all_areas(self.passages, [first, second], _TASK)
 
-    def cohort(self, monitor_id: str = "0001", size: int = 20) -> DataFrame:
+    def cohort(self) -> DataFrame:
         """Some of the cars that passed one monitor."""
-        return tracks.monitor_cohort(self.passages, monitor_id, size, _TASK)
+        return self._cohort
 
-    def cohort_tracks(self, monitor_id: str = "0001", size: int = 20) -> DataFrame:
+    def cohort_tracks(self) -> DataFrame:
         """The timed journeys, over all monitors, of the ``cohort``."""
-        cohort = broadcast_within(self.cohort(monitor_id, size), size * len(self.tasks))
-        stops = self.passages.select(*_TASK, "passage_id", "car", "monitor_id", "action_time")
+        cohort = broadcast_within(self._cohort, self.cohort_size * len(self.tasks))
+        stops = self.details.select(*_TASK, "passage_id", "car", "monitor_id", "action_time")
         return tracks.timed_tracks(checkpointed(filter_cars(stops, cohort, _TASK)), _TASK)
 
 

@@ -44,20 +44,23 @@ def route_conversion(passages: DataFrame, tasks: Tasks) -> DataFrame:
 
     Occurrences are consecutive and may overlap. ``rate`` is their share of the previous step's; it is null
     at the first step and once nothing is left.
+
+    Tasks with the same dates share one set of tracks, and a route meets only the stops at its first monitor.
     """
     routes = tasks.rows.select("task_id", "road_flow")
     longest = max(tasks.sizes["longest_route"], 1)
-    calendar = tasks.calendar(passages)
+    period = "min(task_id) OVER (PARTITION BY start_date, end_date) AS period"
+    starts = tasks.rows.selectExpr("task_id", "road_flow", period, "road_flow[0] AS monitor_id")
+    calendar = tasks.periods().calendar(passages).withColumnRenamed("task_id", "period")
     ahead = (
         _newest_first(tasks.within_dates(passages), "pass_date")
-        .subdivide(lambda rows: rows.join(calendar, "pass_date"), ["task_id"])
+        .subdivide(lambda rows: rows.join(calendar, "pass_date"), ["period"])
         .with_trail("ahead", "monitor_id", longest)
         .rows()
     )
     agrees = "transform(road_flow, (monitor, i) -> monitor <=> ahead[i])"
     stops = (
-        ahead.join(broadcast_within(routes, len(tasks) * longest), "task_id")
-        .where("monitor_id = road_flow[0]")
+        ahead.join(broadcast_within(starts, len(tasks) * longest), ["period", "monitor_id"])
         .groupBy("task_id", F.expr(f"int(array_position(array_append({agrees}, false), false) - 1) AS step"))
         .count()
     )

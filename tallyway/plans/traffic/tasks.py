@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +98,10 @@ class Tasks:
             yield ids
             remaining = self.rows.select("task_id").where(F.col("task_id") > ids[-1])
 
+    def periods(self) -> Tasks:
+        """The first task of each distinct date range, to do once the work that depends on the dates alone."""
+        return replace(self, rows=self.rows.groupBy("start_date", "end_date").agg(F.min("task_id").alias("task_id")))
+
     def within_dates(self, passages: DataFrame) -> DataFrame:
         """The passages in the ``spans``, as a filter that prunes the scan."""
         ranges = (f"pass_date BETWEEN {sql_literal(start)} AND {sql_literal(end)}" for start, end in self.spans)

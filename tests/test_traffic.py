@@ -16,7 +16,7 @@ from tallyway.plans.traffic.convoys import ConvoySearch
 from tallyway.plans.traffic.reports import CarSample, MonitorFlow, TrafficInputs
 from tallyway.plans.traffic.tasks import for_tasks, runnable_tasks, task_parameters
 from tallyway.sources.jdbc import Database
-from tests.support import frame, in_order, plan_of, rows_of, run_sql
+from tests.support import assert_same_table, frame, in_order, plan_of, rows_of, run_sql
 
 DAY = "2024-01-01"
 
@@ -47,6 +47,17 @@ def test_route_conversion(spark, track, route, expected):
     assert [row[3:] for row in rows_of(result)] == expected
 
 
+def test_route_tasks_with_equal_dates_share_their_tracks(spark):
+    later = "2024-01-02"
+    asked = [(DAY, "1,2"), (DAY, "2,1"), (later, "1,2"), (DAY, "1,2")]
+    given = [json.dumps({"startDate": [DAY], "endDate": [end], "roadFlow": [route]}) for end, route in asked]
+    requests = frame(spark, "task_id bigint, task_param string", enumerate(given))
+    tasks = runnable_tasks(requests.selectExpr("*", "'route' AS task_type"), "route")
+    seen = passages(spark, [{"monitor_id": "1"}, {"monitor_id": "3", "pass_date": later}, {"monitor_id": "2"}])
+    assert rows_of(tasks.periods().calendar(seen)) == [(DAY, 0), (DAY, 2), (later, 2)]
+    assert [row[3] for row in rows_of(routes.route_conversion(seen, tasks))] == [1, 1, 1, 0, 1, 0, 1, 1]
+
+
 def test_broken_json_gives_nothing_but_odd_json_gives_what_it_has(spark):
     whole = '{"topNum": ["1"]}'
     odd_json = ['{"topNum": ["7"], "topNum": ["1"]}', '{"x": 1, "x": {}, "cars": 5, "topNum": ["1", 2]}', f" {whole}\n"]
@@ -148,6 +159,15 @@ def test_monitor_flow_stores_each_task_once(inputs, warehouse):
         assert rows_of(warehouse.read(name).groupBy("task_id").count()) == [(1, size), (2, size)], name
 
 
+def test_reports_that_share_scans_do_not_read_the_passages_again(spark, odd):
+    flow = MonitorFlow(TrafficInputs.read(spark, str(odd)))
+    flow.share_scans()
+    for name in ("top_monitors", "top_monitor_details", "fastest_passages", "cohort_tracks"):
+        report = getattr(flow, name)()
+        assert not any("passages.parquet" in path for path in report.inputFiles()), name
+        assert_same_table(report, run_sql(odd, getattr(sql, name.upper())))
+
+
 def test_a_new_road_report_replaces_the_earlier_one(inputs, warehouse):
     for task_id in (1, 2, 3):
         jobs.run_area_top_roads(inputs, warehouse, task_id)
