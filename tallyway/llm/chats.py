@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm.frames import text_or_empty
 from tallyway.llm.spans import bind, running, span
-from tallyway.operators.sequences import Sequences
+from tallyway.operators.sequences import Sequences, split_hot_keys
 
 # An event of these kinds replaces all that its message said before.
 REPLACING_KINDS = ("message", "edit", "regenerate", "delete")
@@ -74,7 +76,7 @@ class Template:
 DEFAULT_TEMPLATE = Template()
 
 
-def fold_events(events: DataFrame) -> DataFrame:
+def fold_events(events: DataFrame, in_order: Callable[..., Sequences] = Sequences.of) -> DataFrame:
     """Fold a log into its final messages: ``conv_id``, ``turn``, ``role`` and ``text``.
 
     An event has the ``conv_id``, ``turn`` and ``message_id`` of its message, a sequence number ``seq``, a
@@ -84,7 +86,8 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     Rows may arrive in any order, and a row that is delivered again counts once. Null ids are ids like any
     other, a null ``seq`` comes first and a null text is empty. Of events with one ``seq`` the deltas apply
-    last, in the order of their texts. A message with very many events is cut into slices.
+    last, in the order of their texts. ``in_order`` sorts each message's events; by default it cuts a message
+    with very many into slices.
     """
     message = ["conv_id", "turn", "message_id"]
     log = events.where(F.col("kind").isin("delta", *REPLACING_KINDS)).selectExpr(
@@ -93,7 +96,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     order = ["seq", "appends", "kind", "text", "role"]
     replaces = (~F.col("appends")).cast("int")
     newest_first = (
-        Sequences.of(log, message, [F.desc(name) for name in order])
+        in_order(log, message, [F.desc(name) for name in order])
         .with_previous(newer=F.struct(*order))
         .transform(lambda rows: rows.where(~F.struct(*order).eqNullSafe(F.col("newer"))))
         .with_running_sum("replacements", replaces)
@@ -113,7 +116,7 @@ def render(
     template: Template = DEFAULT_TEMPLATE,
     trained_role: str = "assistant",
     part_chars: int = PART_CHARS,
-    sized_by: DataFrame | None = None,
+    in_order: Callable[..., Sequences] = Sequences.of,
 ) -> DataFrame:
     """Render messages (``conv_id``, ``turn``, ``role``, ``text``) as one row per conversation.
 
@@ -122,8 +125,8 @@ def render(
     rows with greater ``part`` numbers, cut between turns, so no task collects a very long one.
 
     Every row is a turn, repeated ones too. Null turns come last, equal turns are ordered by role and text,
-    a null role or text is empty, and rows without a ``conv_id`` are one conversation. ``sized_by`` is a
-    cheaper table to look for very long conversations in, such as the log.
+    a null role or text is empty, and rows without a ``conv_id`` are one conversation. ``in_order`` sorts
+    each conversation's turns; by default it cuts a conversation with very many into slices.
     """
     role = text_or_empty("role")
     turns = messages.select(
@@ -137,7 +140,7 @@ def render(
     marks = len(template.turn_start + template.text_start + template.turn_end)
     order = ["unnumbered", "turn", "role", "text"]
     sized = turns.withColumn("size", F.length("role") + F.length("text") + marks)
-    placed = Sequences.of(sized, ["conv_id"], order, sized_by).with_running_sum("reached", "size").rows()
+    placed = in_order(sized, ["conv_id"], order).with_running_sum("reached", "size").rows()
     parts = placed.groupBy("conv_id", F.expr(f"(reached - size) div {part_chars} AS part")).agg(
         F.sort_array(F.collect_list(F.struct(*order, "trained", "size"))).alias("turns")
     )
@@ -160,8 +163,18 @@ def render(
 
 
 def format_chats(events: DataFrame, template: Template = DEFAULT_TEMPLATE, part_chars: int = PART_CHARS) -> DataFrame:
-    """``render`` the messages that ``fold_events`` rebuilds from a log."""
-    return render(fold_events(events), template, part_chars=part_chars, sized_by=events)
+    """``render`` the messages that ``fold_events`` rebuilds from a log.
+
+    The log is partitioned by conversation, and that one shuffle serves sorting, folding and rendering. Only a
+    conversation with too many events for one task is dealt out by message first, and then in slices of turns.
+    """
+
+    def formatted(log: DataFrame, in_order: Callable[..., Sequences]) -> DataFrame:
+        return render(fold_events(log, in_order), template, part_chars=part_chars, in_order=in_order)
+
+    ordinary, hot = split_hot_keys(events, ["conv_id"])
+    chats = formatted(ordinary.repartition("conv_id"), Sequences.unsliced)
+    return chats if hot is None else chats.unionByName(formatted(hot, partial(Sequences.of, sized_by=hot)))
 
 
 def audit_formatting(parts: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFrame:

@@ -53,6 +53,25 @@ def test_a_log_is_rendered_in_the_jvm_with_a_mask_on_the_replies(spark):
     assert not re.search("Python|Arrow", plan_of(chats))
 
 
+def test_ordinary_conversations_are_shuffled_once_from_the_log_to_the_digests(spark):
+    events = [(conv_id, 0, 0, 0, "message", "user", "hi") for conv_id in range(9)]
+    plan = plan_of(audit_formatting(format_chats(frame(spark, EVENTS, events))))
+    assert re.findall(r"\bExchange (\w+\(\w+)", plan) == ["hashpartitioning(conv_id"]
+
+
+def test_a_hot_conversation_and_a_hot_message_are_rendered_like_the_others(spark, either_plan):
+    events = [(1, turn, turn, turn, "message", "user", f"q{turn}") for turn in range(20)]
+    events += [(1, 20, 20, 20 + seq, "delta", "assistant", str(seq % 10)) for seq in range(30)]
+    events += [(2, 0, 0, 0, "message", "user", "alone"), (None, 0, 0, 0, "delta", "user", None)]
+    Random(3).shuffle(events)
+    questions = "".join(f"<|turn|>user<|text|>q{turn}</s>" for turn in range(20))
+    assert rows_of(format_chats(frame(spark, EVENTS, events)).select("conv_id", "n_turns", "formatted")) == [
+        (None, 1, "<|turn|>user<|text|></s>"),
+        (1, 21, f"{questions}<|turn|>assistant<|text|>{'0123456789' * 3}</s>"),
+        (2, 1, "<|turn|>user<|text|>alone</s>"),
+    ]
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     random = Random(1)
     parts = [*DEFAULT_TEMPLATE.controls, *(control[1:] for control in DEFAULT_TEMPLATE.controls), *"<[\\\\$1\n"]
