@@ -47,11 +47,12 @@ def split_hot_keys(
     rows: DataFrame, key: Sequence[str], sized_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys that exceed a slice; None if there are no such keys."""
-    is_hot = hot_key_filter(rows if sized_by is None else sized_by, key, _slice_rows(rows))
+    is_hot = hot_key_filter(rows if sized_by is None else sized_by, key, slice_rows(rows))
     return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
 
 
-def _slice_rows(rows: DataFrame) -> int:
+def slice_rows(rows: DataFrame) -> int:
+    """The number of rows from which a key counts as hot in this table's session."""
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
@@ -83,7 +84,7 @@ class Sequences:
         sliced = checkpointed(
             hot.repartitionByRange(*key, *order)
             .sortWithinPartitions(*key, *order)
-            .withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {_slice_rows(rows)}"))
+            .withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {slice_rows(rows)}"))
         )
         return cls(key, order, ordinary, sliced)
 
