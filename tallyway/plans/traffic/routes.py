@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tallyway.operators.sequences import Sequences
 from tallyway.operators.summaries import checkpoint_and_count
 from tallyway.plans.traffic.passages import by_car, timed, with_readable_plate
 from tallyway.plans.traffic.tasks import Tasks
+from tallyway.session import run_together
 from tallyway.sources.storage import checkpointed
 
 _STOPS_PER_PASS = 6
@@ -51,10 +52,13 @@ def route_conversion(passages: DataFrame, tasks: Tasks) -> DataFrame:
     longest = max(tasks.sizes["longest_route"], 1)
     period = "min(task_id) OVER (PARTITION BY start_date, end_date) AS period"
     starts = tasks.rows.selectExpr("task_id", "road_flow", period, "road_flow[0] AS monitor_id")
-    calendar = tasks.periods().calendar(passages).withColumnRenamed("task_id", "period")
+    calendar, tracks = run_together(
+        passages.sparkSession,
+        partial(tasks.periods().calendar, passages),
+        partial(_newest_first, tasks.within_dates(passages), "pass_date"),
+    )
     ahead = (
-        _newest_first(tasks.within_dates(passages), "pass_date")
-        .subdivide(lambda rows: rows.join(calendar, "pass_date"), ["period"])
+        tracks.subdivide(lambda rows: rows.join(calendar.toDF("pass_date", "period"), "pass_date"), ["period"])
         .with_trail("ahead", "monitor_id", longest)
         .rows()
     )
