@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import os
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from functools import lru_cache
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.session import is_single_process, overridden
 
+log = logging.getLogger(__name__)
+
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 # Spark's names for the storage systems that Arrow calls differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -32,6 +36,18 @@ def _open(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
     return file_system, f"{bucket.rstrip('/')}/{inner.lstrip('/')}"
 
 
+@lru_cache(maxsize=1)
+def _arrow_reaches(spark: SparkSession, root: str) -> bool:
+    """Whether Arrow has a connector and the credentials for the store that holds ``root``."""
+    try:
+        file_system, folder = _open(spark, root)
+        file_system.get_file_info(folder)
+    except (OSError, ArrowException) as error:
+        log.warning("scratch folders under %s will outlive this application: %s", root, error)
+        return False
+    return True
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, folder = _open(spark, path)
@@ -73,8 +89,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new, empty folder in shared storage. It is removed when the application ends."""
-    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """Create a new, empty folder in shared storage. It is removed when the application ends.
+
+    On a store that only Spark can reach, the first write creates the folder and housekeeping has to remove it.
+    """
+    root = checkpoint_root(spark)
+    path = f"{root}/{label}-{uuid.uuid4().hex}"
+    if not _arrow_reaches(spark, root):
+        return path
     file_system, folder = _open(spark, path)
     file_system.create_dir(folder)
 
@@ -93,8 +115,12 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, folder = _open(spark, path)
-        file_system.delete_dir(folder)
+        if _arrow_reaches(spark, checkpoint_root(spark)):
+            file_system, folder = _open(spark, path)
+            file_system.delete_dir(folder)
+        else:
+            # Spark has no call that deletes, but writing an empty table in the folder's place frees its space.
+            spark.range(0).write.mode("overwrite").parquet(path)
 
 
 @contextmanager
