@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm.frames import text_or_empty
-from tallyway.llm.spans import bind, running, span
+from tallyway.llm.spans import bind, running, span, text_within
 from tallyway.operators.sequences import Sequences, split_hot_keys
 
 # An event of these kinds replaces all that its message said before.
@@ -67,10 +67,7 @@ class Template:
 
     def masked_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between the spans."""
-        pieces = F.transform(
-            loss_spans, lambda one: self.unescape(F.substring(formatted, one["start"] + 1, one["end"] - one["start"]))
-        )
-        return F.array_join(pieces, "")
+        return F.array_join(F.transform(text_within(formatted, loss_spans), self.unescape), "")
 
 
 DEFAULT_TEMPLATE = Template()

@@ -18,7 +18,7 @@ from tallyway.llm import boosting
 from tallyway.llm.candidates import KINDS, VALIDATED_KINDS, features, is_valid, propose
 from tallyway.llm.examples import Example, Recipe, make_up, planted_examples
 from tallyway.llm.frames import text_or_empty
-from tallyway.llm.spans import between, bind, farthest_ends, merged
+from tallyway.llm.spans import bind, farthest_ends, merged, text_between
 from tallyway.operators.projection import constant_array, with_computed
 
 
@@ -161,9 +161,7 @@ def redacted(text: Column, spans: Column) -> Column:
     """The text with each run of spans replaced by its first kind, such as ``[EMAIL]``. Null stays null."""
 
     def replaced(runs: Column) -> Column:
-        # Four bytes a code point make every cut a direct jump. The decoder takes the byte order mark off again.
-        pieces = between(F.encode(F.make_valid_utf8(text), "UTF-32"), runs, unit_bytes=4)
-        kept = F.transform(pieces, lambda piece: F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), piece), "UTF-32"))
+        kept = text_between(text, runs)
         marks = F.transform(runs, lambda run: F.concat(F.lit("["), F.upper(run["kind"]), F.lit("]")))
         return F.array_join(F.zip_with(kept, marks, lambda piece, mark: F.concat_ws("", piece, mark)), "")
 

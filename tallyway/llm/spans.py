@@ -6,6 +6,7 @@ None of them takes quadratic time in the length of a text or in the number of it
 from __future__ import annotations
 
 import operator
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -15,6 +16,10 @@ from tallyway.operators.projection import constant_array
 
 SPANS = "array<struct<start: int, end: int>>"
 
+_POINT_BYTES = 4
+# Up to this many spans, walking to each one's start is cheaper than widening the text.
+_FEW_SPANS = 16
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would otherwise repeat it for every array element."""
@@ -80,6 +85,34 @@ def between(data: Column, spans: Column, unit_bytes: int = 1) -> Column:
     return bind(data, lambda whole: bind(spans, lambda given: pieces(whole, given)))
 
 
+def _widened(text: Column) -> Column:
+    """The text with four bytes a code point, which makes every cut a direct jump."""
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
+
+
+def _narrowed(piece: Column) -> Column:
+    """A piece of widened text as text. The decoder takes one byte order mark off, so it is given one."""
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
+
+
+def text_between(text: Column, spans: Column) -> Column:
+    """The pieces of a text before, between and after sorted, disjoint spans of code points."""
+    return F.transform(between(_widened(text), spans, _POINT_BYTES), _narrowed)
+
+
+def text_within(text: Column, spans: Column) -> Column:
+    """The piece of a text under each span of code points."""
+
+    def pieces(data: Column, unit: int) -> Column:
+        def piece(whole: Column, one: Column) -> Column:
+            return F.substring(whole, one["start"] * unit + 1, (one["end"] - one["start"]) * unit)
+
+        return bind(data, lambda whole: F.transform(spans, lambda one: piece(whole, one)))
+
+    jumped = F.transform(pieces(_widened(text), _POINT_BYTES), _narrowed)
+    return F.when(F.size(spans) > _FEW_SPANS, jumped).otherwise(pieces(text, 1))
+
+
 def listed(spans: Column) -> Column:
     """Spans that have a ``kind`` as one text: ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
