@@ -33,6 +33,14 @@ class Plan(NamedTuple):
     placements: list[Placement]
     sequences: int
 
+    @property
+    def histogram(self) -> Counter[int]:
+        """The number of pieces of each length."""
+        counts = Counter()
+        for placement in self.placements:
+            counts[placement.length] += placement.packs
+        return counts
+
     @property
     def padding(self) -> float:
         """The share of all places in the sequences that stays empty."""

@@ -22,6 +22,8 @@ from tallyway.sources.storage import staged
 
 LOT_PIECES = 20_000
 
+_LEAST_LOTS = 4_096
+
 
 def tokenize(
     documents: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text"
@@ -69,18 +71,26 @@ def cut_pieces(tokens: DataFrame, plan: Plan) -> DataFrame:
     return tokens.select("*", F.inline(pieces)).withColumn("ids", own_ids)
 
 
+def lots_by_length(plan: Plan, lot_pieces: int = LOT_PIECES) -> list[int]:
+    """Into how many lots the pieces of each length are dealt.
+
+    A lot holds about ``lot_pieces`` at most, and never more than a small share of all pieces, so tasks get
+    even loads whatever the size of the corpus.
+    """
+    counts = plan.histogram
+    size = min(lot_pieces, counts.total() // _LEAST_LOTS + 1)
+    return [counts[length] // size + 1 for length in range(plan.sequence_tokens + 1)]
+
+
 def place_pieces(pieces: DataFrame, plan: Plan, lot_pieces: int = LOT_PIECES) -> DataFrame:
     """Add every piece's ``sequence_id``, from 0, and its ``offset`` there, from 0 without gaps.
 
-    The pieces of one length are ranked in hashed lots of about ``lot_pieces``, so the many full-length ones
-    do not meet in one task. The hash also mixes the documents, in a way that no partitioning changes.
+    The pieces of one length are ranked in hashed ``lots_by_length``, so the many full-length ones do not
+    meet in one task. The hash also mixes the documents, in a way that no partitioning changes.
     """
-    piece_counts, placement_counts = Counter(), Counter()
-    for placement in plan.placements:
-        piece_counts[placement.length] += placement.packs
-        placement_counts[placement.length] += 1
+    piece_counts, placement_counts = plan.histogram, Counter(placement.length for placement in plan.placements)
     lengths = range(plan.sequence_tokens + 1)
-    lot_counts = [piece_counts[length] // lot_pieces + 1 for length in lengths]
+    lot_counts = lots_by_length(plan, lot_pieces)
     # Ranks are joined in strides that overlap two placements on average.
     strides = [piece_counts[length] // max(placement_counts[length], 1) + 1 for length in lengths]
 

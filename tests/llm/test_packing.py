@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tallyway.llm.kernels.encoding import Encoder
 from tallyway.llm.pack_plans import make_plan, shortest_pack_first
-from tallyway.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_packing, tokenize
+from tallyway.llm.packing import assemble_sequences, cut_pieces, lots_by_length, place_pieces, plan_packing, tokenize
 from tallyway.llm.queries import packed_pieces, word_tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns, write_documents
 
@@ -73,6 +73,14 @@ def test_plans_stay_small_and_cut_only_when_padding_calls_for_it():
     assert max(even.padding, awkward.padding) <= 0.02
 
 
+@pytest.mark.parametrize("pieces", [30_000, 3 * 10**6, 3 * 10**10])
+def test_a_length_with_a_third_of_the_pieces_is_spread_at_every_size(pieces):
+    plan = make_plan(pieces // 3, {512: pieces // 3, 1_024: pieces // 3}, 2_048, 0.02)
+    lots = lots_by_length(plan)
+    assert plan.histogram.total() == pieces
+    assert max(count / lots[length] for length, count in plan.histogram.items()) <= min(20_000, pieces / 2_000)
+
+
 def test_the_report_covers_every_id_once_with_little_padding(spark, data_root):
     rows = sample_rows(data_root, "documents", "doc_id", "text")
     ids = dict(zip((doc_id for doc_id, _ in rows), ids_of([text for _, text in rows])))
