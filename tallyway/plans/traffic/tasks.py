@@ -12,6 +12,7 @@ from tallyway.functions.text import sql_literal
 from tallyway.operators.joins import broadcast_within
 from tallyway.operators.projection import with_computed
 from tallyway.operators.summaries import checkpoint_and_count
+from tallyway.sources.storage import checkpointed
 
 # Each parameter's key in a task's JSON object, and its type.
 PARAMETERS = {
@@ -123,12 +124,14 @@ class Tasks:
 def runnable_tasks(tasks: DataFrame, task_type: str, task_id: int | None = None) -> Tasks:
     """The tasks of one type that give all their parameters: all of them, or only the one with ``task_id``.
 
-    They are summed up by the month that they start in, so that their dates can prune the scan.
+    They are parsed once, so every report of a run answers the same requests. They are also summed up by the
+    month that they start in, so that their dates can prune the scan.
     """
     chosen = tasks.where(F.col("task_type") == task_type)
     if task_id is not None:
         chosen = chosen.where(F.col("task_id") == task_id)
-    complete = task_parameters(chosen).dropna(subset=["start_date", "end_date", *REQUIRED_PARAMETERS[task_type]])
+    required = ["start_date", "end_date", *REQUIRED_PARAMETERS[task_type]]
+    complete = checkpointed(task_parameters(chosen)).dropna(subset=required)
     dates = [f"{how}(if(start_date <= end_date, {end}_date, NULL)) AS {end}" for how, end in _SPAN_ENDS]
     measures = [f"coalesce({how.__name__}({value}), 0) AS {name}" for name, (how, value) in _MEASURES.items()]
     by_month = complete.groupBy(F.expr(f"pmod(hash(left(start_date, 7)), {_DATE_SPANS})"))

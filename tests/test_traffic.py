@@ -239,6 +239,15 @@ def test_any_number_of_tasks_runs_and_idle_ones_meet_no_passage(spark):
     assert [task_id for page in tasks.id_pages() for task_id in page] == list(range(10_001))
 
 
+def test_a_run_keeps_the_requests_that_it_started_with(spark, tmp_path):
+    path, given = str(tmp_path / "tasks"), json.dumps({"startDate": [DAY], "endDate": [DAY]})
+    request = frame(spark, "task_id bigint, task_type string, task_param string", [(7, "area_roads", given)])
+    request.write.parquet(path)
+    tasks = runnable_tasks(spark.read.parquet(path), "area_roads")
+    request.limit(0).write.mode("overwrite").parquet(path)
+    assert list(tasks.id_pages()) == [[7]]
+
+
 def test_the_months_between_two_tasks_are_not_scanned(spark):
     days = ["2023-01-01", "2023-06-01", DAY]
     given = [json.dumps({"startDate": [day], "endDate": [day]}) for day in days[::2]]
