@@ -21,6 +21,7 @@ from tallyway.operators.joins import lookup_join
 from tallyway.operators.ranking import top_per_group
 from tallyway.operators.summaries import checkpoint_and_count
 from tallyway.plans.traffic.routes import moves
+from tallyway.session import small_tasks
 from tallyway.sources.storage import checkpointed, staged
 
 _ENDS = ("departed", "arrived")
@@ -43,23 +44,33 @@ class ConvoySearch:
 
         A group is named after its smallest plate.
         """
-        legs = self._legs(passages)
+        with small_tasks(passages.sparkSession, passages.count()):
+            return _groups(self._all_stars(self._legs(passages)))
+
+    def _all_stars(self, legs: DataFrame) -> DataFrame:
         crowds = legs.groupBy(_CELL).agg(F.count("*").alias("crowd"))
         jams, jam_count = checkpoint_and_count(crowds.where(F.col("crowd") > self.crowd))
         if not jam_count:
-            return _groups(_stars(self._linked(self._meet(legs, legs).where("car < other"))))
+            return _stars(self._linked(self._meet(legs, legs).where("car < other")))
         cars = _jam_profiles(lookup_join(legs, jams, _CELL))
         legs = staged(lookup_join(lookup_join(legs, jams, _CELL, "left"), cars.drop("digest"), ["car"], "left"))
         jammed = legs.where("crowd IS NOT NULL")
-        return _groups(self._stars_in_jams(jammed, cars).unionByName(_stars(self._other_links(legs, jammed))))
+        return self._stars_in_jams(jammed, cars).unionByName(_stars(self._other_links(legs, jammed)))
 
     @property
     def _cell_seconds(self) -> int:
         return 3 * self.within_seconds + 1
 
     def _legs(self, passages: DataFrame) -> DataFrame:
+        """Each car's distinct legs with their cells.
+
+        A car's legs follow each other in time, so only one that takes no time can repeat. The others, nearly
+        all, need no hash table to be distinct.
+        """
         travel = moves(passages).where("from_monitor != to_monitor")
-        legs = checkpointed(travel.selectExpr("car", "struct(from_monitor, to_monitor) AS road", *_ENDS).distinct())
+        travel = checkpointed(travel.selectExpr("car", "struct(from_monitor, to_monitor) AS road", *_ENDS))
+        instant = checkpointed(travel.where("departed = arrived").distinct())
+        legs = travel.where("departed != arrived").unionByName(instant)
         return legs.withColumns({f"{end}_cell": floor_div(end, self._cell_seconds) for end in _ENDS})
 
     def _meet(self, seekers: DataFrame, legs: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from random import Random
 
 import pytest
 
-from tallyway.plans.traffic import areas, jobs, monitors, queries, routes, sampling, speeds, sql
+from tallyway.plans.traffic import areas, convoys, jobs, monitors, queries, routes, sampling, speeds, sql
 from tallyway.plans.traffic.convoys import ConvoySearch
 from tallyway.plans.traffic.reports import CarSample, MonitorFlow, TrafficInputs
 from tallyway.plans.traffic.tasks import for_tasks, runnable_tasks, task_parameters
+from tallyway.session import overridden
 from tallyway.sources.jdbc import Database
+from tallyway.sources.storage import checkpointed
 from tests.support import assert_same_table, frame, in_order, plan_of, rows_of, run_sql
 
 DAY = "2024-01-01"
@@ -122,6 +124,35 @@ def test_a_track_copied_to_thirty_thousand_plates_is_one_convoy(spark):
     assert rows_of(ConvoySearch().groups(copies).drop("car").distinct()) == [("0", 30_000, 29_999)]
 
 
+def test_convoy_tasks_stay_small_in_a_session_with_few_partitions(spark, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(checkpointed(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(convoys, "checkpointed", store)
+    couples = spark.range(520_000).selectExpr(
+        "id AS passage_id",
+        "string(id div 50) AS car",
+        "string(id div 100 + id % 50) AS monitor_id",
+        f"'{DAY} 10:' || (10 + id % 50) || ':00' AS action_time",
+    )
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        groups = ConvoySearch().groups(couples)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert rows_of(groups.groupBy("group_size", "linked_cars").count()) == [(2, 1, 10_400)]
+    shares = [rows.selectExpr("spark_partition_id() AS part").groupBy("part").count() for rows in stored]
+    assert max(legs for share in shares for _, legs in rows_of(share)) <= 250_000
+
+
+def test_legs_repeated_within_one_second_are_kept_once(spark, either_plan):
+    stops = [*zip("121212", [0] * 6), *zip("1212", [60, 120, 180, 240])]
+    legs = ConvoySearch()._legs(passages(spark, [{"monitor_id": monitor, "at": at} for monitor, at in stops]))
+    found = rows_of(legs.selectExpr("road.from_monitor", "departed % 86400", "arrived % 86400"))
+    assert found == [("1", 0, 0), ("1", 60, 120), ("1", 180, 240), ("2", 0, 0), ("2", 0, 60), ("2", 120, 180)]
+
+
 @pytest.fixture
 def inputs(spark):
     """Tasks 1 and 2 of each type can run; task 3 lacks its end date."""
