frequent_routes: do each car's work while its stops lie together

Symptom: frequent_routes shuffled 17 times the size of its input.
Evidence: On 3.0 million passages (33 MB) it wrote and read 563 MB of shuffle. The stops lost their layout by car at the checkpoint, so each later per-car step moved them again: 173 and 185 MB for distinct trips and cars, then all stops once more to lengthen a few routes.
Fix: Repeats are marked, and routes lengthened, as steps of the car's own sequence, so routes need only plain counts that shrink before the shuffle. Hot plates are still sliced, and the sorting tasks grow in number with the passages, at the price of one row count.
Effect: at 1 GB of input CPU 1124 -> 610 s, shuffle 6.25 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 872 -> 369 MB; at 6 GB of input CPU 5715 -> 2150 s, shuffle 35.35 -> 4.20 GB, spill 6.32 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 1409 -> 336 MB; with hot keys, at 1 GB of input CPU 1006 -> 663 s, shuffle 6.17 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 839 -> 369 MB.

@@ -56,6 +56,15 @@ def slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def _in_slices(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    # The checkpoint pins the cuts, which would otherwise move whenever the sort is run again.
+    return checkpointed(
+        rows.repartitionByRange(*key, *order)
+        .sortWithinPartitions(*key, *order)
+        .withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {slice_rows(rows)}"))
+    )
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The rows of a table, in order within each key. Build one with ``Sequences.of``.
@@ -80,13 +89,7 @@ class Sequences:
         ordinary, hot = split_hot_keys(rows, key, sized_by)
         if hot is None:
             return cls.unsliced(ordinary, key, order)
-        # The checkpoint pins the cuts, which would otherwise move whenever the sort is run again.
-        sliced = checkpointed(
-            hot.repartitionByRange(*key, *order)
-            .sortWithinPartitions(*key, *order)
-            .withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {slice_rows(rows)}"))
-        )
-        return cls(key, order, ordinary, sliced)
+        return cls(key, order, ordinary, _in_slices(hot, key, order))
 
     @classmethod
     def unsliced(cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> Sequences:
@@ -109,6 +112,15 @@ class Sequences:
         placed = replace(self, key=[*self.key, *finer_key], whole=self.whole.repartition(*self.key))
         return placed.transform(step)
 
+    def reorder(self, order: Sequence[str], keep: Sequence[str] = ()) -> Sequences:
+        """Put each key's rows in another order, with only the key, ``order`` and ``keep`` as columns.
+
+        Ordinary keys are sorted where they lie, without a shuffle. Hot keys are sliced anew.
+        """
+        columns = [*self.key, *order, *keep]
+        sliced = None if self.sliced is None else _in_slices(self.sliced.select(columns), self.key, order)
+        return replace(self, order=order, whole=self.whole.select(columns), sliced=sliced)
+
     def with_previous(self, **values: Column | str) -> Sequences:
         """Add columns that hold values of the key's previous row; null in its first row."""
         return self._look_back(1, lambda window: {name: F.lag(value).over(window) for name, value in values.items()})

@@ -14,7 +14,7 @@ from tallyway.operators.sequences import Sequences
 from tallyway.operators.summaries import checkpoint_and_count
 from tallyway.plans.traffic.passages import by_car, timed, with_readable_plate
 from tallyway.plans.traffic.tasks import Tasks
-from tallyway.session import run_together
+from tallyway.session import run_together, small_tasks
 from tallyway.sources.storage import checkpointed
 
 _STOPS_PER_PASS = 6
@@ -94,45 +94,90 @@ def monitor_transitions(passages: DataFrame) -> DataFrame:
     return rated.where("to_monitor IS NOT NULL")
 
 
-def frequent_routes(passages: DataFrame, gap_seconds: int = 1_800, one_trip_in: int = 1_000) -> DataFrame:
-    """The routes of any length that at least two trips take, and at least one trip in ``one_trip_in``.
-
-    A pause over the gap starts a trip, and consecutive passages at one monitor are one stop. Routes grow
-    backwards by a few stops a pass, and only the occurrences of frequent ones grow further.
-    """
+def _first_trails(passages: DataFrame, gap_seconds: int) -> Sequences:
+    """Each car's stops with their ``trail``: the trip's last few monitors, newest first, as in ``c,b,a,``."""
     usable = with_readable_plate(passages).where(~F.col("monitor_id").contains(","))
     opens = F.expr(f"coalesce(seconds - before > {gap_seconds}, true)")
-    stops, trip_count = checkpoint_and_count(
+    trail = F.expr("array_join(filter(recent, stop -> stop.trip = trip).monitor_id, ',') || ','")
+    return (
         by_car(usable, ["monitor_id"])
         .with_previous(before="seconds", came_from="monitor_id")
         .transform(lambda rows: rows.withColumn("opens", opens).where("opens OR monitor_id != came_from"))
         .with_running_sum("trip", F.expr("int(opens)"))
         .with_running_sum("place", F.lit(1))
-        .with_trail("trail", F.struct("trip", "monitor_id"), _STOPS_PER_PASS)
+        .with_trail("recent", F.struct("trip", "monitor_id"), _STOPS_PER_PASS)
+        .transform(lambda rows: rows.withColumn("trail", trail))
+    )
+
+
+def _longer_trails(ends: DataFrame) -> Sequences:
+    """Lengthen the trails that are frequent routes, all of one length, by a few more stops.
+
+    Every part of a frequent route is frequent, so the stops just before a longer one's end are among ``ends``
+    too. Each of their trails reaches one monitor further back.
+    """
+    oldest = F.struct("place", F.substring_index("trail", ",", -2).alias("oldest"))
+    added = F.expr("array_join(filter(recent, (stop, back) -> back > 0 AND stop.place = place - back).oldest, '')")
+    return (
+        Sequences.of(ends, ["car"], ["place"])
+        .with_trail("recent", oldest, _STOPS_PER_PASS + 1)
+        .transform(lambda rows: rows.withColumn("trail", F.concat("trail", added)))
+    )
+
+
+def _mark_repeats(stops: Sequences, lengths: range) -> DataFrame:
+    """Add each trail's ``length``, and up to which of ``lengths`` its trip or its car has taken its routes already.
+
+    Sorting by trail puts a route's occurrences side by side, so all but one share it with the row before.
+    """
+    cases = (f"WHEN NOT startswith(other, substring_index(trail, ',', {n}) || ',') THEN {n - 1}" for n in lengths)
+    shared = f"CASE WHEN other IS NULL THEN 0 {' '.join(cases)} ELSE {lengths[-1]} END"
+    return (
+        stops.reorder(["trip", "trail", "place"])
+        .with_previous(other="trail", other_trip="trip")
+        .transform(lambda rows: rows.withColumn("trip_repeats", F.expr(f"if(other_trip = trip, {shared}, 0)")))
+        .reorder(["trail", "place"], keep=["trip", "trip_repeats"])
+        .with_previous(other="trail")
         .rows()
-        .selectExpr("car", "trip", "place", "opens", "filter(trail, stop -> stop.trip = trip).monitor_id AS trail"),
-        "opens",
+        .selectExpr("* EXCEPT (other)", f"{shared} AS car_repeats", "len(trail) - len(replace(trail, ',')) AS length")
     )
-    found, growing, known = [], stops, 1
-    while True:
-        longest = _STOPS_PER_PASS * (len(found) + 1)
-        taken = (
-            growing.where(F.size("trail") > known)
-            .selectExpr("*", f"explode(sequence({known + 1}, size(trail))) AS stops")
-            .selectExpr("*", "array_join(reverse(slice(trail, 1, stops)), ',') AS route")
-        )
-        per_car = taken.groupBy("route", "stops", "car").agg(F.count_distinct("trip").alias("trips"))
-        counts = per_car.groupBy("route", "stops").agg(F.sum("trips").alias("trips"), F.count("*").alias("cars"))
-        frequent = counts.where(f"trips >= 2 AND trips * {one_trip_in} >= {trip_count}")
-        frequent, unfinished = checkpoint_and_count(frequent, f"stops = {longest}")
-        found.append(frequent)
-        if not unfinished:
-            return reduce(DataFrame.union, found)
-        open_ended = broadcast_within(frequent.where(f"stops = {longest}").select("route"), unfinished)
-        ends = taken.where(f"stops = {longest}").join(open_ended, "route", "left_semi")
-        earlier = ends.selectExpr("car", "trip", f"place - {_STOPS_PER_PASS} AS place", "trail AS later")
-        extended = earlier.join(stops, ["car", "trip", "place"]).withColumn("trail", F.concat("later", "trail"))
-        growing, known = checkpointed(extended.drop("later")), longest
+
+
+def _route_counts(marked: DataFrame, shortest: int) -> DataFrame:
+    """The distinct trips and cars of each route of at least ``shortest`` stops in the rows of ``_mark_repeats``."""
+    return (
+        marked.where(f"length >= {shortest}")
+        .selectExpr("*", f"explode(sequence({shortest}, length)) AS stops")
+        .selectExpr("*", "substring_index(trail, ',', stops) AS backwards")
+        .groupBy("backwards", "stops")
+        .agg(F.expr("count_if(stops > trip_repeats) AS trips"), F.expr("count_if(stops > car_repeats) AS cars"))
+    )
+
+
+def frequent_routes(passages: DataFrame, gap_seconds: int = 1_800, one_trip_in: int = 1_000) -> DataFrame:
+    """The routes of any length that at least two trips take, and at least one trip in ``one_trip_in``.
+
+    A pause over the gap starts a trip, and consecutive passages at one monitor are one stop. Routes grow
+    backwards by a few stops a pass, and only the occurrences of frequent ones grow further. Repeats are marked
+    while a car's stops lie together, so distinct trips and cars are plain counts that shrink before the shuffle.
+    """
+    with small_tasks(passages.sparkSession, passages.count()):
+        found, lengths = [], range(2, _STOPS_PER_PASS + 1)
+        stops = _mark_repeats(_first_trails(passages, gap_seconds), lengths)
+        growing, trip_count = checkpoint_and_count(stops, "length = 1")
+        while True:
+            counts, longest = _route_counts(growing, lengths[0]), lengths[-1]
+            frequent = counts.where(f"trips >= 2 AND trips * {one_trip_in} >= {trip_count}")
+            frequent, unfinished = checkpoint_and_count(frequent, f"stops = {longest}")
+            found.append(frequent)
+            if not unfinished:
+                route = "array_join(reverse(split(backwards, ',')), ',') AS route"
+                return reduce(DataFrame.union, found).selectExpr(route, "stops", "trips", "cars")
+            open_ended = frequent.where(f"stops = {longest}").selectExpr("backwards || ',' AS trail")
+            full = growing.where(f"length = {longest}").select("car", "trip", "place", "trail")
+            ends = checkpointed(full.join(broadcast_within(open_ended, unfinished), "trail", "left_semi"))
+            lengths = range(longest + 1, longest + _STOPS_PER_PASS + 1)
+            growing = checkpointed(_mark_repeats(_longer_trails(ends), lengths))
 
 
 def road_links(passages: DataFrame, longest_seconds: int = 1_800, least_percent: int = 1) -> DataFrame:

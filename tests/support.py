@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
@@ -76,3 +77,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text. After an action on ``rows`` it is the final adaptive plan."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_keys(rows: DataFrame) -> list[str]:
+    """The key columns of each hash shuffle in the plan, such as ``car, hour``."""
+    return re.findall(r"\bExchange hashpartitioning\((.*), \d+\), [A-Z]", re.sub(r"#\d+L?", "", plan_of(rows)))

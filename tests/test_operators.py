@@ -40,6 +40,16 @@ def test_sequences_look_back_across_slices(either_plan, ordered_values):
     assert rows_of(Sequences.of(rows, ["key"], ["time"]).with_trail("trail", "value", 6).rows()) == in_order(expected)
 
 
+def test_sequences_take_a_second_order(either_plan, ordered_values):
+    rows, by_key = ordered_values
+    expected = []
+    for key, items in by_key.items():
+        by_value = in_order((value, time) for time, value in items)
+        expected += [(key, *item, by_value[i - 1][1] if i else None) for i, item in enumerate(by_value)]
+    reordered = Sequences.of(rows, ["key"], ["time"]).reorder(["value", "time"])
+    assert rows_of(reordered.with_previous(before="time").rows()) == in_order(expected)
+
+
 def test_sequences_accumulate_across_slices(either_plan, ordered_values):
     rows, by_key = ordered_values
     expected = []

@@ -9,8 +9,10 @@ from decimal import Decimal
 from itertools import permutations
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyway.operators import summaries
 from tallyway.plans.traffic import areas, convoys, jobs, monitors, queries, routes, sampling, speeds, sql
 from tallyway.plans.traffic.convoys import ConvoySearch
 from tallyway.plans.traffic.reports import CarSample, MonitorFlow, TrafficInputs
@@ -18,7 +20,7 @@ from tallyway.plans.traffic.tasks import for_tasks, runnable_tasks, task_paramet
 from tallyway.session import overridden
 from tallyway.sources.jdbc import Database
 from tallyway.sources.storage import checkpointed
-from tests.support import assert_same_table, frame, in_order, plan_of, rows_of, run_sql
+from tests.support import assert_same_table, frame, in_order, plan_of, rows_of, run_sql, shuffle_keys
 
 DAY = "2024-01-01"
 
@@ -304,3 +306,38 @@ def test_frequent_routes_grow_to_any_length(spark):
     rows = [{"car": car, "monitor_id": monitor} for car in "AB" for monitor in way for _ in range(2)]
     expected = [(",".join(way[a:b]), b - a, 2, 2) for a in range(15) for b in range(a + 2, 16)]
     assert rows_of(routes.frequent_routes(passages(spark, rows))) == expected
+
+
+def test_frequent_routes_shuffle_only_tracks_and_counts(spark, monkeypatch):
+    shuffles = []
+
+    def recorded(rows):
+        shuffles.extend(shuffle_keys(rows))
+        return checkpointed(rows)
+
+    for module in (routes, summaries):
+        monkeypatch.setattr(module, "checkpointed", recorded)
+    rows = [{"car": car, "monitor_id": monitor} for car in "AB" for monitor in "abcdefgh"]
+    routes.frequent_routes(passages(spark, rows))
+    assert shuffles == ["car", "backwards, stops"] * 2
+
+
+def test_frequent_routes_count_a_looping_trip_and_a_returning_car_once(spark, either_plan, tmp_path):
+    # Made-up ids that are empty or begin alike, so that trails could be mistaken for one another.
+    loop, random, rows = ["1", "1!", "", "10"], Random(3), []
+    for car in ["A", "B", "", None, "无牌"]:
+        for trip in range(3):
+            for step in range(random.randint(1, 20)):
+                monitor = loop[step % 4] if random.random() < 0.85 else random.choice([*loop, None, "1,1"])
+                rows.append({"car": car, "monitor_id": monitor, "at": 2_000 * trip + step // 2})
+    seen = passages(spark, [*rows, {"monitor_id": "1", "action_time": None}])
+    seen = seen.union(seen.where("passage_id % 7 = 0"))
+    pq.write_table(seen.toArrow(), tmp_path / "passages.parquet")
+    expected = run_sql(tmp_path, sql.FREQUENT_ROUTES)
+    assert max(expected["stops"].to_pylist()) > 6
+    assert_same_table(routes.frequent_routes(seen), expected)
+
+
+@pytest.mark.parametrize("rows", [[], [{"monitor_id": "a"}, {"monitor_id": None}]], ids=["empty", "one stop"])
+def test_frequent_routes_need_two_stops(spark, rows):
+    assert routes.frequent_routes(passages(spark, rows)).isEmpty()
