cloned_plates: drop repeated reports in the windows' own shuffle

Symptom: cloned_plates shuffled three times the size of its input.
Evidence: On 3.0 million passages (33 MB) every sighting moved twice: 48 MB for a distinct that removed almost nothing, and 48 MB for the windows over each car's hour.
Fix: The sort for the windows now drops repeats too, along with sightings that have no neighbour close in time. Hot plates keep the early distinct, so that a flood of one report cannot fill a task; finding them costs one scan of the plate column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 321 -> 253 s, shuffle 1.12 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.27 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 303 MB; at 6 GB of input CPU 1418 -> 738 s, shuffle 6.84 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.60 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 671 -> 573 MB; with hot keys, at 1 GB of input CPU 355 -> 214 s, shuffle 1.12 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.27 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 537 -> 303 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.times import HOUR_SECONDS, floor_div, periods_within
 from tallyway.operators.joins import broadcast_within
+from tallyway.operators.sequences import split_hot_keys
 from tallyway.operators.summaries import checkpoint_and_count
 from tallyway.plans.traffic.passages import SLOT_SECONDS, filter_cars, in_known_areas, timed, with_readable_plate
 
@@ -35,22 +36,43 @@ def companion_cars(passages: DataFrame, cars: DataFrame, least_slots: int = 2, b
     )
 
 
+def _close_sightings(reports: DataFrame, within_seconds: int) -> DataFrame:
+    """One row per sighting in each hour of a car, less those with no other report within ``within_seconds``."""
+    in_time = Window.partitionBy("car", "hour").orderBy("seconds", "area_id")
+    return (
+        reports.select(
+            "*",
+            F.lag("seconds").over(in_time).alias("before"),
+            F.lag("area_id").over(in_time).alias("area_before"),
+            F.lead("seconds").over(in_time).alias("after"),
+        )
+        .where("NOT (seconds <=> before AND area_id <=> area_before)")
+        .where(f"seconds - before <= {within_seconds} OR after - seconds <= {within_seconds}")
+        .select(reports.columns)
+    )
+
+
 def cloned_plates(passages: DataFrame, areas: DataFrame, within_seconds: int = 10) -> DataFrame:
     """Plates with pairs of sightings in different areas at most ``within_seconds`` apart.
 
     The pairs are counted, never formed: a sighting's partners are the car's sightings near in time, less
     those in the same area. Windows cover one hour of a car plus a margin, so a hot plate spreads over tasks.
+
+    Repeated reports are dropped in the windows' own shuffle. A hot plate also loses them beforehand, since
+    a flood of them could fill a single hour.
     """
-    located = in_known_areas(with_readable_plate(passages), areas)
-    sightings = timed(located).select("car", "area_id", "seconds").distinct()
+    readable = with_readable_plate(passages)
+    located = timed(in_known_areas(readable, areas)).select("car", "area_id", "seconds")
+    ordinary, hot = split_hot_keys(located, ["car"], sized_by=readable)
+    reports = ordinary if hot is None else ordinary.union(hot.distinct())
 
     def near(*group: str) -> Column:
         window = Window.partitionBy("car", "hour", *group).orderBy("seconds")
         return F.count("*").over(window.rangeBetween(-within_seconds, within_seconds))
 
     return (
-        sightings.withColumn("hour", periods_within("seconds", within_seconds, HOUR_SECONDS))
-        .repartition("car", "hour")
+        reports.withColumn("hour", periods_within("seconds", within_seconds, HOUR_SECONDS))
+        .transform(_close_sightings, within_seconds)
         .withColumn("partners", near() - near("area_id"))
         .where((F.col("partners") > 0) & (F.col("hour") == floor_div("seconds", HOUR_SECONDS)))
         .groupBy("car")

@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyway.operators import summaries
-from tallyway.plans.traffic import areas, convoys, jobs, monitors, queries, routes, sampling, speeds, sql
+from tallyway.operators.sequences import SLICE_ROWS_SETTING
+from tallyway.plans.traffic import areas, convoys, encounters, jobs, monitors, queries, routes, sampling, speeds, sql
 from tallyway.plans.traffic.convoys import ConvoySearch
 from tallyway.plans.traffic.reports import CarSample, MonitorFlow, TrafficInputs
 from tallyway.plans.traffic.tasks import for_tasks, runnable_tasks, task_parameters
@@ -341,3 +342,22 @@ def test_frequent_routes_count_a_looping_trip_and_a_returning_car_once(spark, ei
 @pytest.mark.parametrize("rows", [[], [{"monitor_id": "a"}, {"monitor_id": None}]], ids=["empty", "one stop"])
 def test_frequent_routes_need_two_stops(spark, rows):
     assert routes.frequent_routes(passages(spark, rows)).isEmpty()
+
+
+def test_cloned_plates_shuffle_only_a_hot_plate_twice(spark):
+    known = frame(spark, "areas", [("1", "north")])
+    seen = passages(spark, [{"at": 0, "area_id": "1"}] * 20)
+    assert shuffle_keys(encounters.cloned_plates(seen, known)) == ["car", "car, hour"]
+    with overridden(spark, {SLICE_ROWS_SETTING: "10"}):
+        assert shuffle_keys(encounters.cloned_plates(seen, known)) == ["car", "car, hour", "car, area_id, seconds"]
+
+
+def test_cloned_plates_count_repeated_reports_once_and_skip_incomplete_ones(spark, either_plan):
+    known = frame(spark, "areas", [("1", "north"), ("2", "south"), ("2", "south"), (None, "nowhere")])
+    across_the_hour = [(3_595, "1"), (3_595, "2"), (3_595, "1"), (3_600, "1"), (3_605, "2"), (3_605, "2")]
+    harmless = [(0, "1"), (0, "1"), (1, None), (2, "9"), (3_616, "1"), (9_000, "2")]
+    rows = [{"car": car, "at": at, "area_id": area} for at, area in across_the_hour + harmless for car in ("A", None)]
+    seen = passages(spark, [*rows, {"area_id": "2", "action_time": None}])
+    expected = [("A", 4, datetime(2024, 1, 1, 0, 59, 55), datetime(2024, 1, 1, 1, 0, 5))]
+    assert rows_of(encounters.cloned_plates(seen, known)) == expected
+    assert encounters.cloned_plates(passages(spark, []), known).isEmpty()
