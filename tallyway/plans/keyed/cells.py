@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyway.operators.joins import lookup_join
 from tallyway.operators.merging import latest_per_key
 from tallyway.operators.ranking import top_per_group
-from tallyway.operators.sequences import Sequences
+from tallyway.operators.sequences import Sequences, hot_key_filter
 
 CELL = ["row_key", "col_family", "qualifier"]
 VERSION = [*CELL, "ts", "cell_value"]
@@ -19,6 +19,8 @@ VERSION = [*CELL, "ts", "cell_value"]
 WIPES = {"delete_row": CELL[:1], "delete_family": CELL[:2], "delete_column": CELL}
 
 _LOOKUP_SALTS = 16
+# From about this many writes and gets, a row is too busy to compare each of its gets with each of its versions.
+_BUSY_ROW_CALLS = 1_000
 
 
 def rows_to_cells(rows: DataFrame, key: str, family: str, qualifiers: Sequence[str]) -> DataFrame:
@@ -62,20 +64,46 @@ def cells_to_rows(current: DataFrame, columns: Sequence[tuple[str, str]]) -> Dat
     return current.groupBy("row_key").agg(*values, F.count("*").alias("cell_count"), F.max("ts").alias("last_ts"))
 
 
-def answer_gets(table: DataFrame, gets: DataFrame) -> DataFrame:
+def answer_gets(table: DataFrame, gets: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """The versions in ``table`` that each get selects. A null family or qualifier in a get selects all.
 
-    Each version is offered under the four ways to ask for it, which makes this an equi-join in which every
-    match is an answer. Gets of many qualifiers are salted, because a wide row that is often read yields far
-    more rows than it takes in, and Spark's own skew handling looks only at what goes in.
+    An ordinary row meets its gets by row key and is narrowed afterwards, so each version is shuffled once.
+    A busy row offers each version under the four ways to ask for it, so that every match is an answer. Its
+    gets of many qualifiers are salted, because a wide row that is often read yields far more rows than it
+    takes in, and Spark's own skew handling looks only at what goes in.
+
+    Finding the busy rows runs a small Spark job. ``sized_by`` is a cheaper table for that, such as the log of calls.
     """
-    asked = ["row_key", "_family", "_qualifier", "_salt"]
-    spread = f"int(pmod(xxhash64(qualifier), {_LOOKUP_SALTS}))"
-    ways = f"NULL, NULL, {spread}, col_family, NULL, {spread}, NULL, qualifier, 0, col_family, qualifier, 0"
-    offered = table.selectExpr(*VERSION, "version_no", f"stack(4, {ways}) AS (_family, _qualifier, _salt)")
-    salts = f"explode(sequence(0, if(qualifier IS NULL, {_LOOKUP_SALTS - 1}, 0)))"
-    requests = gets.select("call_id", *CELL).distinct().selectExpr("*", salts).toDF("call_id", *asked)
-    return lookup_join(offered, requests, asked).select("call_id", *VERSION, "version_no")
+    calls = table.select("row_key").union(gets.select("row_key")) if sized_by is None else sized_by
+    is_busy = hot_key_filter(calls, ["row_key"], _BUSY_ROW_CALLS)
+    busy = F.lit(False) if is_busy is None else is_busy
+    spread = f"if(_busy, int(pmod(xxhash64(qualifier), {_LOOKUP_SALTS})), 0)"
+    offered = (
+        table.select(*VERSION, "version_no", busy.alias("_busy"))
+        .selectExpr("*", "explode(if(_busy, array(NULL, col_family), array(NULL))) AS _family")
+        .selectExpr("*", "explode(if(_busy, array(NULL, qualifier), array(NULL))) AS _qualifier")
+        .selectExpr("* EXCEPT (_busy)", f"if(_qualifier IS NULL, {spread}, 0) AS _salt")
+    )
+    requests = (
+        gets.select("call_id", *CELL)
+        .distinct()
+        .withColumn("_busy", busy)
+        .selectExpr(
+            "call_id",
+            "row_key",
+            "col_family AS wanted_family",
+            "qualifier AS wanted_qualifier",
+            "if(_busy, col_family, NULL) AS _family",
+            "if(_busy, qualifier, NULL) AS _qualifier",
+            f"explode(sequence(0, if(_busy AND qualifier IS NULL, {_LOOKUP_SALTS - 1}, 0))) AS _salt",
+        )
+    )
+    return (
+        lookup_join(offered, requests, ["row_key", "_family", "_qualifier", "_salt"])
+        .where("wanted_family IS NULL OR wanted_family = col_family")
+        .where("wanted_qualifier IS NULL OR wanted_qualifier = qualifier")
+        .select("call_id", *VERSION, "version_no")
+    )
 
 
 def _unwiped_changes(calls: DataFrame) -> DataFrame:

cell_version_lookup: multiply only busy rows for the join with gets

Symptom: cell_version_lookup shuffled over 12 times the size of its input.
Evidence: On 353,500 calls (5 MB) the join read 42 of the 63 MB shuffled. Every version went in four times (900,752 rows) and every row or family get 16 times, though only wide, often read rows need that.
Fix: Ordinary rows meet their gets by row key and are narrowed afterwards. Rows with about 1,000 calls or more keep the salted four-way join; finding them costs one scan of the row keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 244 -> 250 s, shuffle 0.69 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.13 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 172 -> 84 MB; at 6 GB of input CPU 792 -> 543 s, shuffle 4.09 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.77 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 276 -> 246 s, shuffle 0.59 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.13 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 155 -> 80 MB.

@@ -47,7 +47,8 @@ def cell_deletes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_version_lookup(spark: SparkSession, data_dir: str, versions: int = 5) -> DataFrame:
     """Answer every logged row, family and column lookup with the newest versions of the cells it selects."""
     calls = read_table(spark, data_dir, "cell_calls")
-    return cells.answer_gets(cells.newest_versions(cells.puts(calls), versions), calls.where("op = 'get'"))
+    table = cells.newest_versions(cells.puts(calls), versions)
+    return cells.answer_gets(table, calls.where("op = 'get'"), sized_by=calls)
 
 
 def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:

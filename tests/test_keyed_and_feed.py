@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyway.operators.joins import lookup_join
 from tallyway.operators.merging import in_batches
 from tallyway.plans.feed import follows
 from tallyway.plans.feed import jobs as feed_jobs
 from tallyway.plans.feed import sql as feed_sql
 from tallyway.plans.keyed import cells
 from tallyway.plans.keyed import jobs as keyed_jobs
+from tallyway.plans.keyed import queries as keyed_queries
 from tallyway.plans.keyed import sql as keyed_sql
 from tallyway.sources.tables import read_table
 from tests.support import assert_same_table, frame, rows_of, run_sql
@@ -34,6 +38,39 @@ def test_adjacent_key_ranges_share_nothing_and_miss_nothing(spark, odd):
     assert below and above and below + above == rows_of(cells.current_cells(writes))
 
 
+def test_only_a_busy_row_is_multiplied_for_its_gets(spark, monkeypatch):
+    sizes = []
+
+    def recorded(offered, requests, on):
+        sizes.extend(dict(rows_of(side.groupBy("row_key").count())) for side in (offered, requests))
+        return lookup_join(offered, requests, on)
+
+    monkeypatch.setattr(cells, "lookup_join", recorded)
+    versions = [("quiet" if n < 3 else "busy", "f", f"q{n}", 0, "v", 1) for n in range(3_003)]
+    schema = "row_key string, col_family string, qualifier string, ts bigint, cell_value string, version_no int"
+    gets = frame(spark, "cell_calls", [{"call_id": 1, "row_key": "quiet"}, {"call_id": 2, "row_key": "busy"}])
+    assert cells.answer_gets(frame(spark, schema, versions), gets).count() == 3_003
+    assert sizes == [{"quiet": 3, "busy": 12_000}, {"quiet": 1, "busy": 16}]
+
+
+def test_busy_and_ordinary_rows_answer_odd_gets_alike(spark, tmp_path):
+    names = list(product(["quiet", "busy"], ["f", "", None], ["q", "", None]))
+    log = [("put", *name, ts // 2, f"v{ts}" if ts % 3 else None) for name in names for ts in range(14)]
+    log += [("put", "busy", "wide", f"q{n}", 0, "v") for n in range(3_000)]
+    log += [("get", *name, 0, None) for name in [*names, ("quiet", "none", None), ("absent", None, None)]]
+    calls = frame(spark, "cell_calls", [(n, *call) for n, call in enumerate(log)] * 2)
+    pq.write_table(calls.toArrow(), tmp_path / "cell_calls.parquet")
+    expected = run_sql(tmp_path, keyed_sql.CELL_VERSION_LOOKUP)
+    assert_same_table(keyed_queries.cell_version_lookup(spark, str(tmp_path)), expected)
+
+
+def test_a_null_row_key_is_looked_up_like_any_other(spark):
+    calls = frame(spark, "cell_calls", [(1, "put", None, "f", "q", None, "v"), (2, "get", None, None, "q", 0, None)])
+    table, gets = cells.newest_versions(cells.puts(calls), 5), calls.where("op = 'get'")
+    assert rows_of(cells.answer_gets(table, gets)) == [(2, None, "f", "q", None, "v", 1)]
+    assert cells.answer_gets(table.limit(0), gets.limit(0)).isEmpty()
+
+
 def test_versions_merge_in_any_order_under_the_stored_limit(spark, odd, warehouse):
     keyed_jobs.VersionedTable(warehouse, "cells", max_versions=2)
     table = keyed_jobs.VersionedTable(warehouse, "cells", max_versions=9)
