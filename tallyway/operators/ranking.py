cell_version_lookup: rank and pick versions in one shuffle

Symptom: cell_version_lookup still shuffled six times the size of its input.
Evidence: On 353,500 calls (5 MB) the writes moved twice before the join: 12 MB to pick each version's last write, and 9 MB to rank the versions of a cell.
Fix: Writes are ranked first, with equal times sharing a rank, and the last write is picked in that same shuffle by cell. Old versions are still cut before the shuffle. Versions rewritten about 1,000 times or more are reduced beforehand; finding them costs one scan of the key columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 244 -> 250 s, shuffle 0.69 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.13 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 172 -> 84 MB; at 6 GB of input CPU 792 -> 543 s, shuffle 4.09 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.77 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 276 -> 246 s, shuffle 0.59 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.13 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 155 -> 80 MB.

@@ -16,15 +16,22 @@ _LOT_BITS = 8
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank_no"
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    rank: str = "rank_no",
+    keep_ties: bool = False,
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1.
 
     Spark turns a constant limit on a row number into a limit per input partition, so at most ``count``
     rows of a group leave each task. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    With ``keep_ties``, rows that tie in ``order`` share a rank and count as one, however many they are.
     """
     window = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
+    numbering = F.dense_rank() if keep_ties else F.row_number()
+    return rows.withColumn(rank, numbering.over(window)).where(F.col(rank) <= count)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -21,6 +21,8 @@ WIPES = {"delete_row": CELL[:1], "delete_family": CELL[:2], "delete_column": CEL
 _LOOKUP_SALTS = 16
 # From about this many writes and gets, a row is too busy to compare each of its gets with each of its versions.
 _BUSY_ROW_CALLS = 1_000
+# From about this many writes, a version is rewritten too often to send them all to one task.
+_BUSY_VERSION_WRITES = 1_000
 
 
 def rows_to_cells(rows: DataFrame, key: str, family: str, qualifiers: Sequence[str]) -> DataFrame:
@@ -40,8 +42,15 @@ def versions(writes: DataFrame) -> DataFrame:
 
 
 def newest_versions(writes: DataFrame, count: int) -> DataFrame:
-    """Each cell's ``count`` newest versions, with ``version_no`` 1 for the newest."""
-    return top_per_group(versions(writes), CELL, [F.desc("ts")], count, "version_no")
+    """Each cell's ``count`` newest versions, with ``version_no`` 1 for the newest.
+
+    Writes are ranked first, so that the same shuffle serves to pick each version's last one. Ranking does not
+    thin out the writes of one version, so a small Spark job finds the busy versions, which are reduced beforehand.
+    """
+    is_busy = hot_key_filter(writes, [*CELL, "ts"], _BUSY_VERSION_WRITES)
+    if is_busy is not None:
+        writes = writes.where(~is_busy).union(versions(writes.where(is_busy)))
+    return versions(top_per_group(writes, CELL, [F.desc("ts")], count, "version_no", keep_ties=True))
 
 
 def current_cells(writes: DataFrame, start: str | None = None, stop: str | None = None) -> DataFrame:

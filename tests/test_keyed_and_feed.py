@@ -18,7 +18,7 @@ from tallyway.plans.keyed import jobs as keyed_jobs
 from tallyway.plans.keyed import queries as keyed_queries
 from tallyway.plans.keyed import sql as keyed_sql
 from tallyway.sources.tables import read_table
-from tests.support import assert_same_table, frame, rows_of, run_sql
+from tests.support import assert_same_table, frame, rows_of, run_sql, shuffle_keys
 
 
 def out_of_order_with_a_repeat(log, column):
@@ -38,6 +38,15 @@ def test_adjacent_key_ranges_share_nothing_and_miss_nothing(spark, odd):
     assert below and above and below + above == rows_of(cells.current_cells(writes))
 
 
+@pytest.mark.parametrize(("rewrites", "shuffles"), [(3, 1), (3_000, 2)], ids=["ordinary", "busy"])
+def test_only_a_busy_version_is_shuffled_twice(spark, rewrites, shuffles):
+    log = [(9, "overwritten")] * rewrites + [(9, None), (7, "b"), (7, "a"), (5, "too old"), (None, "timeless")]
+    calls = frame(spark, "cell_calls", [(n, "put", "r", "f", "q", *write) for n, write in enumerate(log)] * 2)
+    newest = cells.newest_versions(cells.puts(calls), 2)
+    assert rows_of(newest.select("version_no", "ts", "cell_value")) == [(1, 9, None), (2, 7, "a")]
+    assert len(shuffle_keys(newest)) == shuffles
+
+
 def test_only_a_busy_row_is_multiplied_for_its_gets(spark, monkeypatch):
     sizes = []
 
